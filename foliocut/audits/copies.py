@@ -7,7 +7,7 @@ from foliocut.functions.outcomes import failed, pages_kept
 from foliocut.functions.paths import plain_path
 from foliocut.history.attempts import claims, current_claims
 from foliocut.operators.documents import map_documents
-from foliocut.operators.groups import attach_per_key, broadcast_if_small, latest_rows
+from foliocut.operators.groups import attach_per_key, broadcast_if_small, latest_rows, look_up
 from foliocut.records import ATTEMPT_ORDER, PROFILE_AND_TRIM
 
 
@@ -59,6 +59,41 @@ def overwritten(history: DataFrame) -> DataFrame:
     )
 
 
+def outdated(history: DataFrame, listing: DataFrame, copy_listing: DataFrame) -> DataFrame:
+    """The stored copies whose source has since been overwritten or removed. No file is opened.
+
+    A checkpoint never revisits a path, so nothing else would refresh or retire these. A source
+    may itself be a copy, so it is looked for in both listings.
+    """
+    stored = copy_listing.select(
+        plain_path("path").alias("copy_path"), F.col("length").alias("copy_bytes")
+    )
+    owned = (
+        current_claims(history, "path", "modification_time")
+        .join(stored, "copy_path")
+        .withColumn("source_path", plain_path("path"))
+    )
+    present = (
+        listing.select("path", "modification_time")
+        .union(copy_listing.select("path", "modification_time"))
+        .groupBy(plain_path("path").alias("source_path"))
+        .agg(F.max("modification_time").alias("present_version"))
+    )
+    copied, now = F.col("modification_time"), F.col("present_version")
+    return (
+        look_up(owned, present, ["source_path"], ["copy_path"])
+        .where(~now.eqNullSafe(copied))
+        .select(
+            "copy_path",
+            "copy_bytes",
+            "source_path",
+            F.when(now.isNull(), "source_gone").otherwise("source_changed").alias("cause"),
+            copied.alias("copied_version"),
+            "present_version",
+        )
+    )
+
+
 def never_copied(history: DataFrame, settings: DataFrame) -> DataFrame:
     """Readable files of trim jobs whose latest version has no copy, and why it has none."""
     trim_jobs = settings.where(F.col("mode") == PROFILE_AND_TRIM).select("job_id")

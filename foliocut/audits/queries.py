@@ -18,6 +18,15 @@ def overwritten_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.overwritten(read_history(spark, data_dir))
 
 
+def outdated_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored copies whose source has been overwritten or removed since they were made."""
+    return copies.outdated(
+        read_history(spark, data_dir),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "trimmed_copies"),
+    )
+
+
 def missed_trims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that trim jobs have seen but never copied."""
     settings = read_table(spark, data_dir, "job_settings")

@@ -65,5 +65,10 @@ def relative_to(folder: str, path: Column | str) -> Column:
     return F.when(plain.startswith(prefix), F.substr(plain, F.lit(len(prefix) + 1)))
 
 
+def unmounted(mount: str, path: Column | str) -> Column:
+    """The name that a file has on its own storage, when that storage is mounted at `mount`."""
+    return F.concat(F.lit("file:"), relative_to(mount.rstrip("/"), path))
+
+
 def _without_last_slashes(folder: Column) -> Column:
     return F.regexp_replace(folder, r"/+\z", "")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliocut.functions.outcomes import pages_kept
-from foliocut.functions.paths import file_id, plain_path
+from foliocut.functions.paths import file_id, plain_path, unmounted
 from foliocut.operators.documents import map_documents
 from foliocut.pdf.document import Document
 from foliocut.pdf.excerpt import excerpt
@@ -61,14 +61,21 @@ def process(
     max_pages: int = DEFAULT_MAX_PAGES,
     *,
     report_limit: bool = False,
+    mount: str | None = None,
 ) -> DataFrame:
-    """Profile or trim files, as `mode` says, and return one metadata record for each."""
+    """Profile or trim files, as `mode` says, and return one metadata record for each.
+
+    With `mount`, records name files as if that folder were the root of the file system, so that
+    paths and ids do not depend on where the storage happens to be mounted.
+    """
     require_mode(mode)
     if mode == PROFILE:
-        return as_records(profile(files))
-    if destination is None:
+        results = profile(files)
+    elif destination is None:
         raise ValueError(f"mode {mode} needs a destination")
-    return as_records(trim(files, destination, max_pages, report_limit=report_limit))
+    else:
+        results = trim(files, destination, max_pages, report_limit=report_limit)
+    return as_records(results.withColumn("path", unmounted(mount, "path")) if mount else results)
 
 
 def as_records(results: DataFrame, *extra: Column | str) -> DataFrame:

@@ -59,6 +59,20 @@ def trim_long_files_only(
     )
 
 
+def trim_accounting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trim with records in the old form, which hold the limit, beside each copy's true pages."""
+    folder = output_folder(spark, output_dir)
+    files = FileStore.sources(spark, data_dir).files()
+    results = trim(files, tree_destination(F.lit(folder), "path"), report_limit=True)
+    return profile(copies_of(materialize(results), "trimmed", "pages_after_trim")).select(
+        F.col("source_path").alias("path"),
+        "trimmed",
+        relative_to(folder, "path").alias("trimmed_path"),
+        "pages_after_trim",
+        F.col("total_pages").alias("copy_pages"),
+    )
+
+
 def retrim_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut existing copies down to three pages, and digest the new copies as they were stored."""
     folder = output_folder(spark, output_dir)

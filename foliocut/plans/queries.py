@@ -32,6 +32,15 @@ def destination_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before any job runs: whether it is valid, how much it has to do and what it would destroy."""
+    return destinations.preflight(
+        read_table(spark, data_dir, "job_settings"),
+        read_table(spark, data_dir, "storage_volumes"),
+        read_table(spark, data_dir, "source_files"),
+    )
+
+
 def flat_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which copies would overwrite each other in a flat output folder."""
     return destinations.name_collisions(read_table(spark, data_dir, "source_files"))

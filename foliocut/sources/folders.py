@@ -1,7 +1,8 @@
 """List a folder tree as rows of (modification_time, path, length), without reading file bytes.
 
-Listings leave out empty files, and files below the folder whose name or subfolder starts with
-"." or "_". To have those reported too, hand the operators a table of paths instead.
+Listings leave out empty files, files whose name or subfolder starts with "." or "_", and files
+that vanish while they are being listed. To have those reported too, hand the operators a table of
+paths instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from foliocut.session import default_settings
 from foliocut.sources.hadoop import HadoopPath
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 # Spark ignores a new file that is a week older than the newest it has seen. Copied archives keep
 # their old times, so that horizon is moved out of reach.
 _ANY_AGE = "36500d"
@@ -21,7 +23,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files now in `folder` and all of its subfolders."""
     root = HadoopPath(spark, folder)
     with default_settings(spark, listing_settings(spark)):
-        files = spark.read.load(root.pattern, format="binaryFile", recursiveFileLookup=True)
+        files = spark.read.load(root.pattern, format="binaryFile", **_SCAN_OPTIONS)
     return _listing(files, root)
 
 
@@ -31,7 +33,7 @@ def watch_folder(
     """A stream with one row per path that appears in `folder`, optionally in capped batches."""
     root = HadoopPath(spark, folder)
     files = file_stream(spark, max_files, max_bytes).load(
-        root.pattern, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True
+        root.pattern, format="binaryFile", schema=_BINARY_FILE_SCHEMA, **_SCAN_OPTIONS
     )
     return _listing(files, root)
 

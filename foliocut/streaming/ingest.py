@@ -30,7 +30,7 @@ from foliocut.streaming.progress import IngestRun, ProgressLog, Tally
 # The metadata table names the time as Spark's file listing does.
 TABLE_SCHEMA = RECORD_SCHEMA.replace("modification_time", "modificationTime")
 # Under one checkpoint, a change to these would silently apply to new files only.
-_PINNED_SETTINGS = ("source_kind", "mode", "max_pages", "report_limit")
+_PINNED_SETTINGS = ("source_kind", "mode", "max_pages", "report_limit", "mount")
 
 
 class Ingest:
@@ -44,6 +44,9 @@ class Ingest:
         for own_folder in filter(None, (state, self._copies)):
             if self._source.contains(own_folder):
                 raise ValueError(f"{own_folder.uri} lies in the source and would be ingested")
+        self._mount = HadoopPath(spark, job.mount) if job.mount else None
+        if self._mount and not self._mount.contains(self._source):
+            raise ValueError(f"the source does not lie in the mount {self._mount.uri}")
         self.table = AppendTable(spark, f"{state.uri}/_tables/{name}", TABLE_SCHEMA)
         self._checkpoints = state / f"_checkpoints/{name}"
         self._runs = state / f"_logs/{name}/runs"
@@ -135,9 +138,13 @@ class Ingest:
             run.count(tally)
 
     def _records_of(self, files: DataFrame) -> DataFrame:
-        job = self.job
         records = process(
-            files, job.mode, self._destination(), job.max_pages, report_limit=job.report_limit
+            files,
+            self.job.mode,
+            self._destination(),
+            self.job.max_pages,
+            report_limit=self.job.report_limit,
+            mount=self._mount and self._mount.uri,
         )
         return records.withColumnRenamed("modification_time", "modificationTime")
 

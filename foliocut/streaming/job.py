@@ -30,6 +30,7 @@ class IngestJob:
         max_files_per_batch: Caps a batch by its files, which for a store are Parquet parts.
         max_bytes_per_batch: Caps a batch by its bytes instead.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
+        mount: A folder above `source` that records leave out of their paths, and so their ids.
     """
 
     source: str
@@ -45,6 +46,7 @@ class IngestJob:
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
     report_limit: bool = False
+    mount: str | None = None
 
     def __post_init__(self) -> None:
         require_mode(self.mode)
@@ -62,6 +64,8 @@ class IngestJob:
                 raise ValueError(f"{name} must be at least 1, not {value!r}")
         if self.max_files_per_batch and self.max_bytes_per_batch:
             raise ValueError("cap a batch by files or by bytes, not by both")
+        if self.mount and self.source_kind != "folder":
+            raise ValueError("only a folder can have a mount; a store names its files itself")
 
     @property
     def trims(self) -> bool:

@@ -29,15 +29,15 @@ class NoticeIngest(LiveTable):
         return self._table.read()
 
     def _prepare(self, notices: DataFrame) -> DataFrame:
-        named = notices.where(F.col("path").isNotNull())
-        return named.select(plain_path("path").alias("path"), "modification_time")
+        return notices.where(F.col("path").isNotNull()).select("path", "modification_time")
 
     def _apply(self, batch: DataFrame, token: str) -> None:
+        file = plain_path("path").alias("file")
         # The table is the memory of what was ingested, so it cannot disagree with a checkpoint.
         new = (
-            batch.groupBy("path")
-            .agg(F.max("modification_time").alias("noticed_time"))
-            .join(self._table.read(), "path", "left_anti")
+            batch.groupBy(file)
+            .agg(F.max("path").alias("path"), F.max("modification_time").alias("noticed_time"))
+            .join(self._table.read().select(file), "file", "left_anti")
         )
         profiled = profile(locate(new, self._store))
         time = F.coalesce("stored_time", "noticed_time")

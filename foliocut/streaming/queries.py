@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliocut.functions.outcomes import outcome
+from foliocut.functions.paths import plain_path
 from foliocut.records import PROFILE_AND_TRIM
 from foliocut.session import output_folder, table_name_for
 from foliocut.sources.dataset import stream_table, table_location
@@ -50,7 +51,10 @@ def stream_notice_ingest(
     location = f"{output_folder(spark, output_dir)}/notice_ingest"
     table = NoticeIngest(spark, location, FileStore.sources(spark, data_dir))
     return table.refresh(stream_table(spark, data_dir, "file_notices")).select(
-        F.col("path").alias("plain_path"), outcome().alias("outcome"), "size_bytes", "total_pages"
+        plain_path("path").alias("plain_path"),
+        outcome().alias("outcome"),
+        "size_bytes",
+        "total_pages",
     )
 
 

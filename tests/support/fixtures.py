@@ -1,0 +1,50 @@
+"""The Spark session and the datasets that tests share."""
+
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support.odd_dataset import odd_tables, write_dataset
+
+# "built" and "empty" are made by the tests. Any other name is a folder of TEST_DATA_DIR.
+DATASETS = os.environ.get("TEST_DATASETS", "built,sf0.01").split(",")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session in a zone with summer time, so that anything that depends on the zone shows."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(params=DATASETS)
+def data_dir(request) -> str:
+    made_here = {"built": "odd_dir", "empty": "empty_dir"}
+    if request.param in made_here:
+        return request.getfixturevalue(made_here[request.param])
+    return f"{request.getfixturevalue('data_root')}/{request.param}"
