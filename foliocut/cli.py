@@ -59,8 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--layout", choices=LAYOUTS, help="keep folders (default) or only names")
     ingest.add_argument("--version", type=int, help="raise it to redo everything in a new table")
     ingest.add_argument("--source-kind", choices=SOURCE_KINDS, help="folder by default")
-    ingest.add_argument("--max-files-per-batch", type=int)
-    ingest.add_argument("--max-bytes-per-batch", type=int)
+    ingest.add_argument("--max-files-per-batch", type=int, help="commit a backlog in small steps")
     ingest.add_argument("--mount", help="a folder above the source to leave out of paths")
     ingest.add_argument("--report-limit", action="store_true", help="record the limit, not pages")
     ingest.add_argument("--poll-seconds", type=float, help="keep running and poll this often")

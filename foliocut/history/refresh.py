@@ -16,13 +16,15 @@ from foliocut.operators.process import as_records, process, profile
 from foliocut.session import materialize, unique_name
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable, UpsertTable
+from foliocut.sources.tasks import gathered
 
 
 def insert_new_versions(records: AppendTable, store: FileStore) -> str:
     """Profile and append the file versions whose id `records` lacks. Returns the commit's name."""
     versions = store.listing().withColumn("id", file_id("modification_time", "path"))
     new = versions.join(records.read().select("id").distinct(), "id", "left_anti")
-    return records.append(process(store.fetch(new.select("path", "modification_time", "stored_at"))))
+    files = store.fetch(new.select("path", "modification_time", "stored_at"))
+    return records.append(gathered(process(files)))
 
 
 def retry_failures(history: AppendTable, store: FileStore | None = None) -> DataFrame:
@@ -41,7 +43,8 @@ def retry_failures(history: AppendTable, store: FileStore | None = None) -> Data
             "appended_at": F.greatest(F.current_timestamp(), after_failure),
         }
     )
-    attempts = materialize(as_records(retried, "volume", "job_id", "appended_at", "old_error"))
+    records = as_records(retried, "volume", "job_id", "appended_at", "old_error")
+    attempts = materialize(gathered(records))
     history.append(attempts)
     return attempts
 
@@ -91,7 +94,7 @@ class ProfileIndex:
             "path", "action", "stored_at", F.col("stored_time").alias("modification_time")
         )
         marks = changes.where(~needs_profile).select("path", "action", *self.PROFILE_COLUMNS)
-        self._upsert(profile(store.fetch(changed_files)).unionByName(marks))
+        self._upsert(gathered(profile(store.fetch(changed_files)).unionByName(marks)))
 
     def read(self) -> DataFrame:
         still_holds = (F.col("action") == "gone") | (F.col("sync_id") == self._table.last_token())

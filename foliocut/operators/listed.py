@@ -9,8 +9,7 @@ from foliocut.functions.paths import is_pdf, plain_path
 from foliocut.operators.groups import attach_per_key
 from foliocut.session import materialize
 from foliocut.sources.store import FileStore
-
-FILES_PER_TASK = 2000
+from foliocut.sources.tasks import gathered, spread_paths
 
 
 def once_per_file(
@@ -23,7 +22,7 @@ def once_per_file(
     """
 
     def run(paths: DataFrame) -> DataFrame:
-        return materialize(operator(locate(paths, store)).drop("path", "stored_time"))
+        return materialize(gathered(operator(locate(paths, store)).drop("path", "stored_time")))
 
     # A null path and an empty one get the same verdict, so they can share a key.
     keyed = rows.withColumn("_file", F.coalesce(plain_path("path"), F.lit("")))
@@ -34,8 +33,7 @@ def once_per_file(
 def locate(paths: DataFrame, store: FileStore | None) -> DataFrame:
     """Ready distinct paths for `profile` or `trim`, and add the store's time as `stored_time`."""
     if store is None:
-        undated = paths.withColumn("stored_time", F.lit(None).cast("timestamp"))
-        return spread_paths(materialize(undated))
+        return spread_paths(paths).withColumn("stored_time", F.lit(None).cast("timestamp"))
     stored = store.listing().select(
         plain_path("path").alias("_plain"),
         F.col("modification_time").alias("stored_time"),
@@ -45,15 +43,6 @@ def locate(paths: DataFrame, store: FileStore | None) -> DataFrame:
     return store.fetch(found.drop("_plain"))
 
 
-def spread_paths(paths: DataFrame) -> DataFrame:
-    """Size tasks by the number of files to open. Counts `paths`, so pass a stored table.
-
-    Spark sizes tasks by bytes, and would give one task a million paths because they are short.
-    """
-    cores = paths.sparkSession.sparkContext.defaultParallelism
-    return paths.repartition(max(cores, paths.count() // FILES_PER_TASK), "path")
-
-
 def copies_of(records: DataFrame, *carried: str) -> DataFrame:
     """Stored trim results with `path` pointing at the copy, so that operators read that back.
 

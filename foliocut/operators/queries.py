@@ -12,10 +12,10 @@ from foliocut.operators.inspection import content_digests, losses, page_contents
 from foliocut.operators.listed import copies_of, once_per_file
 from foliocut.operators.process import as_records, process, profile, trim
 from foliocut.operators.triage import quarantine, salvage
-from foliocut.records import DEFAULT_MAX_PAGES
 from foliocut.session import materialize, output_folder, unique_name
 from foliocut.sources.dataset import read_table
 from foliocut.sources.store import FileStore
+from foliocut.sources.tasks import gathered
 
 
 def profile_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def trim_long_files_only(
     folder = output_folder(spark, output_dir)
     destination = tree_destination(F.lit(f"{folder}/trimmed"), "path")
     results = trim(FileStore.sources(spark, data_dir).files(), destination, only_longer=True)
-    records = materialize(as_records(results), f"{folder}/{unique_name('profiles')}")
+    records = materialize(gathered(as_records(results)), f"{folder}/{unique_name('profiles')}")
     return records.where(F.col("total_pages").isNotNull()).select(
         "path",
         "total_pages",
@@ -62,9 +62,8 @@ def trim_long_files_only(
 def trim_accounting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trim with records in the old form, which hold the limit, beside each copy's true pages."""
     folder = output_folder(spark, output_dir)
-    files = FileStore.sources(spark, data_dir).files()
-    results = trim(files, tree_destination(F.lit(folder), "path"), report_limit=True)
-    return profile(copies_of(materialize(results), "trimmed", "pages_after_trim")).select(
+    records = _trim_into(FileStore.sources(spark, data_dir), folder, report_limit=True)
+    return profile(copies_of(records, "trimmed", "pages_after_trim")).select(
         F.col("source_path").alias("path"),
         "trimmed",
         relative_to(folder, "path").alias("trimmed_path"),
@@ -153,7 +152,7 @@ def salvage_damaged_files(
     """Rebuild the first pages of damaged PDFs, and report what each one yielded."""
     folder = output_folder(spark, output_dir)
     files = FileStore.sources(spark, data_dir).files()
-    return materialize(salvage(files, tree_destination(F.lit(folder), "path"))).select(
+    return materialize(gathered(salvage(files, tree_destination(F.lit(folder), "path")))).select(
         "path",
         "volume",
         "size_bytes",
@@ -166,6 +165,7 @@ def salvage_damaged_files(
     )
 
 
-def _trim_into(store: FileStore, folder: str, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    results = trim(store.files(), tree_destination(F.lit(folder), "path"), max_pages)
-    return materialize(results.select("path", "total_pages", "trimmed", "trimmed_path"))
+def _trim_into(store: FileStore, folder: str, **options) -> DataFrame:
+    results = trim(store.files(), tree_destination(F.lit(folder), "path"), **options)
+    kept = results.select("path", "total_pages", "trimmed", "trimmed_path", "pages_after_trim")
+    return materialize(gathered(kept))

@@ -11,6 +11,7 @@ from foliocut.operators.groups import scan_in_order
 from foliocut.operators.process import require_page_limit
 from foliocut.records import ATTEMPT_ORDER
 from foliocut.session import materialize
+from foliocut.sources.tasks import gathered
 
 # A volume's files are cut into 2**16 blocks by the leading bits of their paths' hashes.
 _BLOCK_SHIFT = 48
@@ -43,7 +44,7 @@ def pack_batches(profiles: DataFrame, batch_pages: int = 500) -> DataFrame:
     alone = pages > batch_pages // 2
     packed_pages = F.when(~alone, pages)
     lined_up = scan_in_order(
-        materialize(files).withColumn("hash", F.xxhash64("path")),
+        materialize(gathered(files)).withColumn("hash", F.xxhash64("path")),
         ["volume"],
         ["hash", "path"],
         F.shiftright("hash", _BLOCK_SHIFT),

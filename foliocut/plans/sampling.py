@@ -8,6 +8,7 @@ from foliocut.functions.paths import is_pdf
 from foliocut.operators.process import profile
 from foliocut.records import DEFAULT_MAX_PAGES
 from foliocut.session import materialize
+from foliocut.sources.tasks import gathered
 
 
 def estimate_pages(
@@ -22,7 +23,7 @@ def estimate_pages(
         raise ValueError(f"one_in must be at least 1, not {one_in!r}")
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "path"), 2)
     drawn = files.where(is_pdf("path") & (uniform < 2**62 // one_in))
-    sample = materialize(profile(drawn).select("path", "total_pages"))
+    sample = materialize(gathered(profile(drawn).select("path", "total_pages")))
     pages, kept = sample.agg(total("total_pages"), total(pages_kept(max_pages))).first()
     return sample.withColumns(
         {

@@ -20,10 +20,14 @@ _shipped_to: WeakSet = WeakSet()
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when Spark exits."""
-    folder = HadoopPath(spark, _shared_root(spark)) / unique_name(label)
-    folder.make_folder()
-    folder.remove_on_exit()
-    return folder.uri
+    return HadoopPath(spark, _shared_root(spark)).child_until_exit(label).uri
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new shared folder for the length of the block, for work that a long run repeats."""
+    with HadoopPath(spark, _shared_root(spark)).temporary_child(label) as folder:
+        yield folder.uri
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -49,8 +53,7 @@ def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     target = HadoopPath(spark, location or f"{scratch_folder(spark, 'table')}/rows")
-    # A task that reads a whole split of files yields few rows; this avoids a tiny part per task.
-    rows.hint("rebalance").write.parquet(target.uri)
+    rows.write.parquet(target.uri)
     return spark.read.schema(rows.schema).parquet(target.pattern)
 
 

@@ -1,11 +1,15 @@
-"""Read and write single files from inside a task, on any file system that Arrow reaches."""
+"""List, read and write files from inside a task, on any file system that Arrow reaches."""
 
+import math
 import os
 import re
+import stat
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,6 +19,7 @@ _CACHED_BLOCKS = 256
 # Below this size one request for the whole file is cheaper than several for its parts.
 _WHOLE_FILE_BYTES = 2**21
 
+_HIDDEN = (".", "_")
 _REMOTE = re.compile(r"([a-z][a-z0-9]*)://([^/]*)(.*)", re.DOTALL)
 # Hadoop's names for schemes that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -22,6 +27,14 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
 
 
+class Entry(NamedTuple):
+    """A file with its time in microseconds and its length, or a path still to be looked at."""
+
+    modification_time: int | None
+    path: str
+    length: int | None
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Split a location into its file system and the path on it. Nothing is URL-decoded."""
     remote = _REMOTE.fullmatch(location)
@@ -32,6 +45,31 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+def entries(location: str, deadline: float = math.inf) -> Iterator[Entry]:
+    """What a folder holds, without hidden names; the file itself for a file; nothing if absent.
+
+    On a mounted file system each file's details cost a call of their own, which is left for later
+    once the monotonic clock has passed `deadline`.
+    """
+    system, path = resolve(location)
+    if system.type_name != "local":
+        own = system.get_file_info(path)
+        selector = fs.FileSelector(path, allow_not_found=True)
+        for info in [own] if own.is_file else system.get_file_info(selector):
+            child = location if own.is_file else f"{location.rstrip('/')}/{info.base_name}"
+            if not info.base_name.startswith(_HIDDEN):
+                yield _entry(child, info.mtime_ns, info.size) if info.is_file else _entry(child)
+        return
+    if not os.path.isdir(path):
+        yield from _local_entry(path)
+        return
+    with suppress(FileNotFoundError), os.scandir(path) as children:
+        for child in children:
+            if not child.name.startswith(_HIDDEN):
+                in_time = time.monotonic() < deadline
+                yield from _local_entry(child.path) if in_time else [_entry(f"file:{child.path}")]
+
+
 @contextmanager
 def open_bytes(location: str) -> Iterator["bytes | BlockReader"]:
     """A file's bytes. Of a large file, only the parts that are looked at are fetched."""
@@ -101,6 +139,19 @@ class BlockReader:
         return -1
 
 
+def _local_entry(path: str) -> Iterator[Entry]:
+    with suppress(FileNotFoundError):
+        found = os.stat(path)
+        details = () if stat.S_ISDIR(found.st_mode) else (found.st_mtime_ns, found.st_size)
+        yield _entry(f"file:{path}", *details)
+
+
+def _entry(location: str, nanos: int | None = None, length: int | None = None) -> Entry:
+    """Times are cut to milliseconds, as in Spark's own listings, so that ids agree with those."""
+    text = os.fsencode(location).decode(errors="replace")
+    return Entry(None if nanos is None else nanos // 10**6 * 1000, text, length)
+
+
 @lru_cache(maxsize=64)
 def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}/")

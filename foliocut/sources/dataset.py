@@ -1,9 +1,9 @@
 """The Parquet tables that describe a document estate, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from foliocut.records import HISTORY_SCHEMA
-from foliocut.sources.folders import file_stream
 from foliocut.sources.hadoop import HadoopPath
 
 STORED_FILE_SCHEMA = (
@@ -27,6 +27,9 @@ SCHEMAS = {
         "read_only boolean"
     ),
 }
+# Spark ignores a new file that is a week older than the newest it has seen. Copied archives keep
+# their old times, so that horizon is moved out of reach.
+_ANY_AGE = "36500d"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -47,11 +50,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession,
-    location: str,
-    schema: str,
-    max_files: int | None = None,
-    max_bytes: int | None = None,
+    spark: SparkSession, location: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """Follow a Parquet table as a stream, be it a growing folder of parts or a single file."""
     table = HadoopPath(spark, location)
@@ -60,4 +59,10 @@ def stream_parquet(
     # A file stream needs a folder or a glob, so a single file is given as a glob for itself.
     folder, _, name = table.pattern.rpartition("/")
     pattern = table.pattern if table.is_folder() else f"{folder}/{{{name}}}"
-    return file_stream(spark, max_files, max_bytes).schema(schema).parquet(pattern)
+    return file_stream(spark, max_files).schema(schema).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A stream reader that takes new files of any age, and at most `max_files` per batch."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

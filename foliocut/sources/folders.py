@@ -5,65 +5,114 @@ that vanish while they are being listed. To have those reported too, hand the op
 paths instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import count, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from foliocut.session import default_settings
-from foliocut.sources.hadoop import HadoopPath
+from foliocut.session import scratch_folder, ship_package
+from foliocut.sources import blobs
+from foliocut.sources.dataset import file_stream
+from foliocut.sources.hadoop import GLOB_CHARACTER, HadoopPath
+from foliocut.sources.tasks import spread_paths
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
-# Spark ignores a new file that is a week older than the newest it has seen. Copied archives keep
-# their old times, so that horizon is moved out of reach.
-_ANY_AGE = "36500d"
+LISTING_SCHEMA = "modification_time timestamp, path string, length bigint"
+# Spark's file stream looks up a batch's paths in one thread, and all of them once more for each
+# name that has a glob character, as "report [final].pdf" does. These two limits keep that cheap.
+MAX_PATH_LOOKUPS = 25_000
+WATCHED_FILES_PER_BATCH = 1000
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_TYPE = pa.struct(
+    {"modification_time": pa.timestamp("us", "UTC"), "path": pa.string(), "length": pa.int64()}
+)
+_ENTRIES_PER_BATCH = 10_000
+_FIRST_PASS_SECONDS = 0.5
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files now in `folder` and all of its subfolders."""
-    root = HadoopPath(spark, folder)
-    with default_settings(spark, listing_settings(spark)):
-        files = spark.read.load(root.pattern, format="binaryFile", **_SCAN_OPTIONS)
-    return _listing(files, root)
 
+def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Spark's own file stream over a folder: one row per path that appears in it.
 
-def watch_folder(
-    spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
-) -> DataFrame:
-    """A stream with one row per path that appears in `folder`, optionally in capped batches."""
+    It lists and remembers every path in a single process, so it is for folders that pass
+    `is_small`. Larger ones are followed by `streaming.discovery.ListingFeed`.
+    """
     root = HadoopPath(spark, folder)
-    files = file_stream(spark, max_files, max_bytes).load(
-        root.pattern, format="binaryFile", schema=_BINARY_FILE_SCHEMA, **_SCAN_OPTIONS
+    files = (
+        file_stream(spark, max_files or WATCHED_FILES_PER_BATCH)
+        .format("binaryFile")
+        .schema(_BINARY_FILE_SCHEMA)
+        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        .load(root.pattern)
+    )
+    # Spark hides such names by itself, except those that also hold an "=".
+    below_root = F.substr("path", F.lit(len(root.uri.rstrip("/")) + 1))
+    return files.where(~below_root.rlike("/[._]")).select(
+        F.col("modificationTime").alias("modification_time"), "path", "length"
     )
-    return _listing(files, root)
 
 
-def file_stream(
-    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
-) -> DataStreamReader:
-    """A stream reader that takes new files of any age, and at most so many per batch."""
-    caps = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
-    chosen = {name: cap for name, cap in caps.items() if cap is not None}
-    return spark.readStream.options(maxFileAge=_ANY_AGE, **chosen)
+def is_small(spark: SparkSession, folder: str) -> bool:
+    """Whether `watch_folder` copes with the tree. The look ends as soon as it is too large."""
+    pending, paths, glob_paths = [HadoopPath(spark, folder).uri], 0, 0
+    while pending:
+        for entry in blobs.entries(pending.pop()):
+            paths += 1
+            glob_paths += bool(GLOB_CHARACTER.search(entry.path))
+            if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS:
+                return False
+            if entry.length is None:
+                pending.append(entry.path)
+    return True
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for folders of many small files.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files now in `folder` and its subfolders, spread over tasks so that they can be opened."""
+    return spread_paths(walk(spark, folder, scratch_folder(spark, "listing")))
+
+
+def walk(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
+    """List a tree on the executors, into tables under `work_dir`.
 
-    Left alone, Spark starts a task per file just to look up its status, and packs no more than
-    32 files into a task however small they are.
+    A task lists breadth first until its time is up, and hands back the paths that it has not
+    looked at yet, be they folders or the rest of one huge folder's files. The next pass spreads
+    those over the cluster and has twice the time, so a tree of any shape takes few passes.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 2 * cores)),
-        "spark.sql.files.openCostInBytes": str(2**16),
-    }
+    ship_package(spark)
+    pending = spark.range(0, 1, 1, 1).select(F.lit(HadoopPath(spark, folder).uri).alias("path"))
+    unvisited, passes = F.col("length").isNull(), []
+    for number in count():
+        table, seen = HadoopPath(spark, work_dir) / f"pass-{number}", Observation()
+        visit = partial(_walk_batches, seconds=_FIRST_PASS_SECONDS * 2**number)
+        # Written without a shuffle: a task that runs again may stop elsewhere, so its rows have to
+        # be kept or dropped as one.
+        found = pending.mapInArrow(visit, LISTING_SCHEMA)
+        found.observe(seen, F.count_if(unvisited).alias("left")).write.parquet(table.uri)
+        passes.append(spark.read.schema(LISTING_SCHEMA).parquet(table.pattern))
+        if not seen.get["left"]:
+            return reduce(DataFrame.union, passes).where(F.col("length") > 0)
+        tasks = min(seen.get["left"], 2 * spark.sparkContext.defaultParallelism)
+        pending = passes[-1].where(unvisited).select("path").repartition(tasks, "path")
 
 
-def _listing(files: DataFrame, root: HadoopPath) -> DataFrame:
-    # Spark hides such names by itself, except those that also hold an "=".
-    below_root = F.substr("path", F.lit(len(root.uri.rstrip("/")) + 1))
-    return files.where(~below_root.rlike("/[._]")).select(
-        F.col("modificationTime").alias("modification_time"), "path", "length"
-    )
+def _walk_batches(batches: Iterable[pa.RecordBatch], seconds: float) -> Iterator[pa.RecordBatch]:
+    starts = (path for batch in batches for path in batch["path"].to_pylist())
+    entries = _walk(starts, time.monotonic() + seconds)
+    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY_TYPE))
+
+
+def _walk(starts: Iterable[str], deadline: float) -> Iterator[blobs.Entry]:
+    for start in starts:
+        pending = deque([start])
+        while pending and time.monotonic() < deadline:
+            for entry in blobs.entries(pending.popleft(), deadline):
+                if entry.length is None and time.monotonic() < deadline:
+                    pending.append(entry.path)
+                else:
+                    yield entry
+        yield from (blobs.Entry(None, path, None) for path in pending)

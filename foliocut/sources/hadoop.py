@@ -2,11 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
+GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 
 
 class HadoopPath:
@@ -28,7 +30,7 @@ class HadoopPath:
     @property
     def pattern(self) -> str:
         """The location for Spark's readers, which would take brackets and stars as a glob."""
-        return _GLOB_CHARACTER.sub(r"\\\1", self.uri)
+        return GLOB_CHARACTER.sub(r"\\\1", self.uri)
 
     def __truediv__(self, name: str) -> "HadoopPath":
         return HadoopPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
@@ -43,6 +45,10 @@ class HadoopPath:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it is absent."""
         if not self.exists():
@@ -78,6 +84,21 @@ class HadoopPath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
-    def remove_on_exit(self) -> None:
-        """Have Spark remove this folder when it exits. Only for a folder just made by this run."""
-        self._system.deleteOnExit(self._path)
+    def child_until_exit(self, label: str) -> "HadoopPath":
+        """Make a subfolder with a new, random name. It is removed when Spark exits."""
+        child = self._random_child(label)
+        child.make_folder()
+        self._system.deleteOnExit(child._path)
+        return child
+
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator["HadoopPath"]:
+        """A new, random name in this folder. What is left under it after the block is removed."""
+        child = self._random_child(label)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
+    def _random_child(self, label: str) -> "HadoopPath":
+        return self / f"{label}-{uuid.uuid4().hex}"

@@ -13,11 +13,17 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from foliocut.session import ship_package
 from foliocut.sources import blobs
-from foliocut.sources.dataset import STORED_FILE_SCHEMA, table_location
+from foliocut.sources.dataset import STORED_FILE_SCHEMA, stream_parquet, table_location
 from foliocut.sources.hadoop import HadoopPath
+from foliocut.sources.tasks import in_tasks
 
+# Compressed bytes per task: below the first a task is all overhead, Spark splits a scan no finer
+# than the second, and the third is what it aims for.
+_MIN_TASK_BYTES = 2**18
+_MIN_SPLIT_BYTES = 2**22
+_SPLIT_BYTES = 2**27
 # Range bounds travel with every task, so their number is kept moderate.
-_MAX_FETCH_TASKS = 50_000
+_MAX_TASKS = 50_000
 _DECODED_ROWS = 64
 _FETCHED_BYTES = 2**24
 
@@ -45,7 +51,17 @@ class FileStore:
 
     def files(self) -> DataFrame:
         """Every file with its `content`."""
-        return at_least_tasks(self._scan(), self.spark.sparkContext.defaultParallelism)
+        return self._spread(self._scan())
+
+    def stream(self, max_parts: int | None = None, keeps_growing: bool = False) -> DataFrame:
+        """Every file with its `content`, as a stream of the store's Parquet parts."""
+        parts = stream_parquet(self.spark, self.location, STORED_FILE_SCHEMA, max_parts)
+        return parts if keeps_growing or max_parts else self._spread(parts)
+
+    def tasks(self) -> int:
+        """The number of tasks that suits the store's present size."""
+        size, cores = self._size(), self.spark.sparkContext.defaultParallelism
+        return max(min(cores, size // _MIN_TASK_BYTES + 1), min(size // _SPLIT_BYTES, _MAX_TASKS))
 
     def listing(self) -> DataFrame:
         """Every file without its bytes, but with `stored_at`, which says where they lie."""
@@ -61,23 +77,24 @@ class FileStore:
         back and skips the row groups in which nothing is wanted.
         """
         ship_package(self.spark)
-        splits = min(self._scan().rdd.getNumPartitions(), _MAX_FETCH_TASKS)
-        tasks = max(splits, self.spark.sparkContext.defaultParallelism)
         # Ranging by path as well spreads the rows that have no place, however many there are.
-        ordered = rows.repartitionByRange(tasks, "stored_at", F.xxhash64("path"))
+        ordered = rows.repartitionByRange(self.tasks(), "stored_at", F.xxhash64("path"))
         schema = StructType([*rows.drop("stored_at").schema, StructField("content", BinaryType())])
         return ordered.sortWithinPartitions("stored_at").mapInArrow(_fetch_contents, schema)
 
+    def _spread(self, files: DataFrame) -> DataFrame:
+        """Bytes are shuffled only in a store so small that its scan would leave cores idle."""
+        small = self._size() < _MIN_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
+        return in_tasks(files, self.tasks()) if small else files
+
+    def _size(self) -> int:
+        return HadoopPath(self.spark, self.location).size()
+
     def _scan(self) -> DataFrame:
         table = HadoopPath(self.spark, self.location)
         return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(table.pattern)
 
 
-def at_least_tasks(files: DataFrame, tasks: int) -> DataFrame:
-    """Spread a scan that is too small to occupy `tasks` cores. A larger one is not shuffled."""
-    return files.repartition(tasks, "path") if files.rdd.getNumPartitions() < tasks else files
-
-
 def _fetch_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, contents, held = batch.drop_columns("stored_at"), [], 0

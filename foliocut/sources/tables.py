@@ -22,10 +22,12 @@ class AppendTable:
     batch jobs can append side by side.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(self, spark: SparkSession, location: str, schema: str, max_part_rows: int = 0):
+        """`max_part_rows` caps the rows of each Parquet part; 0 leaves their size to Spark."""
         self.spark = spark
         self.folder = HadoopPath(spark, location)
         self.schema = StructType.fromDDL(schema)
+        self._max_part_rows = max_part_rows
 
     def append(
         self,
@@ -40,16 +42,12 @@ class AppendTable:
         commit = commit or uuid.uuid4().hex
         if self.has_commit(commit):
             return commit
-        draft = self.folder / f".draft-{uuid.uuid4().hex}"
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        try:
-            rows.select(*typed).hint("rebalance").write.parquet(draft.uri)
+        writer = rows.to(self.schema).write.option("maxRecordsPerFile", self._max_part_rows)
+        with self.folder.temporary_child(".draft") as draft:
+            writer.parquet(draft.uri)
             if before_commit:
                 before_commit()
             draft.rename(self._commit_folder(commit))
-        except BaseException:
-            draft.remove_on_exit()
-            raise
         return commit
 
     def has_commit(self, commit: str) -> bool:

@@ -7,17 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliocut.session import default_settings
 from foliocut.sources.hadoop import HadoopPath
 
-# Rows may be any amount late, so state is never dropped and has to live on disk, not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_batches(
     stream: DataFrame,
@@ -30,25 +21,27 @@ def start_batches(
     A batch that is replayed after a crash has the same token again. No other batch has, not even
     after the checkpoint was removed, because the token holds a random name kept inside it.
     """
-    name_file = checkpoint / "writer_name"
-    if not name_file.exists():
-        name_file.write_bytes(uuid.uuid4().hex[:16].encode())
-    writer_name = name_file.read_bytes().decode()
+    writer = writer_name(checkpoint)
     trigger = (
         {"availableNow": True}
         if poll_seconds is None
         else {"processingTime": f"{int(poll_seconds * 1000)} milliseconds"}
     )
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        return (
-            stream.writeStream.foreachBatch(
-                lambda batch, number: handle(batch, f"{writer_name}-{number:010d}")
-            )
-            .option("checkpointLocation", checkpoint.uri)
-            .outputMode("update")
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        stream.writeStream.foreachBatch(lambda batch, no: handle(batch, f"{writer}-{no:010d}"))
+        .option("checkpointLocation", checkpoint.uri)
+        .outputMode("update")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def writer_name(checkpoint: HadoopPath) -> str:
+    """The random name with which the tokens of a checkpoint's batches start."""
+    name_file = checkpoint / "writer_name"
+    if not name_file.exists():
+        name_file.write_bytes(uuid.uuid4().hex[:16].encode())
+    return name_file.read_bytes().decode()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

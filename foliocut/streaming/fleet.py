@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from foliocut.functions.outcomes import total
 from foliocut.plans.settings import check_settings
 from foliocut.records import HISTORY_SCHEMA
-from foliocut.session import default_settings
-from foliocut.sources.folders import listing_settings
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import IngestJob
@@ -70,16 +68,9 @@ class Fleet:
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
                 {"name": database, "location": f"{self._root}/_databases/{database}"},
             )
-        tasks = max(1, self.spark.sparkContext.defaultParallelism // concurrency)
         in_thread = inheritable_thread_target(self.spark)
-        with (
-            default_settings(self.spark, listing_settings(self.spark)),
-            ThreadPoolExecutor(concurrency) as pool,
-        ):
-            runs = {
-                job_id: pool.submit(in_thread(ingest.run), min_tasks=tasks)
-                for job_id, ingest in self.ingests.items()
-            }
+        with ThreadPoolExecutor(concurrency) as pool:
+            runs = {id_: pool.submit(in_thread(job.run)) for id_, job in self.ingests.items()}
         errors = {job_id: run.exception() for job_id, run in runs.items() if run.exception()}
         if errors:
             raise ExceptionGroup(f"these jobs failed: {sorted(errors)}", list(errors.values()))

@@ -3,27 +3,32 @@
 Copies are written at least once, always whole and with the same bytes. Records are appended
 exactly once. A path is ingested once only, even if it failed or is overwritten later; the jobs in
 `history.refresh` are there for such files.
+
+A small folder is read with Spark's own file stream. A large one, or one that is polled and so may
+get a delivery of any size, is listed by the executors instead. A job changes over by itself when
+its folder has grown, and no file is ingested twice for it.
 """
 
 import json
+import time
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from foliocut.functions.paths import flat_destination, tree_destination
+from foliocut.functions.paths import flat_destination, plain_path, tree_destination
 from foliocut.operators.groups import broadcast_if_small
 from foliocut.operators.process import process
 from foliocut.records import RECORD_COLUMNS, RECORD_SCHEMA
-from foliocut.session import default_settings, ship_package
-from foliocut.sources.dataset import STORED_FILE_SCHEMA, stream_parquet
-from foliocut.sources.folders import listing_settings, watch_folder
+from foliocut.sources.folders import is_small, watch_folder
 from foliocut.sources.hadoop import HadoopPath
-from foliocut.sources.store import at_least_tasks
+from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
-from foliocut.streaming.batches import start_batches
+from foliocut.sources.tasks import gathered
+from foliocut.streaming.batches import start_batches, writer_name
+from foliocut.streaming.discovery import ListingFeed, Poller
 from foliocut.streaming.job import IngestJob
 from foliocut.streaming.progress import IngestRun, ProgressLog, Tally
 
@@ -33,6 +38,15 @@ TABLE_SCHEMA = RECORD_SCHEMA.replace("modification_time", "modificationTime")
 _PINNED_SETTINGS = ("source_kind", "mode", "max_pages", "report_limit", "mount")
 
 
+class _Source(NamedTuple):
+    """A stream of files with the checkpoint that belongs to it."""
+
+    files: DataFrame
+    checkpoint: HadoopPath
+    single_task: bool = False
+    feed: ListingFeed | None = None
+
+
 class Ingest:
     """An ingest job and its stored state. Creating one checks the locations and writes nothing."""
 
@@ -61,7 +75,6 @@ class Ingest:
         *,
         poll_seconds: float | None = None,
         before_commit: Callable[[Tally], None] | None = None,
-        min_tasks: int | None = None,
     ) -> IngestRun:
         """Start ingesting in the background, from where the checkpoint left off.
 
@@ -69,28 +82,28 @@ class Ingest:
             poll_seconds: Keep running and look for new files this often.
             before_commit: Sees each batch's totals before its records become visible. If it
                 raises, the run fails and the next run does that batch again.
-            min_tasks: The tasks over which a small batch of a store is spread; all cores if None.
         """
-        if not self._source.exists():
-            raise ValueError(f"the source {self._source.uri} does not exist")
-        earlier_runs = self._runs.children()
-        if earlier_runs:
-            self._require_same_settings(json.loads((self._runs / earlier_runs[0]).read_bytes()))
-        self.table.register(self.job.versioned_table)
-        run_no = len(earlier_runs) + 1
-        (self._runs / f"{run_no:09d}.json").write_bytes(json.dumps(self._settings()).encode())
-        if self._copies:
-            self._copies.make_folder()
-        ship_package(self.spark)
-
-        with ExitStack() as cleanup:
-            cleanup.enter_context(default_settings(self.spark, listing_settings(self.spark)))
-            cleanup.callback(self.spark.catalog.refreshTable, self.job.versioned_table)
-            run = IngestRun(run_no)
-            tasks = min_tasks or self.spark.sparkContext.defaultParallelism
-            handle = partial(self._ingest_batch, run=run, tasks=tasks, gate=before_commit)
-            query = start_batches(self._files(), handle, self._checkpoint(), poll_seconds)
-            return run.attach(query, cleanup.pop_all())
+        if poll_seconds is not None and poll_seconds <= 0:
+            raise ValueError(f"poll_seconds must be above 0, not {poll_seconds!r}")
+        run_no, began = self._begin_run(), time.time()
+        source = self._open_source(keeps_growing=poll_seconds is not None)
+        commit = partial(
+            self._commit,
+            run_no=run_no,
+            measures=Tally.measures(),
+            gate=before_commit,
+            gather=not source.single_task,
+        )
+        polls_feed = source.feed is not None and poll_seconds is not None
+        # Checking a feed is cheap, so its stream does that far more often than the folder is listed.
+        trigger_seconds = poll_seconds / 20 if polls_feed else poll_seconds
+        records = self._records_of(source.files)
+        return IngestRun(
+            start_batches(records, commit, source.checkpoint, trigger_seconds),
+            Poller(source.feed, poll_seconds, began) if polls_feed else None,
+            lambda: self._progress.added[run_no],
+            lambda: self.spark.catalog.refreshTable(self.job.versioned_table),
+        )
 
     def reset_checkpoint(self) -> None:
         """Make the next run ingest every file again, into the same table. Nothing is removed."""
@@ -116,26 +129,64 @@ class Ingest:
             .select(*RECORD_COLUMNS, "run_no", "batch_no", "appended_at")
         )
 
-    def _ingest_batch(
+    def _begin_run(self) -> int:
+        """Check that the run may start, prepare its table and folder, and give it a number."""
+        if not self._source.exists():
+            raise ValueError(f"the source {self._source.uri} does not exist")
+        earlier_runs = self._runs.children()
+        if earlier_runs:
+            self._require_same_settings(json.loads((self._runs / earlier_runs[0]).read_bytes()))
+        self.table.register(self.job.versioned_table)
+        run_no = len(earlier_runs) + 1
+        (self._runs / f"{run_no:09d}.json").write_bytes(json.dumps(self._settings()).encode())
+        if self._copies:
+            self._copies.make_folder()
+        return run_no
+
+    def _open_source(self, keeps_growing: bool) -> _Source:
+        state, cap, location = self._checkpoint(), self.job.max_files_per_batch, self._source.uri
+        if self.job.source_kind == "store":
+            store = FileStore(self.spark, location)
+            single_task = not keeps_growing and store.tasks() == 1
+            return _Source(store.stream(cap, keeps_growing), state / "store", single_task)
+        if keeps_growing or (state / "listing").exists() or not is_small(self.spark, location):
+            feed = self._feed(state)
+            files, tasks = feed.open(keeps_growing)
+            return _Source(files, state / "feed", tasks == 1, feed)
+        files = watch_folder(self.spark, location, cap)
+        return _Source(files.coalesce(self.spark.sparkContext.defaultParallelism), state / "watch")
+
+    def _feed(self, state: HadoopPath) -> ListingFeed:
+        """The source's feed. It ignores what Spark's file stream ingested while it was small."""
+        ingested = None
+        if (state / "watch").exists():
+            watched = F.col("commit").startswith(writer_name(state / "watch"))
+            ingested = self.table.read_with_commits().where(watched)
+            if self._mount:
+                mounted = F.concat(F.lit(self._mount.uri.rstrip("/")), plain_path("path"))
+                ingested = ingested.withColumn("path", mounted)
+        location, cap = f"{state.uri}/listing", self.job.max_files_per_batch
+        return ListingFeed(self.spark, self._source.uri, location, cap, ingested)
+
+    def _commit(
         self,
-        files: DataFrame,
+        records: DataFrame,
         commit: str,
-        run: IngestRun,
-        tasks: int,
+        run_no: int,
+        measures: list[Column],
         gate: Callable[[Tally], None] | None,
+        gather: bool,
     ) -> None:
         if self.table.has_commit(commit):
             # The last run died after this commit but before its checkpoint recorded the batch.
-            tally = Tally(**self.table.read_commit(commit).agg(*Tally.measures()).first().asDict())
+            totals = self.table.read_commit(commit).agg(*measures).first().asDict()
         else:
-            if self.job.source_kind == "store":
-                files = at_least_tasks(files, tasks)
             seen = Observation()
-            records = self._records_of(files).observe(seen, *Tally.measures())
-            self.table.append(records, commit, gate and (lambda: gate(Tally(**seen.get))))
-            tally = Tally(**seen.get)
-        if self._progress.add(commit, run.run_no, tally):
-            run.count(tally)
+            check = gate and (lambda: gate(Tally(**seen.get)))
+            records = gathered(records) if gather else records
+            self.table.append(records.observe(seen, *measures), commit, check)
+            totals = seen.get
+        self._progress.add(commit, run_no, Tally(**totals))
 
     def _records_of(self, files: DataFrame) -> DataFrame:
         records = process(
@@ -156,13 +207,6 @@ class Ingest:
         root = self._source.uri if self.job.source_kind == "folder" else "/"
         return tree_destination(F.lit(self._copies.uri), "path", root)
 
-    def _files(self) -> DataFrame:
-        caps = self.job.max_files_per_batch, self.job.max_bytes_per_batch
-        if self.job.source_kind == "folder":
-            return watch_folder(self.spark, self._source.uri, *caps)
-        stored = stream_parquet(self.spark, self._source.uri, STORED_FILE_SCHEMA, *caps)
-        return stored.select("modification_time", "path", "content")
-
     def _checkpoint(self, ahead: int = 0) -> HadoopPath:
         newest = max(map(int, self._checkpoints.children()), default=1)
         return self._checkpoints / f"{newest + ahead:06d}"

@@ -28,7 +28,6 @@ class IngestJob:
         version: Raise it to process everything again, into a new table with a new checkpoint.
         source_kind: "folder" for real files, or "store" for a table that holds their bytes.
         max_files_per_batch: Caps a batch by its files, which for a store are Parquet parts.
-        max_bytes_per_batch: Caps a batch by its bytes instead.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
         mount: A folder above `source` that records leave out of their paths, and so their ids.
     """
@@ -44,7 +43,6 @@ class IngestJob:
     version: int = 1
     source_kind: str = "folder"
     max_files_per_batch: int | None = None
-    max_bytes_per_batch: int | None = None
     report_limit: bool = False
     mount: str | None = None
 
@@ -59,11 +57,9 @@ class IngestJob:
         for name, choices in (("layout", LAYOUTS), ("source_kind", SOURCE_KINDS)):
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
-        for name in ("version", "max_files_per_batch", "max_bytes_per_batch"):
+        for name in ("version", "max_files_per_batch"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value!r}")
-        if self.max_files_per_batch and self.max_bytes_per_batch:
-            raise ValueError("cap a batch by files or by bytes, not by both")
         if self.mount and self.source_kind != "folder":
             raise ValueError("only a folder can have a mount; a store names its files itself")
 

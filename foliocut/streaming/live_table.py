@@ -5,9 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foliocut.session import default_settings
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.streaming.batches import start_batches
 
+# Rows may be any amount late, so state is never dropped and has to live on disk, not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A stored result with its checkpoint, both in `location`. To start over, use a new location.
@@ -23,7 +32,8 @@ class LiveTable(ABC):
     def start(self, *streams: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
         """Follow the streams until they are drained, or for good if `poll_seconds` is given."""
         checkpoint = self.folder / "checkpoint"
-        return start_batches(self._prepare(*streams), self._apply, checkpoint, poll_seconds)
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return start_batches(self._prepare(*streams), self._apply, checkpoint, poll_seconds)
 
     def refresh(self, *streams: DataFrame) -> DataFrame:
         """Take in what has arrived since the last time, and return the table."""

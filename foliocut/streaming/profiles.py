@@ -10,6 +10,7 @@ from foliocut.operators.process import as_records, profile
 from foliocut.records import ATTEMPT_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable, UpsertTable
+from foliocut.sources.tasks import gathered
 from foliocut.streaming.live_table import LiveTable
 
 
@@ -41,7 +42,8 @@ class NoticeIngest(LiveTable):
         )
         profiled = profile(locate(new, self._store))
         time = F.coalesce("stored_time", "noticed_time")
-        self._table.append(as_records(profiled.withColumn("modification_time", time)), token)
+        records = as_records(profiled.withColumn("modification_time", time))
+        self._table.append(gathered(records), token)
 
 
 class CurrentProfiles(LiveTable):

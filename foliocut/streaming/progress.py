@@ -2,7 +2,8 @@
 
 import json
 import time
-from contextlib import ExitStack
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliocut.functions.outcomes import failed, total
 from foliocut.sources.hadoop import HadoopPath
+from foliocut.streaming.discovery import Poller
 
 _LOG_SCHEMA = (
     "commit string, run_no int, batch_no bigint, appended_at timestamp, "
@@ -37,11 +38,11 @@ class Tally:
     def measures() -> list[Column]:
         """The aggregates that compute a tally from records."""
         return [
-            F.count("*").alias("files"),
-            F.count_if(failed()).alias("errors"),
-            F.count_if("trimmed").alias("copies"),
-            total("size_bytes").alias("size_bytes"),
-            total("total_pages").alias("pages"),
+            F.expr("count(*) AS files"),
+            F.expr("count(error) AS errors"),
+            F.expr("count_if(trimmed) AS copies"),
+            F.expr("coalesce(sum(size_bytes), 0) AS size_bytes"),
+            F.expr("coalesce(sum(total_pages), 0) AS pages"),
         ]
 
 
@@ -55,16 +56,20 @@ class Status(NamedTuple):
 
 
 class ProgressLog:
-    """A folder with one JSON line per committed batch. Spark itself keeps only the last 100."""
+    """A folder with one JSON line per committed batch. Spark itself keeps only the last 100.
+
+    `added` holds, per run, the number of batches that this object logged and their totals.
+    """
 
     def __init__(self, folder: HadoopPath):
         self._folder = folder
+        self.added: dict[int, tuple[int, Tally]] = defaultdict(lambda: (0, Tally()))
 
-    def add(self, commit: str, run_no: int, tally: Tally) -> bool:
-        """Log a commit. False if it was logged before."""
+    def add(self, commit: str, run_no: int, tally: Tally) -> None:
+        """Log a commit, unless it was logged before."""
         entry = self._folder / f"{commit}.json"
         if entry.exists():
-            return False
+            return
         line = {
             "commit": commit,
             "run_no": run_no,
@@ -73,7 +78,8 @@ class ProgressLog:
             **asdict(tally),
         }
         entry.write_bytes(json.dumps(line).encode())
-        return True
+        batches, done = self.added[run_no]
+        self.added[run_no] = batches + 1, done + tally
 
     def read(self) -> DataFrame:
         spark = self._folder.spark
@@ -85,45 +91,42 @@ class ProgressLog:
 class IngestRun:
     """A started ingest. End it with `wait` or `stop`, or use it as a context manager."""
 
-    query: StreamingQuery
-
-    def __init__(self, run_no: int):
-        self.run_no = run_no
-        self._committed = 0, Tally()
-        self._cleanup = ExitStack()
-
-    def attach(self, query: StreamingQuery, cleanup: ExitStack) -> "IngestRun":
-        self.query, self._cleanup = query, cleanup
-        return self
-
-    def count(self, batch: Tally) -> None:
-        batches, done = self._committed
-        self._committed = batches + 1, done + batch
+    def __init__(
+        self,
+        query: StreamingQuery,
+        poller: Poller | None,
+        committed: Callable[[], tuple[int, Tally]],
+        on_stop: Callable[[], None],
+    ):
+        self.query = query
+        self._poller, self._committed, self._on_stop = poller, committed, on_stop
 
     def status(self) -> Status:
-        return Status(self.query.isActive, self.query.status["message"], *self._committed)
+        return Status(self.query.isActive, self.query.status["message"], *self._committed())
 
     def wait(self) -> Tally:
         """Block until the run ends and return its totals, or raise what made it fail."""
         with self:
-            self.query.awaitTermination()
-        return self._committed[1]
+            self._wait_until(lambda: False)
+        return self._committed()[1]
 
     def catch_up(self, as_of: float | None = None) -> None:
-        """Block until a poll that began after the Unix time `as_of`, by default now, is done.
-
-        Unless batches are capped, every file that was there by then has its record afterwards.
-        """
+        """Block until all files that were there at the Unix time `as_of`, or now, have records."""
         as_of = as_of or time.time()
-        while not self.query.awaitTermination(0.05):
-            poll = self.query.lastProgress
-            if poll and datetime.fromisoformat(poll.timestamp).timestamp() >= as_of:
-                return
+        self._wait_until(lambda: self._poller is None or self._poller.last_look >= as_of)
+        self.query.processAllAvailable()
 
     def stop(self) -> None:
         """End the run. A batch in flight is abandoned, and the next run does it again."""
-        with self._cleanup:
-            self.query.stop()
+        if self._poller:
+            self._poller.stop()
+        self.query.stop()
+        self._on_stop()
+
+    def _wait_until(self, done: Callable[[], bool]) -> None:
+        while not done() and not self.query.awaitTermination(0.1):
+            if self._poller:
+                self._poller.raise_if_failed()
 
     def __enter__(self) -> "IngestRun":
         return self

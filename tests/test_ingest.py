@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from foliocut import Fleet, Ingest, IngestJob, list_folder, process, watch_folder
 from foliocut.history.failures import outcomes_by_volume
 from foliocut.session import unique_name
+from foliocut.sources import folders
 from foliocut.sources.dataset import read_table
 from foliocut.streaming.progress import ProgressLog, Tally
 from tests.support import expected, naive_pdf, pdfs
@@ -47,6 +48,13 @@ def job(tmp_path) -> IngestJob:
     return IngestJob(source=f"{tmp_path}/in [a]", table=unique_name("pdfs"), state_dir=f"{tmp_path}/state")
 
 
+@pytest.fixture(params=["small folder", "large folder"])
+def any_size(request, monkeypatch) -> None:
+    """Run a test once with Spark's file stream and once with discovery on the executors."""
+    if request.param == "large folder":
+        monkeypatch.setattr(folders, "MAX_PATH_LOOKUPS", 0)
+
+
 @pytest.fixture
 def trim_job(job, tmp_path) -> IngestJob:
     return replace(job, mode="profile_and_trim", max_pages=3, output_dir=f"{tmp_path}/out")
@@ -65,7 +73,7 @@ def trim_job(job, tmp_path) -> IngestJob:
         {"max_pages": 2.5},
         {"layout": "deep"},
         {"version": 0},
-        {"max_files_per_batch": 1, "max_bytes_per_batch": 1},
+        {"max_files_per_batch": 0},
         {"source": "{source}/absent"},
         {"output_dir": "{source}"},
         {"output_dir": "{source}/../out/../in [a]/copies"},
@@ -85,7 +93,7 @@ def test_bad_settings_are_rejected_before_anything_is_written(spark, trim_job, t
     assert [path.name for path in tmp_path.rglob("*")] == ["in [a]"]
 
 
-def test_the_stream_gives_what_a_batch_gives(spark, job):
+def test_the_stream_gives_what_a_batch_gives(spark, job, any_size):
     for name, pages in {"a.pdf": 2, "x/y/p+l%20us [1]:.PDF": 12, "bad.pdf": None, "b.txt": 1}.items():
         deliver(job, name, pages)
     settings, ingest = spark.conf.getAll, Ingest(spark, job)
@@ -122,7 +130,7 @@ def test_layouts(spark, trim_job, layout, copies):
     assert files_below(trim_job.source) == originals
 
 
-def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job):
+def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job, any_size):
     deliver(job, "first.pdf", 1)
     deliver(job, "failed.pdf", None)
     Ingest(spark, job).run()
@@ -136,6 +144,28 @@ def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job):
     assert [row.run_no for row in ingest.history().orderBy("path").collect()] == [2, 1, 1]
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+def test_a_folder_that_outgrows_the_file_stream_repeats_and_loses_nothing(
+    spark, job, tmp_path, monkeypatch, mounted
+):
+    def crash(batch: Tally) -> None:
+        raise RuntimeError("a made-up power cut")
+
+    ingest = Ingest(spark, replace(job, mount=str(tmp_path) if mounted else None))
+    deliver(job, "committed.pdf", 1)
+    ingest.run()
+    deliver(job, "in flight.pdf", 2)
+    with pytest.raises(StreamingQueryException):
+        ingest.run(before_commit=crash)
+    deliver(job, "one too many.pdf", 3)
+    with monkeypatch.context() as grown:
+        grown.setattr(folders, "MAX_PATH_LOOKUPS", 0)
+        assert ingest.run().files == 2
+    deliver(job, "small again.pdf", 4)
+    assert ingest.run().files == 1
+    assert sorted(row.total_pages for row in ingest.records().collect()) == [1, 2, 3, 4]
+
+
 def test_the_command_line_resumes_in_a_new_process(spark, job, tmp_path):
     deliver(job, "first.pdf", 1)
     Ingest(spark, job).run()
@@ -154,11 +184,10 @@ def test_the_command_line_resumes_in_a_new_process(spark, job, tmp_path):
     assert pages_by_name(Ingest(spark, job)) == [("first.pdf", 1), ("second.pdf", 2)]
 
 
-@pytest.mark.parametrize("cap", [{"max_files_per_batch": 2}, {"max_bytes_per_batch": 2 * len(pdfs.plain(1))}])
-def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job, cap):
+def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job, any_size):
     for number in range(5):
         deliver(job, f"{number}.pdf", 1)
-    ingest = Ingest(spark, replace(job, **cap))
+    ingest = Ingest(spark, replace(job, max_files_per_batch=2))
     run = ingest.start()
     run.wait()
     assert (run.status().active, run.status().batches, run.status().done.pages) == (False, 3, 5)
@@ -166,7 +195,7 @@ def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job, cap
     assert sorted(row.batch_no for row in ingest.history().collect()) == [0, 0, 1, 1, 2]
 
 
-def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim_job):
+def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim_job, any_size):
     for number in range(3):
         deliver(trim_job, f"{number}.pdf", 5, age=-number)
     ingest = Ingest(spark, replace(trim_job, max_files_per_batch=1))
@@ -178,11 +207,12 @@ def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim
     with pytest.raises(StreamingQueryException, match="power cut"):
         ingest.run(before_commit=crash_in_second_batch)
     assert (ingest.records().count(), len(copy_pages(trim_job.output_dir))) == (1, 2)
-    committed_copy = os.stat(f"{trim_job.output_dir}/0.pdf").st_mtime_ns
+    committed_copy = ingest.records().first().trimmed_path
+    written_at = os.stat(committed_copy).st_mtime_ns
     assert ingest.run().files == 2
     assert pages_by_name(ingest) == [(f"{number}.pdf", 5) for number in range(3)]
     assert copy_pages(trim_job.output_dir) == {f"/{number}.pdf": 3 for number in range(3)}
-    assert os.stat(f"{trim_job.output_dir}/0.pdf").st_mtime_ns == committed_copy
+    assert os.stat(committed_copy).st_mtime_ns == written_at
 
 
 def test_a_crash_between_commit_and_checkpoint_repeats_nothing(spark, job, monkeypatch):
@@ -197,12 +227,18 @@ def test_a_crash_between_commit_and_checkpoint_repeats_nothing(spark, job, monke
     assert [row.pages for row in ingest.progress().collect()] == [4]
 
 
-def test_a_file_that_vanishes_after_the_listing_does_not_stop_the_run(spark, job):
+def test_a_file_that_vanishes_after_the_listing_does_not_stop_the_run(spark, job, any_size):
     for number in range(3):
         deliver(job, f"{number}.pdf", 1, age=-number)
     ingest = Ingest(spark, replace(job, max_files_per_batch=1))
-    ingest.run(before_commit=lambda batch: Path(job.source, "1.pdf").unlink(missing_ok=True))
-    assert [name for name, pages in pages_by_name(ingest) if pages] == ["0.pdf", "2.pdf"]
+
+    def remove_all(batch: Tally) -> None:
+        for file in Path(job.source).iterdir():
+            file.unlink()
+
+    assert ingest.run(before_commit=remove_all).pages == 1
+    errors = [row.error for row in ingest.records().collect() if row.error]
+    assert all(error.startswith("PDF not found: ") for error in errors)
 
 
 def test_a_file_that_vanishes_as_its_batch_starts_does_not_stop_the_run(spark, job, monkeypatch):
@@ -221,7 +257,7 @@ def test_a_file_that_vanishes_as_its_batch_starts_does_not_stop_the_run(spark, j
 
 
 @pytest.mark.parametrize("by_hand", [False, True])
-def test_a_reset_appends_everything_again(spark, job, tmp_path, by_hand):
+def test_a_reset_appends_everything_again(spark, job, any_size, tmp_path, by_hand):
     deliver(job, "a.pdf", 1)
     ingest = Ingest(spark, job)
     ingest.run()

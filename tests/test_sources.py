@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliocut import session
 from foliocut.operators.groups import latest_rows
 from foliocut.pdf.document import Document
-from foliocut.sources import blobs
+from foliocut.sources import blobs, folders
 from foliocut.sources.folders import list_folder
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable, UpsertTable
@@ -30,6 +30,24 @@ def test_a_listing_keeps_names_exactly_and_skips_hidden_and_empty_files(spark, t
     )
 
 
+def test_a_walk_that_runs_out_of_time_is_finished_by_later_passes(spark, tmp_path, monkeypatch):
+    names = [f"flat/{n}.pdf" for n in range(1500)] + [f"{'d/' * (n % 30)}{n}.pdf" for n in range(300)]
+    for name in names:
+        blobs.write_file(f"{tmp_path}/in/{name}", [b"abc"])
+    monkeypatch.setattr(folders, "_FIRST_PASS_SECONDS", 0.004)
+    listing = folders.walk(spark, f"{tmp_path}/in", f"{tmp_path}/work").select("path", "length")
+    assert_rows(listing, [dict(path=f"file:{tmp_path}/in/{name}", length=3) for name in names])
+    assert len(os.listdir(tmp_path / "work")) > 1
+
+
+def test_names_with_glob_characters_make_a_folder_large_sooner(spark, tmp_path):
+    for n in range(200):
+        blobs.write_file(f"{tmp_path}/plain/{n}.pdf", [b"abc"])
+        blobs.write_file(f"{tmp_path}/bracketed/{n} [final].pdf", [b"abc"])
+    assert folders.is_small(spark, f"{tmp_path}/plain")
+    assert not folders.is_small(spark, f"{tmp_path}/bracketed")
+
+
 def test_fetch_returns_the_bytes_of_exactly_the_wanted_rows(spark, tmp_path):
     chance, folder = random.Random(0), tmp_path / "st%20re [a]"
     files = [stored(f"{n}.pdf", chance.randbytes(n)) for n in range(300)]
@@ -84,10 +102,14 @@ def test_an_interrupted_write_leaves_the_old_file_and_nothing_else(tmp_path):
 
 
 def test_files_round_trip_on_another_file_system():
-    location = "mock:///bucket/p+l%20us #1.pdf"
+    location = "mock:///bucket/a b/p+l%20us #1.pdf"
     blobs.write_file(location, [b"a", b"b"])
     with blobs.open_bytes(location) as data:
         assert data == b"ab"
+    assert [entry[1:] for entry in blobs.entries("mock:///bucket")] == [("mock:///bucket/a b", None)]
+    for listed in ("mock:///bucket/a b", location):
+        assert [entry[1:] for entry in blobs.entries(listed)] == [(location, 2)]
+    assert not list(blobs.entries("mock:///bucket/absent"))
 
 
 def test_a_commit_is_appended_once(spark, tmp_path):
