@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foliocut.functions.paths import plain_path
@@ -26,15 +26,17 @@ def trace_copies(history: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("depth"),
         F.col("total_pages").alias("pages"),
     )
-    walks, arrived = materialize(_mark_origins(materialize(parents))), []
+    every_walk = still_open = materialize(parents.withColumn("at_origin", F.lit(False)))
+    arrived = []
     while True:
-        counts = walks.agg(F.count("*"), F.count_if("at_origin")).first()
+        seen = Observation()
+        counts = F.count("*").alias("walks"), F.count_if("at_origin").alias("arrivals")
+        walks = materialize(_jump(still_open, every_walk).observe(seen, *counts))
         arrived.append(walks.where("at_origin"))
         still_open = walks.where(~F.col("at_origin"))
         every_walk = reduce(DataFrame.unionByName, arrived, still_open)
-        if counts[1] in (0, counts[0]):
+        if seen.get["arrivals"] in (0, seen.get["walks"]):
             break
-        walks = materialize(_jump(still_open, every_walk))
     at_origin = F.col("at_origin")
     return every_walk.select(
         "copy_path",
@@ -45,20 +47,20 @@ def trace_copies(history: DataFrame) -> DataFrame:
     )
 
 
-def _mark_origins(parents: DataFrame) -> DataFrame:
-    copies = parents.select(F.col("copy_path").alias("ancestor"), F.lit(True).alias("is_copy"))
-    found = look_up(parents, copies, ["ancestor"], ["copy_path"])
-    return found.withColumn("at_origin", F.col("is_copy").isNull()).drop("is_copy")
-
-
 def _jump(walks: DataFrame, every_walk: DataFrame) -> DataFrame:
+    """Extend each walk by that of its ancestor. An ancestor without a walk is an origin."""
     onward = every_walk.select(
         F.struct("ancestor", "depth", "pages", "at_origin").alias("onward"), "copy_path"
     ).withColumnRenamed("copy_path", "ancestor")
-    return look_up(walks, onward, ["ancestor"], ["copy_path"]).select(
-        "copy_path",
-        "onward.ancestor",
-        (F.col("depth") + F.col("onward.depth")).alias("depth"),
-        "onward.pages",
-        "onward.at_origin",
+    stay = F.expr("struct(ancestor, 0L AS depth, pages, true AS at_origin)")
+    return (
+        look_up(walks, onward, ["ancestor"], ["copy_path"])
+        .withColumn("onward", F.coalesce("onward", stay))
+        .select(
+            "copy_path",
+            "onward.ancestor",
+            (F.col("depth") + F.col("onward.depth")).alias("depth"),
+            "onward.pages",
+            "onward.at_origin",
+        )
     )

@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--max-files-per-batch", type=int, help="commit a backlog in small steps")
     ingest.add_argument("--mount", help="a folder above the source to leave out of paths")
     ingest.add_argument("--report-limit", action="store_true", help="record the limit, not pages")
+    ingest.add_argument("--repair", action="store_true", help="accept PDFs with a broken index")
     ingest.add_argument("--poll-seconds", type=float, help="keep running and poll this often")
     ingest.add_argument("--reset-checkpoint", action="store_true", help="append everything again")
 

@@ -39,7 +39,7 @@ def examine_file(
     source: bytes | str | None,
     *arguments,
     visit: Callable[..., dict] | None = None,
-    reader: type[Document] = Document,
+    reader: Callable[[bytes], Document] = Document,
 ) -> dict:
     """The values for one file, given as its bytes or its location. Bad input never raises."""
     if source is None:
@@ -49,7 +49,7 @@ def examine_file(
         with blobs.open_bytes(source) if isinstance(source, str) else nullcontext(source) as data:
             values["size_bytes"] = len(data)
             document = reader(data)
-            values["total_pages"] = len(document.pages)
+            values["total_pages"] = document.page_count
             if visit:
                 values |= visit(document, *arguments)
     except (FileNotFoundError, NotADirectoryError):

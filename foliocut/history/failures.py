@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliocut.functions.outcomes import failed, outcome
 from foliocut.history.attempts import distinct_attempts
-from foliocut.operators.groups import attach_per_key
+from foliocut.operators.groups import look_up
 from foliocut.records import ATTEMPT_ORDER
 
 
@@ -30,16 +30,14 @@ def outcomes_by_volume(history: DataFrame) -> DataFrame:
 
 def recoveries(history: DataFrame) -> DataFrame:
     """For each path that ever failed: whether it recovered, and whether that took a new file."""
-    attempts = distinct_attempts(
-        history.withColumn("failed", failed()), "path", "modification_time", "failed"
-    ).select("path", F.struct(*ATTEMPT_ORDER, "modification_time", "failed").alias("attempt"))
     attempt, first_failure = F.col("attempt"), F.col("first_failure")
-    of_failed_paths = attach_per_key(
-        attempts,
-        ["path"],
-        ["attempt"],
-        F.min(F.when(attempt.failed, attempt)).alias("first_failure"),
-    ).where(first_failure.isNotNull())
+    details = F.struct(*ATTEMPT_ORDER, "modification_time", failed().alias("failed"))
+    first_failures = history.where(failed()).groupBy("path").agg(F.min(details).alias("first_failure"))
+    of_failed_paths = (
+        look_up(history.select("path", details.alias("attempt")), first_failures, ["path"], ["attempt"])
+        .where(first_failure.isNotNull())
+        .distinct()
+    )
     paths = of_failed_paths.groupBy("path", "first_failure").agg(
         F.count("*").alias("attempts"),
         F.count_if(attempt.failed).alias("failures"),

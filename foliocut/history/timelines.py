@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliocut.functions.numbers import hour_number, seconds_between
 from foliocut.functions.outcomes import failed, total
 from foliocut.history.attempts import distinct_attempts
-from foliocut.operators.groups import scan_in_order
+from foliocut.operators.groups import is_hot, scan_in_order
 from foliocut.records import ATTEMPT_ORDER
 from foliocut.session import materialize
 
@@ -25,7 +25,7 @@ def file_versions(history: DataFrame) -> DataFrame:
         versions,
         ["path"],
         ["valid_from", "modification_time"],
-        hour_number("valid_from"),
+        F.when(is_hot(history, "path"), hour_number("valid_from")),
         running={"version_no": F.lit(1)},
         neighbours=["valid_from", "total_pages"],
     )

@@ -27,7 +27,7 @@ def map_documents(
     arguments: Sequence[Column] = (),
     *,
     any_name: bool = False,
-    reader: type[Document] = Document,
+    reader: Callable[[bytes], Document] = Document,
 ) -> DataFrame:
     """Open each row's file once and add `size_bytes`, `total_pages`, `error` and `fields`.
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 SALTS = 256
 MAX_BROADCAST_ROWS = 100_000
+_HOT_ROWS = 5000
+_HOT_SAMPLE = 0.002
+_MAX_HOT_KEYS = 1000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -22,6 +25,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else table
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a row's `key` is among the most frequent in `rows`, judged now from a sample.
+
+    Any other key has some ten thousand rows or a thousandth of all rows at most. The answer only
+    decides how work is split, never a result.
+    """
+    counts = rows.select(key).sample(_HOT_SAMPLE, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= _HOT_ROWS * _HOT_SAMPLE).orderBy(F.desc("count"))
+    return F.col(key).isin([row[key] for row in frequent.take(_MAX_HOT_KEYS)])
+
+
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -73,39 +87,44 @@ def scan_in_order(
 ) -> DataFrame:
     """Window functions over each key's rows in `order`, without a task per key.
 
-    `order` must be unique within a key. `block` cuts a key's rows into stretches: it is never
-    null and never falls as `order` rises, like the day of a timestamp. Windows run inside blocks,
-    and a second window over one summary row per block carries their results across.
+    `order` must be unique within a key. `block` cuts a key's rows into stretches, and must never
+    fall as `order` rises, like the day of a timestamp. Windows run inside blocks, and a second
+    window over one summary row per block carries their results across. A key that is small enough
+    for one task can be spared that by a `block` that is null in all of its rows.
 
     Adds a running sum, this row included, for each entry of `running`; an aggregate over the whole
     key (sum, min or max) for each entry of `overall`; and the structs `previous` and `following`,
     with the `neighbours` columns of the adjacent rows.
     """
-    inside = Window.partitionBy("_block").orderBy(*order)
-    whole = Window.partitionBy("_block.key")
-    across = whole.orderBy("_block.position")
+    own_block, whole_key = Window.partitionBy("_block"), Window.partitionBy("_key")
+    inside, across = own_block.orderBy(*order), whole_key.orderBy("_block.position")
     summaries, carried, results = {}, {}, {}
     for name, value in (running or {}).items():
-        earlier = F.sum(f"_{name}").over(across.rowsBetween(Window.unboundedPreceding, -1))
         so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-        summaries[f"_{name}"] = F.sum(value)
-        carried[f"_{name}"] = F.coalesce(earlier, F.lit(0))
-        results[name] = F.col(f"_{name}") + F.coalesce(so_far, F.lit(0))
+        summaries[name] = F.sum(value)
+        carried[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        results[name] = F.zeroifnull(so_far) + F.zeroifnull(f"_carried.{name}")
     for name, (combine, value) in (overall or {}).items():
-        summaries[f"_{name}"] = combine(value)
-        carried[f"_{name}"] = combine(F.col(f"_{name}")).over(whole)
-        results[name] = F.col(f"_{name}")
-    for name, shift, edge in (("previous", F.lag, F.max_by), ("following", F.lead, F.min_by)):
-        if neighbours:
-            values = F.struct(*neighbours)
-            summaries[f"_{name}"] = edge(values, F.struct(*order))
-            carried[f"_{name}"] = shift(f"_{name}").over(across)
-            results[name] = F.coalesce(shift(values).over(inside), f"_{name}")
+        summaries[name] = combine(value)
+        carried[name] = combine(F.col(name)).over(whole_key)
+        results[name] = F.coalesce(f"_carried.{name}", combine(value).over(own_block))
+    if neighbours:
+        values = F.struct(*neighbours)
+        for name, shift, edge in (("previous", F.lag, F.max_by), ("following", F.lead, F.min_by)):
+            summaries[name] = edge(values, F.struct(*order))
+            carried[name] = shift(name).over(across)
+            results[name] = F.coalesce(shift(values).over(inside), f"_carried.{name}")
 
     block_of_key = F.struct(F.struct(*keys).alias("key"), block.alias("position"))
     blocked = rows.withColumn("_block", block_of_key)
-    stitches = blocked.groupBy("_block").agg(*_named(summaries)).select("_block", *_named(carried))
-    return blocked.join(stitches, "_block").select(*rows.columns, *_named(results))
+    stitches = (
+        blocked.where(block.isNotNull())
+        .groupBy("_block")
+        .agg(*_named(summaries))
+        .withColumn("_key", F.col("_block.key"))
+        .select("_block", F.struct(*_named(carried)).alias("_carried"))
+    )
+    return blocked.join(stitches, "_block", "left").select(*rows.columns, *_named(results))
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

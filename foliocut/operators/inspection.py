@@ -51,7 +51,7 @@ def losses(files: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
 
 
 def _describe_pages(document: Document) -> dict:
-    numbered = enumerate(document.pages, 1)
+    numbered = enumerate(document.pages(), 1)
     return {"pages": [{"page_no": no, **_describe_page(document, page)} for no, page in numbered]}
 
 
@@ -70,7 +70,7 @@ def _describe_page(document: Document, page: Page) -> dict:
 
 
 def _digest_pages(document: Document, max_pages: int | None) -> dict:
-    return {"content_md5": _content_md5(document, document.pages[:max_pages])}
+    return {"content_md5": _content_md5(document, document.pages(max_pages))}
 
 
 def _content_md5(document: Document, pages: Iterable[Page]) -> str:
@@ -83,10 +83,10 @@ def _content_md5(document: Document, pages: Iterable[Page]) -> str:
 
 
 def _find_losses(document: Document, max_pages: int) -> dict:
-    dropped = {page.number for page in document.pages[max_pages:]}
+    dropped = set(document.page_numbers()[max_pages:])
     targets = (
         document.link_target(annotation)
-        for page in document.pages[:max_pages]
+        for page in document.pages(max_pages)
         for annotation in document.get_list(page.entries, b"/Annots")
     )
     catalog = document.get(document.trailer, b"/Root")

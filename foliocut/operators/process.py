@@ -10,6 +10,7 @@ from foliocut.functions.paths import file_id, plain_path, unmounted
 from foliocut.operators.documents import map_documents
 from foliocut.pdf.document import Document
 from foliocut.pdf.excerpt import excerpt
+from foliocut.pdf.recovery import open_or_repair
 from foliocut.records import (
     DEFAULT_MAX_PAGES,
     MODES,
@@ -21,13 +22,14 @@ from foliocut.records import (
 from foliocut.sources import blobs
 
 
-def profile(files: DataFrame) -> DataFrame:
+def profile(files: DataFrame, *, repair: bool = False) -> DataFrame:
     """Add each file's `size_bytes`, `total_pages` and `error`. No shuffle, nothing is written.
 
     `files` needs a `path`. The bytes are taken from a `content` column if there is one, and from
-    the file at `path` otherwise.
+    the file at `path` otherwise. With `repair`, a PDF whose object index is broken is still read
+    if its whole page tree can be found.
     """
-    return map_documents(files)
+    return map_documents(files, reader=open_or_repair if repair else Document)
 
 
 def trim(
@@ -37,6 +39,7 @@ def trim(
     *,
     only_longer: bool = False,
     report_limit: bool = False,
+    repair: bool = False,
 ) -> DataFrame:
     """Profile each file and, from the same parse, write its first pages to `destination`.
 
@@ -48,7 +51,13 @@ def trim(
     """
     require_page_limit(max_pages)
     copy = partial(write_excerpt, max_pages=max_pages, only_longer=only_longer)
-    visited = map_documents(files, copy, ["trimmed_path string"], [plain_path(destination)])
+    visited = map_documents(
+        files,
+        copy,
+        ["trimmed_path string"],
+        [plain_path(destination)],
+        reader=open_or_repair if repair else Document,
+    )
     trimmed = F.col("trimmed_path").isNotNull()
     reported = F.lit(max_pages) if report_limit else pages_kept(max_pages)
     return visited.withColumns({"trimmed": trimmed, "pages_after_trim": F.when(trimmed, reported)})
@@ -61,6 +70,7 @@ def process(
     max_pages: int = DEFAULT_MAX_PAGES,
     *,
     report_limit: bool = False,
+    repair: bool = False,
     mount: str | None = None,
 ) -> DataFrame:
     """Profile or trim files, as `mode` says, and return one metadata record for each.
@@ -70,11 +80,11 @@ def process(
     """
     require_mode(mode)
     if mode == PROFILE:
-        results = profile(files)
+        results = profile(files, repair=repair)
     elif destination is None:
         raise ValueError(f"mode {mode} needs a destination")
     else:
-        results = trim(files, destination, max_pages, report_limit=report_limit)
+        results = trim(files, destination, max_pages, report_limit=report_limit, repair=repair)
     return as_records(results.withColumn("path", unmounted(mount, "path")) if mount else results)
 
 
@@ -101,7 +111,7 @@ def write_excerpt(
     document: Document, destination: str | None, max_pages: int, only_longer: bool = False
 ) -> dict:
     """Write one copy inside a task, and say where it is or why it is not."""
-    if only_longer and len(document.pages) <= max_pages:
+    if only_longer and document.page_count <= max_pages:
         return {}
     if destination is None:
         return {"error": f"{WRITE_FAILED}the file has no place in the output folder"}

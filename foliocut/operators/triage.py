@@ -42,8 +42,7 @@ def quarantine(files: DataFrame, location: str) -> DataFrame:
     """Copy the bad files to a new table with a folder per reason, and return that table."""
     spark, bad = files.sparkSession, bad_files(files)
     table = HadoopPath(spark, location)
-    # Bad files are rare, so without the rebalance every scan task would write a few tiny parts.
-    bad.hint("rebalance", "reason").write.partitionBy("reason").parquet(table.uri)
+    bad.write.partitionBy("reason").parquet(table.uri)
     return spark.read.schema(bad.schema).parquet(table.pattern)
 
 
@@ -70,6 +69,6 @@ def salvage(files: DataFrame, destination: Column, max_pages: int = DEFAULT_MAX_
 
 
 def _rebuild(document: RecoveredDocument, destination: str | None, max_pages: int) -> dict:
-    if not document.pages:
+    if not document.page_count:
         return {"error": f"{UNREADABLE}no page is left"}
     return {"method": document.method, **write_excerpt(document, destination, max_pages)}

@@ -2,10 +2,10 @@
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 from typing import Any, NamedTuple
 
-from foliocut.pdf.syntax import GAP, PdfError, Ref, UnsupportedPdfError, decode, parse
+from foliocut.pdf.syntax import GAP, CutOffError, PdfError, Ref, UnsupportedPdfError, decode, parse
 
 HEADER = b"%PDF-"
 ENCRYPTED = "the file is encrypted"
@@ -18,8 +18,16 @@ _TRAILER_START = re.compile(rb"(trailer|startxref)")
 _TABLE_START = re.compile(rb"\s*xref")
 _STREAM_START = re.compile(GAP + rb"stream[ \t]*(?:\r\n|\n|\r)")
 _STREAM_END = re.compile(rb"[\0\s]*endstream")
+# Most objects in a page tree are pages, and most pages hold no string and are nested only a little.
+# One match tells those apart, at a tenth of the cost of parsing them.
+_NESTED = rb"<<(?:[^<>()%]++|<<(?:[^<>()%]++|<<[^<>()%]*+>>)*+>>)*+>>"
+_SIMPLE_PAGE = re.compile(
+    rb"\s*+(?:(\d++)\s++\d++\s*+obj\s*+)?<<(?:[^<>()%%/]++|/|%b)*?"
+    rb"/Type\s*+/Page(?=[\s/>])(?:[^<>()%%]++|%b)*+>>" % (_NESTED, _NESTED)
+)
 _WINDOW = 2048
 _LOOKAHEAD = 64
+_MAX_OBJECTS = 2**23
 
 
 class Stream(NamedTuple):
@@ -50,7 +58,19 @@ class Document:
         self._objects: dict[int, Any] = {}
         self._containers: dict[int, tuple[bytes, dict[int, int]]] = {}
         self._read_index()
-        self.pages = self._find_pages()
+        self._leaves = self._find_leaves()
+
+    @property
+    def page_count(self) -> int:
+        return len(self._leaves)
+
+    def page_numbers(self) -> list[int]:
+        """The object numbers of the pages, in order."""
+        return [number for number, _ in self._leaves]
+
+    def pages(self, limit: int | None = None) -> list[Page]:
+        """The first `limit` pages, or all. Only these are parsed."""
+        return [self._page(number, inherited) for number, inherited in self._leaves[:limit]]
 
     def get(self, value: Any, *keys: bytes) -> Any:
         """Resolve `value`, then follow `keys` through nested dictionaries; None if absent."""
@@ -145,6 +165,8 @@ class Document:
             for first, count in zip(spans[::2], spans[1::2], strict=True)
         )
         rows, places = self.decoded(stream), {}
+        if len(rows) > width * _MAX_OBJECTS:
+            raise PdfError("an xref stream lists more objects than a PDF may have")
         for number, at in zip(numbers, range(0, len(rows) - width + 1, width), strict=False):
             kind = int.from_bytes(rows[at : at + kind_end]) if kind_end else 1
             place = int.from_bytes(rows[at + kind_end : at + place_end])
@@ -166,7 +188,7 @@ class Document:
                 value, end = parse(window, start.end())
                 if at_file_end or end + _LOOKAHEAD <= width:
                     break
-            except PdfError:
+            except CutOffError:
                 if at_file_end:
                     raise
             width *= 8
@@ -209,32 +231,44 @@ class Document:
                 return max(stream.start, end - (self.data[end - 1 : end] == b"\r"))
         raise PdfError("a stream is cut off")
 
-    def _find_pages(self) -> list[Page]:
+    def _find_leaves(self) -> list[tuple[int, dict]]:
+        """Each page's object number, with the attributes that its ancestors pass on to it."""
         catalog = self.get(self.trailer, b"/Root")
         if not isinstance(catalog, dict):
             raise PdfError("the catalog is missing")
-        return list(self._leaves(catalog.get(b"/Pages")))
+        return list(self._walk(catalog.get(b"/Pages")))
 
-    def _leaves(self, root: Any) -> Iterator[Page]:
-        """Walk the page tree in order. The Count entries are not trusted."""
+    def _walk(self, root: Any) -> Iterator[tuple[int, dict]]:
+        """Visit every node of the page tree in order. The Count entries are not trusted."""
         pending, branches = [(root, {})], set()
         while pending:
             number, inherited = pending.pop()
-            node = self._load(number) if isinstance(number, Ref) else None
-            if not isinstance(node, dict):
+            if not isinstance(number, Ref):
                 self._tree_fault("a node of the page tree is missing")
-            elif self.get(node.get(b"/Type")) == b"/Page":
-                absent = {key: inherited[key] for key in inherited if node.get(key) is None}
-                yield Page(number, node | absent)
+            elif self._is_simple_page(number) or self.get(number, b"/Type") == b"/Page":
+                yield number, inherited
             elif number in branches:
                 self._tree_fault("the page tree has a cycle")
-            elif isinstance(kids := self.get(node, b"/Kids"), list):
+            elif isinstance(kids := self.get(number, b"/Kids"), list):
                 branches.add(number)
+                node = self.get(number)
                 own = {key: node[key] for key in INHERITED if node.get(key) is not None}
-                passed_on = inherited | own
-                pending.extend((kid, passed_on) for kid in reversed(kids))
+                pending.extend(zip(reversed(kids), repeat(inherited | own)))
             else:
-                self._tree_fault("a node of the page tree is neither a page nor a branch")
+                self._tree_fault("a node of the page tree is missing")
+
+    def _is_simple_page(self, number: int) -> bool:
+        place = self._places.get(number)
+        if isinstance(place, Ref):
+            data, starts = self._unpack(place)
+            start = starts.get(number, len(data))
+            return bool(_SIMPLE_PAGE.match(data, start, start + _WINDOW))
+        found = place and _SIMPLE_PAGE.match(self.data[place : place + _WINDOW])
+        return bool(found) and found[1] == b"%d" % number
+
+    def _page(self, number: int, inherited: dict) -> Page:
+        own = {key: value for key, value in self._load(number).items() if value is not None}
+        return Page(number, own | {key: inherited[key] for key in inherited if key not in own})
 
     def _tree_fault(self, message: str) -> None:
         raise PdfError(message)

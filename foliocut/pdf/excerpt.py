@@ -26,7 +26,7 @@ def excerpt(document: Document, max_pages: int) -> Iterator[bytes]:
     header = (version[0] if version else b"%PDF-1.7") + b"\n%\xe2\xe3\xcf\xd3\n"
     yield header
     position, table = len(header), [b"0000000000 65535 f \n"]
-    for number, body in enumerate(_object_bodies(document, document.pages[:max_pages]), 1):
+    for number, body in enumerate(_object_bodies(document, document.pages(max_pages)), 1):
         piece = b"%d 0 obj\n%b\nendobj\n" % (number, body)
         table.append(b"%010d 00000 n \n" % position)
         position += len(piece)

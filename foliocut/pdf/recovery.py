@@ -1,6 +1,7 @@
 """Find what is left of the pages of a damaged PDF."""
 
 import re
+from collections.abc import Iterator
 from contextlib import suppress
 from typing import Any
 
@@ -25,6 +26,7 @@ class RecoveredDocument(Document):
     """
 
     method: str | None = None
+    lost_pages = False
 
     def _read_index(self) -> None:
         self.data, position = self.data[:], 0
@@ -63,44 +65,41 @@ class RecoveredDocument(Document):
 
     def _tree_fault(self, message: str) -> None:
         """Skip the faulty node and keep the rest of the tree."""
+        self.lost_pages = True
 
-    def _find_pages(self) -> list[Page]:
+    def _find_leaves(self) -> list[tuple[int, dict]]:
         for method, find in (
             ("page_tree", self._pages_in_tree),
             ("page_objects", self._loose_pages),
             ("content_streams", self._loose_contents),
         ):
-            if pages := find():
+            if leaves := list(find()):
                 self.method = method
-                return [self._complete(page) for page in pages]
+                return leaves
         return []
 
     def _of_type(self, name: bytes | None) -> list[Ref]:
         return [ref for ref in map(Ref, sorted(self._places)) if self.get(ref, b"/Type") == name]
 
-    def _pages_in_tree(self) -> list[Page]:
-        catalogs = self._of_type(b"/Catalog")
-        return list(self._leaves(self.get(catalogs[-1]).get(b"/Pages"))) if catalogs else []
-
-    def _loose_pages(self) -> list[Page]:
-        return [Page(ref, self._with_ancestry(ref)) for ref in self._of_type(b"/Page")]
-
-    def _loose_contents(self) -> list[Page]:
-        # Negative numbers keep these invented pages apart from the file's own objects.
-        return [
-            Page(-ref, {b"/Type": b"/Page", b"/Contents": ref})
-            for ref in self._of_type(None)
-            if self._font_names(ref)
-        ]
-
-    def _with_ancestry(self, number: Ref) -> dict:
-        entries, visited = self.get(number), set()
-        while isinstance(number, Ref) and number not in visited:
-            visited.add(number)
-            if isinstance(node := self.get(number), dict):
-                entries = {key: node[key] for key in INHERITED if key in node} | entries
-                number = node.get(b"/Parent")
-        return entries
+    def _pages_in_tree(self) -> Iterator[tuple[int, dict]]:
+        for catalog in self._of_type(b"/Catalog")[-1:]:
+            yield from self._walk(self.get(catalog).get(b"/Pages"))
+
+    def _loose_pages(self) -> Iterator[tuple[int, dict]]:
+        for page in self._of_type(b"/Page"):
+            ancestor, inherited, visited = page, {}, set()
+            while isinstance(ancestor, Ref) and ancestor not in visited:
+                visited.add(ancestor)
+                if isinstance(node := self.get(ancestor), dict):
+                    inherited = {key: node[key] for key in INHERITED if key in node} | inherited
+                    ancestor = node.get(b"/Parent")
+            yield page, inherited
+
+    def _loose_contents(self) -> Iterator[tuple[int, dict]]:
+        for content in filter(self._font_names, self._of_type(None)):
+            # A negative number keeps the page made for this stream apart from the file's objects.
+            self._objects[~content] = {b"/Type": b"/Page", b"/Contents": content}
+            yield ~content, {}
 
     def _font_names(self, content: Any) -> list[bytes]:
         stream = self.get(content)
@@ -109,10 +108,22 @@ class RecoveredDocument(Document):
                 return _FONT_CHOICE.findall(self.decoded(stream))
         return []
 
-    def _complete(self, page: Page) -> Page:
-        entries = {b"/MediaBox": _DEFAULT_BOX} | page.entries
+    def _page(self, number: int, inherited: dict) -> Page:
+        entries = super()._page(number, {b"/MediaBox": _DEFAULT_BOX} | inherited).entries
         if self.get(entries, b"/Resources") is None:
             contents = self.get_list(entries, b"/Contents")
             names = [name for content in contents for name in self._font_names(content)]
             entries[b"/Resources"] = {b"/Font": dict.fromkeys(names, _DEFAULT_FONT)}
-        return Page(page.number, entries)
+        return Page(number, entries)
+
+
+def open_or_repair(data: bytes) -> Document:
+    """Open a PDF, making do with a scan for objects if its xref is broken but its tree is there."""
+    try:
+        return Document(data)
+    except UnsupportedPdfError:
+        raise
+    except Exception:
+        if (recovered := RecoveredDocument(data)).method != "page_tree" or recovered.lost_pages:
+            raise
+        return recovered

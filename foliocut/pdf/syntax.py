@@ -13,13 +13,17 @@ from typing import Any
 import numpy as np
 
 # Python memory cannot spill, so a stream that inflates beyond this fails its file, not the worker.
-MAX_DECODED_BYTES = 512 * 2**20
+MAX_DECODED_BYTES = 128 * 2**20
 
 
 class PdfError(Exception):
     """The bytes cannot be read as a PDF."""
 
 
+class CutOffError(PdfError):
+    """The bytes end in the middle of a value."""
+
+
 class UnsupportedPdfError(PdfError):
     """The file may be sound, but needs a feature that is not implemented."""
 
@@ -28,11 +32,12 @@ class Ref(int):
     """The number of an indirect object, where it stands in for that object."""
 
 
-GAP = rb"(?:[\0\s]++|%[^\r\n]*+)*+"
+GAP = rb"[\0\s]*+(?:%[^\r\n]*+[\0\s]*+)*+"
 _REGULAR = rb"[^\0\s()<>\[\]{}/%]"
 _TOKEN_KINDS = (
     rb"(/%b*+)" % _REGULAR,
     rb"(\d++)\s++\d++\s++R",
+    rb"\[((?:\s*+\d++\s++\d++\s++R(?=[\s\]]))++)\s*+\]",
     rb"(<<|\[)",
     rb"(>>|\])",
     rb"([+-]?\d++)(?!\.)",
@@ -40,9 +45,11 @@ _TOKEN_KINDS = (
     rb"(null)",
     rb"([+-]?\d*+\.\d*+|true|false|<[\0\s0-9A-Fa-f]*+>)",
 )
-_NAME, _REF, _OPEN, _CLOSE, _INTEGER, _STRING, _NULL = range(1, 8)
+_NAME, _REF, _REF_ARRAY, _OPEN, _CLOSE, _INTEGER, _STRING, _NULL = range(1, 9)
 _TOKEN = re.compile(GAP + b"(?:" + b"|".join(_TOKEN_KINDS) + b")")
+_UNFINISHED = re.compile(GAP + rb"(?:<[\0\s0-9A-Fa-f]*+|\S{0,5})\Z")
 _STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
+_ESCAPE_MARK = ord("#")
 _NAME_ESCAPE = re.compile(rb"#([0-9A-Fa-f]{2})")
 
 
@@ -54,7 +61,7 @@ def parse(data: bytes, position: int = 0) -> tuple[Any, int]:
         kind, position = token.lastindex, token.end()
         value = token[kind]
         if kind == _NAME:
-            if b"#" in value:
+            if _ESCAPE_MARK in value:
                 value = _NAME_ESCAPE.sub(_unescape_letter, value)
         elif kind == _REF:
             value = Ref(value)
@@ -69,6 +76,8 @@ def parse(data: bytes, position: int = 0) -> tuple[Any, int]:
                 break
             value = items if value == b"]" else _dictionary(items)
             items = enclosing.pop()[1]
+        elif kind == _REF_ARRAY:
+            value = list(map(Ref, value.split()[::3]))
         elif kind == _STRING:
             start, position = position - 1, _string_end(data, position)
             value = data[start:position]
@@ -77,20 +86,23 @@ def parse(data: bytes, position: int = 0) -> tuple[Any, int]:
         if items is None:
             return value, position
         items.append(value)
-    raise PdfError("an object is malformed or cut off")
+    if _UNFINISHED.match(data, position):
+        raise CutOffError("an object is cut off")
+    raise PdfError("an object is malformed")
 
 
 def serialize(value: Any, renumber: Callable[[Ref], int]) -> bytes:
     """Write a value, giving each indirect object the number that `renumber` assigns."""
-    if isinstance(value, bytes):
+    kind = type(value)
+    if kind is bytes:
         return value
-    if isinstance(value, Ref):
+    if kind is Ref:
         return b"%d 0 R" % renumber(value)
-    if isinstance(value, dict):
-        entries = [key + b" " + serialize(item, renumber) for key, item in value.items()]
-        return b"<< " + b" ".join(entries) + b" >>"
-    if isinstance(value, list):
-        return b"[" + b" ".join([serialize(item, renumber) for item in value]) + b"]"
+    if kind is dict:
+        entries = [b"%b %b" % (key, serialize(item, renumber)) for key, item in value.items()]
+        return b"<< %b >>" % b" ".join(entries)
+    if kind is list:
+        return b"[%b]" % b" ".join([serialize(item, renumber) for item in value])
     return b"null" if value is None else b"%d" % value
 
 
@@ -128,7 +140,7 @@ def _string_end(data: bytes, position: int) -> int:
         depth += (mark[0] == b"(") - (mark[0] == b")")
         if depth == 0:
             return mark.end()
-    raise PdfError("a string is cut off")
+    raise CutOffError("a string is cut off")
 
 
 def _undo_prediction(data: bytes, parameters: dict) -> bytes:
@@ -141,7 +153,7 @@ def _undo_prediction(data: bytes, parameters: dict) -> bytes:
     if (rows[:, 0] == 2).all():
         return rows[:, 1:].cumsum(axis=0, dtype=np.uint8).tobytes()
     plain, above = bytearray(), [0] * width
-    for method, *deltas in rows.tolist():
+    for method, *deltas in map(np.ndarray.tolist, rows):
         row = [0]
         for delta, corner, up in zip(deltas, above, above[1:], strict=False):
             row.append((delta + _predictions(row[-1], up, corner)[method]) % 256)

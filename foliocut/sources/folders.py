@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from foliocut.session import scratch_folder, ship_package
 from foliocut.sources import blobs
 from foliocut.sources.dataset import file_stream
-from foliocut.sources.hadoop import GLOB_CHARACTER, HadoopPath
+from foliocut.sources.hadoop import GLOB_CHARACTER, HadoopPath, reads_unicode_names
 from foliocut.sources.tasks import spread_paths
 
 LISTING_SCHEMA = "modification_time timestamp, path string, length bigint"
@@ -57,13 +57,20 @@ def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def is_small(spark: SparkSession, folder: str) -> bool:
-    """Whether `watch_folder` copes with the tree. The look ends as soon as it is too large."""
-    pending, paths, glob_paths = [HadoopPath(spark, folder).uri], 0, 0
+    """Whether `watch_folder` copes with the tree. The look ends as soon as it is too large.
+
+    Object stores never qualify, since every lookup is a request there. Nor do names that the JVM
+    would silently skip because it was started in a locale that cannot spell them.
+    """
+    root = HadoopPath(spark, folder).uri
+    if not root.startswith("file:"):
+        return False
+    pending, paths, glob_paths, any_name = [root], 0, 0, reads_unicode_names(spark)
     while pending:
         for entry in blobs.entries(pending.pop()):
             paths += 1
             glob_paths += bool(GLOB_CHARACTER.search(entry.path))
-            if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS:
+            if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS or not (any_name or entry.path.isascii()):
                 return False
             if entry.length is None:
                 pending.append(entry.path)

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 
 
+def reads_unicode_names(spark: SparkSession) -> bool:
+    """Whether the JVM takes local file names as UTF-8, which depends on its locale."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 class HadoopPath:
     """A location as Spark resolves it. For use outside tasks; tasks use `sources.blobs`."""
 

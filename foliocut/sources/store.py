@@ -22,7 +22,7 @@ from foliocut.sources.tasks import in_tasks
 _MIN_TASK_BYTES = 2**18
 _MIN_SPLIT_BYTES = 2**22
 _SPLIT_BYTES = 2**27
-# Range bounds travel with every task, so their number is kept moderate.
+# A fetch may want only a few files, and each of its tasks costs something even when it is empty.
 _MAX_TASKS = 50_000
 _DECODED_ROWS = 64
 _FETCHED_BYTES = 2**24
@@ -65,27 +65,30 @@ class FileStore:
 
     def listing(self) -> DataFrame:
         """Every file without its bytes, but with `stored_at`, which says where they lie."""
-        place = F.struct(
-            F.col("_metadata.file_path").alias("part"), F.col("_metadata.row_index").alias("row")
-        )
+        part, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        # The rows of one split stay together, except in a store too small to occupy the cores.
+        split = F.floor(F.col("_metadata.file_block_start") / (self._size() // self.tasks() + 1))
+        task = F.pmod(F.hash(part) + (row if self._is_small() else split), F.lit(self.tasks()))
+        place = F.struct(part.alias("part"), row.alias("row"), task.cast("int").alias("task"))
         return self._scan().withColumn("stored_at", place).drop("content")
 
     def fetch(self, rows: DataFrame) -> DataFrame:
         """Replace `stored_at` by `content`, which is null where `stored_at` is.
 
-        Rows are ranged by their place in the store, so each task reads one stretch of it front to
-        back and skips the row groups in which nothing is wanted.
+        Each task reads whole splits of the store front to back, as a scan would, but skips the row
+        groups in which nothing is wanted. Rows without a place are dealt out by their `path`.
         """
         ship_package(self.spark)
-        # Ranging by path as well spreads the rows that have no place, however many there are.
-        ordered = rows.repartitionByRange(self.tasks(), "stored_at", F.xxhash64("path"))
+        dealt = rows.repartitionById(self.tasks(), F.coalesce("stored_at.task", F.hash("path")))
         schema = StructType([*rows.drop("stored_at").schema, StructField("content", BinaryType())])
-        return ordered.sortWithinPartitions("stored_at").mapInArrow(_fetch_contents, schema)
+        return dealt.sortWithinPartitions("stored_at").mapInArrow(_fetch_contents, schema)
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Bytes are shuffled only in a store so small that its scan would leave cores idle."""
-        small = self._size() < _MIN_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
-        return in_tasks(files, self.tasks()) if small else files
+        return in_tasks(files, self.tasks()) if self._is_small() else files
+
+    def _is_small(self) -> bool:
+        return self._size() < _MIN_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
 
     def _size(self) -> int:
         return HadoopPath(self.spark, self.location).size()

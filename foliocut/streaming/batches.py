@@ -1,7 +1,7 @@
 """Run a stream batch by batch, so that each batch's effect happens exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +44,24 @@ def writer_name(checkpoint: HadoopPath) -> str:
     return name_file.read_bytes().decode()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def first_deliveries(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Each distinct row, or one row per `keys`, in the batch in which it first arrives.
 
     A streaming `dropDuplicates` shuffles every copy of a row to one task. An aggregation merges
     copies before the shuffle, and a row is new as long as only one batch has delivered it.
+    Columns that are not keys get their greatest value in that batch.
     """
+    keys = keys or stream.columns
+    others = [F.max(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .groupBy(*keys)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *others)
         .where("_is_new")
-        .drop("_is_new")
+        .select(*stream.columns)
     )
+
+
+def read_through(batch: DataFrame) -> None:
+    """Compute a replayed batch whose rows are stored already; state is kept only for what is read."""
+    batch.write.format("noop").mode("append").save()

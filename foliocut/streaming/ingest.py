@@ -35,7 +35,7 @@ from foliocut.streaming.progress import IngestRun, ProgressLog, Tally
 # The metadata table names the time as Spark's file listing does.
 TABLE_SCHEMA = RECORD_SCHEMA.replace("modification_time", "modificationTime")
 # Under one checkpoint, a change to these would silently apply to new files only.
-_PINNED_SETTINGS = ("source_kind", "mode", "max_pages", "report_limit", "mount")
+_PINNED_SETTINGS = ("source_kind", "mode", "max_pages", "report_limit", "repair", "mount")
 
 
 class _Source(NamedTuple):
@@ -195,6 +195,7 @@ class Ingest:
             self._destination(),
             self.job.max_pages,
             report_limit=self.job.report_limit,
+            repair=self.job.repair,
             mount=self._mount and self._mount.uri,
         )
         return records.withColumnRenamed("modification_time", "modificationTime")

@@ -29,6 +29,7 @@ class IngestJob:
         source_kind: "folder" for real files, or "store" for a table that holds their bytes.
         max_files_per_batch: Caps a batch by its files, which for a store are Parquet parts.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
+        repair: Accept PDFs whose object index is broken, as long as no page is lost.
         mount: A folder above `source` that records leave out of their paths, and so their ids.
     """
 
@@ -44,6 +45,7 @@ class IngestJob:
     source_kind: str = "folder"
     max_files_per_batch: int | None = None
     report_limit: bool = False
+    repair: bool = False
     mount: str | None = None
 
     def __post_init__(self) -> None:

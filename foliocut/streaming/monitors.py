@@ -12,7 +12,7 @@ from foliocut.functions.outcomes import failed
 from foliocut.functions.paths import is_pdf
 from foliocut.records import ATTEMPT_ORDER, NOT_A_PDF
 from foliocut.sources.tables import UpsertTable
-from foliocut.streaming.batches import first_deliveries
+from foliocut.streaming.batches import first_deliveries, read_through
 from foliocut.streaming.live_table import LiveTable
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -52,9 +52,11 @@ class WindowTotals(LiveTable):
         return self._windowed(first_deliveries(self._measured(stream)))
 
     def _apply(self, batch: DataFrame, token: str) -> None:
+        earlier = self._table.last_token() or token
+        if earlier.partition("-")[0] != token.partition("-")[0]:
+            raise ValueError(f"{self.folder.uri} has lost its checkpoint and would count rows twice")
         if not self._table.upsert(self._combine(batch), token):
-            # The table has this replayed batch, but the state store only commits what is read.
-            batch.write.format("noop").mode("append").save()
+            read_through(batch)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         combined = (combine(name).alias(name) for name, combine in self.measures.items())

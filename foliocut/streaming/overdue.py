@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliocut.functions.numbers import plus_hours
 from foliocut.functions.paths import plain_path
 from foliocut.operators.groups import look_up
+from foliocut.session import temporary_folder
 from foliocut.sources.tables import UpsertTable
 from foliocut.streaming.live_table import LiveTable
 
@@ -13,34 +14,30 @@ DEADLINE_HOURS = 24
 
 _VERSION = ("plain_path", "modification_time")
 _NOTICE = ("notice_id", "volume", "path", "deadline", *_VERSION)
+_WAITING_SCHEMA = (
+    "notice_id bigint, volume string, path string, deadline timestamp, "
+    "plain_path string, modification_time timestamp, served boolean"
+)
 
 
 class OverdueFiles(LiveTable):
     """The notices whose file version got no record within a day. Takes (notices, history).
 
     A stream-stream outer join needs a watermark and cannot take an alarm back, yet a record may
-    come long before its notice or arrive weeks late. So two tables carry the matching: when each
-    version was first recorded, and the notices that still wait. Time is the history's own clock:
-    a notice is overdue once some record has been appended after its deadline.
+    come long before its notice or arrive weeks late. So both streams feed one aggregation, which
+    knows when each version was first recorded and repeats that whenever a notice or a record
+    touches the version. A table holds the notices that still wait. Time is the history's own
+    clock: a notice is overdue once some record has been appended after its deadline.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        version = "plain_path string, modification_time timestamp"
-        notice = "notice_id bigint, volume string, path string, deadline timestamp"
-        self._recorded = UpsertTable(
-            spark,
-            f"{self.folder.uri}/recorded",
-            f"{version}, first_at timestamp, last_at timestamp",
-            _record_times,
-        )
-        self._waiting = UpsertTable(
-            spark, f"{self.folder.uri}/waiting", f"{notice}, {version}, served boolean", _unserved
-        )
+        folder = self.folder.uri
+        self._waiting = UpsertTable(spark, f"{folder}/waiting", _WAITING_SCHEMA, _unserved)
+        self._clock = UpsertTable(spark, f"{folder}/clock", "last_at timestamp", _latest_time)
 
     def read(self) -> DataFrame:
-        clock = self._recorded.read().agg(F.max("last_at")).scalar()
-        overdue = self._waiting.read().where(~F.col("served") & (F.col("deadline") < clock))
+        overdue = self._waiting.read().where(F.col("deadline") < self._clock.read().scalar())
         return overdue.select("notice_id", "volume", "path", "deadline")
 
     def _prepare(self, notices: DataFrame, history: DataFrame) -> DataFrame:
@@ -50,35 +47,42 @@ class OverdueFiles(LiveTable):
             .withColumn("deadline", plus_hours("noticed_at", DEADLINE_HOURS))
             .select(*_NOTICE)
         )
-        recorded = history.select(
-            plain_path("path").alias("plain_path"),
-            "modification_time",
-            F.col("appended_at").alias("first_at"),
-            F.col("appended_at").alias("last_at"),
+        touched_versions = (
+            history.withColumn("plain_path", plain_path("path"))
+            .select(*_VERSION, "appended_at")
+            .unionByName(expected.select(*_VERSION), allowMissingColumns=True)
+            .groupBy(*_VERSION)
+            .agg(F.min("appended_at").alias("first_at"), F.max("appended_at").alias("last_at"))
+            .where(F.col("first_at").isNotNull())
         )
-        return expected.unionByName(recorded, allowMissingColumns=True)
+        return expected.unionByName(touched_versions, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, token: str) -> None:
-        is_notice = F.col("notice_id").isNotNull()
-        self._recorded.upsert(_record_times(batch.where(~is_notice)), token)
-        open_notices = (
-            batch.where(is_notice)
-            .select(*_NOTICE, F.lit(False).alias("was_waiting"))
+        with temporary_folder(self.spark, "batch") as work_dir:
+            # Stored because it is read several times, and each read would run the aggregation.
+            batch.write.parquet(work_dir)
+            rows = self.spark.read.schema(batch.schema).parquet(work_dir)
+            is_notice = F.col("notice_id").isNotNull()
+            versions = rows.where(~is_notice).select(*_VERSION, "first_at")
+            self._waiting.upsert(self._changes(rows.where(is_notice), versions), token)
+            # The clock moves last, so that no reader sees an alarm that this batch has answered.
+            self._clock.upsert(_latest_time(rows), token)
+
+    def _changes(self, notices: DataFrame, versions: DataFrame) -> DataFrame:
+        """The new notices that have to wait, and the waiting ones that are now served."""
+        candidates = (
+            notices.select(*_NOTICE, F.lit(False).alias("was_waiting"))
             .union(self._waiting.read().select(*_NOTICE, F.lit(True)))
             .groupBy(*_NOTICE)
             .agg(F.bool_or("was_waiting").alias("was_waiting"))
         )
-        matched = look_up(open_notices, self._recorded.read(), _VERSION, ["notice_id"])
         served = F.coalesce(F.col("first_at") <= F.col("deadline"), F.lit(False))
-        # Only changes are stored: new notices that must wait, and waiting ones now served.
-        changes = matched.withColumn("served", served).where("served = was_waiting")
-        self._waiting.upsert(changes, token)
+        matched = look_up(candidates, versions, _VERSION, ["notice_id"])
+        return matched.withColumn("served", served).where("served = was_waiting")
 
 
-def _record_times(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_VERSION).agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    )
+def _latest_time(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("last_at").alias("last_at"))
 
 
 def _unserved(rows: DataFrame) -> DataFrame:

@@ -8,17 +8,20 @@ from foliocut.operators.groups import latest_rows
 from foliocut.operators.listed import locate
 from foliocut.operators.process import as_records, profile
 from foliocut.records import ATTEMPT_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
+from foliocut.session import ship_package
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable, UpsertTable
 from foliocut.sources.tasks import gathered
+from foliocut.streaming.batches import first_deliveries, read_through
 from foliocut.streaming.live_table import LiveTable
 
 
 class NoticeIngest(LiveTable):
     """An ingest driven by a stream of notices: one record per plain path, from its first notice.
 
-    No folder is listed and no process holds the set of known files, so this suits corpora that
-    are too large to watch as a folder. Files come from `store`, or else from the file system.
+    No folder is listed and the known paths live in the state store, so a batch costs what its own
+    notices cost, however large the corpus is. Files come from the file system, or from `store`,
+    whose path column is then scanned to find them.
     """
 
     def __init__(self, spark: SparkSession, location: str, store: FileStore | None = None):
@@ -30,17 +33,17 @@ class NoticeIngest(LiveTable):
         return self._table.read()
 
     def _prepare(self, notices: DataFrame) -> DataFrame:
-        return notices.where(F.col("path").isNotNull()).select("path", "modification_time")
+        ship_package(self.spark)
+        named = notices.where(F.col("path").isNotNull()).select(
+            plain_path("path").alias("file"), "path", F.col("modification_time").alias("noticed_time")
+        )
+        return first_deliveries(named, ["file"]).drop("file")
 
     def _apply(self, batch: DataFrame, token: str) -> None:
-        file = plain_path("path").alias("file")
-        # The table is the memory of what was ingested, so it cannot disagree with a checkpoint.
-        new = (
-            batch.groupBy(file)
-            .agg(F.max("path").alias("path"), F.max("modification_time").alias("noticed_time"))
-            .join(self._table.read().select(file), "file", "left_anti")
-        )
-        profiled = profile(locate(new, self._store))
+        if self._table.has_commit(token):
+            read_through(batch)
+            return
+        profiled = profile(locate(batch, self._store))
         time = F.coalesce("stored_time", "noticed_time")
         records = as_records(profiled.withColumn("modification_time", time))
         self._table.append(gathered(records), token)

@@ -13,9 +13,9 @@ DATASETS = os.environ.get("TEST_DATASETS", "built,sf0.01").split(",")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with summer time, so that anything that depends on the zone shows."""
+    """A session that retries a task once, in a zone with summer time so that zone bugs show."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,11 +1,14 @@
 """Batch profiling, trimming and triage, against a row-by-row reading of the same files."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from foliocut import flat_destination, once_per_file, process, profile, tree_destination, trim
 from foliocut.operators import queries
 from foliocut.records import RECORD_COLUMNS
+from foliocut.session import materialize
 from tests.support import expected, naive_pdf, pdfs
 from tests.support.expected import assert_rows, files_below, plain, rows_of, smaller
 from tests.support.odd_dataset import stored, write_dataset
@@ -66,6 +69,30 @@ def test_bad_arguments_are_rejected_before_any_work(spark, arguments):
         process(paths_frame(spark, []), mode, destination and F.lit(destination), max_pages)
 
 
+def test_repair_accepts_a_broken_index_but_not_lost_pages(spark):
+    # Made-up files, damaged on purpose.
+    contents = [pdfs.cut_off(4), b"junk" + pdfs.plain(2), pdfs.cyclic(), pdfs.encrypted(), b"text"]
+    files = spark.createDataFrame([("a.pdf", content) for content in contents], ["path", "content"])
+    found = process(files, repair=True).collect()
+    assert [row.total_pages for row in found] == [4, 2, None, None, None]
+
+
+def test_a_worker_that_dies_after_writing_copies_leaves_no_trace(spark, tmp_path):
+    def die_once(batches):
+        batches = list(batches)
+        if not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        yield from batches
+
+    files = spark.createDataFrame([(f"/{n}.pdf", pdfs.plain(n)) for n in range(20)], ["path", "content"])
+    results = trim(files.repartition(2), tree_destination(F.lit(f"{tmp_path}/out"), "path"))
+    stored_results = materialize(results.mapInArrow(die_once, results.schema))
+    assert sorted(row.total_pages for row in stored_results.collect()) == list(range(20))
+    copies = {name: naive_pdf.page_count(copy) for name, copy in files_below(tmp_path / "out").items()}
+    assert copies == {f"/{n}.pdf": min(n, 10) for n in range(20)}
+
+
 def test_listed_real_files_include_hidden_and_empty_ones(spark, tmp_path):
     (tmp_path / "_a.pdf").write_bytes(pdfs.plain(2))
     (tmp_path / "empty.pdf").touch()

@@ -28,12 +28,12 @@ def texts(data: bytes) -> list[bytes]:
 @layouts
 @pytest.mark.parametrize("pages", [0, 1, 10, 700])
 def test_counts_the_pages(layout, pages):
-    assert len(Document(pdfs.plain(pages, layout)).pages) == pages
+    assert Document(pdfs.plain(pages, layout)).page_count == pages
 
 
 @pytest.mark.parametrize("predictor", range(5))
 def test_reads_every_png_predictor(predictor):
-    assert len(Document(pdfs.assemble(pdfs.objects(40), "stream", predictor=predictor)).pages) == 40
+    assert Document(pdfs.assemble(pdfs.objects(40), "stream", predictor=predictor)).page_count == 40
 
 
 @layouts
@@ -45,7 +45,7 @@ def test_neither_page_text_nor_a_false_count_misleads():
     built = pdfs.objects(2)
     built[2] = built[2].replace(b"/Count 2", b"/Count 99")
     built[103] = pdfs.stream(b"endstream\nendobj\n7 0 obj << /Type /Page >> trailer /Encrypt")
-    assert len(Document(pdfs.assemble(built)).pages) == 2
+    assert Document(pdfs.assemble(built)).page_count == 2
 
 
 def test_a_very_deep_tree_is_walked():
@@ -62,11 +62,24 @@ def test_parses_all_kinds_of_values():
     assert syntax.parse(syntax.serialize(value, int))[0] == value
 
 
+def test_an_object_is_read_wherever_the_first_window_cuts_it():
+    values = b"/A [1 0 R 2 0 R] /B false /C <4f4f4f4f4f4f> /D (a(b)c) /E -1.5 /F << /G 3 0 R >> %note\n"
+    for padding in range(1900, 2060):
+        page = b"<< /Pad (%b) %b /Type /Page >>" % (b"x" * padding, values)
+        document = Document(pdfs.assemble(pdfs.objects(1) | {102: page, 9: pdfs.stream(bytes(3000))}))
+        assert document.get(document.pages()[0].entries, b"/F", b"/G", b"/Type") == b"/Font"
+
+
+def test_only_the_type_of_the_node_itself_makes_it_a_page():
+    branch = b"<< /Note << /Type /Page >> /Type /Pages /Kids [102 0 R 104 0 R] >>"
+    assert Document(pdfs.assemble(pdfs.objects(2) | {2: branch})).page_count == 2
+
+
 def test_decodes_chained_filters():
     data = base64.a85encode(zlib.compress(b"drawn")) + b"~>"
     content = pdfs.stream(data, b"/Filter [/ASCII85Decode /FlateDecode]")
     document = Document(pdfs.assemble(pdfs.objects(1) | {103: content}))
-    assert document.decoded(document.get(document.pages[0].entries, b"/Contents")) == b"drawn"
+    assert document.decoded(document.get(document.pages()[0].entries, b"/Contents")) == b"drawn"
 
 
 DAMAGED = {
@@ -103,7 +116,7 @@ def test_a_stream_that_inflates_too_far_fails_only_its_file(monkeypatch):
 
 def test_a_file_cut_off_inside_an_update_is_its_previous_version():
     whole = pdfs.shortened(5, [1])
-    assert len(Document(whole[: len(pdfs.plain(5)) + 30]).pages) == 5
+    assert Document(whole[: len(pdfs.plain(5)) + 30]).page_count == 5
 
 
 @layouts
@@ -154,7 +167,7 @@ def test_any_corruption_gives_a_sound_copy_or_an_error(data, edits, reader):
         data = data[:at] + patch + data[at + len(patch) :]
     found = examine_file(data, visit=lambda d: {"copy": b"".join(excerpt(d, 2))}, reader=reader)
     assert found["size_bytes"] == len(data)
-    assert found.get("error") or len(Document(found["copy"]).pages) == min(2, found["total_pages"])
+    assert found.get("error") or Document(found["copy"]).page_count == min(2, found["total_pages"])
 
 
 def without(built: dict, *numbers: int) -> bytes:
@@ -180,7 +193,7 @@ def test_recovers_the_pages_that_are_left(data, method, pages):
 
 
 def test_recovery_does_not_take_an_attachment_for_the_document():
-    assert len(RecoveredDocument(pdfs.rich(5).rpartition(b"\nxref")[0]).pages) == 5
+    assert RecoveredDocument(pdfs.rich(5).rpartition(b"\nxref")[0]).page_count == 5
 
 
 def test_recovery_refuses_an_encrypted_file():

@@ -86,7 +86,7 @@ def test_counting_pages_reads_little_of_a_large_file():
             return data[offset : offset + count]
 
     data, file = pdfs.assemble(pdfs.objects(20) | {5: pdfs.stream(bytes(2**26))}), CountingFile()
-    assert len(Document(blobs.BlockReader(file)).pages) == 20
+    assert Document(blobs.BlockReader(file)).page_count == 20
     assert file.fetched < len(data) / 50
 
 
