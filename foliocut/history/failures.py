@@ -32,9 +32,12 @@ def recoveries(history: DataFrame) -> DataFrame:
     """For each path that ever failed: whether it recovered, and whether that took a new file."""
     attempt, first_failure = F.col("attempt"), F.col("first_failure")
     details = F.struct(*ATTEMPT_ORDER, "modification_time", failed().alias("failed"))
-    first_failures = history.where(failed()).groupBy("path").agg(F.min(details).alias("first_failure"))
+    attempts = history.select("path", details.alias("attempt"))
+    first_failures = (
+        history.where(failed()).groupBy("path").agg(F.min(details).alias("first_failure"))
+    )
     of_failed_paths = (
-        look_up(history.select("path", details.alias("attempt")), first_failures, ["path"], ["attempt"])
+        look_up(attempts, first_failures, ["path"], ["attempt"])
         .where(first_failure.isNotNull())
         .distinct()
     )

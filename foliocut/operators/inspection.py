@@ -57,7 +57,8 @@ def _describe_pages(document: Document) -> dict:
 
 def _describe_page(document: Document, page: Page) -> dict:
     box = [float(document.get(edge)) for edge in document.get_list(page.entries, b"/MediaBox")]
-    drawn = map(document.get, (document.get(page.entries, b"/Resources", b"/XObject") or {}).values())
+    named_objects = document.get(page.entries, b"/Resources", b"/XObject") or {}
+    drawn = map(document.get, named_objects.values())
     images = [item for item in drawn if document.get(item, b"/Subtype") == b"/Image"]
     rotation = int(float(document.get(page.entries, b"/Rotate") or 0))
     return {

@@ -102,5 +102,9 @@ def _with_size_cells(rows: DataFrame) -> DataFrame:
 def _traits() -> dict[str, Column]:
     """Each trait is hashed to 15 bits, so that the model stays small whatever the names are."""
     first_word = F.regexp_extract(base_name("path"), r"\p{L}+", 0)
-    values = {"size_trait": _size_step(2), "volume_trait": F.col("volume"), "name_trait": first_word}
+    values = {
+        "size_trait": _size_step(2),
+        "volume_trait": F.col("volume"),
+        "name_trait": first_word,
+    }
     return {name: F.shiftright(F.xxhash64(value), 49) for name, value in values.items()}

@@ -1,7 +1,8 @@
 -- The largest limit that keeps at most half of a volume's pages, found by bisection.
 WITH RECURSIVE latest AS (
     SELECT * FROM profile_history
-    QUALIFY row_number() OVER (PARTITION BY path ORDER BY appended_at DESC, job_id DESC, id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY path ORDER BY appended_at DESC, job_id DESC, id DESC) = 1
 ), volumes AS (
     SELECT volume, list(CAST(total_pages AS BIGINT)) AS counts,
            CAST(sum(total_pages) AS BIGINT) AS pages
@@ -14,7 +15,8 @@ WITH RECURSIVE latest AS (
     SELECT volume, if(in_budget, middle, fits), if(in_budget, too_high, middle)
     FROM (
         SELECT *, (fits + too_high) // 2 AS middle,
-               list_sum([least(n, (fits + too_high) // 2) FOR n IN counts]) <= pages // 2 AS in_budget
+               list_sum([least(n, (fits + too_high) // 2) FOR n IN counts]) <= pages // 2
+                   AS in_budget
         FROM bounds JOIN volumes USING (volume)
         WHERE too_high > fits + 1
     )

@@ -1,7 +1,8 @@
 -- Totals of each path's latest profile per volume, schema and catalog, and overall.
 WITH latest AS (
     SELECT * FROM profile_history
-    QUALIFY row_number() OVER (PARTITION BY path ORDER BY appended_at DESC, job_id DESC, id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY path ORDER BY appended_at DESC, job_id DESC, id DESC) = 1
 ), members AS (
     SELECT 'volume' AS level, volume AS name, latest.*
     FROM storage_volumes LEFT JOIN latest USING (volume)

@@ -1,7 +1,8 @@
 -- Each volume's ten largest files.
 WITH latest AS (
     SELECT * FROM profile_history
-    QUALIFY row_number() OVER (PARTITION BY path ORDER BY appended_at DESC, job_id DESC, id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY path ORDER BY appended_at DESC, job_id DESC, id DESC) = 1
 )
 SELECT volume,
        CAST(row_number() OVER (PARTITION BY volume ORDER BY size_bytes DESC, path) AS INTEGER)

@@ -63,7 +63,9 @@ def by_folder(profiles: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFr
         F.sum(pages_kept(max_pages)).alias("pages_kept"),
     )
     slashes = F.regexp_count("own_folder", F.lit("/"))
-    ancestor = F.call_function("substring_index", F.col("own_folder"), F.lit("/"), F.col("depth") + 1)
+    ancestor = F.call_function(
+        "substring_index", F.col("own_folder"), F.lit("/"), F.col("depth") + 1
+    )
     own_files = F.when(F.col("folder") == F.col("own_folder"), F.col("files"))
     return (
         direct.withColumn("depth", F.explode(F.sequence(F.lit(0), slashes)))

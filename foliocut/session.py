@@ -41,7 +41,7 @@ def unique_name(label: str) -> str:
 
 
 def table_name_for(folder: str) -> str:
-    """A catalog name for the records kept in `folder`: the same each time, and no other folder's."""
+    """A catalog name for the records in `folder`: the same each time, and no other folder's."""
     return f"records_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex[:16]}"
 
 

@@ -70,7 +70,8 @@ def is_small(spark: SparkSession, folder: str) -> bool:
         for entry in blobs.entries(pending.pop()):
             paths += 1
             glob_paths += bool(GLOB_CHARACTER.search(entry.path))
-            if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS or not (any_name or entry.path.isascii()):
+            legible = any_name or entry.path.isascii()
+            if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS or not legible:
                 return False
             if entry.length is None:
                 pending.append(entry.path)
@@ -78,7 +79,7 @@ def is_small(spark: SparkSession, folder: str) -> bool:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files now in `folder` and its subfolders, spread over tasks so that they can be opened."""
+    """The files now in `folder` and its subfolders, spread over tasks for opening."""
     return spread_paths(walk(spark, folder, scratch_folder(spark, "listing")))
 
 

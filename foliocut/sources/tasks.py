@@ -25,7 +25,7 @@ def workload(paths: DataFrame) -> tuple[int, int]:
 
 
 def spread_paths(paths: DataFrame) -> DataFrame:
-    """Spread rows of paths by their workload. They are so short that one task would get a million."""
+    """Spread rows of paths by their workload. By their bytes, one task would get a million."""
     return paths.repartition(tasks_for(paths.sparkSession, *workload(paths)), "path")
 
 

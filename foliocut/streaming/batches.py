@@ -63,5 +63,5 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str] | None = None) -> Da
 
 
 def read_through(batch: DataFrame) -> None:
-    """Compute a replayed batch whose rows are stored already; state is kept only for what is read."""
+    """Compute a replayed batch that is stored already; state is kept only for what is read."""
     batch.write.format("noop").mode("append").save()

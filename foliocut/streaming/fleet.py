@@ -60,7 +60,7 @@ class Fleet:
             self.ingests[job_id] = Ingest(self.spark, self._job(row, table))
 
     def run(self, concurrency: int = 8) -> None:
-        """Drain every accepted job's volume. If jobs fail, the others finish before that is raised."""
+        """Drain every accepted job's volume. Failures are raised once all others are done."""
         for job_id, rejection in self.rejections.items():
             _log.warning("job %s is rejected: %s", job_id, rejection)
         for database in {ingest.job.table.partition(".")[0] for ingest in self.ingests.values()}:
@@ -78,7 +78,9 @@ class Fleet:
     def summary(self) -> DataFrame:
         """Per job, why it is rejected or else the totals of its metadata table."""
         tables = [
-            ingest.table.read().selectExpr(f"{job_id}L AS job_id", "total_pages", "pages_after_trim")
+            ingest.table.read().selectExpr(
+                f"{job_id}L AS job_id", "total_pages", "pages_after_trim"
+            )
             for job_id, ingest in self.ingests.items()
         ]
         totals = (
@@ -100,10 +102,10 @@ class Fleet:
     def history(self) -> DataFrame:
         """The records of all jobs as one history, the input of the audits and reports."""
         tables = [
-            ingest.history().withColumns(
-                {"volume": F.lit(".".join(_source_of(self.accepted[job_id]))), "job_id": F.lit(job_id)}
-            )
-            for job_id, ingest in self.ingests.items()
+            self.ingests[job_id]
+            .history()
+            .withColumns({"volume": F.lit(".".join(_source_of(row))), "job_id": F.lit(job_id)})
+            for job_id, row in self.accepted.items()
         ]
         return self._union(tables).to(self._union([]).schema)
 

@@ -95,7 +95,7 @@ class Ingest:
             gather=not source.single_task,
         )
         polls_feed = source.feed is not None and poll_seconds is not None
-        # Checking a feed is cheap, so its stream does that far more often than the folder is listed.
+        # Checking a feed is cheap, so that is done far more often than the folder is listed.
         trigger_seconds = poll_seconds / 20 if polls_feed else poll_seconds
         records = self._records_of(source.files)
         return IngestRun(

@@ -54,7 +54,7 @@ class WindowTotals(LiveTable):
     def _apply(self, batch: DataFrame, token: str) -> None:
         earlier = self._table.last_token() or token
         if earlier.partition("-")[0] != token.partition("-")[0]:
-            raise ValueError(f"{self.folder.uri} has lost its checkpoint and would count rows twice")
+            raise ValueError(f"{self.folder.uri} has lost its checkpoint and would count twice")
         if not self._table.upsert(self._combine(batch), token):
             read_through(batch)
 
@@ -145,4 +145,10 @@ class ErrorRates(WindowTotals):
 
 def _notice_measures() -> list[Column | str]:
     size = F.coalesce("length", F.lit(0))
-    return ["notice_id", "volume", "noticed_at", F.lit(1).alias("notices"), size.alias("total_bytes")]
+    return [
+        "notice_id",
+        "volume",
+        "noticed_at",
+        F.lit(1).alias("notices"),
+        size.alias("total_bytes"),
+    ]

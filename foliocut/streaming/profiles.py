@@ -35,7 +35,9 @@ class NoticeIngest(LiveTable):
     def _prepare(self, notices: DataFrame) -> DataFrame:
         ship_package(self.spark)
         named = notices.where(F.col("path").isNotNull()).select(
-            plain_path("path").alias("file"), "path", F.col("modification_time").alias("noticed_time")
+            plain_path("path").alias("file"), "path", F.col(
+                "modification_time"
+            ).alias("noticed_time")
         )
         return first_deliveries(named, ["file"]).drop("file")
 

@@ -38,10 +38,10 @@ def ingest_profile_then_trim(
     def run(job: IngestJob) -> DataFrame:
         ingest = Ingest(spark, job)
         ingest.run()
-        version = F.lit(job.version).alias("version")
-        return ingest.records().select(version, "path", "total_pages", "trimmed", "pages_after_trim")
+        return ingest.records().withColumn("version", F.lit(job.version))
 
-    return run(profiling).union(run(trimming))
+    both = run(profiling).union(run(trimming))
+    return both.select("version", "path", "total_pages", "trimmed", "pages_after_trim")
 
 
 def stream_notice_ingest(

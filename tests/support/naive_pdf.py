@@ -83,7 +83,8 @@ def _objects(data: bytes) -> tuple[dict, dict]:
             streams[number] = data[at : at + int(length)]
             at += int(length)
         if b"/ObjStm" in head:
-            packed, first = zlib.decompress(streams[number]), int(re.search(rb"/First (\d+)", head)[1])
+            packed = zlib.decompress(streams[number])
+            first = int(re.search(rb"/First (\d+)", head)[1])
             words = [int(word) for word in packed[:first].split()]
             ends = [*words[3::2], len(packed)]
             for member, start, end in zip(words[::2], words[1::2], ends, strict=False):

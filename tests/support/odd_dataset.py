@@ -74,7 +74,9 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
 
 def stored(name: str, content: bytes, volume: str = VOLUMES[0], time: datetime = START) -> dict:
     path = f"file:/Volumes/{volume.replace('.', '/')}/{name}"
-    return dict(path=path, volume=volume, modification_time=time, length=len(content), content=content)
+    return dict(
+        path=path, volume=volume, modification_time=time, length=len(content), content=content
+    )
 
 
 def attempt(path: str, appended_at: datetime = START, time: datetime = START, **values) -> dict:
@@ -97,7 +99,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "file_notices": _notices(chance, sources + history),
         "job_settings": _jobs(),
         "storage_volumes": [
-            dict(zip(TYPES["storage_volumes"], (name, *name.split("."), "locked" in name), strict=True))
+            dict(
+                zip(
+                    TYPES["storage_volumes"],
+                    (name, *name.split("."), "locked" in name),
+                    strict=True,
+                )
+            )
             for name in ("c.s.inbox", "c.s.locked", "c.s.out", "d.s.empty")
         ],
     }
@@ -127,7 +135,9 @@ def _sources() -> list[dict]:
         "cut.pdf": pdfs.cut_off(),
     }
     spring = datetime(2025, 4, 1, tzinfo=UTC)
-    times = [spring + timedelta(days=days, milliseconds=120 * (days % 3)) for days in (0, 30, 40, 61)]
+    times = [
+        spring + timedelta(days=days, milliseconds=120 * (days % 3)) for days in (0, 30, 40, 61)
+    ]
     times.append(datetime(1999, 12, 31, 23, 59, 59, 999000, UTC))
     return [
         stored(name, content, volume, times[(index // 2 + shift) % len(times)])
@@ -141,7 +151,11 @@ def _copies() -> list[dict]:
     contents = {f"{index}.pdf": pdfs.plain(pages) for index, pages in enumerate(page_counts)}
     contents |= {"cut.pdf": pdfs.cut_off(), "empty.pdf": b"", ".3.pdf.tmp": pdfs.plain(3)}
     copies = [stored(name, content, "c.s.out") for name, content in contents.items()]
-    return [*copies, stored("rich.pdf", pdfs.rich(), "c.s.b"), stored("a.pdf", pdfs.plain(300), "c.s.c")]
+    return [
+        *copies,
+        stored("rich.pdf", pdfs.rich(), "c.s.b"),
+        stored("a.pdf", pdfs.plain(300), "c.s.c"),
+    ]
 
 
 def _history(chance: random.Random, sources: list[dict], copies: list[dict]) -> list[dict]:
@@ -152,15 +166,22 @@ def _history(chance: random.Random, sources: list[dict], copies: list[dict]) ->
     rows = {}
     for _ in range(500):
         file = files[0] if chance.random() < 0.33 else chance.choice(files)
-        time = file["modification_time"] - timedelta(hours=chance.choice([0, 0, 1, chance.randrange(99)]))
+        time = file["modification_time"] - timedelta(
+            hours=chance.choice([0, 0, 1, chance.randrange(99)])
+        )
         row = attempt(
             file["path"],
-            START + timedelta(hours=chance.choice([0, 12, 24, 36, 1500]), microseconds=chance.randrange(-2, 3) * 400_000),
+            START + timedelta(
+                hours=chance.choice([0, 12, 24, 36, 1500]),
+                microseconds=chance.randrange(-2, 3) * 400_000,
+            ),
             time,
             size_bytes=chance.choice([None, 0, 700, 700, 5000, 2**31 - 1]),
             total_pages=chance.choice([None, -1, 0, 1, 2, 3, 10, 16, 17, 2**31 - 1]),
             trimmed=chance.random() < 0.5,
-            trimmed_path=chance.choice([None, places[0], chance.choice(places).removeprefix("file:")]),
+            trimmed_path=chance.choice(
+                [None, places[0], chance.choice(places).removeprefix("file:")]
+            ),
             pages_after_trim=chance.choice([None, 3, 10, 10]),
             error=chance.choice([None] * 6 + errors),
             volume=chance.choice(VOLUMES),
@@ -169,7 +190,9 @@ def _history(chance: random.Random, sources: list[dict], copies: list[dict]) ->
         rows[row["id"], row["job_id"], row["appended_at"]] = row
 
     def claim(source: str, target: str, pages: int | None) -> dict:
-        return attempt(source, trimmed_path=target, total_pages=pages, pages_after_trim=10, size_bytes=0)
+        return attempt(
+            source, trimmed_path=target, total_pages=pages, pages_after_trim=10, size_bytes=0
+        )
 
     history = [
         *rows.values(),
@@ -191,7 +214,9 @@ def _notices(chance: random.Random, files: list[dict]) -> list[dict]:
         path = file["path"]
         paths = [path] * 5 + [path.removeprefix("file:"), f"file:{path}", path.upper(), None, ""]
         # Steps of exactly half an hour, give or take a microsecond, probe every boundary.
-        time = START + timedelta(minutes=30 * chance.randrange(-60, 60), microseconds=chance.choice([-1, 0, 0, 1]))
+        time = START + timedelta(
+            minutes=30 * chance.randrange(-60, 60), microseconds=chance.choice([-1, 0, 0, 1])
+        )
         week_ago = time - timedelta(hours=168, microseconds=chance.choice([0, 1]))
         notices.append(
             notice(

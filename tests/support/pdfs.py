@@ -117,7 +117,9 @@ def rich(pages: int = 12, layout: str = "table") -> bytes:
     """A nested document with an image, links, a form, an outline, attachments and information."""
     built, first, second, last = objects(pages), page_object(1), page_object(2), page_object(pages)
     built[2] = root([4, *map(page_object, range(3, pages + 1))], pages)
-    built[4] = b"<< /Type /Pages /Parent 2 0 R /Kids %b /Count 2 /Rotate 90 " % kids([first, second])
+    built[4] = b"<< /Type /Pages /Parent 2 0 R /Kids %b /Count 2 /Rotate 90 " % kids(
+        [first, second]
+    )
     built[4] += b"/MediaBox [10 20 310.5 420] >>"
     built[5] = stream(b"\xff" * 40, b"/Type /XObject /Subtype /Image /Width 8 /Height 5")
     link = b"<< /Type /Annot /Subtype /Link /Rect [0 0 9 9] /P %d 0 R " % first

@@ -26,7 +26,9 @@ def test_reconcile_copies(spark, data_dir):
 
 
 def test_lineage_follows_a_long_chain_and_leaves_a_long_ring(spark, tmp_path):
-    chain = [attempt(f"file:/c{n}", trimmed_path=f"/c{n + 1}", total_pages=900 - n) for n in range(300)]
+    chain = [
+        attempt(f"file:/c{n}", trimmed_path=f"/c{n + 1}", total_pages=900 - n) for n in range(300)
+    ]
     ring = [attempt(f"file:/r{n}", trimmed_path=f"/r{(n + 1) % 700}") for n in range(700)]
     traced = [
         dict(copy_path=f"/c{n}", origin_path="/c0", depth=n, origin_pages=900, cyclic=False)

@@ -31,7 +31,9 @@ def test_a_bad_setting_ends_with_its_reason(tmp_path, capsys):
 def test_fleet_saves_a_history(spark, tmp_path):
     tables = odd_tables()
     data_dir = write_dataset(
-        tmp_path / "data", job_settings=tables["job_settings"][:1], storage_volumes=tables["storage_volumes"]
+        tmp_path / "data", job_settings=tables["job_settings"][:1], storage_volumes=tables[
+            "storage_volumes"
+        ]
     )
     (tmp_path / "c/s/inbox").mkdir(parents=True)
     (tmp_path / "c/s/inbox/a.pdf").write_bytes(pdfs.plain(5))

@@ -70,6 +70,7 @@ def test_latest_rows_keeps_the_whole_last_row(skewed):
 
 
 def test_only_a_table_within_the_bound_is_marked_for_broadcast(spark):
-    small, large = spark.range(groups.MAX_BROADCAST_ROWS), spark.range(groups.MAX_BROADCAST_ROWS + 1)
+    small = spark.range(groups.MAX_BROADCAST_ROWS)
+    large = spark.range(groups.MAX_BROADCAST_ROWS + 1)
     assert groups.broadcast_if_small(small) is not small
     assert groups.broadcast_if_small(large) is large

@@ -46,9 +46,14 @@ def test_upsert_current_profiles_and_upserting_again(spark, data_dir, tmp_path):
 
 def test_a_file_that_comes_back_is_no_longer_gone(spark, tmp_path):
     index, file = refresh.ProfileIndex(spark, f"{tmp_path}/index"), stored("a.pdf", pdfs.plain(3))
-    for step, (files, action) in enumerate([([file], "inserted"), ([], "gone"), ([file], "unchanged")]):
-        index.sync(FileStore(spark, write_table(tmp_path / f"{step}.parquet", "source_files", files)))
-        assert_rows(index.read().select("action", "total_pages"), [dict(action=action, total_pages=3)])
+    steps = [([file], "inserted"), ([], "gone"), ([file], "unchanged")]
+    for step, (files, action) in enumerate(steps):
+        index.sync(
+            FileStore(spark, write_table(tmp_path / f"{step}.parquet", "source_files", files))
+        )
+        assert_rows(
+            index.read().select("action", "total_pages"), [dict(action=action, total_pages=3)]
+        )
 
 
 def test_retry_failed_files(spark, data_dir, tmp_path):

@@ -35,7 +35,9 @@ def deliver(job: IngestJob, name: str, pages: int | None, age: int = 0) -> None:
 
 def pages_by_name(ingest: Ingest) -> list[tuple]:
     rows = ingest.records().collect()
-    return sorted((row.path.removeprefix(f"file:{ingest.job.source}/"), row.total_pages) for row in rows)
+    return sorted(
+        (row.path.removeprefix(f"file:{ingest.job.source}/"), row.total_pages) for row in rows
+    )
 
 
 def copy_pages(folder: str) -> dict[str, int]:
@@ -45,7 +47,9 @@ def copy_pages(folder: str) -> dict[str, int]:
 @pytest.fixture
 def job(tmp_path) -> IngestJob:
     (tmp_path / "in [a]").mkdir()
-    return IngestJob(source=f"{tmp_path}/in [a]", table=unique_name("pdfs"), state_dir=f"{tmp_path}/state")
+    return IngestJob(
+        source=f"{tmp_path}/in [a]", table=unique_name("pdfs"), state_dir=f"{tmp_path}/state"
+    )
 
 
 @pytest.fixture(params=["small folder", "large folder"])
@@ -94,12 +98,15 @@ def test_bad_settings_are_rejected_before_anything_is_written(spark, trim_job, t
 
 
 def test_the_stream_gives_what_a_batch_gives(spark, job, any_size):
-    for name, pages in {"a.pdf": 2, "x/y/p+l%20us [1]:.PDF": 12, "bad.pdf": None, "b.txt": 1}.items():
+    files = {"a.pdf": 2, "x/y/p+l%20us [1]:.PDF": 12, "bad.pdf": None, "b.txt": 1}
+    for name, pages in files.items():
         deliver(job, name, pages)
     settings, ingest = spark.conf.getAll, Ingest(spark, job)
     assert ingest.run() == Tally(4, 2, 0, len(pdfs.plain(2) + pdfs.plain(12) + b"junk"), 14)
     table = spark.sql(f"SELECT * FROM {job.table}")
-    batch = process(list_folder(spark, job.source)).withColumnRenamed("modification_time", "modificationTime")
+    batch = process(list_folder(spark, job.source)).withColumnRenamed(
+        "modification_time", "modificationTime"
+    )
     assert table.dtypes == batch.dtypes
     assert_rows(table, rows_of(batch))
     assert spark.conf.getAll == settings and not spark.streams.active
@@ -170,7 +177,9 @@ def test_the_command_line_resumes_in_a_new_process(spark, job, tmp_path):
     deliver(job, "first.pdf", 1)
     Ingest(spark, job).run()
     deliver(job, "second.pdf", 2)
-    start = f"import sys; sys.path.append({str(Path(__file__).parents[1])!r}); import foliocut.__main__"
+    # Not through PYTHONPATH, so that the workers have the package only if it is shipped to them.
+    package_parent = str(Path(__file__).parents[1])
+    start = f"import sys; sys.path.append({package_parent!r}); import foliocut.__main__"
     options = ["--source", job.source, "--table", job.table, "--state-dir", job.state_dir]
     printed = subprocess.run(
         [sys.executable, "-c", start, "ingest", *options],
@@ -304,7 +313,9 @@ def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(file["content"])
     data_dir = write_dataset(tmp_path / "data", **tables)
-    settings, volumes = (read_table(spark, data_dir, name) for name in ("job_settings", "storage_volumes"))
+    settings, volumes = (
+        read_table(spark, data_dir, name) for name in ("job_settings", "storage_volumes")
+    )
     fleet = Fleet(settings, volumes, str(root), prefix=unique_name("test"))
     with pytest.raises(ExceptionGroup, match=r"these jobs failed: \[4\]"):
         fleet.run()

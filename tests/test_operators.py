@@ -20,7 +20,8 @@ def paths_frame(spark, paths):
 
 def test_the_first_failure_wins_and_earlier_values_stay(spark, tmp_path):
     sound = pdfs.plain(12)
-    for name, content in {"a.txt": sound, "bad.pdf": b"text", "ok.pdf": sound, "no.pdf": sound}.items():
+    contents = {"a.txt": sound, "bad.pdf": b"text", "ok.pdf": sound, "no.pdf": sound}
+    for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "out/no.pdf").mkdir(parents=True)
     names = ["a.txt", "gone.pdf", "bad.pdf", "ok.pdf", "no.pdf", "out/no.pdf"]
@@ -85,11 +86,15 @@ def test_a_worker_that_dies_after_writing_copies_leaves_no_trace(spark, tmp_path
             os._exit(1)
         yield from batches
 
-    files = spark.createDataFrame([(f"/{n}.pdf", pdfs.plain(n)) for n in range(20)], ["path", "content"])
+    files = spark.createDataFrame(
+        [(f"/{n}.pdf", pdfs.plain(n)) for n in range(20)], ["path", "content"]
+    )
     results = trim(files.repartition(2), tree_destination(F.lit(f"{tmp_path}/out"), "path"))
     stored_results = materialize(results.mapInArrow(die_once, results.schema))
     assert sorted(row.total_pages for row in stored_results.collect()) == list(range(20))
-    copies = {name: naive_pdf.page_count(copy) for name, copy in files_below(tmp_path / "out").items()}
+    copies = {
+        name: naive_pdf.page_count(copy) for name, copy in files_below(tmp_path / "out").items()
+    }
     assert copies == {f"/{n}.pdf": min(n, 10) for n in range(20)}
 
 
@@ -119,7 +124,8 @@ def trimmed(file: dict, limit: int = 10) -> dict:
 
 def test_trim_stored_files_twice_leaves_one_copy_each(spark, data_dir, tmp_path):
     queries.trim_stored_files(spark, data_dir, str(tmp_path))
-    result, copies = queries.trim_stored_files(spark, data_dir, str(tmp_path)), files_below(tmp_path)
+    result = queries.trim_stored_files(spark, data_dir, str(tmp_path))
+    copies = files_below(tmp_path)
     files = [trimmed(file) for file in expected.profiled(data_dir)]
     assert {name: naive_pdf.page_count(copy) for name, copy in copies.items()} == {
         file["trimmed_path"]: file["pages_after_trim"] for file in files if file["trimmed"]
@@ -130,7 +136,9 @@ def test_trim_stored_files_twice_leaves_one_copy_each(spark, data_dir, tmp_path)
 
 def test_trim_accounting(spark, data_dir):
     files = [
-        file | dict(copy_pages=file["pages_after_trim"], pages_after_trim=10 if file["trimmed"] else None)
+        file | dict(
+            copy_pages=file["pages_after_trim"], pages_after_trim=10 if file["trimmed"] else None
+        )
         for file in map(trimmed, expected.profiled(data_dir))
     ]
     assert_rows(queries.trim_accounting(spark, data_dir), files)
@@ -143,7 +151,9 @@ def test_trim_long_files_only(spark, data_dir, tmp_path):
         read_path = f"trimmed{plain(file['path'])}" if long else file["path"]
         file |= dict(trimmed=long, read_path=read_path, pages_to_read=min(10, file["total_pages"]))
     assert_rows(queries.trim_long_files_only(spark, data_dir, str(tmp_path)), files)
-    assert set(files_below(tmp_path / "trimmed")) == {plain(f["path"]) for f in files if f["trimmed"]}
+    assert set(files_below(tmp_path / "trimmed")) == {
+        plain(f["path"]) for f in files if f["trimmed"]
+    }
     profiles = spark.read.parquet(f"{tmp_path}/profiles_*").select("id", "total_pages")
     assert_rows(profiles, expected.profiled(data_dir))
 
@@ -151,7 +161,8 @@ def test_trim_long_files_only(spark, data_dir, tmp_path):
 def test_retrim_copies(spark, data_dir):
     files = expected.profiled(data_dir, "trimmed_copies")
     for file in files:
-        digest = None if file["failed"] else naive_pdf.md5(naive_pdf.read(file["content"]).pages[:3])
+        document = naive_pdf.read(file["content"])
+        digest = None if file["failed"] else naive_pdf.md5(document.pages[:3])
         pages = file["total_pages"]
         file |= dict(pages_before=pages, pages_after=smaller(pages, 3), content_md5=digest)
     assert_rows(queries.retrim_copies(spark, data_dir), files)
@@ -173,7 +184,9 @@ def test_trim_losses(spark, data_dir):
         dropped = [page.number for page in document.pages[10:]]
         file |= dict(
             pages_dropped=len(dropped),
-            links_cut=sum(to in dropped for page in document.pages[:10] for to in page.link_targets),
+            links_cut=sum(
+                to in dropped for page in document.pages[:10] for to in page.link_targets
+            ),
             loses_info=document.has_info,
             loses_outline=document.has_outline,
             loses_attachments=document.has_attachments,

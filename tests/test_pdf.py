@@ -38,7 +38,9 @@ def test_reads_every_png_predictor(predictor):
 
 @layouts
 def test_an_update_decides_which_pages_count_and_their_order(layout):
-    assert texts(cut(pdfs.shortened(6, [5, 2], layout), 10)) == [pdfs.page_text(5), pdfs.page_text(2)]
+    assert texts(
+        cut(pdfs.shortened(6, [5, 2], layout), 10)
+    ) == [pdfs.page_text(5), pdfs.page_text(2)]
 
 
 def test_neither_page_text_nor_a_false_count_misleads():
@@ -63,10 +65,12 @@ def test_parses_all_kinds_of_values():
 
 
 def test_an_object_is_read_wherever_the_first_window_cuts_it():
-    values = b"/A [1 0 R 2 0 R] /B false /C <4f4f4f4f4f4f> /D (a(b)c) /E -1.5 /F << /G 3 0 R >> %note\n"
+    values = b"/A [1 0 R 2 0 R] /B false /C <4f4f4f4f> /D (a(b)c) /E -1.5 /F << /G 3 0 R >> %note\n"
     for padding in range(1900, 2060):
         page = b"<< /Pad (%b) %b /Type /Page >>" % (b"x" * padding, values)
-        document = Document(pdfs.assemble(pdfs.objects(1) | {102: page, 9: pdfs.stream(bytes(3000))}))
+        document = Document(
+            pdfs.assemble(pdfs.objects(1) | {102: page, 9: pdfs.stream(bytes(3000))})
+        )
         assert document.get(document.pages()[0].entries, b"/F", b"/G", b"/Type") == b"/Font"
 
 
@@ -127,7 +131,8 @@ def test_a_copy_holds_its_pages_and_nothing_else(layout):
     for kept, source in pairs:
         for name in ("content", "width", "height", "rotation", "image_bytes"):
             assert getattr(kept, name) == getattr(source, name)
-    for trace in (b"page 12.", b"page 4.", b"bookmark", b"attachment", b"information", b"last page"):
+    traces = b"page 12.", b"page 4.", b"bookmark", b"attachment", b"information", b"last page"
+    for trace in traces:
         assert trace not in copy
     first, second, _ = naive_pdf.read(copy).pages
     assert first.link_targets == (second.number,)
@@ -177,7 +182,11 @@ def without(built: dict, *numbers: int) -> bytes:
 
 RECOVERABLE = {
     "no xref": (pdfs.cut_off(3), "page_tree", [1, 2, 3]),
-    "text before the header": (b"HTTP/1.1 200 OK\n\n" + pdfs.plain(2, "stream"), "page_tree", [1, 2]),
+    "text before the header": (
+        b"HTTP/1.1 200 OK\n\n" + pdfs.plain(2, "stream"),
+        "page_tree",
+        [1, 2],
+    ),
     "cycle": (pdfs.cyclic(), "page_tree", [1]),
     "lost page": (without(pdfs.objects(3), 104), "page_tree", [1, 3]),
     "updated": (pdfs.shortened(4, [3, 1]).replace(b"startxref", b"lost"), "page_tree", [3, 1]),

@@ -39,7 +39,8 @@ def assert_percentiles_are_close(estimates: list[dict], history: list[dict]) ->
     assert found == sorted((*group, pct) for group in values for pct in (50, 90, 99))
     for row in estimates:
         ordered = sorted(values[row["volume"], row["measure"]])
-        first, last = bisect_left(ordered, row["estimate"]) + 1, bisect_right(ordered, row["estimate"])
+        first = bisect_left(ordered, row["estimate"]) + 1
+        last = bisect_right(ordered, row["estimate"])
         slack = len(ordered) / 200 + 1
         assert row["n"] == len(ordered) and first <= last
         assert first - slack <= row["n"] * row["pct"] / 100 <= last + slack
@@ -63,7 +64,9 @@ def test_estimates_on_a_dataset(spark, data_dir):
     history = expected.table(data_dir, "profile_history")
     percentiles = queries.approx_size_page_quantiles(spark, data_dir)
     assert_percentiles_are_close(rows_of(percentiles), history)
-    assert_distinct_counts_are_close(rows_of(queries.approx_distinct_files(spark, data_dir)), history)
+    assert_distinct_counts_are_close(
+        rows_of(queries.approx_distinct_files(spark, data_dir)), history
+    )
 
 
 def test_estimates_hold_where_the_summaries_have_to_compress(spark):

@@ -31,7 +31,9 @@ def test_a_listing_keeps_names_exactly_and_skips_hidden_and_empty_files(spark, t
 
 
 def test_a_walk_that_runs_out_of_time_is_finished_by_later_passes(spark, tmp_path, monkeypatch):
-    names = [f"flat/{n}.pdf" for n in range(1500)] + [f"{'d/' * (n % 30)}{n}.pdf" for n in range(300)]
+    names = [f"flat/{n}.pdf" for n in range(1500)] + [
+        f"{'d/' * (n % 30)}{n}.pdf" for n in range(300)
+    ]
     for name in names:
         blobs.write_file(f"{tmp_path}/in/{name}", [b"abc"])
     monkeypatch.setattr(folders, "_FIRST_PASS_SECONDS", 0.004)
@@ -106,7 +108,9 @@ def test_files_round_trip_on_another_file_system():
     blobs.write_file(location, [b"a", b"b"])
     with blobs.open_bytes(location) as data:
         assert data == b"ab"
-    assert [entry[1:] for entry in blobs.entries("mock:///bucket")] == [("mock:///bucket/a b", None)]
+    assert [
+        entry[1:] for entry in blobs.entries("mock:///bucket")
+    ] == [("mock:///bucket/a b", None)]
     for listed in ("mock:///bucket/a b", location):
         assert [entry[1:] for entry in blobs.entries(listed)] == [(location, 2)]
     assert not list(blobs.entries("mock:///bucket/absent"))
@@ -117,7 +121,9 @@ def test_a_commit_is_appended_once(spark, tmp_path):
     assert table.read().count() == 0
     for commit in ("a", "a", "007"):
         table.append(spark.range(2), commit)
-    assert_rows(table.read_with_commits(), [dict(id=n, commit=c) for n in (0, 1) for c in ("a", "007")])
+    assert_rows(
+        table.read_with_commits(), [dict(id=n, commit=c) for n in (0, 1) for c in ("a", "007")]
+    )
 
 
 def test_rows_are_invisible_until_their_commit(spark, tmp_path):
