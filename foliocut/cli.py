@@ -11,7 +11,6 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from foliocut.records import MODES
-from foliocut.sources.dataset import read_table
 from foliocut.streaming.fleet import Fleet
 from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import LAYOUTS, SOURCE_KINDS, IngestJob
@@ -94,9 +93,7 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _fleet(options: argparse.Namespace) -> None:
-    spark = _session()
-    settings = read_table(spark, options.data_dir, "job_settings")
-    fleet = Fleet(settings, read_table(spark, options.data_dir, "storage_volumes"), options.root)
+    fleet = Fleet.of_dataset(_session(), options.data_dir, options.root)
     fleet.run(options.concurrency)
     fleet.summary().orderBy("job_id").show(len(fleet.ingests) + len(fleet.rejections), False)
     if options.save_history:

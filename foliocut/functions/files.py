@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from foliocut.pdf.document import Document
-from foliocut.pdf.syntax import UnsupportedPdfError
+from foliocut.pdf.syntax import PdfError, UnsupportedPdfError
 from foliocut.records import NOT_FOUND, READ_FAILED, UNREADABLE, UNSUPPORTED
 from foliocut.session import ship_package
 from foliocut.sources import blobs
@@ -58,7 +58,9 @@ def examine_file(
         values["error"] = f"{READ_FAILED}{error}"
     except UnsupportedPdfError as error:
         values["error"] = f"{UNSUPPORTED}{error}"
+    except PdfError as error:
+        values["error"] = f"{UNREADABLE}{error}"
     except Exception as error:
         # Arbitrary bytes can put a value of any type anywhere, so any exception can arise.
-        values["error"] = f"{UNREADABLE}{str(error) or type(error).__name__}"
+        values["error"] = f"{UNREADABLE}the structure is malformed ({type(error).__name__})"
     return values

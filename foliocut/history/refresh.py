@@ -94,7 +94,7 @@ class ProfileIndex:
             "path", "action", "stored_at", F.col("stored_time").alias("modification_time")
         )
         marks = changes.where(~needs_profile).select("path", "action", *self.PROFILE_COLUMNS)
-        self._upsert(gathered(profile(store.fetch(changed_files)).unionByName(marks)))
+        self._upsert(gathered(profile(store.fetch(changed_files))).unionByName(marks))
 
     def read(self) -> DataFrame:
         still_holds = (F.col("action") == "gone") | (F.col("sync_id") == self._table.last_token())

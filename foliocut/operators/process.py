@@ -27,7 +27,7 @@ def profile(files: DataFrame, *, repair: bool = False) -> DataFrame:
 
     `files` needs a `path`. The bytes are taken from a `content` column if there is one, and from
     the file at `path` otherwise. With `repair`, a PDF whose object index is broken is still read
-    if its whole page tree can be found.
+    if all of its pages can be found whole.
     """
     return map_documents(files, reader=open_or_repair if repair else Document)
 

@@ -158,6 +158,7 @@ def salvage_damaged_files(
         "size_bytes",
         "reason",
         "method",
+        "declared_pages",
         "recovered_pages",
         relative_to(folder, "salvaged_path").alias("salvaged_path"),
         "salvaged_pages",

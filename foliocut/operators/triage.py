@@ -49,16 +49,17 @@ def quarantine(files: DataFrame, location: str) -> DataFrame:
 def salvage(files: DataFrame, destination: Column, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Rebuild the first pages of each damaged PDF among stored `files` as a sound PDF.
 
-    Returns a row per damaged file. `recovered_pages` counts the pages found, and `method` says
-    how far to trust that (see `RecoveredDocument`). Files without a trace of a page get an
-    `error` and no copy. As with `trim`, every action on the result writes the copies again.
+    Returns a row per damaged file. `declared_pages` is the length that the file states for itself,
+    if that survived. `recovered_pages` counts the pages found, and `method` says how far to trust
+    that (see `RecoveredDocument`). Files without a trace of a page get an `error` and no copy.
+    As with `trim`, every action on the result writes the copies again.
     """
     require_page_limit(max_pages)
     damaged = bad_files(files).where(F.col("reason").isin("damaged", "no_header"))
     rebuilt = map_documents(
         damaged,
         partial(_rebuild, max_pages=max_pages),
-        ["method string", "trimmed_path string"],
+        ["method string", "declared_pages int", "trimmed_path string"],
         [plain_path(destination)],
         reader=RecoveredDocument,
     )
@@ -69,6 +70,7 @@ def salvage(files: DataFrame, destination: Column, max_pages: int = DEFAULT_MAX_
 
 
 def _rebuild(document: RecoveredDocument, destination: str | None, max_pages: int) -> dict:
+    found = {"method": document.method, "declared_pages": document.declared_pages}
     if not document.page_count:
-        return {"error": f"{UNREADABLE}no page is left"}
-    return {"method": document.method, **write_excerpt(document, destination, max_pages)}
+        return found | {"error": f"{UNREADABLE}no page is left"}
+    return found | write_excerpt(document, destination, max_pages)

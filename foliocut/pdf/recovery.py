@@ -1,11 +1,13 @@
 """Find what is left of the pages of a damaged PDF."""
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
 from typing import Any
 
 from foliocut.pdf.document import ENCRYPTED, INHERITED, Document, Page, Stream
+from foliocut.pdf.excerpt import excerpt
 from foliocut.pdf.syntax import PdfError, Ref, UnsupportedPdfError
 
 _OBJECT = re.compile(rb"(?<!\d)\d{1,10}\s+\d{1,5}\s+obj")
@@ -26,7 +28,21 @@ class RecoveredDocument(Document):
     """
 
     method: str | None = None
-    lost_pages = False
+    _incomplete = False
+
+    @property
+    def declared_pages(self) -> int | None:
+        """The count in the root of the page tree, which tells how long the whole file was."""
+        roots = [node for node in self._of_type(b"/Pages") if b"/Parent" not in self.get(node)]
+        count = self.get(roots[-1], b"/Count") if roots else None
+        return count if type(count) is int and 0 <= count < 2**31 else None
+
+    def is_whole(self) -> bool:
+        """Whether the page tree is there, with every page and all that the pages use."""
+        # Copying the pages asks for every object that they need.
+        deque(excerpt(self, self.page_count), maxlen=0)
+        missing = self._objects.keys() - self._places.keys()
+        return self.method == "page_tree" and not missing and not self._incomplete
 
     def _read_index(self) -> None:
         self.data, position = self.data[:], 0
@@ -57,15 +73,19 @@ class RecoveredDocument(Document):
         return None
 
     def _search_stream_end(self, stream: Stream) -> int:
-        """The front of an object stream is worth having; a cut-off page or image is not."""
-        is_container = stream.entries.get(b"/Type") == b"/ObjStm"
-        if is_container and self.data.find(b"endstream", stream.start) < 0:
-            return len(self.data)
+        """Keep the front of a cut-off object stream, and the whole text blocks of plain content."""
+        if self.data.find(b"endstream", stream.start) < 0:
+            self._incomplete |= stream.entries.get(b"/Type") != b"/XRef"
+            if stream.entries.get(b"/Type") == b"/ObjStm":
+                return len(self.data)
+            last_text_end = self.data.rfind(b"ET", stream.start)
+            if stream.entries.keys() == {b"/Length"} and last_text_end >= 0:
+                return last_text_end + 2
         return super()._search_stream_end(stream)
 
     def _tree_fault(self, message: str) -> None:
         """Skip the faulty node and keep the rest of the tree."""
-        self.lost_pages = True
+        self._incomplete = True
 
     def _find_leaves(self) -> list[tuple[int, dict]]:
         for method, find in (
@@ -110,20 +130,24 @@ class RecoveredDocument(Document):
 
     def _page(self, number: int, inherited: dict) -> Page:
         entries = super()._page(number, {b"/MediaBox": _DEFAULT_BOX} | inherited).entries
+        listed = self.get(entries, b"/Contents")
+        contents = listed if isinstance(listed, list) else [entries.get(b"/Contents")]
+        contents = [content for content in contents if isinstance(self.get(content), Stream)]
+        entries[b"/Contents"] = contents or None
         if self.get(entries, b"/Resources") is None:
-            contents = self.get_list(entries, b"/Contents")
             names = [name for content in contents for name in self._font_names(content)]
             entries[b"/Resources"] = {b"/Font": dict.fromkeys(names, _DEFAULT_FONT)}
         return Page(number, entries)
 
 
 def open_or_repair(data: bytes) -> Document:
-    """Open a PDF, making do with a scan for objects if its xref is broken but its tree is there."""
+    """Open a PDF, making do with a scan for objects if its xref is broken but nothing is lost."""
     try:
         return Document(data)
     except UnsupportedPdfError:
         raise
     except Exception:
-        if (recovered := RecoveredDocument(data)).method != "page_tree" or recovered.lost_pages:
+        recovered = RecoveredDocument(data)
+        if not recovered.is_whole():
             raise
         return recovered

@@ -1,5 +1,6 @@
 """Bookkeeping on folders, through the file system and credentials that Spark itself uses."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -41,8 +42,8 @@ class HadoopPath:
         return HadoopPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     def contains(self, other: "HadoopPath") -> bool:
-        """Whether `other` is this folder or lies below it."""
-        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
+        """Whether `other` is this folder or lies below it, symbolic links resolved."""
+        return f"{other._real_uri()}/".startswith(f"{self._real_uri().rstrip('/')}/")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -105,5 +106,9 @@ class HadoopPath:
         finally:
             self._system.delete(child._path, True)
 
+    def _real_uri(self) -> str:
+        scheme, _, path = self.uri.partition(":")
+        return f"file:{os.path.realpath(path)}" if scheme == "file" else self.uri
+
     def _random_child(self, label: str) -> "HadoopPath":
         return self / f"{label}-{uuid.uuid4().hex}"

@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 from foliocut.sources.hadoop import HadoopPath
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that, and drop it from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class AppendTable:
     """An append-only table with one subfolder per commit.
 
@@ -64,7 +69,7 @@ class AppendTable:
         """The rows committed so far, each with the name of its `commit`."""
         schema = StructType(list(self.schema)).add("commit", "string")
         if not self.folder.exists():
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.folder.pattern)
 
     def read_commit(self, commit: str) -> DataFrame:

@@ -6,14 +6,16 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from foliocut.functions.outcomes import total
 from foliocut.plans.settings import check_settings
 from foliocut.records import HISTORY_SCHEMA
+from foliocut.sources.dataset import read_table
 from foliocut.sources.hadoop import HadoopPath
+from foliocut.sources.tables import no_rows
 from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import IngestJob
 
@@ -29,6 +31,11 @@ class Fleet:
     A job's state lies in its destination schema's folder, and its table in the database
     `prefix` + catalog + "__" + schema. Copies keep only their base names. With `store_root`,
     volumes are read from file stores laid out the same way below it, not from folders of files.
+
+    Attributes:
+        ingests: The accepted jobs by their id.
+        volumes: The volume that each accepted job reads.
+        rejections: Why each other job is rejected.
     """
 
     def __init__(
@@ -41,96 +48,112 @@ class Fleet:
         prefix: str = "",
     ):
         self.spark = settings.sparkSession
-        self._root, self._store_root = HadoopPath(self.spark, root).uri, store_root
-        self._checked = check_settings(settings, volumes)
-        rows = self._checked.orderBy("job_id").take(MAX_JOBS + 1)
+        self._root = HadoopPath(self.spark, root)
+        self._store_root, self._prefix = store_root, prefix
+        self.ingests: dict[int, Ingest] = {}
+        self.volumes: dict[int, str] = {}
+        self.rejections: dict[int, str] = {}
+        rows = check_settings(settings, volumes).orderBy("job_id").take(MAX_JOBS + 1)
         if len(rows) > MAX_JOBS:
             raise ValueError(f"a fleet runs at most {MAX_JOBS} jobs; split the settings table")
-        self.rejections = {row.job_id: row.rejection for row in rows if row.rejection}
-        self.accepted = {row.job_id: row for row in rows if not row.rejection}
-        self.ingests: dict[int, Ingest] = {}
-        taken = set()
-        for job_id, row in self.accepted.items():
-            database = _identifier(f"{prefix}{row.catalog}__{row.dest_schema}")
-            table = f"{database}.{_identifier(row.dest_metadata_table)}"
-            # Sharing a table would mean sharing its checkpoint, and skipping each other's files.
-            if table in taken:
-                table += _identifier(f"_job_{job_id}")
-            taken.add(table)
-            self.ingests[job_id] = Ingest(self.spark, self._job(row, table))
+        for row in rows:
+            try:
+                self._admit(row)
+            except ValueError as rejection:
+                self.rejections[row.job_id] = str(rejection)
+
+    @classmethod
+    def of_dataset(cls, spark: SparkSession, data_dir: str, root: str, **options) -> "Fleet":
+        """The fleet that a dataset's `job_settings` and `storage_volumes` describe."""
+        settings = read_table(spark, data_dir, "job_settings")
+        return cls(settings, read_table(spark, data_dir, "storage_volumes"), root, **options)
 
     def run(self, concurrency: int = 8) -> None:
-        """Drain every accepted job's volume. Failures are raised once all others are done."""
+        """Drain every accepted job's volume. Failures are raised once all other jobs are done."""
         for job_id, rejection in self.rejections.items():
             _log.warning("job %s is rejected: %s", job_id, rejection)
         for database in {ingest.job.table.partition(".")[0] for ingest in self.ingests.values()}:
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-                {"name": database, "location": f"{self._root}/_databases/{database}"},
+                {"name": database, "location": f"{self._root.uri}/_databases/{database}"},
             )
         in_thread = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(concurrency) as pool:
-            runs = {id_: pool.submit(in_thread(job.run)) for id_, job in self.ingests.items()}
+            runs = {
+                job_id: pool.submit(in_thread(ingest.run))
+                for job_id, ingest in self.ingests.items()
+            }
         errors = {job_id: run.exception() for job_id, run in runs.items() if run.exception()}
         if errors:
             raise ExceptionGroup(f"these jobs failed: {sorted(errors)}", list(errors.values()))
 
     def summary(self) -> DataFrame:
         """Per job, why it is rejected or else the totals of its metadata table."""
-        tables = [
-            ingest.table.read().selectExpr(
-                f"{job_id}L AS job_id", "total_pages", "pages_after_trim"
-            )
+        jobs = dict.fromkeys(self.ingests) | self.rejections
+        verdicts = self.spark.createDataFrame(
+            pa.table({"job_id": list(jobs), "rejection": list(jobs.values())}),
+            "job_id bigint, rejection string",
+        )
+        pages = ("total_pages", "pages_after_trim")
+        tables = (
+            ingest.table.read().selectExpr(f"{job_id}L", *pages)
             for job_id, ingest in self.ingests.items()
-        ]
+        )
+        nothing = no_rows(self.spark, "job_id bigint, total_pages int, pages_after_trim int")
         totals = (
-            self._union(tables)
+            reduce(DataFrame.union, tables, nothing)
             .groupBy("job_id")
             .agg(
                 F.count("*").alias("files"),
                 F.count_if(F.col("total_pages").isNull()).alias("errors"),
-                total("total_pages").alias("pages"),
-                total("pages_after_trim").alias("pages_kept"),
+                F.sum("total_pages").alias("pages"),
+                F.sum("pages_after_trim").alias("pages_kept"),
             )
         )
         accepted = F.col("rejection").isNull()
-        counts = [F.when(accepted, F.coalesce(n, F.lit(0))).alias(n) for n in totals.columns[1:]]
-        return self._checked.join(totals, "job_id", "left").select(
+        counts = [F.when(accepted, F.zeroifnull(name)).alias(name) for name in totals.columns[1:]]
+        return verdicts.join(totals, "job_id", "left").select(
             "job_id", accepted.alias("accepted"), "rejection", *counts
         )
 
     def history(self) -> DataFrame:
         """The records of all jobs as one history, the input of the audits and reports."""
-        tables = [
-            self.ingests[job_id]
-            .history()
-            .withColumns({"volume": F.lit(".".join(_source_of(row))), "job_id": F.lit(job_id)})
-            for job_id, row in self.accepted.items()
-        ]
-        return self._union(tables).to(self._union([]).schema)
-
-    def _union(self, tables: list[DataFrame]) -> DataFrame:
-        if not tables:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA).limit(0)
-        return reduce(DataFrame.union, tables)
-
-    def _job(self, row: Row, table: str) -> IngestJob:
-        destination_schema = f"{self._root}/{row.catalog}/{row.dest_schema}"
-        return IngestJob(
-            source="/".join([self._store_root or self._root, *_source_of(row)]),
+        history = no_rows(self.spark, HISTORY_SCHEMA)
+        for job_id, ingest in self.ingests.items():
+            origin = {"volume": F.lit(self.volumes[job_id]), "job_id": F.lit(job_id)}
+            history = history.union(ingest.history().withColumns(origin).to(history.schema))
+        return history
+
+    def _admit(self, row: Row) -> None:
+        """Derive a job's locations from its settings, or raise why it cannot run."""
+        if row.rejection:
+            raise ValueError(row.rejection)
+        volume = row.catalog, row.source_schema, row.source_volume
+        schema_folder = self._root / f"{row.catalog}/{row.dest_schema}"
+        output = schema_folder / row.dest_volume
+        if not (self._root.contains(schema_folder) and schema_folder.contains(output)):
+            raise ValueError("the destination lies outside the volumes")
+        job = IngestJob(
+            source="/".join([self._store_root or self._root.uri, *volume]),
             source_kind="store" if self._store_root else "folder",
-            table=table,
-            state_dir=destination_schema,
+            table=self._table_name(row),
+            state_dir=schema_folder.uri,
             mode=row.mode,
             max_pages=row.max_pages,
-            output_dir=f"{destination_schema}/{row.dest_volume}",
+            output_dir=output.uri,
             subfolder=row.dest_subfolder or "",
             layout="flat",
         )
-
-
-def _source_of(row: Row) -> tuple[str, str, str]:
-    return row.catalog, row.source_schema, row.source_volume
+        self.ingests[row.job_id] = Ingest(self.spark, job)
+        self.volumes[row.job_id] = ".".join(volume)
+
+    def _table_name(self, row: Row) -> str:
+        database = _identifier(f"{self._prefix}{row.catalog}__{row.dest_schema}")
+        table = f"{database}.{_identifier(row.dest_metadata_table)}"
+        # Sharing a table would mean sharing its checkpoint, and skipping each other's files.
+        if any(ingest.job.table == table for ingest in self.ingests.values()):
+            return table + _identifier(f"_job_{row.job_id}")
+        return table
 
 
 def _identifier(text: str) -> str:

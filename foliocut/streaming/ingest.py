@@ -58,8 +58,10 @@ class Ingest:
         for own_folder in filter(None, (state, self._copies)):
             if self._source.contains(own_folder):
                 raise ValueError(f"{own_folder.uri} lies in the source and would be ingested")
+        if self._copies and job.layout == "tree" and self._copies.contains(self._source):
+            raise ValueError("the source lies in the output folder, where copies could replace it")
         self._mount = HadoopPath(spark, job.mount) if job.mount else None
-        if self._mount and not self._mount.contains(self._source):
+        if self._mount and not f"{self._source.uri}/".startswith(f"{self._mount.uri}/"):
             raise ValueError(f"the source does not lie in the mount {self._mount.uri}")
         self.table = AppendTable(spark, f"{state.uri}/_tables/{name}", TABLE_SCHEMA)
         self._checkpoints = state / f"_checkpoints/{name}"

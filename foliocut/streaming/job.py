@@ -62,6 +62,8 @@ class IngestJob:
         for name in ("version", "max_files_per_batch"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value!r}")
+        if ".." in self.subfolder.split("/"):
+            raise ValueError("subfolder must lie inside the output folder")
         if self.mount and self.source_kind != "folder":
             raise ValueError("only a folder can have a mount; a store names its files itself")
 

@@ -31,9 +31,13 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
         """Follow the streams until they are drained, or for good if `poll_seconds` is given."""
+        context, settings = self.spark.sparkContext, dict(_STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Each partition is a state store of its own, and one machine has no use for 200.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         checkpoint = self.folder / "checkpoint"
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return start_batches(self._prepare(*streams), self._apply, checkpoint, poll_seconds)
+        with default_settings(self.spark, settings):
+            return start_batches(self._prepare(*streams), self._handle, checkpoint, poll_seconds)
 
     def refresh(self, *streams: DataFrame) -> DataFrame:
         """Take in what has arrived since the last time, and return the table."""
@@ -44,6 +48,20 @@ class LiveTable(ABC):
             query.stop()
         return self.read()
 
+    def _handle(self, batch: DataFrame, token: str) -> None:
+        """Apply a batch with adaptive execution, which Spark turns off in a stream with state.
+
+        The part of the plan that has state is fixed by now. What follows it gains from having
+        small partitions merged and skewed ones split.
+        """
+        settings, adaptive = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        for_the_stream = settings.get(adaptive)
+        settings.set(adaptive, self.spark.conf.get(adaptive))
+        try:
+            self._apply(batch, token)
+        finally:
+            settings.set(adaptive, for_the_stream)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result for everything that has been taken in."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliocut.sources.hadoop import HadoopPath
+from foliocut.sources.tables import no_rows
 from foliocut.streaming.discovery import Poller
 
 _LOG_SCHEMA = (
@@ -84,7 +85,7 @@ class ProgressLog:
     def read(self) -> DataFrame:
         spark = self._folder.spark
         if not self._folder.exists():
-            return spark.createDataFrame([], _LOG_SCHEMA).limit(0)
+            return no_rows(spark, _LOG_SCHEMA)
         return spark.read.schema(_LOG_SCHEMA).json(self._folder.pattern)
 
 
@@ -102,6 +103,8 @@ class IngestRun:
         self._poller, self._committed, self._on_stop = poller, committed, on_stop
 
     def status(self) -> Status:
+        if self._poller:
+            self._poller.raise_if_failed()
         return Status(self.query.isActive, self.query.status["message"], *self._committed())
 
     def wait(self) -> Tally:

@@ -15,7 +15,9 @@ def skewed(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session.range(4000).selectExpr(
-        "id", "CASE WHEN id % 2 = 0 THEN 0 ELSE nullif(id % 101, 7) END AS key", "nullif(id % 5, 3) AS value"
+        "id",
+        "CASE WHEN id % 2 = 0 THEN 0 ELSE nullif(id % 101, 7) END AS key",
+        "nullif(id % 5, 3) AS value",
     )
 
 

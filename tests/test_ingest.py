@@ -14,7 +14,6 @@ from foliocut import Fleet, Ingest, IngestJob, list_folder, process, watch_folde
 from foliocut.history.failures import outcomes_by_volume
 from foliocut.session import unique_name
 from foliocut.sources import folders
-from foliocut.sources.dataset import read_table
 from foliocut.streaming.progress import ProgressLog, Tally
 from tests.support import expected, naive_pdf, pdfs
 from tests.support.expected import assert_rows, files_below, rows_of
@@ -81,7 +80,8 @@ def trim_job(job, tmp_path) -> IngestJob:
         {"source": "{source}/absent"},
         {"output_dir": "{source}"},
         {"output_dir": "{source}/../out/../in [a]/copies"},
-        {"subfolder": "../in [a]"},
+        {"output_dir": "{source}/.."},
+        {"subfolder": "../elsewhere"},
         {"state_dir": "file:{source}/state"},
         {"mount": "{source}/below"},
     ],
@@ -97,6 +97,12 @@ def test_bad_settings_are_rejected_before_anything_is_written(spark, trim_job, t
     assert [path.name for path in tmp_path.rglob("*")] == ["in [a]"]
 
 
+def test_an_output_that_is_a_link_to_the_source_is_rejected(spark, trim_job):
+    Path(trim_job.output_dir).symlink_to(trim_job.source)
+    with pytest.raises(ValueError, match="lies in the source"):
+        Ingest(spark, trim_job)
+
+
 def test_the_stream_gives_what_a_batch_gives(spark, job, any_size):
     files = {"a.pdf": 2, "x/y/p+l%20us [1]:.PDF": 12, "bad.pdf": None, "b.txt": 1}
     for name, pages in files.items():
@@ -313,10 +319,7 @@ def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(file["content"])
     data_dir = write_dataset(tmp_path / "data", **tables)
-    settings, volumes = (
-        read_table(spark, data_dir, name) for name in ("job_settings", "storage_volumes")
-    )
-    fleet = Fleet(settings, volumes, str(root), prefix=unique_name("test"))
+    fleet = Fleet.of_dataset(spark, data_dir, str(root), prefix=unique_name("test"))
     with pytest.raises(ExceptionGroup, match=r"these jobs failed: \[4\]"):
         fleet.run()
     (root / "d/s/empty").mkdir(parents=True)
@@ -327,3 +330,14 @@ def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
     assert copy_pages(root / "c/s/out/first pages/a")["/120.pdf"] == 3
     attempts = outcomes_by_volume(fleet.history()).groupBy("volume").sum("attempts").collect()
     assert dict(attempts) == {"c.s.inbox": 2 * per_volume, "c.s.locked": per_volume}
+
+
+def test_a_fleet_rejects_settings_that_lead_out_of_its_root(spark, tmp_path):
+    tables = odd_tables()
+    changes = [{"dest_subfolder": "../inbox"}, {"dest_schema": "../.."}, {"dest_volume": "inbox/a"}]
+    jobs = [tables["job_settings"][0] | change | {"job_id": n} for n, change in enumerate(changes)]
+    data_dir = write_dataset(tmp_path, job_settings=jobs, storage_volumes=tables["storage_volumes"])
+    fleet = Fleet.of_dataset(spark, data_dir, f"{tmp_path}/Volumes")
+    fleet.run()
+    assert [row.accepted for row in fleet.summary().collect()] == [False] * 3
+    assert not (tmp_path / "Volumes").exists()

@@ -73,9 +73,10 @@ def test_bad_arguments_are_rejected_before_any_work(spark, arguments):
 def test_repair_accepts_a_broken_index_but_not_lost_pages(spark):
     # Made-up files, damaged on purpose.
     contents = [pdfs.cut_off(4), b"junk" + pdfs.plain(2), pdfs.cyclic(), pdfs.encrypted(), b"text"]
+    contents.append(pdfs.plain(1).partition(b"103 0 obj")[0])
     files = spark.createDataFrame([("a.pdf", content) for content in contents], ["path", "content"])
     found = process(files, repair=True).collect()
-    assert [row.total_pages for row in found] == [4, 2, None, None, None]
+    assert [row.total_pages for row in found] == [4, 2, None, None, None, None]
 
 
 def test_a_worker_that_dies_after_writing_copies_leaves_no_trace(spark, tmp_path):
@@ -256,6 +257,7 @@ def test_salvage_returns_exactly_the_pages_that_survive_a_cut(spark, tmp_path):
     data_dir = write_dataset(tmp_path / "data", source_files=files)
     result = queries.salvage_damaged_files(spark, data_dir, f"{tmp_path}/out").collect()
     assert sorted(row.recovered_pages for row in result) == [*ends]
+    assert {row.declared_pages for row in result} == {14}
     for row in result:
         copy = naive_pdf.read(files_below(tmp_path / "out")[row.salvaged_path])
         first_pages = range(1, min(10, row.recovered_pages) + 1)
