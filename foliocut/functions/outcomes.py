@@ -23,6 +23,15 @@ def outcome() -> Column:
     )
 
 
+def trim_outcome() -> Column:
+    """Whether a file was trimmed, and if not, whose fault it is: bad_file or write_failed."""
+    return (
+        F.when(F.col("total_pages").isNull(), "bad_file")
+        .when(F.col("trimmed"), "trimmed")
+        .otherwise("write_failed")
+    )
+
+
 def pages_kept(limit: Column | int) -> Column:
     """The smaller of `total_pages` and `limit`. Unlike `least`, null if either is."""
     pages, limit = F.col("total_pages"), F.lit(limit)

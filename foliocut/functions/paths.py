@@ -59,6 +59,11 @@ def tree_destination(folder: Column, path: Column | str, source_root: str = "/")
     return F.when(inside, F.concat(_without_last_slashes(folder), below_root))
 
 
+def volume_folder(root: str, volume: Column | str) -> Column:
+    """A folder of its own below `root` for each volume, whatever characters its name has."""
+    return F.concat(F.lit(f"{root}/volume="), F.url_encode(volume))
+
+
 def relative_to(folder: str, path: Column | str) -> Column:
     """The path with `folder` cut off its front, "file:" aside. Null if it lies elsewhere."""
     prefix, plain = folder.removeprefix("file:"), plain_path(path)

@@ -23,7 +23,7 @@ def insert_new_versions(records: AppendTable, store: FileStore) -> str:
     """Profile and append the file versions whose id `records` lacks. Returns the commit's name."""
     versions = store.listing().withColumn("id", file_id("modification_time", "path"))
     new = versions.join(records.read().select("id").distinct(), "id", "left_anti")
-    files = store.fetch(new.select("path", "modification_time", "stored_at"))
+    files = store.arrange(new.select("path", "modification_time", "stored_at"))
     return records.append(gathered(process(files)))
 
 
@@ -94,7 +94,7 @@ class ProfileIndex:
             "path", "action", "stored_at", F.col("stored_time").alias("modification_time")
         )
         marks = changes.where(~needs_profile).select("path", "action", *self.PROFILE_COLUMNS)
-        self._upsert(gathered(profile(store.fetch(changed_files))).unionByName(marks))
+        self._upsert(gathered(profile(store.arrange(changed_files))).unionByName(marks))
 
     def read(self) -> DataFrame:
         still_holds = (F.col("action") == "gone") | (F.col("sync_id") == self._table.last_token())

@@ -1,6 +1,7 @@
 """Everyday looks at a metadata table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foliocut.functions.outcomes import failed
 from foliocut.records import RECORD_SCHEMA
@@ -26,6 +27,15 @@ def with_copies(records: DataFrame) -> DataFrame:
     return records.where("trimmed")
 
 
+def rows_per_path(records: DataFrame) -> DataFrame:
+    """How often each path was appended, and in how many versions. Resets raise only the first."""
+    return records.groupBy("path").agg(
+        F.count("*").alias("table_rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.max("total_pages").alias("total_pages"),
+    )
+
+
 def preview(records: DataFrame, rows: int = 5) -> DataFrame:
     """Any few records. Unsorted, so that Spark stops after the first part that has enough."""
     return records.limit(rows)

@@ -18,6 +18,9 @@ from foliocut.functions.paths import is_pdf, plain_path
 from foliocut.pdf.document import Document
 from foliocut.records import NOT_A_PDF, NOT_FOUND
 from foliocut.session import ship_package
+from foliocut.sources.store import contents_at
+
+_BYTE_COLUMNS = ("content", "stored_at")
 
 
 def map_documents(
@@ -32,7 +35,8 @@ def map_documents(
     """Open each row's file once and add `size_bytes`, `total_pages`, `error` and `fields`.
 
     `files` is a batch or a stream with a `path`. If it has a `content` column, that holds the
-    bytes, null for an absent file, and is dropped. Otherwise tasks read the file at `path`.
+    bytes, and if it has `stored_at`, that finds them in a file store. Either is null for an absent
+    file, and is dropped. Otherwise tasks read the file at `path`.
     `visit(document, *arguments)` returns the values of `fields` for a readable file.
 
     Every input row gives one output row. The first failure becomes its `error`, and the values
@@ -40,11 +44,12 @@ def map_documents(
     """
     ship_package(files.sparkSession)
     accepted = F.lit(True) if any_name else is_pdf("path")
-    source = F.when(accepted, F.col("content" if "content" in files.columns else "path"))
+    origin = next((name for name in _BYTE_COLUMNS if name in files.columns), "path")
     added = StructType.fromDDL(", ".join([*PROFILE_FIELDS, *fields]))
-    kept = [field for field in files.schema if field.name not in ("content", *added.names)]
-    inputs = [value.alias(f"_input_{index}") for index, value in enumerate([source, *arguments])]
-    visited = files.select(*(field.name for field in kept), *inputs).mapInArrow(
+    kept = [field for field in files.schema if field.name not in (*_BYTE_COLUMNS, *added.names)]
+    inputs = [F.when(accepted, F.col(origin)), *arguments]
+    named = (value.alias(f"_input_{index}") for index, value in enumerate(inputs))
+    visited = files.select(*(field.name for field in kept), *named).mapInArrow(
         partial(
             _visit_batches,
             examine=partial(examine_file, visit=visit, reader=reader),
@@ -65,8 +70,10 @@ def _visit_batches(
     batches: Iterable[pa.RecordBatch], examine: Callable[..., dict], kept: int, added: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        inputs = zip(*batch.columns[kept:], strict=True)
-        rows = [examine(*(value.as_py() for value in row)) for row in inputs]
+        sources, *arguments = ((item.as_py() for item in column) for column in batch.columns[kept:])
+        if pa.types.is_struct(batch.column(kept).type):
+            sources = contents_at(list(sources))
+        rows = list(map(examine, sources, *arguments))
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:kept], *pa.RecordBatch.from_pylist(rows, added).columns],
             [*batch.schema.names[:kept], *added.names],

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliocut.functions.paths import is_pdf, plain_path
+from foliocut.functions.paths import plain_path
 from foliocut.operators.groups import attach_per_key
 from foliocut.session import materialize
 from foliocut.sources.store import FileStore
@@ -37,10 +37,10 @@ def locate(paths: DataFrame, store: FileStore | None) -> DataFrame:
     stored = store.listing().select(
         plain_path("path").alias("_plain"),
         F.col("modification_time").alias("stored_time"),
-        F.when(is_pdf("path"), F.col("stored_at")).alias("stored_at"),
+        "stored_at",
     )
     found = paths.withColumn("_plain", plain_path("path")).join(stored, "_plain", "left")
-    return store.fetch(found.drop("_plain"))
+    return store.arrange(found.drop("_plain"))
 
 
 def copies_of(records: DataFrame, *carried: str) -> DataFrame:

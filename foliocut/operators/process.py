@@ -90,9 +90,11 @@ def process(
 
 def as_records(results: DataFrame, *extra: Column | str) -> DataFrame:
     """The nine record columns of what `profile` or `trim` returned, and then `extra`."""
-    defaults = {name: F.lit(None).cast(kind) for name, kind in RECORD_TYPES.items()}
-    defaults["trimmed"] = F.lit(False)
-    absent = {name: value for name, value in defaults.items() if name not in results.columns}
+    absent = {
+        name: F.expr("false" if name == "trimmed" else f"CAST(NULL AS {kind})")
+        for name, kind in RECORD_TYPES.items()
+        if name not in results.columns
+    }
     identified = results.withColumns(absent).withColumn("id", file_id("modification_time", "path"))
     return identified.select(*RECORD_COLUMNS, *extra)
 

@@ -1,17 +1,16 @@
 """A file store: a Parquet table that holds files, one per row, with their bytes."""
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from foliocut.session import ship_package
 from foliocut.sources import blobs
 from foliocut.sources.dataset import STORED_FILE_SCHEMA, stream_parquet, table_location
 from foliocut.sources.hadoop import HadoopPath
@@ -22,10 +21,9 @@ from foliocut.sources.tasks import in_tasks
 _MIN_TASK_BYTES = 2**18
 _MIN_SPLIT_BYTES = 2**22
 _SPLIT_BYTES = 2**27
-# A fetch may want only a few files, and each of its tasks costs something even when it is empty.
+# A job may want only a few files, and each of its tasks costs something even when it is empty.
 _MAX_TASKS = 50_000
-_DECODED_ROWS = 64
-_FETCHED_BYTES = 2**24
+_DECODED_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,7 @@ class FileStore:
     """Reads a store so that file bytes never have to cross a join.
 
     A job that needs every file scans `files`. A job that needs some joins the light `listing`
-    with whatever selects them, and then calls `fetch` on the rows that are left.
+    with whatever selects them, and hands what is left, after `arrange`, to `profile` or `trim`.
     """
 
     spark: SparkSession
@@ -58,30 +56,27 @@ class FileStore:
         parts = stream_parquet(self.spark, self.location, STORED_FILE_SCHEMA, max_parts)
         return parts if keeps_growing or max_parts else self._spread(parts)
 
-    def tasks(self) -> int:
-        """The number of tasks that suits the store's present size."""
-        size, cores = self._size(), self.spark.sparkContext.defaultParallelism
-        return max(min(cores, size // _MIN_TASK_BYTES + 1), min(size // _SPLIT_BYTES, _MAX_TASKS))
-
     def listing(self) -> DataFrame:
         """Every file without its bytes, but with `stored_at`, which says where they lie."""
         part, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         # The rows of one split stay together, except in a store too small to occupy the cores.
-        split = F.floor(F.col("_metadata.file_block_start") / (self._size() // self.tasks() + 1))
-        task = F.pmod(F.hash(part) + (row if self._is_small() else split), F.lit(self.tasks()))
-        place = F.struct(part.alias("part"), row.alias("row"), task.cast("int").alias("task"))
+        task = F.hash(part, row) if self._is_small() else F.spark_partition_id()
+        place = F.struct(part.alias("part"), row.alias("row"), task.alias("task"))
         return self._scan().withColumn("stored_at", place).drop("content")
 
-    def fetch(self, rows: DataFrame) -> DataFrame:
-        """Replace `stored_at` by `content`, which is null where `stored_at` is.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal rows with `stored_at` out to tasks in the order in which their bytes lie.
 
-        Each task reads whole splits of the store front to back, as a scan would, but skips the row
-        groups in which nothing is wanted. Rows without a place are dealt out by their `path`.
+        Each task then reads whole splits front to back, as a scan would, but skips the row groups
+        in which nothing is wanted. Rows without a place are dealt out by their `path`.
         """
-        ship_package(self.spark)
         dealt = rows.repartitionById(self.tasks(), F.coalesce("stored_at.task", F.hash("path")))
-        schema = StructType([*rows.drop("stored_at").schema, StructField("content", BinaryType())])
-        return dealt.sortWithinPartitions("stored_at").mapInArrow(_fetch_contents, schema)
+        return dealt.sortWithinPartitions("stored_at")
+
+    def tasks(self) -> int:
+        """The number of tasks that suits the store's present size."""
+        size, cores = self._size(), self.spark.sparkContext.defaultParallelism
+        return max(min(cores, size // _MIN_TASK_BYTES + 1), min(size // _SPLIT_BYTES, _MAX_TASKS))
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Bytes are shuffled only in a store so small that its scan would leave cores idle."""
@@ -98,37 +93,27 @@ class FileStore:
         return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(table.pattern)
 
 
-def _fetch_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, contents, held = batch.drop_columns("stored_at"), [], 0
-        for done, content in enumerate(_contents_at(batch["stored_at"].to_pylist()), 1):
-            contents.append(content)
-            held += len(content or b"")
-            if held >= _FETCHED_BYTES or done == len(rows):
-                finished = rows.slice(done - len(contents), len(contents))
-                yield finished.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
-
-
-def _contents_at(places: list[dict | None]) -> Iterator[bytes | None]:
-    for part, group in groupby(places, lambda place: place and place["part"]):
-        if part is None:
-            yield from group
-        else:
-            yield from _read_rows(unquote(part), [place["row"] for place in group])
+def contents_at(places: list[dict | None]) -> Iterator[bytes | None]:
+    """Inside a task, the bytes at each value of `stored_at`, or None for a null."""
+    found = (
+        content
+        for part, group in groupby(filter(None, places), itemgetter("part"))
+        for content in _read_rows(unquote(part), map(itemgetter("row"), group))
+    )
+    return (place and next(found) for place in places)
 
 
-def _read_rows(part: str, ascending_rows: list[int]) -> Iterator[bytes]:
+def _read_rows(part: str, rows: Iterable[int]) -> Iterator[bytes]:
     system, path = blobs.resolve(part)
     with pq.ParquetFile(path, filesystem=system, buffer_size=2**20) as table:
-        group, group_end, decoded_end = -1, 0, 0
-        for row in ascending_rows:
-            if row >= group_end:
-                while row >= group_end:
-                    group, decoded_end = group + 1, group_end
-                    group_end += table.metadata.row_group(group).num_rows
+        sizes = (table.metadata.row_group(group).num_rows for group in range(table.num_row_groups))
+        starts = list(accumulate(sizes, initial=0))
+        group, first, decoded = None, 0, []
+        for row in rows:
+            if group is None or not first <= row < starts[group + 1]:
+                group = bisect_right(starts, row) - 1
                 pieces = table.iter_batches(_DECODED_ROWS, [group], ["content"], use_threads=False)
-            while row >= decoded_end:
-                decoded = next(pieces)["content"]
-                decoded_end += len(decoded)
-            yield decoded[row - decoded_end].as_py()
+                first, decoded = starts[group], []
+            while row >= first + len(decoded):
+                first, decoded = first + len(decoded), next(pieces)["content"]
+            yield decoded[row - first].as_py()

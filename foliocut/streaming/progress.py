@@ -4,7 +4,7 @@ import json
 import time
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, fields
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from foliocut.functions.outcomes import total
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import no_rows
 from foliocut.streaming.discovery import Poller
@@ -89,6 +90,12 @@ class ProgressLog:
         return spark.read.schema(_LOG_SCHEMA).json(self._folder.pattern)
 
 
+def overall(progress: DataFrame) -> DataFrame:
+    """One row for a progress log: the batches that had files, and the sums of their tallies."""
+    sums = (total(field.name).alias(field.name) for field in fields(Tally))
+    return progress.agg(F.count_if(F.col("files") > 0).alias("batches"), *sums)
+
+
 class IngestRun:
     """A started ingest. End it with `wait` or `stop`, or use it as a context manager."""
 

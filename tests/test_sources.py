@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from foliocut import session
 from foliocut.operators.groups import latest_rows
 from foliocut.pdf.document import Document
-from foliocut.sources import blobs, folders
+from foliocut.sources import blobs, folders, store
 from foliocut.sources.folders import list_folder
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable, UpsertTable
 from tests.support import pdfs
-from tests.support.expected import assert_rows, files_below
+from tests.support.expected import assert_rows, files_below, rows_of
 from tests.support.odd_dataset import START, stored, write_table
 
 
@@ -50,17 +50,18 @@ def test_names_with_glob_characters_make_a_folder_large_sooner(spark, tmp_path):
     assert not folders.is_small(spark, f"{tmp_path}/bracketed")
 
 
-def test_fetch_returns_the_bytes_of_exactly_the_wanted_rows(spark, tmp_path):
+def test_a_listing_leads_to_the_bytes_of_its_rows_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_DECODED_ROWS", 5)
     chance, folder = random.Random(0), tmp_path / "st%20re [a]"
     files = [stored(f"{n}.pdf", chance.randbytes(n)) for n in range(300)]
     for part in range(3):
         write_table(folder / f"part {part}.parquet", "source_files", files[part::3])
     contents = {file["path"]: file["content"] for file in files}
-    wanted = [*chance.choices([*contents], k=80), "absent.pdf", None]
-    store = FileStore(spark, str(folder))
-    rows = spark.createDataFrame([(path,) for path in wanted], "path string")
-    fetched = store.fetch(rows.join(store.listing(), "path", "left")).select("path", "content")
-    assert_rows(fetched, [dict(path=path, content=contents.get(path)) for path in wanted])
+    listing = rows_of(FileStore(spark, str(folder)).listing())
+    places = {row["path"]: row["stored_at"] for row in listing}
+    for wanted in ([*places], [*places][::40], chance.choices([*places, *["absent"] * 50], k=200)):
+        found = store.contents_at([places.get(path) for path in wanted])
+        assert list(found) == [contents.get(path) for path in wanted]
 
 
 def test_a_block_reader_behaves_like_bytes(monkeypatch):
