@@ -11,6 +11,7 @@ from foliocut.functions.outcomes import pages_kept
 from foliocut.operators.documents import map_documents
 from foliocut.operators.process import require_page_limit
 from foliocut.pdf.document import Document, Page, Stream
+from foliocut.pdf.syntax import PdfError
 from foliocut.records import DEFAULT_MAX_PAGES
 
 _PAGE_FIELDS = (
@@ -74,12 +75,16 @@ def _digest_pages(document: Document, max_pages: int | None) -> dict:
     return {"content_md5": _content_md5(document, document.pages(max_pages))}
 
 
-def _content_md5(document: Document, pages: Iterable[Page]) -> str:
+def _content_md5(document: Document, pages: Iterable[Page]) -> str | None:
+    """None if a stream cannot be decoded; the pages are still there to be reported."""
     digest = hashlib.md5(usedforsecurity=False)
-    for page in pages:
-        for content in map(document.get, document.get_list(page.entries, b"/Contents")):
-            if isinstance(content, Stream):
-                digest.update(document.decoded(content))
+    try:
+        for page in pages:
+            for content in map(document.get, document.get_list(page.entries, b"/Contents")):
+                if isinstance(content, Stream):
+                    digest.update(document.decoded(content))
+    except PdfError:
+        return None
     return digest.hexdigest()
 
 

@@ -110,8 +110,10 @@ def trim_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_listed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the file behind every notice, or why there is none."""
-    notices = read_table(spark, data_dir, "file_notices").select("notice_id", "path")
-    profiled = once_per_file(notices, profile, FileStore.sources(spark, data_dir))
+    notices = read_table(spark, data_dir, "file_notices")
+    # The row number tells copies of one notice apart, so that they too can be spread over tasks.
+    deliveries = notices.select("notice_id", "path", "_metadata.row_index")
+    profiled = once_per_file(deliveries, profile, FileStore.sources(spark, data_dir))
     return profiled.select(
         "notice_id", "path", outcome().alias("outcome"), "size_bytes", "total_pages", "error"
     )

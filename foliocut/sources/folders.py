@@ -90,8 +90,11 @@ def walk(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
     looked at yet, be they folders or the rest of one huge folder's files. The next pass spreads
     those over the cluster and has twice the time, so a tree of any shape takes few passes.
     """
+    root = HadoopPath(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(root.uri)
     ship_package(spark)
-    pending = spark.range(0, 1, 1, 1).select(F.lit(HadoopPath(spark, folder).uri).alias("path"))
+    pending = spark.range(0, 1, 1, 1).select(F.lit(root.uri).alias("path"))
     unvisited, passes = F.col("length").isNull(), []
     for number in count():
         table, seen = HadoopPath(spark, work_dir) / f"pass-{number}", Observation()

@@ -66,6 +66,16 @@ def test_attach_per_key_equals_a_join_with_the_totals(skewed):
     assert largest_task_share(attached) < 0.25
 
 
+def test_exact_copies_of_one_row_are_split_at_run_time(skewed):
+    session = skewed.sparkSession.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "1000")
+    copies = session.range(0, 200_000, 1, 8).selectExpr("if(id % 1000 = 0, id, 1) AS key")
+    table = session.range(50).selectExpr("id AS key", "id AS found")
+    assert largest_task_share(groups.look_up(copies, table, ["key"], ["key"])) < 0.25
+
+
 def test_latest_rows_keeps_the_whole_last_row(skewed):
     last = {row["key"]: row for row in rows_of(skewed.orderBy("id"))}
     assert_rows(groups.latest_rows(skewed, ["key"], ["id"]), last.values())

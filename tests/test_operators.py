@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliocut import flat_destination, once_per_file, process, profile, tree_destination, trim
 from foliocut.operators import queries
+from foliocut.operators.inspection import page_contents
 from foliocut.records import RECORD_COLUMNS
 from foliocut.session import materialize
 from tests.support import expected, naive_pdf, pdfs
@@ -178,6 +179,12 @@ def test_trimmed_page_contents(spark, data_dir):
     assert_rows(queries.trimmed_page_contents(spark, data_dir), pages)
 
 
+def test_a_page_that_cannot_be_decoded_is_still_described(spark):
+    exotic = pdfs.assemble(pdfs.objects(2) | {103: pdfs.stream(b"...", b"/Filter /LZWDecode")})
+    pages = page_contents(spark.createDataFrame([("a.pdf", exotic)], ["path", "content"])).collect()
+    assert [(page.width, bool(page.content_md5)) for page in pages] == [(600, False), (600, True)]
+
+
 def test_trim_losses(spark, data_dir):
     files = expected.readable(data_dir)
     for file in files:

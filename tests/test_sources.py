@@ -30,6 +30,11 @@ def test_a_listing_keeps_names_exactly_and_skips_hidden_and_empty_files(spark, t
     )
 
 
+def test_listing_an_absent_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        list_folder(spark, f"{tmp_path}/absent")
+
+
 def test_a_walk_that_runs_out_of_time_is_finished_by_later_passes(spark, tmp_path, monkeypatch):
     names = [f"flat/{n}.pdf" for n in range(1500)] + [
         f"{'d/' * (n % 30)}{n}.pdf" for n in range(300)
