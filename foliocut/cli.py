@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--mount", help="a folder above the source to leave out of paths")
     ingest.add_argument("--report-limit", action="store_true", help="record the limit, not pages")
     ingest.add_argument("--repair", action="store_true", help="accept PDFs with a broken index")
-    ingest.add_argument("--poll-seconds", type=float, help="keep running and poll this often")
+    ingest.add_argument("--poll-seconds", type=_seconds, help="keep running and poll this often")
     ingest.add_argument("--reset-checkpoint", action="store_true", help="append everything again")
 
     fleet = commands.add_parser("fleet", help="run every job of a settings table")
@@ -117,5 +117,11 @@ def _list_jobs(options: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _seconds(text: str) -> float:
+    if not float(text) > 0:
+        raise argparse.ArgumentTypeError("must be above 0")
+    return float(text)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.getOrCreate()

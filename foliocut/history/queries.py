@@ -1,7 +1,8 @@
 """Jobs that read, rewrite and refresh a dataset's metadata history.
 
 The dataset itself is never changed. Jobs that write make a new table in `output_dir`, or in a
-scratch folder without one.
+scratch folder without one. The jobs that merge, retry and upsert copy the history there once;
+a later run with the same `output_dir` continues that table and does not read the history again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

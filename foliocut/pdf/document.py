@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain, repeat
+from itertools import accumulate, chain, repeat, takewhile
 from typing import Any, NamedTuple
 
 from foliocut.pdf.syntax import GAP, CutOffError, PdfError, Ref, UnsupportedPdfError, decode, parse
@@ -220,7 +220,7 @@ class Document:
             if not isinstance(stream, Stream) or not isinstance(first, int):
                 raise PdfError("an object stream is missing")
             data = self.decoded(stream)
-            words = [int(word) for word in data[:first].split()]
+            words = list(map(int, takewhile(bytes.isdigit, data[:first].split())))
             pairs = zip(words[::2], words[1::2], strict=False)
             self._containers[container] = data, {number: first + at for number, at in pairs}
         return self._containers[container]

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from functools import lru_cache
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ _CACHED_BLOCKS = 256
 _WHOLE_FILE_BYTES = 2**21
 
 _HIDDEN = (".", "_")
-_REMOTE = re.compile(r"([a-z][a-z0-9]*)://([^/]*)(.*)", re.DOTALL)
+_URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 # Hadoop's names for schemes that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # File systems on which an upload appears whole when it is closed, and a rename is a copy.
@@ -37,11 +38,11 @@ class Entry(NamedTuple):
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Split a location into its file system and the path on it. Nothing is URL-decoded."""
-    remote = _REMOTE.fullmatch(location)
-    if remote is None:
+    uri = _URI.fullmatch(location)
+    if uri is None:
         return _connect("file", "")[0], os.path.join(os.curdir, location.removeprefix("file:"))
-    scheme, authority, path = remote.groups()
-    system, root = _connect(_ARROW_SCHEMES.get(scheme, scheme), authority)
+    scheme, authority, path = uri.groups("")
+    system, root = _connect(_ARROW_SCHEMES.get(scheme.lower(), scheme.lower()), authority)
     return system, root.rstrip("/") + path
 
 
@@ -53,15 +54,11 @@ def entries(location: str, deadline: float = math.inf) -> Iterator[Entry]:
     """
     system, path = resolve(location)
     if system.type_name != "local":
-        own = system.get_file_info(path)
-        selector = fs.FileSelector(path, allow_not_found=True)
-        for info in [own] if own.is_file else system.get_file_info(selector):
-            child = location if own.is_file else f"{location.rstrip('/')}/{info.base_name}"
-            if not info.base_name.startswith(_HIDDEN):
-                yield _entry(child, info.mtime_ns, info.size) if info.is_file else _entry(child)
+        yield from _remote_entries(system, path, location)
         return
-    if not os.path.isdir(path):
-        yield from _local_entry(path)
+    own = list(_local_entry(path))
+    if not own or own[0].length is not None:
+        yield from own
         return
     with suppress(FileNotFoundError), os.scandir(path) as children:
         for child in children:
@@ -139,11 +136,30 @@ class BlockReader:
         return -1
 
 
+def _remote_entries(system: fs.FileSystem, path: str, location: str) -> Iterator[Entry]:
+    own = system.get_file_info(path)
+    selector = fs.FileSelector(path, allow_not_found=True)
+    for info in [own] if own.is_file else system.get_file_info(selector):
+        child = location if own.is_file else f"{location.rstrip('/')}/{info.base_name}"
+        if not info.base_name.startswith(_HIDDEN):
+            yield _entry(child, info.mtime_ns, info.size) if info.is_file else _entry(child)
+
+
 def _local_entry(path: str) -> Iterator[Entry]:
+    """A folder that is locked or leads in a circle counts as a file, so that it gets a record."""
     with suppress(FileNotFoundError):
-        found = os.stat(path)
-        details = () if stat.S_ISDIR(found.st_mode) else (found.st_mtime_ns, found.st_size)
-        yield _entry(f"file:{path}", *details)
+        found = os.lstat(path)
+        circular = False
+        if stat.S_ISLNK(found.st_mode):
+            with suppress(OSError):
+                found = os.stat(path)
+            circular = any(os.path.samestat(found, above.stat()) for above in Path(path).parents)
+        if not stat.S_ISDIR(found.st_mode):
+            yield _entry(f"file:{path}", found.st_mtime_ns, found.st_size)
+        elif circular or not os.access(path, os.R_OK | os.X_OK):
+            yield _entry(f"file:{path}", found.st_mtime_ns, found.st_size or 1)
+        else:
+            yield _entry(f"file:{path}")
 
 
 def _entry(location: str, nanos: int | None = None, length: int | None = None) -> Entry:
@@ -154,4 +170,7 @@ def _entry(location: str, nanos: int | None = None, length: int | None = None) -
 
 @lru_cache(maxsize=64)
 def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    try:
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    except pa.ArrowException as error:
+        raise OSError(str(error)) from error

@@ -5,6 +5,7 @@ that vanish while they are being listed. To have those reported too, hand the op
 paths instead.
 """
 
+import os
 import time
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -59,8 +60,8 @@ def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None)
 def is_small(spark: SparkSession, folder: str) -> bool:
     """Whether `watch_folder` copes with the tree. The look ends as soon as it is too large.
 
-    Object stores never qualify, since every lookup is a request there. Nor do names that the JVM
-    would silently skip because it was started in a locale that cannot spell them.
+    Object stores never qualify, since every lookup is a request there. Nor does a tree with locked
+    folders or circular links, or with names that the JVM cannot spell in its locale.
     """
     root = HadoopPath(spark, folder).uri
     if not root.startswith("file:"):
@@ -75,6 +76,8 @@ def is_small(spark: SparkSession, folder: str) -> bool:
                 return False
             if entry.length is None:
                 pending.append(entry.path)
+            elif not os.path.isfile(entry.path.removeprefix("file:")):
+                return False
     return True
 
 

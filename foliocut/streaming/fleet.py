@@ -53,6 +53,7 @@ class Fleet:
         self.ingests: dict[int, Ingest] = {}
         self.volumes: dict[int, str] = {}
         self.rejections: dict[int, str] = {}
+        self._new_claims: dict[str, int] = {}
         rows = check_settings(settings, volumes).orderBy("job_id").take(MAX_JOBS + 1)
         if len(rows) > MAX_JOBS:
             raise ValueError(f"a fleet runs at most {MAX_JOBS} jobs; split the settings table")
@@ -72,6 +73,9 @@ class Fleet:
         """Drain every accepted job's volume. Failures are raised once all other jobs are done."""
         for job_id, rejection in self.rejections.items():
             _log.warning("job %s is rejected: %s", job_id, rejection)
+        while self._new_claims and self.ingests:
+            table, job_id = self._new_claims.popitem()
+            (self._root / f"_owners/{table}").write_bytes(b"%d" % job_id)
         for database in {ingest.job.table.partition(".")[0] for ingest in self.ingests.values()}:
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
@@ -148,12 +152,18 @@ class Fleet:
         self.volumes[row.job_id] = ".".join(volume)
 
     def _table_name(self, row: Row) -> str:
+        """The name in the settings, with the job's id added if another job has or had that name.
+
+        Sharing a table would mean sharing its checkpoint, and skipping each other's files.
+        """
         database = _identifier(f"{self._prefix}{row.catalog}__{row.dest_schema}")
         table = f"{database}.{_identifier(row.dest_metadata_table)}"
-        # Sharing a table would mean sharing its checkpoint, and skipping each other's files.
-        if any(ingest.job.table == table for ingest in self.ingests.values()):
-            return table + _identifier(f"_job_{row.job_id}")
-        return table
+        claim = self._root / f"_owners/{table}"
+        if claim.exists():
+            owner = int(claim.read_bytes())
+        else:
+            owner = self._new_claims.setdefault(table, row.job_id)
+        return table if owner == row.job_id else table + _identifier(f"_job_{row.job_id}")
 
 
 def _identifier(text: str) -> str:

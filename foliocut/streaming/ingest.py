@@ -109,6 +109,7 @@ class Ingest:
 
     def reset_checkpoint(self) -> None:
         """Make the next run ingest every file again, into the same table. Nothing is removed."""
+        self._check_state()
         self._checkpoint(ahead=1).make_folder()
 
     def records(self) -> DataFrame:
@@ -131,15 +132,17 @@ class Ingest:
             .select(*RECORD_COLUMNS, "run_no", "batch_no", "appended_at")
         )
 
-    def _begin_run(self) -> int:
-        """Check that the run may start, prepare its table and folder, and give it a number."""
+    def _check_state(self) -> None:
         if not self._source.exists():
             raise ValueError(f"the source {self._source.uri} does not exist")
-        earlier_runs = self._runs.children()
-        if earlier_runs:
-            self._require_same_settings(json.loads((self._runs / earlier_runs[0]).read_bytes()))
+        for first_run in self._runs.children()[:1]:
+            self._require_same_settings(json.loads((self._runs / first_run).read_bytes()))
+
+    def _begin_run(self) -> int:
+        """Check that the run may start, prepare its table and folder, and give it a number."""
+        self._check_state()
         self.table.register(self.job.versioned_table)
-        run_no = len(earlier_runs) + 1
+        run_no = max((int(name.partition(".")[0]) for name in self._runs.children()), default=0) + 1
         (self._runs / f"{run_no:09d}.json").write_bytes(json.dumps(self._settings()).encode())
         if self._copies:
             self._copies.make_folder()
@@ -216,7 +219,8 @@ class Ingest:
 
     def _settings(self) -> dict:
         pinned = {name: getattr(self.job, name) for name in _PINNED_SETTINGS}
-        return {"source": self._source.uri, **pinned}
+        copies = self._copies and f"{self.job.layout} in {self._copies.uri}"
+        return {"source": self._source.uri, **pinned, "copies": copies}
 
     def _require_same_settings(self, first: dict) -> None:
         changed = [name for name, value in self._settings().items() if first[name] != value]

@@ -125,6 +125,15 @@ def test_the_operators_also_run_inside_a_plain_streaming_query(spark, job):
     assert [row.total_pages for row in spark.read.table(job.table).collect()] == [2]
 
 
+def test_links_are_followed_and_circular_ones_become_records(spark, job, tmp_path):
+    deliver(job, "../outside/a.pdf", 2)
+    for name, target in {"linked": tmp_path / "outside", "again": ".", "self": "self"}.items():
+        Path(job.source, name).symlink_to(target)
+    ingest = Ingest(spark, job)
+    ingest.run()
+    assert pages_by_name(ingest) == [("again", None), ("linked/a.pdf", 2), ("self", None)]
+
+
 def test_an_empty_source_gives_an_empty_table(spark, job):
     ingest = Ingest(spark, job)
     assert ingest.run() == Tally()
@@ -293,10 +302,15 @@ def test_a_changed_mode_or_limit_needs_a_new_version(spark, job, trim_job, tmp_p
     for changed in (trim_job, replace(job, max_pages=4)):
         with pytest.raises(ValueError, match="new version"):
             Ingest(spark, changed).run()
+        with pytest.raises(ValueError, match="new version"):
+            Ingest(spark, changed).reset_checkpoint()
     assert set(tmp_path.rglob("*")) == before
     second = Ingest(spark, replace(trim_job, version=2))
     second.run()
     assert [row.pages_after_trim for row in second.records().collect()] == [3]
+    for change in ({"layout": "flat"}, {"subfolder": "elsewhere"}):
+        with pytest.raises(ValueError, match="new version"):
+            Ingest(spark, replace(second.job, **change)).run()
     assert [row.trimmed for row in first.records().collect()] == [False]
 
 
@@ -341,3 +355,16 @@ def test_a_fleet_rejects_settings_that_lead_out_of_its_root(spark, tmp_path):
     fleet.run()
     assert [row.accepted for row in fleet.summary().collect()] == [False] * 3
     assert not (tmp_path / "Volumes").exists()
+
+
+def test_a_job_keeps_its_table_when_a_job_with_the_same_table_name_goes(spark, tmp_path):
+    tables, prefix = odd_tables(), unique_name("test")
+    twins = [tables["job_settings"][0] | {"job_id": job_id} for job_id in (1, 2)]
+    (tmp_path / "c/s/inbox").mkdir(parents=True)
+    names = []
+    for jobs in (twins, twins[1:]):
+        data_dir = write_dataset(tmp_path / f"data{len(jobs)}", **tables | {"job_settings": jobs})
+        fleet = Fleet.of_dataset(spark, data_dir, str(tmp_path), prefix=prefix)
+        fleet.run()
+        names.append({job_id: ingest.job.table for job_id, ingest in fleet.ingests.items()})
+    assert names[0][1] != names[0][2] == names[1][2]

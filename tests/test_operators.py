@@ -179,8 +179,9 @@ def test_trimmed_page_contents(spark, data_dir):
     assert_rows(queries.trimmed_page_contents(spark, data_dir), pages)
 
 
-def test_a_page_that_cannot_be_decoded_is_still_described(spark):
-    exotic = pdfs.assemble(pdfs.objects(2) | {103: pdfs.stream(b"...", b"/Filter /LZWDecode")})
+@pytest.mark.parametrize("coding", [b"/LZWDecode", b"/ASCII85Decode", b"/FlateDecode"])
+def test_a_page_that_cannot_be_decoded_is_still_described(spark, coding):
+    exotic = pdfs.assemble(pdfs.objects(2) | {103: pdfs.stream(b"{junk}", b"/Filter" + coding)})
     pages = page_contents(spark.createDataFrame([("a.pdf", exotic)], ["path", "content"])).collect()
     assert [(page.width, bool(page.content_md5)) for page in pages] == [(600, False), (600, True)]
 

@@ -191,6 +191,11 @@ RECOVERABLE = {
     "lost page": (without(pdfs.objects(3), 104), "page_tree", [1, 3]),
     "updated": (pdfs.shortened(4, [3, 1]).replace(b"startxref", b"lost"), "page_tree", [3, 1]),
     "cut after the text": (pdfs.plain(3).partition(b"\nendstream")[0], "page_tree", [1]),
+    "corrupt object stream": (
+        without(pdfs.objects(1) | {7: pdfs.stream(b"x y z", b"/Type /ObjStm /First 4")}),
+        "page_tree",
+        [1],
+    ),
     "lost catalog": (without(pdfs.objects(2), 1), "page_objects", [1, 2]),
     "only text": (without(pdfs.objects(2, True), 1, 2, 3, 102, 104), "content_streams", [1, 2]),
 }

@@ -122,6 +122,18 @@ def test_files_round_trip_on_another_file_system():
     assert not list(blobs.entries("mock:///bucket/absent"))
 
 
+@pytest.mark.parametrize("location", ["/a b/%20.pdf", "file:/a b/%20.pdf", "file:///a b/%20.pdf"])
+def test_every_spelling_of_a_local_path_is_the_same_file(location):
+    assert blobs.resolve(location)[1] == "/a b/%20.pdf"
+
+
+@pytest.mark.parametrize("location", ["elsewhere:/a.pdf", "Other-FS://host/a.pdf"])
+def test_an_unknown_scheme_is_never_taken_for_a_local_folder(location, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    with pytest.raises(OSError):
+        blobs.write_file(location, [b"a"])
+
+
 def test_a_commit_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/t [1]", "id bigint")
     assert table.read().count() == 0
