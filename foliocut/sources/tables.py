@@ -135,8 +135,10 @@ class UpsertTable:
         """The table as it is now. Later upserts do not change the returned rows."""
         generation, commits = self._current()
         table = self._generation(generation)
-        if len(commits) <= 1:
-            return table.read()
+        if not commits:
+            return no_rows(self.spark, table.schema)
+        if len(commits) == 1:
+            return table.read_commit(commits[0])
         return self._merge(table.read_with_commits()).select(*table.schema.names)
 
     def last_token(self) -> str | None:

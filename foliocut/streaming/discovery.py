@@ -54,10 +54,11 @@ class ListingFeed:
     def open(self, keeps_growing: bool) -> tuple[DataFrame, int]:
         """Discover once. Returns the stream, and the tasks over which each batch is spread."""
         self._table.folder.make_folder()
+        resumed = bool(self._table.commits())
         files, total_bytes = self.discover()
         batch = min(files, self._max_files)
         tasks = tasks_for(self.spark, batch, total_bytes * batch // max(files, 1))
-        if keeps_growing or len(self._table.commits()) > bool(files):
+        if keeps_growing or resumed:
             # Later deliveries, and what an interrupted run has left over, may be of any size.
             tasks = max(tasks, min(self.spark.sparkContext.defaultParallelism, self._max_files))
         stream = (

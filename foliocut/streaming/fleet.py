@@ -53,7 +53,6 @@ class Fleet:
         self.ingests: dict[int, Ingest] = {}
         self.volumes: dict[int, str] = {}
         self.rejections: dict[int, str] = {}
-        self._new_claims: dict[str, int] = {}
         rows = check_settings(settings, volumes).orderBy("job_id").take(MAX_JOBS + 1)
         if len(rows) > MAX_JOBS:
             raise ValueError(f"a fleet runs at most {MAX_JOBS} jobs; split the settings table")
@@ -73,14 +72,7 @@ class Fleet:
         """Drain every accepted job's volume. Failures are raised once all other jobs are done."""
         for job_id, rejection in self.rejections.items():
             _log.warning("job %s is rejected: %s", job_id, rejection)
-        while self._new_claims and self.ingests:
-            table, job_id = self._new_claims.popitem()
-            (self._root / f"_owners/{table}").write_bytes(b"%d" % job_id)
-        for database in {ingest.job.table.partition(".")[0] for ingest in self.ingests.values()}:
-            self.spark.sql(
-                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-                {"name": database, "location": f"{self._root.uri}/_databases/{database}"},
-            )
+        self._claim_tables()
         in_thread = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(concurrency) as pool:
             runs = {
@@ -160,10 +152,22 @@ class Fleet:
         table = f"{database}.{_identifier(row.dest_metadata_table)}"
         claim = self._root / f"_owners/{table}"
         if claim.exists():
-            owner = int(claim.read_bytes())
+            taken = int(claim.read_bytes()) != row.job_id
         else:
-            owner = self._new_claims.setdefault(table, row.job_id)
-        return table if owner == row.job_id else table + _identifier(f"_job_{row.job_id}")
+            taken = any(ingest.job.table == table for ingest in self.ingests.values())
+        return table + _identifier(f"_job_{row.job_id}") if taken else table
+
+    def _claim_tables(self) -> None:
+        """Note which job each table belongs to, and create the tables' databases."""
+        for job_id, ingest in self.ingests.items():
+            claim = self._root / f"_owners/{ingest.job.table}"
+            if not claim.exists():
+                claim.write_bytes(b"%d" % job_id)
+        for database in {ingest.job.table.partition(".")[0] for ingest in self.ingests.values()}:
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+                {"name": database, "location": f"{self._root.uri}/_databases/{database}"},
+            )
 
 
 def _identifier(text: str) -> str:

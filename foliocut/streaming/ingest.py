@@ -187,7 +187,7 @@ class Ingest:
             totals = self.table.read_commit(commit).agg(*measures).first().asDict()
         else:
             seen = Observation()
-            check = gate and (lambda: gate(Tally(**seen.get)))
+            check = (lambda: gate(Tally(**seen.get))) if gate else None
             records = gathered(records) if gather else records
             self.table.append(records.observe(seen, *measures), commit, check)
             totals = seen.get
