@@ -35,6 +35,16 @@ def pdf_profile_function(spark: SparkSession) -> Callable[[Column | str], Column
     return F.arrow_udf(pdf_profile, result).asNondeterministic()
 
 
+def file_time_function(spark: SparkSession) -> Callable[[Column | str], Column]:
+    """A function from a location to the modification time of the file there, or null."""
+    ship_package(spark)
+
+    def file_micros(locations: pa.Array) -> pa.Array:
+        return pa.array(map(blobs.modification_time, locations.to_pylist()), pa.int64())
+
+    return lambda location: F.timestamp_micros(F.arrow_udf(file_micros, "bigint")(location))
+
+
 def examine_file(
     source: bytes | str | None,
     *arguments,

@@ -4,6 +4,8 @@ A checkpoint never revisits a path, so it misses overwritten files and never ret
 These jobs decide on light rows which files need work, and open only those.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,22 @@ def insert_new_versions(records: AppendTable, store: FileStore) -> str:
     return records.append(gathered(process(files)))
 
 
-def retry_failures(history: AppendTable, store: FileStore | None = None) -> DataFrame:
+def retry_failures(
+    history: AppendTable,
+    store: FileStore | None = None,
+    operator: Callable[[DataFrame], DataFrame] = profile,
+) -> DataFrame:
     """Profile again each path whose latest attempt failed, and append the new attempts.
 
     Files come from `store`, or from the file system if there is none. A new row is credited to
     the job and volume of the failed one. Returns the new rows, each with its `old_error`.
+    To write the copies that failed attempts left out as well, pass an `operator` that trims.
     """
     latest = current_profiles(history.read(), "modification_time", "volume", "error")
     failing = latest.where(failed()).withColumnRenamed("error", "old_error")
     # Never before the failed row, so that the retry is the latest attempt even if clocks differ.
     after_failure = F.timestamp_micros(F.unix_micros("appended_at") + 1)
-    retried = profile(locate(failing, store)).withColumns(
+    retried = operator(locate(failing, store)).withColumns(
         {
             "modification_time": F.coalesce("stored_time", "modification_time"),
             "appended_at": F.greatest(F.current_timestamp(), after_failure),

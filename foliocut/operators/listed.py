@@ -1,10 +1,11 @@
 """Run an operator on the files that a table of paths names, opening each file only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliocut.functions.files import file_time_function
 from foliocut.functions.paths import plain_path
 from foliocut.operators.groups import attach_per_key
 from foliocut.session import materialize
@@ -13,27 +14,35 @@ from foliocut.sources.tasks import gathered, spread_paths
 
 
 def once_per_file(
-    rows: DataFrame, operator: Callable[[DataFrame], DataFrame], store: FileStore | None = None
+    rows: DataFrame,
+    operator: Callable[[DataFrame], DataFrame],
+    store: FileStore | None = None,
+    spread_by: Sequence[str] = ("path",),
 ) -> DataFrame:
     """Add to every row what `operator`, such as `profile`, finds for the file at its `path`.
 
     Paths may repeat, be null and come with or without "file:". Files are looked up in `store`,
     or in the file system if there is none. The operator runs now, and its results are stored.
+
+    `spread_by` names columns that tell the rows of one file apart, so that a file with very many
+    is spread over tasks. Like `path`, they must have the same values each time `rows` is read.
     """
 
     def run(paths: DataFrame) -> DataFrame:
-        return materialize(gathered(operator(locate(paths, store)).drop("path", "stored_time")))
+        results = operator(locate(paths, store).drop("stored_time"))
+        return materialize(gathered(results.drop("path")))
 
     # A null path and an empty one get the same verdict, so they can share a key.
     keyed = rows.withColumn("_file", F.coalesce(plain_path("path"), F.lit("")))
     one_spelling = F.min("path").alias("path")
-    return attach_per_key(keyed, ["_file"], rows.columns, one_spelling, describe=run).drop("_file")
+    return attach_per_key(keyed, ["_file"], spread_by, one_spelling, describe=run).drop("_file")
 
 
 def locate(paths: DataFrame, store: FileStore | None) -> DataFrame:
-    """Ready distinct paths for `profile` or `trim`, and add the store's time as `stored_time`."""
+    """Ready distinct paths for `profile` or `trim`, with each file's present `stored_time`."""
     if store is None:
-        return spread_paths(paths).withColumn("stored_time", F.lit(None).cast("timestamp"))
+        time_of = file_time_function(paths.sparkSession)
+        return spread_paths(paths).withColumn("stored_time", time_of("path"))
     stored = store.listing().select(
         plain_path("path").alias("_plain"),
         F.col("modification_time").alias("stored_time"),

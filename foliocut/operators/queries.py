@@ -113,7 +113,7 @@ def profile_listed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_table(spark, data_dir, "file_notices")
     # The row number tells copies of one notice apart, so that they too can be spread over tasks.
     deliveries = notices.select("notice_id", "path", "_metadata.row_index")
-    profiled = once_per_file(deliveries, profile, FileStore.sources(spark, data_dir))
+    profiled = once_per_file(deliveries, profile, FileStore.sources(spark, data_dir), ["row_index"])
     return profiled.select(
         "notice_id", "path", outcome().alias("outcome"), "size_bytes", "total_pages", "error"
     )
@@ -129,6 +129,7 @@ def trim_listed_paths(
         notices,
         lambda files: trim(files, tree_destination(F.lit(folder), "path")),
         FileStore.sources(spark, data_dir),
+        ["notice_id"],
     )
     return trimmed.select(
         "notice_id",

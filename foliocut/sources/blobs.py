@@ -67,6 +67,15 @@ def entries(location: str, deadline: float = math.inf) -> Iterator[Entry]:
                 yield from _local_entry(child.path) if in_time else [_entry(f"file:{child.path}")]
 
 
+def modification_time(location: str | None) -> int | None:
+    """A file's time in microseconds, as a listing gives it. None if it cannot be had."""
+    with suppress(OSError, ValueError):
+        system, path = resolve(location or "")
+        if (info := system.get_file_info(path)).is_file:
+            return _entry(location, info.mtime_ns).modification_time
+    return None
+
+
 @contextmanager
 def open_bytes(location: str) -> Iterator["bytes | BlockReader"]:
     """A file's bytes. Of a large file, only the parts that are looked at are fetched."""

@@ -39,8 +39,8 @@ _FIRST_PASS_SECONDS = 0.5
 def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Spark's own file stream over a folder: one row per path that appears in it.
 
-    It lists and remembers every path in a single process, so it is for folders that pass
-    `is_small`. Larger ones are followed by `streaming.discovery.ListingFeed`.
+    It lists and remembers every path in a single process, so it is for folders that have a
+    `small_listing`. Larger ones are followed by `streaming.discovery.ListingFeed`.
     """
     root = HadoopPath(spark, folder)
     files = (
@@ -57,28 +57,31 @@ def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None)
     )
 
 
-def is_small(spark: SparkSession, folder: str) -> bool:
-    """Whether `watch_folder` copes with the tree. The look ends as soon as it is too large.
+def small_listing(spark: SparkSession, folder: str) -> list[blobs.Entry] | None:
+    """The files of a tree that `watch_folder` copes with. None as soon as it proves too large.
 
     Object stores never qualify, since every lookup is a request there. Nor does a tree with locked
     folders or circular links, or with names that the JVM cannot spell in its locale.
     """
     root = HadoopPath(spark, folder).uri
     if not root.startswith("file:"):
-        return False
-    pending, paths, glob_paths, any_name = [root], 0, 0, reads_unicode_names(spark)
+        return None
+    any_name = reads_unicode_names(spark)
+    pending, files, paths, glob_paths = [root], [], 0, 0
     while pending:
         for entry in blobs.entries(pending.pop()):
             paths += 1
             glob_paths += bool(GLOB_CHARACTER.search(entry.path))
             legible = any_name or entry.path.isascii()
             if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS or not legible:
-                return False
+                return None
             if entry.length is None:
                 pending.append(entry.path)
-            elif not os.path.isfile(entry.path.removeprefix("file:")):
-                return False
-    return True
+            elif os.path.isfile(entry.path.removeprefix("file:")):
+                files.append(entry)
+            else:
+                return None
+    return files
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:

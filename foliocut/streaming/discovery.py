@@ -2,6 +2,7 @@
 
 import threading
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,15 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliocut.session import temporary_folder
 from foliocut.sources.dataset import file_stream
-from foliocut.sources.folders import LISTING_SCHEMA, walk
+from foliocut.sources.folders import LISTING_SCHEMA, small_listing, walk
+from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import AppendTable
-from foliocut.sources.tasks import gathered, in_tasks, tasks_for, workload
+from foliocut.sources.tasks import gathered, tasks_for, workload
 
 _MAX_ROWS_PER_PART = 100_000
 # A larger backlog is committed in steps, so that a failure costs only the step that it hits.
 _DEFAULT_FILES_PER_BATCH = 10_000_000
 
 
+def suits_file_stream(spark: SparkSession, folder: str, notes: HadoopPath) -> bool:
+    """Whether Spark's own file stream would find every new file of `folder`, and in good time.
+
+    That stream gives no row for an empty file, yet never looks at it again. So empty files are
+    noted in `notes`, and one that has been filled since rules the stream out.
+    """
+    files = small_listing(spark, folder)
+    if files is None:
+        return False
+    lengths = {uuid.uuid5(uuid.NAMESPACE_URL, file.path).hex: file.length for file in files}
+    once_empty = set(notes.children())
+    for name in lengths.keys() - once_empty:
+        if lengths[name] == 0:
+            (notes / name).write_bytes(b"")
+    return not any(map(lengths.get, once_empty))
+
+
 class ListingFeed:
     """A table with one row per path that a folder has ever shown, and a file stream over it.
 
@@ -51,22 +70,22 @@ class ListingFeed:
                 self._table.append(gathered(new))
         return files, total_bytes
 
-    def open(self, keeps_growing: bool) -> tuple[DataFrame, int]:
-        """Discover once. Returns the stream, and the tasks over which each batch is spread."""
+    def open(self, keeps_growing: bool) -> tuple[DataFrame, int | None]:
+        """Discover once. Returns the stream, and the number of tasks that suits its batches.
+
+        That is None if later deliveries, or what an earlier run has left over, make them differ.
+        """
         self._table.folder.make_folder()
-        resumed = bool(self._table.commits())
+        alike = not keeps_growing and not self._table.commits()
         files, total_bytes = self.discover()
         batch = min(files, self._max_files)
         tasks = tasks_for(self.spark, batch, total_bytes * batch // max(files, 1))
-        if keeps_growing or resumed:
-            # Later deliveries, and what an interrupted run has left over, may be of any size.
-            tasks = max(tasks, min(self.spark.sparkContext.defaultParallelism, self._max_files))
         stream = (
             file_stream(self.spark, self._max_files // self._part_rows)
             .schema(LISTING_SCHEMA)
             .parquet(self._table.folder.pattern, recursiveFileLookup=True)
         )
-        return in_tasks(stream, tasks), tasks
+        return stream, tasks if alike else None
 
 
 class Poller:

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from foliocut.functions.outcomes import failed
 from foliocut.plans.settings import check_settings
 from foliocut.records import HISTORY_SCHEMA
 from foliocut.sources.dataset import read_table
@@ -20,7 +21,7 @@ from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import IngestJob
 
 # Each job is a streaming query of its own, so the settings have to fit in one process.
-MAX_JOBS = 10_000
+MAX_JOBS = 1000
 
 _log = logging.getLogger(__name__)
 
@@ -84,24 +85,31 @@ class Fleet:
             raise ExceptionGroup(f"these jobs failed: {sorted(errors)}", list(errors.values()))
 
     def summary(self) -> DataFrame:
-        """Per job, why it is rejected or else the totals of its metadata table."""
+        """Per job, why it is rejected or else the totals of its metadata table.
+
+        `errors` counts the files that are not readable, and `failed_copies` those that are but
+        whose copy could not be written.
+        """
         jobs = dict.fromkeys(self.ingests) | self.rejections
         verdicts = self.spark.createDataFrame(
             pa.table({"job_id": list(jobs), "rejection": list(jobs.values())}),
             "job_id bigint, rejection string",
         )
-        pages = ("total_pages", "pages_after_trim")
+        nothing = no_rows(
+            self.spark, "job_id bigint, total_pages int, pages_after_trim int, error string"
+        )
         tables = (
-            ingest.table.read().selectExpr(f"{job_id}L", *pages)
+            ingest.table.read().selectExpr(f"{job_id}L", *nothing.columns[1:])
             for job_id, ingest in self.ingests.items()
         )
-        nothing = no_rows(self.spark, "job_id bigint, total_pages int, pages_after_trim int")
+        readable = F.col("total_pages").isNotNull()
         totals = (
             reduce(DataFrame.union, tables, nothing)
             .groupBy("job_id")
             .agg(
                 F.count("*").alias("files"),
-                F.count_if(F.col("total_pages").isNull()).alias("errors"),
+                F.count_if(~readable).alias("errors"),
+                F.count_if(readable & failed()).alias("failed_copies"),
                 F.sum("total_pages").alias("pages"),
                 F.sum("pages_after_trim").alias("pages_kept"),
             )

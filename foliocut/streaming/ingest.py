@@ -22,13 +22,13 @@ from foliocut.functions.paths import flat_destination, plain_path, tree_destinat
 from foliocut.operators.groups import broadcast_if_small
 from foliocut.operators.process import process
 from foliocut.records import RECORD_COLUMNS, RECORD_SCHEMA
-from foliocut.sources.folders import is_small, watch_folder
+from foliocut.sources.folders import watch_folder
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
-from foliocut.sources.tasks import gathered
+from foliocut.sources.tasks import gathered, in_tasks, spread_paths
 from foliocut.streaming.batches import start_batches, writer_name
-from foliocut.streaming.discovery import ListingFeed, Poller
+from foliocut.streaming.discovery import ListingFeed, Poller, suits_file_stream
 from foliocut.streaming.job import IngestJob
 from foliocut.streaming.progress import IngestRun, ProgressLog, Tally
 
@@ -43,8 +43,10 @@ class _Source(NamedTuple):
 
     files: DataFrame
     checkpoint: HadoopPath
-    single_task: bool = False
     feed: ListingFeed | None = None
+    # Whether a batch runs in one task, and whether it has yet to be spread over tasks at all.
+    single_task: bool = False
+    unsized: bool = False
 
 
 class Ingest:
@@ -89,19 +91,18 @@ class Ingest:
             raise ValueError(f"poll_seconds must be above 0, not {poll_seconds!r}")
         run_no, began = self._begin_run(), time.time()
         source = self._open_source(keeps_growing=poll_seconds is not None)
-        commit = partial(
-            self._commit,
-            run_no=run_no,
-            measures=Tally.measures(),
-            gate=before_commit,
-            gather=not source.single_task,
-        )
+        commit = partial(self._commit, run_no=run_no, measures=Tally.measures(), gate=before_commit)
+
+        def handle(batch: DataFrame, token: str) -> None:
+            records = self._records_of(spread_paths(batch)) if source.unsized else batch
+            commit(records if source.single_task else gathered(records), token)
+
+        stream = source.files if source.unsized else self._records_of(source.files)
         polls_feed = source.feed is not None and poll_seconds is not None
         # Checking a feed is cheap, so that is done far more often than the folder is listed.
         trigger_seconds = poll_seconds / 20 if polls_feed else poll_seconds
-        records = self._records_of(source.files)
         return IngestRun(
-            start_batches(records, commit, source.checkpoint, trigger_seconds),
+            start_batches(stream, handle, source.checkpoint, trigger_seconds),
             Poller(source.feed, poll_seconds, began) if polls_feed else None,
             lambda: self._progress.added[run_no],
             lambda: self.spark.catalog.refreshTable(self.job.versioned_table),
@@ -152,14 +153,17 @@ class Ingest:
         state, cap, location = self._checkpoint(), self.job.max_files_per_batch, self._source.uri
         if self.job.source_kind == "store":
             store = FileStore(self.spark, location)
-            single_task = not keeps_growing and store.tasks() == 1
-            return _Source(store.stream(cap, keeps_growing), state / "store", single_task)
-        if keeps_growing or (state / "listing").exists() or not is_small(self.spark, location):
-            feed = self._feed(state)
-            files, tasks = feed.open(keeps_growing)
-            return _Source(files, state / "feed", tasks == 1, feed)
-        files = watch_folder(self.spark, location, cap)
-        return _Source(files.coalesce(self.spark.sparkContext.defaultParallelism), state / "watch")
+            files, tiny = store.stream(cap, keeps_growing), store.tasks() == 1
+            return _Source(files, state / "store", single_task=tiny and not keeps_growing)
+        needs_feed = keeps_growing or (state / "listing").exists()
+        if not needs_feed and suits_file_stream(self.spark, location, state / "once_empty"):
+            cores = self.spark.sparkContext.defaultParallelism
+            return _Source(watch_folder(self.spark, location, cap).coalesce(cores), state / "watch")
+        feed = self._feed(state)
+        files, tasks = feed.open(keeps_growing)
+        if tasks is None:
+            return _Source(files, state / "feed", feed, unsized=True)
+        return _Source(in_tasks(files, tasks), state / "feed", feed, single_task=tasks == 1)
 
     def _feed(self, state: HadoopPath) -> ListingFeed:
         """The source's feed. It ignores what Spark's file stream ingested while it was small."""
@@ -180,7 +184,6 @@ class Ingest:
         run_no: int,
         measures: list[Column],
         gate: Callable[[Tally], None] | None,
-        gather: bool,
     ) -> None:
         if self.table.has_commit(commit):
             # The last run died after this commit but before its checkpoint recorded the batch.
@@ -188,7 +191,6 @@ class Ingest:
         else:
             seen = Observation()
             check = (lambda: gate(Tally(**seen.get))) if gate else None
-            records = gathered(records) if gather else records
             self.table.append(records.observe(seen, *measures), commit, check)
             totals = seen.get
         self._progress.add(commit, run_no, Tally(**totals))

@@ -26,7 +26,8 @@ class IngestJob:
         layout: "tree" keeps the source's folders. "flat" keeps only base names, so that files
             with equal names overwrite each other.
         version: Raise it to process everything again, into a new table with a new checkpoint.
-        source_kind: "folder" for real files, or "store" for a table that holds their bytes.
+        source_kind: "folder" for real files, or "store" for a table that holds their bytes. A
+            store is followed by its Parquet parts, so it must only ever be appended to.
         max_files_per_batch: Caps a batch by its files, which for a store are Parquet parts.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
         repair: Accept PDFs whose object index is broken, as long as no page is lost.

@@ -1,12 +1,19 @@
 """The jobs that refresh a metadata table. The read-only ones are compared with their SQL."""
 
+import os
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import functions as F
+
+from foliocut import trim
 from foliocut.history import queries, refresh
 from foliocut.records import HISTORY_SCHEMA, RECORD_COLUMNS
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
 from tests.support import expected, pdfs
 from tests.support.expected import assert_rows, plain, rows_of
-from tests.support.odd_dataset import attempt, stored, write_table
+from tests.support.odd_dataset import START, attempt, stored, write_table
 
 
 def test_preview_results(spark, data_dir):
@@ -73,5 +80,10 @@ def test_a_retry_reads_real_files_and_stops_once_they_succeed(spark, tmp_path):
     failure = attempt(f"file:{tmp_path}/a.pdf", error="a made-up timeout")
     history.append(spark.createDataFrame([failure], HISTORY_SCHEMA))
     (tmp_path / "a.pdf").write_bytes(pdfs.plain(6))
-    assert [row.total_pages for row in refresh.retry_failures(history).collect()] == [6]
+    uploaded_again = START + timedelta(days=1)
+    os.utime(tmp_path / "a.pdf", (uploaded_again.timestamp(),) * 2)
+    copy = partial(trim, destination=F.lit(f"{tmp_path}/copy.pdf"), max_pages=2)
+    (row,) = refresh.retry_failures(history, operator=copy).collect()
+    assert (row.total_pages, row.pages_after_trim) == (6, 2)
+    assert row.id == expected.file_id(uploaded_again, failure["path"])
     assert refresh.retry_failures(history).isEmpty()

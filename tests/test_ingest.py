@@ -166,6 +166,16 @@ def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job, any
     assert [row.run_no for row in ingest.history().orderBy("path").collect()] == [2, 1, 1]
 
 
+def test_a_file_that_is_first_seen_empty_is_ingested_once_it_is_filled(spark, job, any_size):
+    deliver(job, "whole.pdf", 1)
+    Path(job.source, "uploading.pdf").touch()
+    ingest = Ingest(spark, job)
+    assert [ingest.run().files, ingest.run().files] == [1, 0]
+    deliver(job, "uploading.pdf", 2)
+    ingest.run()
+    assert pages_by_name(ingest) == [("uploading.pdf", 2), ("whole.pdf", 1)]
+
+
 @pytest.mark.parametrize("mounted", [False, True])
 def test_a_folder_that_outgrows_the_file_stream_repeats_and_loses_nothing(
     spark, job, tmp_path, monkeypatch, mounted
@@ -334,6 +344,7 @@ def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
         target.write_bytes(file["content"])
     data_dir = write_dataset(tmp_path / "data", **tables)
     fleet = Fleet.of_dataset(spark, data_dir, str(root), prefix=unique_name("test"))
+    (root / "c/s/out/120.pdf").mkdir(parents=True)
     with pytest.raises(ExceptionGroup, match=r"these jobs failed: \[4\]"):
         fleet.run()
     (root / "d/s/empty").mkdir(parents=True)
@@ -341,6 +352,7 @@ def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
     per_volume = len(files) // 3
     counts = {row.job_id: row.files for row in fleet.summary().where("accepted").collect()}
     assert counts == {1: per_volume, 2: per_volume, 3: per_volume, 4: 0}
+    assert [row.job_id for row in fleet.summary().where("failed_copies = 1").collect()] == [1]
     assert copy_pages(root / "c/s/out/first pages/a")["/120.pdf"] == 3
     attempts = outcomes_by_volume(fleet.history()).groupBy("volume").sum("attempts").collect()
     assert dict(attempts) == {"c.s.inbox": 2 * per_volume, "c.s.locked": per_volume}

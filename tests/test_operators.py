@@ -105,7 +105,8 @@ def test_listed_real_files_include_hidden_and_empty_ones(spark, tmp_path):
     (tmp_path / "empty.pdf").touch()
     pages = {f"{tmp_path}/_a.pdf": 2, f"file:{tmp_path}/_a.pdf": 2, f"{tmp_path}/empty.pdf": None}
     listed = [*pages, *pages, None]
-    found = once_per_file(paths_frame(spark, listed), profile).select("path", "total_pages")
+    rows = paths_frame(spark, listed).withColumn("checked_at", F.current_timestamp())
+    found = once_per_file(rows, profile).select("path", "total_pages")
     assert_rows(found, [dict(path=path, total_pages=pages.get(path)) for path in listed])
 
 

@@ -51,8 +51,8 @@ def test_names_with_glob_characters_make_a_folder_large_sooner(spark, tmp_path):
     for n in range(200):
         blobs.write_file(f"{tmp_path}/plain/{n}.pdf", [b"abc"])
         blobs.write_file(f"{tmp_path}/bracketed/{n} [final].pdf", [b"abc"])
-    assert folders.is_small(spark, f"{tmp_path}/plain")
-    assert not folders.is_small(spark, f"{tmp_path}/bracketed")
+    assert len(folders.small_listing(spark, f"{tmp_path}/plain")) == 200
+    assert folders.small_listing(spark, f"{tmp_path}/bracketed") is None
 
 
 def test_a_listing_leads_to_the_bytes_of_its_rows_in_any_order(spark, tmp_path, monkeypatch):
