@@ -19,6 +19,7 @@ _JOB_PACKAGES = ("operators", "history", "audits", "reports", "plans", "streamin
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in `arguments`, or in those of the process."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:

@@ -32,15 +32,12 @@ def recoveries(history: DataFrame) -> DataFrame:
     """For each path that ever failed: whether it recovered, and whether that took a new file."""
     attempt, first_failure = F.col("attempt"), F.col("first_failure")
     details = F.struct(*ATTEMPT_ORDER, "modification_time", failed().alias("failed"))
-    attempts = history.select("path", details.alias("attempt"))
-    first_failures = (
-        history.where(failed()).groupBy("path").agg(F.min(details).alias("first_failure"))
-    )
-    of_failed_paths = (
-        look_up(attempts, first_failures, ["path"], ["attempt"])
-        .where(first_failure.isNotNull())
-        .distinct()
-    )
+    # The filter makes both sides of the salted join start alike, so that they share one shuffle.
+    attempts = history.where("path IS NOT NULL").select("path", details.alias("attempt")).distinct()
+    earliest = F.min(details).alias("first_failure")
+    first_failures = history.where(failed()).groupBy("path").agg(earliest)
+    matched = look_up(attempts, first_failures, ["path"], ["attempt"])
+    of_failed_paths = matched.where(first_failure.isNotNull())
     paths = of_failed_paths.groupBy("path", "first_failure").agg(
         F.count("*").alias("attempts"),
         F.count_if(attempt.failed).alias("failures"),

@@ -104,6 +104,7 @@ class ProfileIndex:
         self._upsert(gathered(profile(store.arrange(changed_files))).unionByName(marks))
 
     def read(self) -> DataFrame:
+        """One row per path, as of the last sync."""
         still_holds = (F.col("action") == "gone") | (F.col("sync_id") == self._table.last_token())
         action = F.when(still_holds, F.col("action")).otherwise("unchanged")
         return self._table.read().select("path", action.alias("action"), *self.PROFILE_COLUMNS)

@@ -100,11 +100,13 @@ def as_records(results: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def require_mode(mode: str) -> None:
+    """Raise `ValueError` for an unknown mode."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
 
 
 def require_page_limit(max_pages: int) -> None:
+    """Raise `ValueError` for a limit that would copy no page or is no whole number."""
     if type(max_pages) is not int or not 0 < max_pages < 2**31:
         raise ValueError(f"the page limit must be a whole number from 1 up, not {max_pages!r}")
 

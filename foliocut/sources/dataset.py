@@ -33,19 +33,23 @@ _ANY_AGE = "36500d"
 
 
 def table_location(data_dir: str, name: str) -> str:
+    """Where a dataset keeps a table: one Parquet file, or a folder of parts."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in `SCHEMAS`, as a batch."""
     location = HadoopPath(spark, table_location(data_dir, name))
     return spark.read.schema(SCHEMAS[name]).parquet(location.pattern)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all jobs and runs."""
     return read_table(spark, data_dir, "profile_history")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in `SCHEMAS`, as a stream."""
     return stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name])
 
 

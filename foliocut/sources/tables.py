@@ -59,6 +59,7 @@ class AppendTable:
         return self._commit_folder(commit).exists()
 
     def commits(self) -> list[str]:
+        """The sorted names of the commits."""
         return [name.removeprefix("commit=") for name in self.folder.children()]
 
     def read(self) -> DataFrame:
@@ -73,6 +74,7 @@ class AppendTable:
         return self.spark.read.schema(schema).parquet(self.folder.pattern)
 
     def read_commit(self, commit: str) -> DataFrame:
+        """The rows of one commit."""
         return self.spark.read.schema(self.schema).parquet(self._commit_folder(commit).pattern)
 
     def register(self, name: str) -> None:

@@ -84,6 +84,7 @@ class ProgressLog:
         self.added[run_no] = batches + 1, done + tally
 
     def read(self) -> DataFrame:
+        """One row per logged batch."""
         spark = self._folder.spark
         if not self._folder.exists():
             return no_rows(spark, _LOG_SCHEMA)
@@ -110,6 +111,7 @@ class IngestRun:
         self._poller, self._committed, self._on_stop = poller, committed, on_stop
 
     def status(self) -> Status:
+        """How far the run has got. Raises if its polling has failed."""
         if self._poller:
             self._poller.raise_if_failed()
         return Status(self.query.isActive, self.query.status["message"], *self._committed())
