@@ -41,6 +41,7 @@ def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None)
 
     It lists and remembers every path in a single process, so it is for folders that have a
     `small_listing`. Larger ones are followed by `streaming.discovery.ListingFeed`.
+    It runs much faster in a session that has `lookup_settings`.
     """
     root = HadoopPath(spark, folder)
     files = (
@@ -57,6 +58,12 @@ def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None)
     )
 
 
+def lookup_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a file stream from starting a task for every path that it looks up."""
+    tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def small_listing(spark: SparkSession, folder: str) -> list[blobs.Entry] | None:
     """The files of a tree that `watch_folder` copes with. None as soon as it proves too large.
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from foliocut.functions.outcomes import failed
 from foliocut.plans.settings import check_settings
 from foliocut.records import HISTORY_SCHEMA
+from foliocut.session import default_settings
 from foliocut.sources.dataset import read_table
+from foliocut.sources.folders import lookup_settings
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import no_rows
 from foliocut.streaming.ingest import Ingest
@@ -75,7 +77,9 @@ class Fleet:
             _log.warning("job %s is rejected: %s", job_id, rejection)
         self._claim_tables()
         in_thread = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(concurrency) as pool:
+        # Held for all jobs, or the first to end would take the settings away from the others.
+        shared_settings = default_settings(self.spark, lookup_settings(self.spark))
+        with shared_settings, ThreadPoolExecutor(concurrency) as pool:
             runs = {
                 job_id: pool.submit(in_thread(ingest.run))
                 for job_id, ingest in self.ingests.items()

@@ -12,6 +12,7 @@ its folder has grown, and no file is ingested twice for it.
 import json
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +23,8 @@ from foliocut.functions.paths import flat_destination, plain_path, tree_destinat
 from foliocut.operators.groups import broadcast_if_small
 from foliocut.operators.process import process
 from foliocut.records import RECORD_COLUMNS, RECORD_SCHEMA
-from foliocut.sources.folders import watch_folder
+from foliocut.session import default_settings
+from foliocut.sources.folders import lookup_settings, watch_folder
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
@@ -101,12 +103,15 @@ class Ingest:
         polls_feed = source.feed is not None and poll_seconds is not None
         # Checking a feed is cheap, so that is done far more often than the folder is listed.
         trigger_seconds = poll_seconds / 20 if polls_feed else poll_seconds
-        return IngestRun(
-            start_batches(stream, handle, source.checkpoint, trigger_seconds),
-            Poller(source.feed, poll_seconds, began) if polls_feed else None,
-            lambda: self._progress.added[run_no],
-            lambda: self.spark.catalog.refreshTable(self.job.versioned_table),
-        )
+        with ExitStack() as until_stopped:
+            until_stopped.enter_context(default_settings(self.spark, lookup_settings(self.spark)))
+            until_stopped.callback(self.spark.catalog.refreshTable, self.job.versioned_table)
+            return IngestRun(
+                start_batches(stream, handle, source.checkpoint, trigger_seconds),
+                Poller(source.feed, poll_seconds, began) if polls_feed else None,
+                lambda: self._progress.added[run_no],
+                until_stopped.pop_all().close,
+            )
 
     def reset_checkpoint(self) -> None:
         """Make the next run ingest every file again, into the same table. Nothing is removed."""

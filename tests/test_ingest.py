@@ -118,6 +118,19 @@ def test_the_stream_gives_what_a_batch_gives(spark, job, any_size):
     assert spark.conf.getAll == settings and not spark.streams.active
 
 
+def test_a_small_folder_does_not_cost_a_task_per_file(spark, job):
+    for number in range(200):
+        deliver(job, f"{number}.pdf", 1)
+    run = Ingest(spark, job).start()
+    run.wait()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(run.query.runId))
+    stages = [tracker.getStageInfo(stage) for spark_job in jobs for stage in spark_job.stageIds]
+    # Spark may already have forgotten the stages that it skipped.
+    tasks = sum(stage.numTasks for stage in stages if stage)
+    assert 0 < tasks < 50 + 2 * spark.sparkContext.defaultParallelism
+
+
 def test_the_operators_also_run_inside_a_plain_streaming_query(spark, job):
     deliver(job, "a.pdf", 2)
     writer = process(watch_folder(spark, job.source)).writeStream.trigger(availableNow=True)
