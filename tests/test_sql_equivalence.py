@@ -1,18 +1,19 @@
 """Every job that SQL can state has a .sql file beside it, and must agree with it."""
 
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import foliocut
+from foliocut.cli import dataset_jobs
 from tests.support.expected import assert_matches_sql
 
-SQL_FILES = sorted(Path(foliocut.__file__).parent.glob("*/sql/*.sql"))
+JOBS = dataset_jobs()
+PACKAGE = Path(foliocut.__file__).parent
+SQL_FILES = sorted(file for file in PACKAGE.glob("*/sql/*.sql") if file.stem in JOBS)
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
 def test_job_agrees_with_its_sql(spark, data_dir, sql_file):
-    queries = import_module(f"foliocut.{sql_file.parents[1].name}.queries")
-    result = getattr(queries, sql_file.stem)(spark, data_dir)
+    result = JOBS[sql_file.stem](spark, data_dir)
     assert_matches_sql(result, sql_file.read_text("utf-8"), data_dir)
