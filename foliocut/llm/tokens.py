@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -21,8 +22,9 @@ _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # What a Python worker remembers of words, about 80 MB.
 _CACHED_WORDS = 500_000
 _CACHED_WORD_CHARS = 40
-_STRINGS_AT_ONCE = 2000
-_SPACING_PROBE = " It's two  words,\tthree\n\nlines and 42 Öre. "
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_LATIN_WORD = f"^[{_LETTERS}]+[.,]?$"
+_PROBE = " It's TWO  Words,\tthree\n\nunwordlike lines and 42 Öre. Café, "
 
 
 def token_pieces(
@@ -36,13 +38,14 @@ def token_pieces(
 
     `tokenizer_file` is a JSON file of the `tokenizers` library. It is read here and sent to the
     executors. `by_word` tokenizes each distinct word only once, which is several times faster. It
-    is right only for tokenizers that split at white space and drop it; others are refused.
+    is right only for tokenizers that ignore case, drop white space and split punctuation from
+    letters. One that fails a trial of that is refused.
     """
     if max_length < 1:
         raise ValueError("a piece needs room for at least one id")
     definition = Path(tokenizer_file).read_text("utf-8")
-    if by_word and not _Encoder(definition).ignores_spacing():
-        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot work word by word")
+    if by_word and not _Encoder(definition).works_by_word():
+        raise ValueError(f"{tokenizer_file} gives other ids when it works word by word")
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return map_texts(texts, partial(_pieces, definition, end_id, max_length, by_word), _PIECE)
 
@@ -54,11 +57,13 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._as_the_model_sees = {ord(letter): self._prepared(letter) for letter in _LETTERS}
         self._known: dict[str, bytes] = {}
 
-    def ignores_spacing(self) -> bool:
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(words)
+    def works_by_word(self) -> bool:
+        probe = pa.array([_PROBE])
+        return self.word_by_word(probe) == self.whole_texts(probe)
 
     def whole_texts(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -66,30 +71,50 @@ class _Encoder:
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         """The same, put together from the ids of each distinct word."""
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        ids = list(map(self._known.get, distinct))
-        new = [number for number, known in enumerate(ids) if known is None]
-        for number, encoded in zip(new, self._encode([distinct[number] for number in new])):
-            ids[number] = encoded
-            if len(distinct[number]) <= _CACHED_WORD_CHARS:
-                self._known[distinct[number]] = encoded
+        return _by_distinct_word(texts, self._spellings)
+
+    def _spellings(self, words: pa.Array) -> pa.Array:
+        """Take "Word," as "word ,", which leaves far fewer different words to tokenize."""
+        apart = pc.replace_substring_regex(pc.ascii_lower(words), "[.,]$", r" \0")
+        simpler = pc.if_else(pc.match_substring_regex(words, _LATIN_WORD), apart, words)
+        return _by_distinct_word(simpler, self._remembered)
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        ids = [self._known.get(word) or self._learn(word) for word in words]
         # Frequent words tend to be met early, so the latest ones make room.
         if len(self._known) > _CACHED_WORDS:
             while len(self._known) > _CACHED_WORDS * 3 // 4:
                 self._known.popitem()
-        by_word = pa.array(ids, pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, by_word), pa.scalar(b""))
+        return pa.array(ids, pa.binary())
+
+    def _learn(self, word: str) -> bytes:
+        """Normalising and splitting cost the most, so a word of letters goes round them."""
+        if word.strip(_LETTERS):
+            (ids,) = self._encode([word])
+        else:
+            tokens = self._model.tokenize(word.translate(self._as_the_model_sees))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(word) <= _CACHED_WORD_CHARS:
+            self._known[word] = ids
+        return ids
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
 
     def _encode(self, strings: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for at in range(0, len(strings), _STRINGS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[at : at + _STRINGS_AT_ONCE], add_special_tokens=False
-            )
-        ]
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode each different word of `texts` once, and join the results text by text."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    by_word = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, by_word), pa.scalar(b""))
 
 
 @lru_cache(maxsize=1)

@@ -19,6 +19,8 @@ from tests.llm.support import documents, odd_documents, with_clashes
 
 AWKWARD = [
     (1, "It's  O'Neil's\t'LL <|endoftext|>x <|ENDOFTEXT|> 3.14"),
+    (3, "J\u030c, Word., Word.. ÉTÉ, Été. A×b. . , x.y"),
+    (4, " ".join(f"a{chr(code)}b {chr(code)}, {chr(code) * 2}." for code in range(0x400))),
     (2, "ΟΔΟΣ ΟΔΟΣ. e\u0301 \u0301e \u1100 \u1161 a\u3000b\x1fc " + "long" * 300),
 ]
 
