@@ -2,17 +2,17 @@
 
 A row per probe would cost many times the text. So tasks send arrays instead, one row for each
 bucket of the index. The task of a bucket holds its share of the index, which is bounded, and
-streams the probes past it.
+streams the probes past it. Hits travel back to their texts as arrays too.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foliocut.llm.tasks import (
     Batches,
@@ -51,8 +51,8 @@ class HashIndex:
     ) -> DataFrame:
         """A stored table of the `positions` whose hash is in the index and occurs twice or more.
 
-        It has a row per `owner` with hits. Positions are in no order and may repeat. A hash that
-        occurs twice in one slice of texts is a hit even if it is not indexed.
+        It has a row per `owner` with hits. A hash that occurs twice in one slice of texts is a hit
+        even if it is not indexed.
 
         For a slice of `texts`, `hasher` gives equally long arrays: the `row` in the slice, the
         `position` in its text, the `hash`, and whether it is `indexed` or only a probe. `entries`
@@ -64,18 +64,20 @@ class HashIndex:
             for rows in text_slices(batches):
                 yield from self._messages(rows, hasher(rows), buckets)
 
-        arrays = ", ".join(f"{name} binary" for name in self._fields)
-        messages = map_batches(texts, send, f"bucket int, role int, {arrays}")
-        delivered = messages.repartitionById(buckets, "bucket").sortWithinPartitions("role")
-        owner = ", ".join(f"{name} long" for name in self.owner)
-        hits = map_batches(delivered, self._match, f"{owner}, positions array<int>")
-        positions = F.flatten(F.collect_set("positions")).alias("positions")
+        messages = _delivered(map_batches(texts, send, _schema(self._entry)), buckets)
+        match = partial(self._match, buckets=buckets)
+        replies = map_batches(messages.sortWithinPartitions("role"), match, _schema(self._place))
+        result = ", ".join([*(f"{name} long" for name in self.owner), "positions array<int>"])
         with default_settings(texts.sparkSession, _FREE_SHUFFLE_FILES):
-            return materialize(hits.groupBy(*self.owner).agg(positions))
+            return materialize(map_batches(_delivered(replies, buckets), self._gather, result))
 
     @property
-    def _fields(self) -> dict[str, str]:
-        return {"key": self.key_type, "position": "<i4"} | dict.fromkeys(self.owner, "<i8")
+    def _place(self) -> dict[str, str]:
+        return {"position": "<i4"} | dict.fromkeys(self.owner, "<i8")
+
+    @property
+    def _entry(self) -> dict[str, str]:
+        return {"key": self.key_type} | self._place
 
     def _messages(self, rows: pa.RecordBatch, hashed: Arrays, buckets: int) -> Batches:
         """Address the hashes of one slice to their buckets.
@@ -99,45 +101,71 @@ class HashIndex:
         blank = entries | {"key": np.zeros_like(entries["key"])}
         yield _addressed(_KNOWN_HITS, blank, sizes[group] > 1, entries[self.owner[0]] % buckets)
 
-    def _match(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Load one bucket of the index, probe it, and report hits on both sides."""
-        parcels, loaded = self._parcels(batches), []
+    def _match(self, batches: Batches, buckets: int) -> Iterator[pa.RecordBatch]:
+        """Load one bucket of the index, probe it, and address the hits on both sides to owners."""
+
+        def reply(entries: Arrays, is_hit: np.ndarray | slice) -> pa.RecordBatch:
+            hits = {name: entries[name][is_hit] for name in self._place}
+            home = hits[self.owner[0]] % buckets
+            return _addressed(_KNOWN_HITS, hits, np.ones(len(home), bool), home)
+
+        parcels, loaded = _parcels(batches, self._entry), []
         role, entries = next(parcels, (None, None))
         while role == _INDEXED:
             loaded.append(entries)
             role, entries = next(parcels, (None, None))
-        index = {
-            name: np.concatenate([np.empty(0, kind), *(part.pop(name) for part in loaded)])
-            for name, kind in self._fields.items()
-        }
+        index = _joined(loaded, self._entry)
         keys, own_slots, sizes = np.unique(index["key"], return_inverse=True, return_counts=True)
         is_hit = sizes > 1
         while role is not None:
             if role == _KNOWN_HITS:
-                yield self._hits(entries, slice(None))
+                yield reply(entries, slice(None))
             elif len(keys):
                 slots = np.searchsorted(keys, entries["key"]).clip(max=len(keys) - 1)
                 found = keys[slots] == entries["key"]
                 is_hit[slots[found]] = True
-                yield self._hits(entries, found)
+                yield reply(entries, found)
             role, entries = next(parcels, (None, None))
-        yield self._hits(index, is_hit[own_slots])
-
-    def _parcels(self, batches: Batches) -> Iterator[tuple[int, Arrays]]:
-        """The entries of each stretch of rows that have one role."""
-        for batch in filter(len, batches):
-            roles = batch["role"].to_numpy()
-            bounds = run_bounds(roles)
-            for start, end in zip(bounds, bounds[1:]):
-                rows = batch.slice(start, end - start)
-                yield roles[start], {n: unpacked(rows[n], kind) for n, kind in self._fields.items()}
-
-    def _hits(self, entries: Arrays, chosen: np.ndarray | slice) -> pa.RecordBatch:
-        owners = {name: entries[name][chosen] for name in self.owner}
-        bounds = run_bounds(*owners.values())
-        positions = pa.ListArray.from_arrays(bounds.astype(np.int32), entries["position"][chosen])
-        columns = {name: values[bounds[:-1]] for name, values in owners.items()}
-        return pa.record_batch(columns | {"positions": positions})
+        yield reply(index, is_hit[own_slots])
+
+    def _gather(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Sort the hits of some owners, which all buckets have sent, into a list per owner."""
+        hits = _joined([], self._place)
+        for _, arrived in _parcels(batches, self._place):
+            hits = _joined([hits, arrived], self._place)
+            order = np.lexsort(tuple(hits.values()))
+            distinct = order[run_bounds(*(values[order] for values in hits.values()))[:-1]]
+            hits = {name: values[distinct] for name, values in hits.items()}
+        bounds = run_bounds(*(hits[name] for name in self.owner))
+        owners = {name: hits[name][bounds[:-1]] for name in self.owner}
+        positions = pa.ListArray.from_arrays(bounds.astype(np.int32), hits["position"])
+        yield pa.record_batch(owners | {"positions": positions})
+
+
+def _schema(fields: dict[str, str]) -> str:
+    return ", ".join(["bucket int", "role int", *(f"{name} binary" for name in fields)])
+
+
+def _delivered(messages: DataFrame, buckets: int) -> DataFrame:
+    return messages.repartitionById(buckets, "bucket")
+
+
+def _parcels(batches: Batches, fields: dict[str, str]) -> Iterator[tuple[int, Arrays]]:
+    """The entries of each stretch of rows that have one role."""
+    for batch in filter(len, batches):
+        roles = batch["role"].to_numpy()
+        bounds = run_bounds(roles)
+        for start, end in zip(bounds, bounds[1:]):
+            rows = batch.slice(start, end - start)
+            yield roles[start], {name: unpacked(rows[name], kind) for name, kind in fields.items()}
+
+
+def _joined(parts: list[Arrays], fields: dict[str, str]) -> Arrays:
+    """All `parts` as one. They are emptied on the way, to free their memory."""
+    return {
+        name: np.concatenate([np.empty(0, kind), *(part.pop(name) for part in parts)])
+        for name, kind in fields.items()
+    }
 
 
 def _addressed(
