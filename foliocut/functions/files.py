@@ -45,6 +45,11 @@ def file_time_function(spark: SparkSession) -> Callable[[Column | str], Column]:
     return lambda location: F.timestamp_micros(F.arrow_udf(file_micros, "bigint")(location))
 
 
+def error_text(error: PdfError) -> str:
+    """What the error column says about a fault in a PDF."""
+    return f"{UNSUPPORTED if isinstance(error, UnsupportedPdfError) else UNREADABLE}{error}"
+
+
 def examine_file(
     source: bytes | str | None,
     *arguments,
@@ -66,10 +71,8 @@ def examine_file(
         values["error"] = NOT_FOUND
     except OSError as error:
         values["error"] = f"{READ_FAILED}{error}"
-    except UnsupportedPdfError as error:
-        values["error"] = f"{UNSUPPORTED}{error}"
     except PdfError as error:
-        values["error"] = f"{UNREADABLE}{error}"
+        values["error"] = error_text(error)
     except Exception as error:
         # Arbitrary bytes can put a value of any type anywhere, so any exception can arise.
         values["error"] = f"{UNREADABLE}the structure is malformed ({type(error).__name__})"

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliocut.functions.files import error_text
 from foliocut.functions.outcomes import pages_kept
 from foliocut.operators.documents import map_documents
 from foliocut.operators.process import require_page_limit
-from foliocut.pdf.document import Document, Page, Stream
+from foliocut.pdf.document import Document, Page
 from foliocut.pdf.syntax import PdfError
 from foliocut.records import DEFAULT_MAX_PAGES
 
@@ -26,7 +27,10 @@ _LOSS_FIELDS = (
 
 
 def page_contents(files: DataFrame) -> DataFrame:
-    """One row per page of each readable file: a digest of its content, its size and its images."""
+    """One row per page of each readable file: a digest of its content, its size and its images.
+
+    A page whose content cannot be decoded has no digest, and the file's `error` says why.
+    """
     described = map_documents(files, _describe_pages, [f"pages array<struct<{_PAGE_FIELDS}>>"])
     return described.select("*", F.inline("pages")).drop("pages")
 
@@ -35,7 +39,8 @@ def content_digests(files: DataFrame, max_pages: int | None = None) -> DataFrame
     """Profile files and add `content_md5`, the digest of what their first pages draw.
 
     It ignores how the content is compressed and numbered, so a faithful copy has the digest of
-    its original's first pages. Without `max_pages` it covers every page.
+    its original's first pages. Without `max_pages` it covers every page. Content of any size is
+    digested in bounded memory. If it cannot be decoded, `error` says why.
     """
     return map_documents(files, partial(_digest_pages, max_pages=max_pages), ["content_md5 string"])
 
@@ -52,8 +57,14 @@ def losses(files: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
 
 
 def _describe_pages(document: Document) -> dict:
-    numbered = enumerate(document.pages(), 1)
-    return {"pages": [{"page_no": no, **_describe_page(document, page)} for no, page in numbered]}
+    pages, first_error = [], None
+    for number, page in enumerate(document.pages(), 1):
+        pages.append({"page_no": number, **_describe_page(document, page)})
+        try:
+            pages[-1]["content_md5"] = _content_md5(document, [page])
+        except PdfError as error:
+            first_error = first_error or f"{error_text(error)} on page {number}"
+    return {"pages": pages, "error": first_error}
 
 
 def _describe_page(document: Document, page: Page) -> dict:
@@ -63,7 +74,6 @@ def _describe_page(document: Document, page: Page) -> dict:
     images = [item for item in drawn if document.get(item, b"/Subtype") == b"/Image"]
     rotation = int(float(document.get(page.entries, b"/Rotate") or 0))
     return {
-        "content_md5": _content_md5(document, [page]),
         "width": abs(box[2] - box[0]) if len(box) == 4 else None,
         "height": abs(box[3] - box[1]) if len(box) == 4 else None,
         "rotation": rotation if abs(rotation) < 2**31 else rotation % 360,
@@ -75,16 +85,12 @@ def _digest_pages(document: Document, max_pages: int | None) -> dict:
     return {"content_md5": _content_md5(document, document.pages(max_pages))}
 
 
-def _content_md5(document: Document, pages: Iterable[Page]) -> str | None:
-    """None if a stream cannot be decoded; the pages are still there to be reported."""
+def _content_md5(document: Document, pages: Iterable[Page]) -> str:
     digest = hashlib.md5(usedforsecurity=False)
-    try:
-        for page in pages:
-            for content in map(document.get, document.get_list(page.entries, b"/Contents")):
-                if isinstance(content, Stream):
-                    digest.update(document.decoded(content))
-    except PdfError:
-        return None
+    for page in pages:
+        for content in document.contents(page.entries):
+            for chunk in document.chunks(content):
+                digest.update(chunk)
     return digest.hexdigest()
 
 

@@ -5,10 +5,14 @@ from collections.abc import Iterator
 from itertools import accumulate, chain, repeat, takewhile
 from typing import Any, NamedTuple
 
-from foliocut.pdf.syntax import GAP, CutOffError, PdfError, Ref, UnsupportedPdfError, decode, parse
+from foliocut.pdf.filters import CHUNK_BYTES, decode
+from foliocut.pdf.syntax import GAP, CutOffError, PdfError, Ref, UnsupportedPdfError, parse
 
 HEADER = b"%PDF-"
 ENCRYPTED = "the file is encrypted"
+# An index has to be held whole, and Python memory cannot spill. So one that inflates beyond this
+# gives its file an error, rather than ending the worker. Page content has no such limit.
+MAX_INDEX_BYTES = 128 * 2**20
 
 # The attributes that a page takes from its nearest ancestor when it lacks them.
 INHERITED = (b"/Resources", b"/MediaBox", b"/CropBox", b"/Rotate")
@@ -97,13 +101,29 @@ class Document:
                 return end
         return self._search_stream_end(stream)
 
-    def decoded(self, stream: Stream) -> bytes:
-        """A stream's bytes with all of its filters undone."""
-        data = self.data[stream.start : self.stream_end(stream)]
+    def chunks(self, stream: Stream) -> Iterator[bytes]:
+        """A stream's bytes with all of its filters undone, a little at a time."""
+        end = self.stream_end(stream)
+        starts = range(stream.start, end, CHUNK_BYTES)
+        chunks = (self.data[at : min(at + CHUNK_BYTES, end)] for at in starts)
         settings = iter(self.get_list(stream, b"/DecodeParms"))
         for name in self.get_list(stream, b"/Filter"):
-            data = decode(data, self.get(name), self.get(next(settings, None)) or {})
-        return data
+            chunks = decode(chunks, self.get(name), self.get(next(settings, None)) or {})
+        return chunks
+
+    def decoded(self, stream: Stream) -> bytes:
+        """The same in one piece, of at most `MAX_INDEX_BYTES`."""
+        data = bytearray()
+        for chunk in self.chunks(stream):
+            data += chunk
+            if len(data) > MAX_INDEX_BYTES:
+                raise UnsupportedPdfError(f"a stream inflates to more than {MAX_INDEX_BYTES} bytes")
+        return bytes(data)
+
+    def contents(self, page: dict) -> list[Stream]:
+        """The streams that draw a page, in order."""
+        listed = map(self.get, self.get_list(page, b"/Contents"))
+        return [content for content in listed if isinstance(content, Stream)]
 
     def link_target(self, annotation: Any) -> Ref | None:
         """The page object that a link annotation names explicitly, if it does."""

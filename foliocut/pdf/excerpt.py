@@ -2,15 +2,20 @@
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from typing import Any
 
 from foliocut.pdf.document import Document, Page, Stream
-from foliocut.pdf.syntax import Ref, serialize
+from foliocut.pdf.syntax import GAP, REGULAR, PdfError, Ref, plain_name, serialize
 
 # Page entries that tie a page to structures of the whole document: articles and tagged content.
 _DOCUMENT_TIES = (b"/B", b"/StructParents")
 # Object types that would pull other pages, bookmarks or attachments into the excerpt.
 _FOREIGN_TYPES = (b"/Catalog", b"/Pages", b"/Page", b"/Outlines", b"/EmbeddedFile")
+# The entries under which a file specification holds its embedded files.
+_EMBEDDED_FILE_KEYS = {b"/F", b"/UF", b"/DOS", b"/Mac", b"/Unix"}
+_DRAWN_NAME = re.compile(rb"(/%b*+)%bDo" % (REGULAR, GAP))
+_DRAWN_NAME_REACH = 1024
 _VERSION = re.compile(rb"%PDF-\d\.\d")
 # Objects 1 and 2 are the excerpt's own catalog and page tree.
 _FIRST_COPIED = 3
@@ -40,12 +45,17 @@ def _object_bodies(document: Document, pages: list[Page]) -> Iterator[bytes]:
     numbers = {page.number: number for number, page in enumerate(pages, _FIRST_COPIED)}
     queue: list[Any] = [_detach(document, page, numbers) for page in pages]
     annotations = {item for page in queue for item in page.get(b"/Annots", ()) if type(item) is Ref}
+    fields = _ancestors(document, [item for page in queue for item in page.get(b"/Annots", ())])
+    own, prune = annotations | fields, partial(_without_attachments, document)
 
     def renumber(old: Ref) -> int:
         if old not in numbers:
             numbers[old] = _FIRST_COPIED + len(queue)
             value = document.get(old)
-            queue.append(value if old in annotations or not _is_foreign(value) else None)
+            if old in fields:
+                branches = document.get_list(value, b"/Kids")
+                value = value | {b"/Kids": [k for k in branches if type(k) is Ref and k in own]}
+            queue.append(value if old in own or not _is_foreign(value) else None)
         return numbers[old]
 
     kids = b" ".join(b"%d 0 R" % (_FIRST_COPIED + index) for index in range(len(pages)))
@@ -55,10 +65,12 @@ def _object_bodies(document: Document, pages: list[Page]) -> Iterator[bytes]:
     for value in queue:
         if isinstance(value, Stream):
             stored = document.data[value.start : document.stream_end(value)]
-            entries = serialize(value.entries | {b"/Length": len(stored)}, renumber)
-            yield b"%b\nstream\n%b\nendstream" % (entries, stored)
+            entries = _without_idle_forms(document, value) | {b"/Length": len(stored)}
+            yield b"%b\nstream\n%b\nendstream" % (serialize(entries, renumber, prune), stored)
+        elif isinstance(value, dict):
+            yield serialize(_without_idle_forms(document, value), renumber, prune)
         else:
-            yield serialize(value, renumber)
+            yield serialize(value, renumber, prune)
 
 
 def _detach(document: Document, page: Page, kept_pages: dict[int, int]) -> dict:
@@ -75,10 +87,83 @@ def _detach(document: Document, page: Page, kept_pages: dict[int, int]) -> dict:
     return entries | {b"/Parent": b"2 0 R"}
 
 
+def _ancestors(document: Document, annotations: list) -> set[Ref]:
+    """The form fields above the widgets among `annotations`."""
+    fields = set()
+    for node in map(document.get, annotations):
+        while isinstance(node, dict) and type(parent := node.get(b"/Parent")) is Ref:
+            node = document.get(parent)
+            is_branch = isinstance(node, dict) and b"/Kids" in node
+            if parent in fields or not is_branch or node.get(b"/Type") in _FOREIGN_TYPES:
+                break
+            fields.add(parent)
+    return fields
+
+
+def _without_idle_forms(document: Document, owner: dict | Stream) -> dict:
+    """The entries of a page, form or font, without the forms in its resources that it never draws.
+
+    Pages often share one list of resources, and a form in it may be all of a dropped page. If the
+    content cannot be decoded, every form stays, since the page may need it.
+    """
+    entries = owner.entries if isinstance(owner, Stream) else owner
+    listed = document.get(entries, b"/Resources", b"/XObject") if b"/Resources" in entries else None
+    if not isinstance(listed, dict):
+        return entries
+    forms = (name for name in listed if document.get(listed, name, b"/Subtype") == b"/Form")
+    idle = {plain_name(name): name for name in forms}
+    try:
+        pending = _drawing_streams(document, owner) if idle else []
+        while pending and idle:
+            for name in filter(idle.__contains__, _drawn_names(document, pending.pop())):
+                form = document.get(listed, idle.pop(name))
+                # A form without resources of its own draws with those of its owner.
+                if isinstance(form, Stream) and document.get(form, b"/Resources") is None:
+                    pending.append(form)
+    except PdfError:
+        return entries
+    if not idle:
+        return entries
+    kept = {name: item for name, item in listed.items() if plain_name(name) not in idle}
+    return entries | {b"/Resources": document.get(entries, b"/Resources") | {b"/XObject": kept}}
+
+
+def _drawing_streams(document: Document, owner: dict | Stream) -> list[Stream]:
+    glyphs = document.get(owner, b"/CharProcs")
+    own = map(document.get, glyphs.values()) if isinstance(glyphs, dict) else [owner]
+    return [*document.contents(owner), *(item for item in own if isinstance(item, Stream))]
+
+
+def _drawn_names(document: Document, content: Stream) -> Iterator[bytes]:
+    text = bytearray()
+    for chunk in document.chunks(content):
+        text += chunk
+        if len(text) > 64 * _DRAWN_NAME_REACH:
+            yield from map(plain_name, _DRAWN_NAME.findall(text))
+            del text[:-_DRAWN_NAME_REACH]
+    yield from map(plain_name, _DRAWN_NAME.findall(text))
+
+
+def _without_attachments(document: Document, entries: dict) -> dict:
+    """Cut associated and embedded files by their keys, unless a resource merely has that name."""
+    if b"/AF" not in entries and b"/EF" not in entries:
+        return entries
+
+    def embeds_file(value: Any) -> bool:
+        files = document.get(value, b"/EF")
+        return isinstance(files, dict) and files.keys() <= _EMBEDDED_FILE_KEYS
+
+    cut = [b"/EF", b"/RF"] if embeds_file(entries) else []
+    cut += [b"/AF"] if any(map(embeds_file, document.get_list(entries, b"/AF"))) else []
+    return {key: value for key, value in entries.items() if key not in cut}
+
+
 def _is_foreign(value: Any) -> bool:
-    """Whether an object belongs to the rest of the document, as any other annotation does."""
+    """Whether an object belongs to the rest of the document, as other annotations and fields do."""
     entries = value.entries if isinstance(value, Stream) else value
     if not isinstance(entries, dict):
         return False
     is_annotation = b"/Rect" in entries and b"/Subtype" in entries
-    return is_annotation or entries.get(b"/Type") in _FOREIGN_TYPES
+    is_named = type(entries.get(b"/T")) is bytes and (b"/V" in entries or b"/Kids" in entries)
+    is_field = is_named or type(entries.get(b"/FT")) is bytes
+    return is_annotation or is_field or entries.get(b"/Type") in _FOREIGN_TYPES

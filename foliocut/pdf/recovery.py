@@ -8,7 +8,7 @@ from typing import Any
 
 from foliocut.pdf.document import ENCRYPTED, INHERITED, Document, Page, Stream
 from foliocut.pdf.excerpt import excerpt
-from foliocut.pdf.syntax import PdfError, Ref, UnsupportedPdfError
+from foliocut.pdf.syntax import CutOffError, PdfError, Ref, UnsupportedPdfError
 
 _OBJECT = re.compile(rb"(?<!\d)\d{1,10}\s+\d{1,5}\s+obj")
 _FONT_CHOICE = re.compile(rb"(/\w++)\s++[\d.]++\s++Tf\b")
@@ -44,6 +44,11 @@ class RecoveredDocument(Document):
         missing = self._objects.keys() - self._places.keys()
         return self.method == "page_tree" and not missing and not self._incomplete
 
+    def chunks(self, stream: Stream) -> Iterator[bytes]:
+        """Of a stream that is cut off, the part that is there."""
+        with suppress(CutOffError):
+            yield from super().chunks(stream)
+
     def _read_index(self) -> None:
         self.data, position = self.data[:], 0
         while found := _OBJECT.search(self.data, position):

@@ -110,7 +110,8 @@ def _pages(heads: dict, streams: dict, number: int, inherited: list) -> list[Nai
         zlib.decompress(streams[part]) if b"/FlateDecode" in heads[part] else streams[part]
         for part in _numbers(rb"/Contents\s*(\[[^\]]*|\d+ 0 R)", head)
     )
-    images = sum(len(streams[image]) for image in _numbers(rb"/XObject\s*<<([^>]*)", resources))
+    listed = _numbers(rb"/XObject\s*<<([^>]*)", resources)
+    images = sum(len(streams[item]) for item in listed if b"/Image" in heads[item])
     targets = tuple(
         target
         for annotation in _numbers(rb"/Annots\s*\[([^\]]*)", head)

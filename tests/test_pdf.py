@@ -113,8 +113,8 @@ def test_an_encrypted_file_is_unsupported():
     assert examine_file(pdfs.encrypted())["error"] == "Unsupported PDF: the file is encrypted"
 
 
-def test_a_stream_that_inflates_too_far_fails_only_its_file(monkeypatch):
-    monkeypatch.setattr(syntax, "MAX_DECODED_BYTES", 500)
+def test_an_index_that_inflates_too_far_fails_only_its_file(monkeypatch):
+    monkeypatch.setattr("foliocut.pdf.document.MAX_INDEX_BYTES", 500)
     assert examine_file(pdfs.plain(50, "stream"))["error"].startswith("Unsupported PDF: ")
 
 
@@ -138,6 +138,47 @@ def test_a_copy_holds_its_pages_and_nothing_else(layout):
     assert first.link_targets == (second.number,)
 
 
+@layouts
+def test_a_copy_has_only_the_forms_that_its_pages_draw(layout):
+    built, form = pdfs.objects(12), b"/Subtype /Form /BBox [0 0 9 9] "
+    names = b" ".join(b"/P%d %d 0 R" % (number, 200 + number) for number in range(1, 13))
+    built[2] = pdfs.with_entries(built[2], b"/Resources 4 0 R")
+    built[4] = b"<< /Font << /F1 3 0 R >> /XObject << %b /Im 5 0 R /Lo-go 6 0 R >> >>" % names
+    built[5] = pdfs.stream(b"\xff" * 40, b"/Subtype /Image /Width 8 /Height 5")
+    built[6] = pdfs.stream(b"(a logo) Tj", form + b"/Resources 4 0 R")
+    for number in range(1, 13):
+        drawing = b"(/P11) Tj /P%d %% a comment\nDo" % number
+        built[pdfs.page_object(number) + 1] = pdfs.stream(drawing, deflate=True)
+        built[200 + number] = pdfs.stream(pdfs.page_text(number) + b" /Lo#2Dgo Do", form)
+    original = pdfs.assemble(built, layout)
+    copy = cut(original, 10)
+    assert [number for number in range(1, 13) if pdfs.page_text(number) in copy] == [*range(1, 11)]
+    assert b"a logo" in copy and texts(copy) == texts(original)[:10]
+    assert [page.image_bytes for page in naive_pdf.read(copy).pages] == [40] * 10
+
+
+def test_a_copy_has_no_values_of_fields_on_dropped_pages():
+    built, widget = pdfs.objects(2), b"<< /Subtype /Widget /Rect [0 0 9 9] /Parent %d 0 R %b >>"
+    built[4] = b"<< /T (person) /Kids [5 0 R 6 0 R] >>"
+    built[5] = b"<< /T (name) /FT /Tx /V (a kept value) /Parent 4 0 R /Kids [7 0 R] >>"
+    built[6] = b"<< /T (income) /FT /Tx /V (a dropped value) /Parent 4 0 R /Kids [8 0 R] >>"
+    built[7] = widget % (5, b"/A << /S /ResetForm /Fields [6 0 R] >>")
+    built[8] = widget % (6, b"")
+    for number, annotation in ((102, 7), (104, 8)):
+        built[number] = pdfs.with_entries(built[number], b"/Annots [%d 0 R]" % annotation)
+    copy = cut(pdfs.assemble(built), 1)
+    assert b"a kept value" in copy and b"dropped" not in copy and texts(copy) == [pdfs.page_text(1)]
+
+
+def test_a_copy_has_no_associated_files_but_keeps_resources_of_those_names():
+    built = pdfs.objects(1) | {4: pdfs.stream(b"an untyped attachment")}
+    built[5] = b"<< /F (notes.txt) /EF << /F 4 0 R >> >>"
+    launch = b"<< /Subtype /Link /Rect [0 0 9 9] /A << /S /Launch /F 5 0 R >> >>"
+    entries = b"/AF [5 0 R] /Annots [%b] /Resources << /Font << /AF 3 0 R /EF 3 0 R >> >>" % launch
+    copy = cut(pdfs.assemble(built | {102: pdfs.with_entries(built[102], entries)}), 1)
+    assert b"attachment" not in copy and (copy.count(b"/AF"), copy.count(b"/EF")) == (1, 1)
+
+
 def test_a_copy_has_an_exact_xref_table():
     copy = cut(pdfs.rich(), 10)
     table = copy[int(copy.rpartition(b"startxref")[2].split()[0]) :].splitlines(keepends=True)
