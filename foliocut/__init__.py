@@ -5,11 +5,12 @@ from foliocut.functions.paths import flat_destination, tree_destination
 from foliocut.operators.listed import once_per_file
 from foliocut.operators.process import process, profile, trim
 from foliocut.records import PROFILE, PROFILE_AND_TRIM
-from foliocut.sources.folders import list_folder, watch_folder
+from foliocut.sources.folders import list_folder
 from foliocut.sources.store import FileStore
 from foliocut.streaming.fleet import Fleet
 from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import IngestJob
+from foliocut.streaming.profiles import NoticeIngest
 
 __all__ = [
     "PROFILE",
@@ -18,6 +19,7 @@ __all__ = [
     "Fleet",
     "Ingest",
     "IngestJob",
+    "NoticeIngest",
     "flat_destination",
     "list_folder",
     "once_per_file",
@@ -26,5 +28,4 @@ __all__ = [
     "profile",
     "tree_destination",
     "trim",
-    "watch_folder",
 ]

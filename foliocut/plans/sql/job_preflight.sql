@@ -4,8 +4,13 @@ WITH filled AS (
                       coalesce(mode, 'profile') AS mode),
            concat_ws('.', job.catalog, source_schema, source_volume) AS source,
            concat_ws('.', job.catalog, dest_schema, dest_volume) AS target,
-           concat_ws('/', 'file:/Volumes', job.catalog, dest_schema, dest_volume,
-                     nullif(trim(dest_subfolder, '/'), '')) AS folder
+           'file:/Volumes/' || array_to_string(list_transform(
+               [job.catalog, dest_schema, dest_volume],
+               lambda name: regexp_replace(replace(name, '/', '%2F'), '^\.', '%2E')), '/')
+           || list_reduce(string_split(concat('/', dest_subfolder), '/'), lambda above, segment:
+               CASE WHEN segment IN ('', '.') THEN above
+                    WHEN segment != '..' THEN above || '/' || segment
+                    WHEN above != '' THEN regexp_replace(above, '/[^/]*$', '') END) AS folder
     FROM job_settings AS job
 ), jobs AS (
     SELECT *,
@@ -45,5 +50,9 @@ WITH filled AS (
     FROM work
     GROUP BY job_id
 )
-SELECT job_id, rejection, counts.* EXCLUDE (job_id)
+SELECT job_id, rejection, counts.* EXCLUDE (job_id),
+       CASE WHEN rejection IS NULL
+            THEN mode = 'profile_and_trim' AND folder IS NULL END AS leaves_volume,
+       CASE WHEN rejection IS NULL THEN 1 < count(*) FILTER (WHERE rejection IS NULL)
+            OVER (PARTITION BY jobs.catalog, dest_schema, dest_metadata_table) END AS shares_table
 FROM jobs LEFT JOIN counts USING (job_id)

@@ -19,6 +19,8 @@ RECORD_TYPES = {
 }
 RECORD_COLUMNS = tuple(RECORD_TYPES)
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+# A job's metadata table names the time as Spark's file listing does.
+TABLE_SCHEMA = RECORD_SCHEMA.replace("modification_time", "modificationTime")
 
 # A history gathers the records of many jobs. ATTEMPT_ORDER orders its rows from old to new, and
 # rows that are equal in those columns are copies of one attempt.

@@ -108,6 +108,14 @@ def write_file(location: str, pieces: Iterable[bytes]) -> None:
         raise
 
 
+def move_file(location: str, target: str) -> None:
+    """Move a file within its file system, unless an earlier attempt has taken it away already."""
+    (system, path), (_, new_path) = resolve(location), resolve(target)
+    system.create_dir(new_path.rpartition("/")[0], recursive=True)
+    with suppress(FileNotFoundError):
+        system.move(path, new_path)
+
+
 class BlockReader:
     """An open file that can be measured, sliced and searched like `bytes`, in bounded memory."""
 
@@ -155,7 +163,10 @@ def _remote_entries(system: fs.FileSystem, path: str, location: str) -> Iterator
 
 
 def _local_entry(path: str) -> Iterator[Entry]:
-    """A folder that is locked or leads in a circle counts as a file, so that it gets a record."""
+    """A folder that cannot be entered counts as a file, so that it gets a record.
+
+    It may be locked, lead in a circle, or have a name that is not UTF-8, which no row can hold.
+    """
     with suppress(FileNotFoundError):
         found = os.lstat(path)
         circular = False
@@ -165,7 +176,7 @@ def _local_entry(path: str) -> Iterator[Entry]:
             circular = any(os.path.samestat(found, above.stat()) for above in Path(path).parents)
         if not stat.S_ISDIR(found.st_mode):
             yield _entry(f"file:{path}", found.st_mtime_ns, found.st_size)
-        elif circular or not os.access(path, os.R_OK | os.X_OK):
+        elif circular or _as_text(path) != path or not os.access(path, os.R_OK | os.X_OK):
             yield _entry(f"file:{path}", found.st_mtime_ns, found.st_size or 1)
         else:
             yield _entry(f"file:{path}")
@@ -173,8 +184,12 @@ def _local_entry(path: str) -> Iterator[Entry]:
 
 def _entry(location: str, nanos: int | None = None, length: int | None = None) -> Entry:
     """Times are cut to milliseconds, as in Spark's own listings, so that ids agree with those."""
-    text = os.fsencode(location).decode(errors="replace")
-    return Entry(None if nanos is None else nanos // 10**6 * 1000, text, length)
+    return Entry(None if nanos is None else nanos // 10**6 * 1000, _as_text(location), length)
+
+
+def _as_text(location: str) -> str:
+    """Bytes that are not UTF-8 are spelled out, so that different names stay different."""
+    return os.fsencode(location).decode(errors="backslashreplace")
 
 
 @lru_cache(maxsize=64)

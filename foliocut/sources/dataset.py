@@ -9,6 +9,11 @@ from foliocut.sources.hadoop import HadoopPath
 STORED_FILE_SCHEMA = (
     "path string, volume string, modification_time timestamp, length bigint, content binary"
 )
+_SETTINGS_SCHEMA = (
+    "job_id bigint, catalog string, source_schema string, source_volume string, "
+    "dest_schema string, dest_volume string, dest_subfolder string, "
+    "dest_metadata_table string, trim_to_pages string, mode string"
+)
 SCHEMAS = {
     "source_files": STORED_FILE_SCHEMA,
     "trimmed_copies": STORED_FILE_SCHEMA,
@@ -17,11 +22,8 @@ SCHEMAS = {
         "notice_id bigint, noticed_at timestamp, volume string, path string, "
         "modification_time timestamp, length bigint"
     ),
-    "job_settings": (
-        "job_id bigint, catalog string, source_schema string, source_volume string, "
-        "dest_schema string, dest_volume string, dest_subfolder string, "
-        "dest_metadata_table string, trim_to_pages string, mode string"
-    ),
+    "job_settings": _SETTINGS_SCHEMA,
+    "planned_jobs": _SETTINGS_SCHEMA,
     "storage_volumes": (
         "volume string, catalog_name string, schema_name string, volume_name string, "
         "read_only boolean"

@@ -2,10 +2,9 @@
 
 Listings leave out empty files, files whose name or subfolder starts with "." or "_", and files
 that vanish while they are being listed. To have those reported too, hand the operators a table of
-paths instead.
+paths instead. A folder that cannot be entered is listed as if it were a file, so it gets a record.
 """
 
-import os
 import time
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -18,17 +17,11 @@ from pyspark.sql import functions as F
 
 from foliocut.session import scratch_folder, ship_package
 from foliocut.sources import blobs
-from foliocut.sources.dataset import file_stream
-from foliocut.sources.hadoop import GLOB_CHARACTER, HadoopPath, reads_unicode_names
+from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tasks import spread_paths
 
 LISTING_SCHEMA = "modification_time timestamp, path string, length bigint"
-# Spark's file stream looks up a batch's paths in one thread, and all of them once more for each
-# name that has a glob character, as "report [final].pdf" does. These two limits keep that cheap.
-MAX_PATH_LOOKUPS = 25_000
-WATCHED_FILES_PER_BATCH = 1000
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY_TYPE = pa.struct(
     {"modification_time": pa.timestamp("us", "UTC"), "path": pa.string(), "length": pa.int64()}
 )
@@ -36,61 +29,6 @@ _ENTRIES_PER_BATCH = 10_000
 _FIRST_PASS_SECONDS = 0.5
 
 
-def watch_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Spark's own file stream over a folder: one row per path that appears in it.
-
-    It lists and remembers every path in a single process, so it is for folders that have a
-    `small_listing`. Larger ones are followed by `streaming.discovery.ListingFeed`.
-    It runs much faster in a session that has `lookup_settings`.
-    """
-    root = HadoopPath(spark, folder)
-    files = (
-        file_stream(spark, max_files or WATCHED_FILES_PER_BATCH)
-        .format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        .load(root.pattern)
-    )
-    # Spark hides such names by itself, except those that also hold an "=".
-    below_root = F.substr("path", F.lit(len(root.uri.rstrip("/")) + 1))
-    return files.where(~below_root.rlike("/[._]")).select(
-        F.col("modificationTime").alias("modification_time"), "path", "length"
-    )
-
-
-def lookup_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that keep a file stream from starting a task for every path that it looks up."""
-    tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
-
-
-def small_listing(spark: SparkSession, folder: str) -> list[blobs.Entry] | None:
-    """The files of a tree that `watch_folder` copes with. None as soon as it proves too large.
-
-    Object stores never qualify, since every lookup is a request there. Nor does a tree with locked
-    folders or circular links, or with names that the JVM cannot spell in its locale.
-    """
-    root = HadoopPath(spark, folder).uri
-    if not root.startswith("file:"):
-        return None
-    any_name = reads_unicode_names(spark)
-    pending, files, paths, glob_paths = [root], [], 0, 0
-    while pending:
-        for entry in blobs.entries(pending.pop()):
-            paths += 1
-            glob_paths += bool(GLOB_CHARACTER.search(entry.path))
-            legible = any_name or entry.path.isascii()
-            if paths * (1 + glob_paths) > MAX_PATH_LOOKUPS or not legible:
-                return None
-            if entry.length is None:
-                pending.append(entry.path)
-            elif os.path.isfile(entry.path.removeprefix("file:")):
-                files.append(entry)
-            else:
-                return None
-    return files
-
-
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files now in `folder` and its subfolders, spread over tasks for opening."""
     return spread_paths(walk(spark, folder, scratch_folder(spark, "listing")))

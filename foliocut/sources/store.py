@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, groupby
 from operator import itemgetter
 from urllib.parse import unquote
@@ -24,6 +25,8 @@ _SPLIT_BYTES = 2**27
 # A job may want only a few files, and each of its tasks costs something even when it is empty.
 _MAX_TASKS = 50_000
 _DECODED_ROWS = 32
+# A stream commits a large store in steps, so that a failure costs only the step that it hits.
+_PARTS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class FileStore:
 
     A job that needs every file scans `files`. A job that needs some joins the light `listing`
     with whatever selects them, and hands what is left, after `arrange`, to `profile` or `trim`.
+    An object measures the store once; make a new one to size tasks for a store that has grown.
     """
 
     spark: SparkSession
@@ -51,10 +55,11 @@ class FileStore:
         """Every file with its `content`."""
         return self._spread(self._scan())
 
-    def stream(self, max_parts: int | None = None, keeps_growing: bool = False) -> DataFrame:
-        """Every file with its `content`, as a stream of the store's Parquet parts."""
-        parts = stream_parquet(self.spark, self.location, STORED_FILE_SCHEMA, max_parts)
-        return parts if keeps_growing or max_parts else self._spread(parts)
+    def stream(self) -> DataFrame:
+        """Every file without its bytes, but with `stored_at`, as a stream of the Parquet parts."""
+        parts = stream_parquet(self.spark, self.location, STORED_FILE_SCHEMA, _PARTS_PER_BATCH)
+        place = "struct(_metadata.file_path AS part, _metadata.row_index AS row) AS stored_at"
+        return parts.selectExpr("modification_time", "path", "length", place)
 
     def listing(self) -> DataFrame:
         """Every file without its bytes, but with `stored_at`, which says where they lie."""
@@ -74,8 +79,8 @@ class FileStore:
         return dealt.sortWithinPartitions("stored_at")
 
     def tasks(self) -> int:
-        """The number of tasks that suits the store's present size."""
-        size, cores = self._size(), self.spark.sparkContext.defaultParallelism
+        """The number of tasks that suits the store's size."""
+        size, cores = self._size, self.spark.sparkContext.defaultParallelism
         return max(min(cores, size // _MIN_TASK_BYTES + 1), min(size // _SPLIT_BYTES, _MAX_TASKS))
 
     def _spread(self, files: DataFrame) -> DataFrame:
@@ -83,8 +88,9 @@ class FileStore:
         return in_tasks(files, self.tasks()) if self._is_small() else files
 
     def _is_small(self) -> bool:
-        return self._size() < _MIN_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
+        return self._size < _MIN_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
 
+    @cached_property
     def _size(self) -> int:
         return HadoopPath(self.spark, self.location).size()
 

@@ -5,9 +5,9 @@ these tables need a file system whose renames are atomic, just as streaming chec
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,32 +27,46 @@ class AppendTable:
     batch jobs can append side by side.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, max_part_rows: int = 0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        max_part_rows: int = 0,
+        partition_by: Sequence[str] = (),
+    ):
         """`max_part_rows` caps the rows of each Parquet part; 0 leaves their size to Spark."""
         self.spark = spark
         self.folder = HadoopPath(spark, location)
         self.schema = StructType.fromDDL(schema)
-        self._max_part_rows = max_part_rows
+        self._max_part_rows, self._partition_by = max_part_rows, list(partition_by)
 
     def append(
         self,
         rows: DataFrame,
         commit: str | None = None,
         before_commit: Callable[[], None] | None = None,
+        *,
+        unless_empty: bool = False,
     ) -> str:
         """Add `rows` and return the commit's name. If it exists, they are not even computed.
 
-        `before_commit` is called once the rows are written, and can veto them by raising.
+        `before_commit` is called once the rows are written, and can veto them by raising. With
+        `unless_empty`, no rows make no commit.
         """
         commit = commit or uuid.uuid4().hex
         if self.has_commit(commit):
             return commit
-        writer = rows.to(self.schema).write.option("maxRecordsPerFile", self._max_part_rows)
+        rows, seen = rows.to(self.schema), Observation()
+        if unless_empty:
+            rows = rows.observe(seen, F.count("*").alias("rows"))
+        writer = rows.write.option("maxRecordsPerFile", self._max_part_rows)
         with self.folder.temporary_child(".draft") as draft:
-            writer.parquet(draft.uri)
+            writer.parquet(draft.uri, partitionBy=self._partition_by or None)
             if before_commit:
                 before_commit()
-            draft.rename(self._commit_folder(commit))
+            if not unless_empty or seen.get["rows"]:
+                draft.rename(self._commit_folder(commit))
         return commit
 
     def has_commit(self, commit: str) -> bool:
@@ -77,6 +91,11 @@ class AppendTable:
         """The rows of one commit."""
         return self.spark.read.schema(self.schema).parquet(self._commit_folder(commit).pattern)
 
+    def read_commits(self, prefix: str) -> DataFrame:
+        """The rows of the commits whose names start with `prefix`. There must be some."""
+        folders = f"{self._commit_folder(prefix).pattern}*"
+        return self.spark.read.schema(self.schema).parquet(folders)
+
     def register(self, name: str) -> None:
         """Enter the table in the catalog, so that SQL and `spark.read.table` find it by name."""
         if self.spark.catalog.tableExists(name):
@@ -87,6 +106,12 @@ class AppendTable:
             name, self.folder.uri, "parquet", self.schema, recursiveFileLookup="true"
         )
 
+    def read_as(self, name: str) -> DataFrame:
+        """The rows committed so far, read through the catalog, where it is entered if need be."""
+        self.register(name)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.read.table(name)
+
     def _require_own(self, name: str) -> None:
         details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
         location = details.where(F.col("col_name") == "Location").first()
@@ -117,6 +142,7 @@ class UpsertTable:
         self.spark = spark
         self.folder = HadoopPath(spark, location)
         self._schema, self._merge, self._fold_after = schema, merge, fold_after
+        self._reached: int | None = None
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> bool:
         """Merge in `changes`, which hold one row per key. False if `token` was just applied."""
@@ -149,11 +175,14 @@ class UpsertTable:
         return commits[-1].partition("-")[2] if commits else None
 
     def _current(self) -> tuple[int, list[str]]:
-        for name in reversed(self.folder.children()):
-            generation = int(name.removeprefix("generation-"))
-            if commits := self._generation(generation).commits():
-                return generation, commits
-        return 0, []
+        """The newest generation that has commits. Older ones are listed only the first time."""
+        if self._reached is None:
+            # The last folder may be left of a fold that failed, so the search starts before it.
+            names = self.folder.children()[-2:]
+            self._reached = int(names[0].removeprefix("generation-")) if names else 0
+        while self._generation(self._reached + 1).commits():
+            self._reached += 1
+        return self._reached, self._generation(self._reached).commits()
 
     def _generation(self, number: int) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder.uri}/generation-{number:09d}", self._schema)

@@ -30,8 +30,14 @@ def spread_paths(paths: DataFrame) -> DataFrame:
 
 
 def in_tasks(scan: DataFrame, tasks: int) -> DataFrame:
-    """Deal the files of a scan out to that many tasks, without a shuffle if one is enough."""
-    return scan.repartition(tasks, "path") if tasks > 1 else scan.coalesce(1)
+    """Deal the files of a scan out to that many tasks, without a shuffle if one is enough.
+
+    Files that are `stored_at` a place in a file store are dealt in stretches, as they lie there.
+    """
+    if "stored_at" not in scan.columns:
+        return scan.repartition(tasks, "path") if tasks > 1 else scan.coalesce(1)
+    dealt = scan.repartitionByRange(tasks, "stored_at") if tasks > 1 else scan.coalesce(1)
+    return dealt.sortWithinPartitions("stored_at")
 
 
 def gathered(results: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def start_batches(
     A batch that is replayed after a crash has the same token again. No other batch has, not even
     after the checkpoint was removed, because the token holds a random name kept inside it.
     """
-    writer = writer_name(checkpoint)
+    writer = _writer_name(checkpoint)
     trigger = (
         {"availableNow": True}
         if poll_seconds is None
@@ -36,7 +36,7 @@ def start_batches(
     )
 
 
-def writer_name(checkpoint: HadoopPath) -> str:
+def _writer_name(checkpoint: HadoopPath) -> str:
     """The random name with which the tokens of a checkpoint's batches start."""
     name_file = checkpoint / "writer_name"
     if not name_file.exists():

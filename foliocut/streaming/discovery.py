@@ -1,115 +1,106 @@
-"""Follow a folder tree of any size as a stream of its files."""
+"""The streams that bring files to an ingest. Their rows say where files are, and hold no bytes."""
 
 import threading
 import time
-import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foliocut.session import temporary_folder
+from foliocut.operators.groups import latest_rows
+from foliocut.session import materialize, temporary_folder
 from foliocut.sources.dataset import file_stream
-from foliocut.sources.folders import LISTING_SCHEMA, small_listing, walk
+from foliocut.sources.folders import LISTING_SCHEMA
 from foliocut.sources.hadoop import HadoopPath
-from foliocut.sources.tables import AppendTable
-from foliocut.sources.tasks import gathered, tasks_for, workload
+from foliocut.sources.tables import AppendTable, UpsertTable
+from foliocut.sources.tasks import gathered
 
 _MAX_ROWS_PER_PART = 100_000
-# A larger backlog is committed in steps, so that a failure costs only the step that it hits.
-_DEFAULT_FILES_PER_BATCH = 10_000_000
 
 
-def suits_file_stream(spark: SparkSession, folder: str, notes: HadoopPath) -> bool:
-    """Whether Spark's own file stream would find every new file of `folder`, and in good time.
+def read_inventory(spark: SparkSession, location: str) -> DataFrame:
+    """The files that a Parquet table of `LISTING_SCHEMA` names, each once and as last listed.
 
-    That stream gives no row for an empty file, yet never looks at it again. So empty files are
-    noted in `notes`, and one that has been filled since rules the stream out.
+    Object stores publish such tables, and reading one is parallel however flat the folders are.
     """
-    files = small_listing(spark, folder)
-    if files is None:
-        return False
-    lengths = {uuid.uuid5(uuid.NAMESPACE_URL, file.path).hex: file.length for file in files}
-    once_empty = set(notes.children())
-    for name in lengths.keys() - once_empty:
-        if lengths[name] == 0:
-            (notes / name).write_bytes(b"")
-    return not any(map(lengths.get, once_empty))
+    rows = spark.read.schema(LISTING_SCHEMA).parquet(HadoopPath(spark, location).pattern)
+    listed = rows.where(F.col("path").isNotNull() & (F.col("length") > 0))
+    return latest_rows(listed, ["path"], ["modification_time"]).select(*rows.columns)
 
 
 class ListingFeed:
-    """A table with one row per path that a folder has ever shown, and a file stream over it.
+    """Every path that a source has ever shown, delivered once as part of a stream.
 
-    Executors list the tree and an anti-join finds the new paths, so no single process lists or
-    remembers the files. The stream tracks only the table's Parquet parts.
+    Executors list the source and an anti-join finds the new paths, so no single process lists or
+    remembers the files. A run that drains the source lists it once, into a backlog table that a
+    file stream works off. A run that polls lists it on each of Spark's triggers, and adds what
+    has arrived to that trigger's batch. Arrivals are kept in a table that folds its old commits,
+    so a trigger costs the same after any number of deliveries.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        location: str,
-        max_files: int | None = None,
-        ignored: DataFrame | None = None,
+        self, list_files: Callable[[str], DataFrame], state: HadoopPath, max_files: int, polls: bool
     ):
-        """`max_files` caps the stream's batches. The paths in `ignored` never enter the feed."""
-        self.spark, self._folder, self._ignored = spark, folder, ignored
-        self._max_files = max_files or _DEFAULT_FILES_PER_BATCH
-        self._part_rows = min(self._max_files, _MAX_ROWS_PER_PART)
-        self._table = AppendTable(spark, location, LISTING_SCHEMA, self._part_rows)
-
-    def discover(self) -> tuple[int, int]:
-        """List the folder and add the paths that are new. Returns their number and their bytes."""
-        known = self._table.read().select("path")
-        if self._ignored is not None:
-            known = known.union(self._ignored.select("path"))
-        with temporary_folder(self.spark, "listing") as work_dir:
-            new = walk(self.spark, self._folder, work_dir).join(known, "path", "left_anti")
-            files, total_bytes = workload(new)
-            if files:
-                self._table.append(gathered(new))
-        return files, total_bytes
-
-    def open(self, keeps_growing: bool) -> tuple[DataFrame, int | None]:
-        """Discover once. Returns the stream, and the number of tasks that suits its batches.
-
-        That is None if later deliveries, or what an earlier run has left over, make them differ.
-        """
-        self._table.folder.make_folder()
-        alike = not keeps_growing and not self._table.commits()
-        files, total_bytes = self.discover()
-        batch = min(files, self._max_files)
-        tasks = tasks_for(self.spark, batch, total_bytes * batch // max(files, 1))
-        stream = (
-            file_stream(self.spark, self._max_files // self._part_rows)
-            .schema(LISTING_SCHEMA)
-            .parquet(self._table.folder.pattern, recursiveFileLookup=True)
+        """`list_files` is given a folder to work in. `max_files` caps the backlog's batches."""
+        self.spark, self._list_files = state.spark, list_files
+        self._max_files, self._polls = max_files, polls
+        self._part_rows = min(max_files, _MAX_ROWS_PER_PART)
+        backlog, arrivals = (state / "listing").uri, (state / "arrivals").uri
+        self._backlog = AppendTable(self.spark, backlog, LISTING_SCHEMA, self._part_rows)
+        self._arrivals = UpsertTable(
+            self.spark, arrivals, f"{LISTING_SCHEMA}, token string", merge=lambda rows: rows
         )
-        return stream, tasks if alike else None
-
-
-class Poller:
-    """Repeats a feed's discovery in the background, at every multiple of `seconds` on the clock."""
-
-    def __init__(self, feed: ListingFeed, seconds: float, last_look: float):
-        """`last_look` is the Unix time at which the feed's latest discovery began."""
-        self.last_look = last_look
-        self._stopped = threading.Event()
-        self._thread = ThreadPoolExecutor(1)
-        self._polling = self._thread.submit(
-            inheritable_thread_target(feed.spark)(self._poll), feed, seconds
+        # A polling run has the whole backlog after one batch, or two if the first is a replay.
+        self._batches_with_backlog = 2 if self._backlog.commits() else 0
+        self._looking, self._stopped = threading.Lock(), False
+        self.served_as_of = 0.0
+
+    def open(self) -> DataFrame:
+        """The stream, whose batches go to `serve`."""
+        self._backlog.folder.make_folder()
+        if not self._polls:
+            with self._new_files() as (new, _):
+                self._backlog.append(new, unless_empty=True)
+        backlog = (
+            file_stream(self.spark, None if self._polls else self._max_files // self._part_rows)
+            .schema(LISTING_SCHEMA)
+            .parquet(self._backlog.folder.pattern, recursiveFileLookup=True)
         )
-
-    def raise_if_failed(self) -> None:
-        if self._polling.done():
-            self._polling.result()
-
-    def stop(self) -> None:
-        self._stopped.set()
-        self._thread.shutdown()
-
-    def _poll(self, feed: ListingFeed, seconds: float) -> None:
-        while not self._stopped.wait(-time.time() % seconds) and threading.main_thread().is_alive():
-            began = time.time()
-            feed.discover()
-            self.last_look = began
+        # Spark skips a trigger if no source has news. This one always has, and adds no rows.
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return backlog.unionByName(clock.select().where("false"), allowMissingColumns=True)
+
+    def serve(self, ingest: Callable[[DataFrame, str], None], batch: DataFrame, token: str) -> None:
+        """Call `ingest` with all files of a batch. A replayed batch has its arrivals again."""
+        began = time.time()
+        with self._looking:
+            if self._polls and not self._stopped and self._arrivals.last_token() != token:
+                self._note_arrivals(token)
+            has_arrivals = self._arrivals.last_token() == token
+        if has_arrivals:
+            arrived = self._arrivals.read().where(F.col("token") == token)
+            ingest(batch.unionByName(arrived.drop("token")), token)
+        elif self._batches_with_backlog or not self._polls:
+            ingest(batch, token)
+        self._batches_with_backlog = max(self._batches_with_backlog - 1, 0)
+        if not self._batches_with_backlog:
+            self.served_as_of = began
+
+    def stop_polling(self) -> None:
+        """Begin no further listing, and wait for the one that is under way."""
+        self._stopped = True
+        with self._looking:
+            return
+
+    def _note_arrivals(self, token: str) -> None:
+        with self._new_files() as (new, work_dir):
+            arrived = materialize(new.withColumn("token", F.lit(token)), f"{work_dir}/new")
+            if not arrived.isEmpty():
+                self._arrivals.upsert(arrived, token)
+
+    @contextmanager
+    def _new_files(self) -> Iterator[tuple[DataFrame, str]]:
+        known = self._backlog.read().select("path").union(self._arrivals.read().select("path"))
+        with temporary_folder(self.spark, "listing") as work_dir:
+            yield gathered(self._list_files(work_dir).join(known, "path", "left_anti")), work_dir

@@ -3,27 +3,28 @@
 import hashlib
 import logging
 import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from foliocut.functions.outcomes import failed
+from foliocut.functions.outcomes import failed, pages_kept
 from foliocut.plans.settings import check_settings
 from foliocut.records import HISTORY_SCHEMA
-from foliocut.session import default_settings
+from foliocut.session import materialize
 from foliocut.sources.dataset import read_table
-from foliocut.sources.folders import lookup_settings
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import no_rows
 from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import IngestJob
 
-# Each job is a streaming query of its own, so the settings have to fit in one process.
-MAX_JOBS = 1000
+# The tables of this many jobs are read in one plan.
+_JOBS_PER_PLAN = 200
 
 _log = logging.getLogger(__name__)
 
@@ -35,6 +36,9 @@ class Fleet:
     `prefix` + catalog + "__" + schema. Copies keep only their base names. With `store_root`,
     volumes are read from file stores laid out the same way below it, not from folders of files.
 
+    `check_settings` alone decides which jobs are accepted, as it does for the preflight. A job
+    whose subfolder leads out of its volume runs, and each of its copies is a failed write.
+
     Attributes:
         ingests: The accepted jobs by their id.
         volumes: The volume that each accepted job reads.
@@ -56,14 +60,12 @@ class Fleet:
         self.ingests: dict[int, Ingest] = {}
         self.volumes: dict[int, str] = {}
         self.rejections: dict[int, str] = {}
-        rows = check_settings(settings, volumes).orderBy("job_id").take(MAX_JOBS + 1)
-        if len(rows) > MAX_JOBS:
-            raise ValueError(f"a fleet runs at most {MAX_JOBS} jobs; split the settings table")
-        for row in rows:
-            try:
+        self._tables: set[str] = set()
+        for row in check_settings(settings, volumes).orderBy("job_id").toLocalIterator():
+            if row.rejection:
+                self.rejections[row.job_id] = row.rejection
+            else:
                 self._admit(row)
-            except ValueError as rejection:
-                self.rejections[row.job_id] = str(rejection)
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str, root: str, **options) -> "Fleet":
@@ -77,9 +79,7 @@ class Fleet:
             _log.warning("job %s is rejected: %s", job_id, rejection)
         self._claim_tables()
         in_thread = inheritable_thread_target(self.spark)
-        # Held for all jobs, or the first to end would take the settings away from the others.
-        shared_settings = default_settings(self.spark, lookup_settings(self.spark))
-        with shared_settings, ThreadPoolExecutor(concurrency) as pool:
+        with ThreadPoolExecutor(concurrency) as pool:
             runs = {
                 job_id: pool.submit(in_thread(ingest.run))
                 for job_id, ingest in self.ingests.items()
@@ -92,7 +92,7 @@ class Fleet:
         """Per job, why it is rejected or else the totals of its metadata table.
 
         `errors` counts the files that are not readable, and `failed_copies` those that are but
-        whose copy could not be written.
+        whose copy could not be written. `pages_kept` counts the pages within the limit of both.
         """
         jobs = dict.fromkeys(self.ingests) | self.rejections
         verdicts = self.spark.createDataFrame(
@@ -100,22 +100,24 @@ class Fleet:
             "job_id bigint, rejection string",
         )
         nothing = no_rows(
-            self.spark, "job_id bigint, total_pages int, pages_after_trim int, error string"
+            self.spark, "job_id bigint, page_limit int, total_pages int, error string"
         )
         tables = (
-            ingest.table.read().selectExpr(f"{job_id}L", *nothing.columns[1:])
+            ingest.table.read().selectExpr(
+                f"{job_id}L", f"{ingest.job.max_pages * ingest.job.trims}", "total_pages", "error"
+            )
             for job_id, ingest in self.ingests.items()
         )
         readable = F.col("total_pages").isNotNull()
         totals = (
-            reduce(DataFrame.union, tables, nothing)
+            _combined(nothing, tables)
             .groupBy("job_id")
             .agg(
                 F.count("*").alias("files"),
                 F.count_if(~readable).alias("errors"),
                 F.count_if(readable & failed()).alias("failed_copies"),
                 F.sum("total_pages").alias("pages"),
-                F.sum("pages_after_trim").alias("pages_kept"),
+                F.sum(pages_kept(F.col("page_limit"))).alias("pages_kept"),
             )
         )
         accepted = F.col("rejection").isNull()
@@ -126,34 +128,30 @@ class Fleet:
 
     def history(self) -> DataFrame:
         """The records of all jobs as one history, the input of the audits and reports."""
-        history = no_rows(self.spark, HISTORY_SCHEMA)
-        for job_id, ingest in self.ingests.items():
-            origin = {"volume": F.lit(self.volumes[job_id]), "job_id": F.lit(job_id)}
-            history = history.union(ingest.history().withColumns(origin).to(history.schema))
-        return history
+        nothing = no_rows(self.spark, HISTORY_SCHEMA)
+        histories = (
+            ingest.history()
+            .withColumns({"volume": F.lit(self.volumes[job_id]), "job_id": F.lit(job_id)})
+            .to(nothing.schema)
+            for job_id, ingest in self.ingests.items()
+        )
+        return _combined(nothing, histories)
 
     def _admit(self, row: Row) -> None:
-        """Derive a job's locations from its settings, or raise why it cannot run."""
-        if row.rejection:
-            raise ValueError(row.rejection)
-        volume = row.catalog, row.source_schema, row.source_volume
-        schema_folder = self._root / f"{row.catalog}/{row.dest_schema}"
-        output = schema_folder / row.dest_volume
-        if not (self._root.contains(schema_folder) and schema_folder.contains(output)):
-            raise ValueError("the destination lies outside the volumes")
         job = IngestJob(
-            source="/".join([self._store_root or self._root.uri, *volume]),
+            source=f"{self._store_root or self._root.uri}/{row.source_folder}",
             source_kind="store" if self._store_root else "folder",
             table=self._table_name(row),
-            state_dir=schema_folder.uri,
+            state_dir=f"{self._root.uri}/{row.state_folder}",
             mode=row.mode,
             max_pages=row.max_pages,
-            output_dir=output.uri,
+            output_dir=f"{self._root.uri}/{row.output_folder}",
             subfolder=row.dest_subfolder or "",
             layout="flat",
         )
-        self.ingests[row.job_id] = Ingest(self.spark, job)
-        self.volumes[row.job_id] = ".".join(volume)
+        self._tables.add(job.table)
+        self.ingests[row.job_id] = Ingest(self.spark, job, lenient=True)
+        self.volumes[row.job_id] = f"{row.catalog}.{row.source_schema}.{row.source_volume}"
 
     def _table_name(self, row: Row) -> str:
         """The name in the settings, with the job's id added if another job has or had that name.
@@ -163,11 +161,12 @@ class Fleet:
         database = _identifier(f"{self._prefix}{row.catalog}__{row.dest_schema}")
         table = f"{database}.{_identifier(row.dest_metadata_table)}"
         claim = self._root / f"_owners/{table}"
-        if claim.exists():
-            taken = int(claim.read_bytes()) != row.job_id
-        else:
-            taken = any(ingest.job.table == table for ingest in self.ingests.values())
-        return table + _identifier(f"_job_{row.job_id}") if taken else table
+        taken = int(claim.read_bytes()) != row.job_id if claim.exists() else table in self._tables
+        if not taken:
+            return table
+        own = table + _identifier(f"_job_{row.job_id}")
+        _log.warning("job %s writes to %s, because another job has %s", row.job_id, own, table)
+        return own
 
     def _claim_tables(self) -> None:
         """Note which job each table belongs to, and create the tables' databases."""
@@ -182,6 +181,15 @@ class Fleet:
             )
 
 
+def _combined(first: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
+    """The union of any number of tables. Full groups of them are stored, to keep plans small."""
+    others = iter(others)
+    while group := list(islice(others, _JOBS_PER_PLAN)):
+        rows = reduce(DataFrame.union, group)
+        first = first.union(materialize(rows) if len(group) == _JOBS_PER_PLAN else rows)
+    return first
+
+
 def _identifier(text: str) -> str:
     """A catalog name for any text. The catalog ignores case, so a hash keeps texts apart."""
     safe = re.sub("[^a-z0-9_]", "_", text.lower())

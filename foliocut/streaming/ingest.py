@@ -4,60 +4,48 @@ Copies are written at least once, always whole and with the same bytes. Records
 exactly once. A path is ingested once only, even if it failed or is overwritten later; the jobs in
 `history.refresh` are there for such files.
 
-A small folder is read with Spark's own file stream. A large one, or one that is polled and so may
-get a delivery of any size, is listed by the executors instead. A job changes over by itself when
-its folder has grown, and no file is ingested twice for it.
+Every source, of any size, takes the same way: a stream brings rows that say where files are, and
+each of its batches is sized, processed and committed. No commit has more files than the job's cap.
 """
 
 import json
-import time
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import partial
-from typing import NamedTuple
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from foliocut.functions.paths import flat_destination, plain_path, tree_destination
+from foliocut.functions.paths import file_id, flat_destination, tree_destination, unmounted
 from foliocut.operators.groups import broadcast_if_small
 from foliocut.operators.process import process
-from foliocut.records import RECORD_COLUMNS, RECORD_SCHEMA
-from foliocut.session import default_settings
-from foliocut.sources.folders import lookup_settings, watch_folder
+from foliocut.records import RECORD_COLUMNS, TABLE_SCHEMA
+from foliocut.session import temporary_folder
+from foliocut.sources.folders import walk
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
-from foliocut.sources.tasks import gathered, in_tasks, spread_paths
-from foliocut.streaming.batches import start_batches, writer_name
-from foliocut.streaming.discovery import ListingFeed, Poller, suits_file_stream
+from foliocut.sources.tasks import gathered, in_tasks, tasks_for, workload
+from foliocut.streaming.batches import start_batches
+from foliocut.streaming.discovery import ListingFeed, read_inventory
 from foliocut.streaming.job import IngestJob
 from foliocut.streaming.progress import IngestRun, ProgressLog, Tally
 
-# The metadata table names the time as Spark's file listing does.
-TABLE_SCHEMA = RECORD_SCHEMA.replace("modification_time", "modificationTime")
 # Under one checkpoint, a change to these would silently apply to new files only.
 _PINNED_SETTINGS = ("source_kind", "mode", "max_pages", "report_limit", "repair", "mount")
 
 
-class _Source(NamedTuple):
-    """A stream of files with the checkpoint that belongs to it."""
-
-    files: DataFrame
-    checkpoint: HadoopPath
-    feed: ListingFeed | None = None
-    # Whether a batch runs in one task, and whether it has yet to be spread over tasks at all.
-    single_task: bool = False
-    unsized: bool = False
-
-
 class Ingest:
     """An ingest job and its stored state. Creating one checks the locations and writes nothing."""
 
-    def __init__(self, spark: SparkSession, job: IngestJob):
+    def __init__(self, spark: SparkSession, job: IngestJob, *, lenient: bool = False):
+        """A subfolder outside the output folder is refused. If `lenient`, each copy fails."""
+        if job.trims and not job.copies_dir and not lenient:
+            raise ValueError("subfolder must lie inside the output folder")
         self.spark, self.job = spark, job
         self._source = HadoopPath(spark, job.source)
-        self._copies = HadoopPath(spark, job.copies_dir) if job.trims else None
+        self._copies = HadoopPath(spark, job.copies_dir) if job.copies_dir else None
         state, name = HadoopPath(spark, job.state_dir), job.versioned_table.lower()
         for own_folder in filter(None, (state, self._copies)):
             if self._source.contains(own_folder):
@@ -91,27 +79,19 @@ class Ingest:
         """
         if poll_seconds is not None and poll_seconds <= 0:
             raise ValueError(f"poll_seconds must be above 0, not {poll_seconds!r}")
-        run_no, began = self._begin_run(), time.time()
-        source = self._open_source(keeps_growing=poll_seconds is not None)
-        commit = partial(self._commit, run_no=run_no, measures=Tally.measures(), gate=before_commit)
-
-        def handle(batch: DataFrame, token: str) -> None:
-            records = self._records_of(spread_paths(batch)) if source.unsized else batch
-            commit(records if source.single_task else gathered(records), token)
-
-        stream = source.files if source.unsized else self._records_of(source.files)
-        polls_feed = source.feed is not None and poll_seconds is not None
-        # Checking a feed is cheap, so that is done far more often than the folder is listed.
-        trigger_seconds = poll_seconds / 20 if polls_feed else poll_seconds
-        with ExitStack() as until_stopped:
-            until_stopped.enter_context(default_settings(self.spark, lookup_settings(self.spark)))
-            until_stopped.callback(self.spark.catalog.refreshTable, self.job.versioned_table)
-            return IngestRun(
-                start_batches(stream, handle, source.checkpoint, trigger_seconds),
-                Poller(source.feed, poll_seconds, began) if polls_feed else None,
-                lambda: self._progress.added[run_no],
-                until_stopped.pop_all().close,
-            )
+        run_no, state, polls = self._begin_run(), self._checkpoint(), poll_seconds is not None
+        handle, feed = partial(self._ingest, run_no=run_no, gate=before_commit), None
+        if self.job.source_kind == "store":
+            stream = FileStore(self.spark, self._source.uri).stream()
+        else:
+            feed = ListingFeed(self._list_files, state, self.job.batch_cap, polls)
+            stream, handle = feed.open(), partial(feed.serve, handle)
+        return IngestRun(
+            start_batches(stream, handle, state / "stream", poll_seconds),
+            feed if polls else None,
+            lambda: self._progress.added[run_no],
+            partial(self.spark.catalog.refreshTable, self.job.versioned_table),
+        )
 
     def reset_checkpoint(self) -> None:
         """Make the next run ingest every file again, into the same table. Nothing is removed."""
@@ -120,9 +100,7 @@ class Ingest:
 
     def records(self) -> DataFrame:
         """The metadata table as it is now, read by its name."""
-        self.table.register(self.job.versioned_table)
-        self.spark.catalog.refreshTable(self.job.versioned_table)
-        return self.spark.read.table(self.job.versioned_table)
+        return self.table.read_as(self.job.versioned_table)
 
     def progress(self) -> DataFrame:
         """One row per committed batch of every run, with its totals."""
@@ -154,51 +132,55 @@ class Ingest:
             self._copies.make_folder()
         return run_no
 
-    def _open_source(self, keeps_growing: bool) -> _Source:
-        state, cap, location = self._checkpoint(), self.job.max_files_per_batch, self._source.uri
-        if self.job.source_kind == "store":
-            store = FileStore(self.spark, location)
-            files, tiny = store.stream(cap, keeps_growing), store.tasks() == 1
-            return _Source(files, state / "store", single_task=tiny and not keeps_growing)
-        needs_feed = keeps_growing or (state / "listing").exists()
-        if not needs_feed and suits_file_stream(self.spark, location, state / "once_empty"):
-            cores = self.spark.sparkContext.defaultParallelism
-            return _Source(watch_folder(self.spark, location, cap).coalesce(cores), state / "watch")
-        feed = self._feed(state)
-        files, tasks = feed.open(keeps_growing)
-        if tasks is None:
-            return _Source(files, state / "feed", feed, unsized=True)
-        return _Source(in_tasks(files, tasks), state / "feed", feed, single_task=tasks == 1)
-
-    def _feed(self, state: HadoopPath) -> ListingFeed:
-        """The source's feed. It ignores what Spark's file stream ingested while it was small."""
-        ingested = None
-        if (state / "watch").exists():
-            watched = F.col("commit").startswith(writer_name(state / "watch"))
-            ingested = self.table.read_with_commits().where(watched)
-            if self._mount:
-                mounted = F.concat(F.lit(self._mount.uri.rstrip("/")), plain_path("path"))
-                ingested = ingested.withColumn("path", mounted)
-        location, cap = f"{state.uri}/listing", self.job.max_files_per_batch
-        return ListingFeed(self.spark, self._source.uri, location, cap, ingested)
+    def _list_files(self, work_dir: str) -> DataFrame:
+        if self.job.source_kind == "inventory":
+            return read_inventory(self.spark, self._source.uri)
+        return walk(self.spark, self._source.uri, work_dir)
 
-    def _commit(
-        self,
-        records: DataFrame,
-        commit: str,
-        run_no: int,
-        measures: list[Column],
-        gate: Callable[[Tally], None] | None,
+    def _ingest(
+        self, files: DataFrame, token: str, run_no: int, gate: Callable[[Tally], None] | None
     ) -> None:
-        if self.table.has_commit(commit):
-            # The last run died after this commit but before its checkpoint recorded the batch.
-            totals = self.table.read_commit(commit).agg(*measures).first().asDict()
-        else:
-            seen = Observation()
-            check = (lambda: gate(Tally(**seen.get))) if gate else None
-            self.table.append(records.observe(seen, *measures), commit, check)
-            totals = seen.get
-        self._progress.add(commit, run_no, Tally(**totals))
+        """Commit those files of a batch that no earlier attempt at it has committed."""
+        names = (f"{token}-{step:07d}" for step in count())
+        commit = first = next(names)
+        while self.table.has_commit(commit):
+            if not self._progress.has(commit):
+                totals = self.table.read_commit(commit).agg(*Tally.measures()).first()
+                self._progress.add(commit, run_no, Tally(*totals))
+            commit = next(names)
+        if commit != first:
+            path = unmounted(self._mount.uri, "path") if self._mount else "path"
+            done = self.table.read_commits(token).select("id")
+            files = files.join(done, file_id("modification_time", path) == F.col("id"), "anti")
+        with closing(self._within_cap(files)) as steps:
+            for step, tasks in steps:
+                self._progress.add(commit, run_no, self._commit(step, tasks, commit, gate))
+                commit = next(names)
+
+    def _within_cap(self, files: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+        """The files in steps of at most the cap, each with the number of tasks that suits it.
+
+        A stream cuts batches by whole Parquet parts, and replays a failed batch as it was. So a
+        batch is over the cap if the cap has been lowered, or its parts were not written for it.
+        """
+        number, total_bytes = workload(files)
+        if number > self.job.batch_cap:
+            with temporary_folder(self.spark, "steps") as work_dir:
+                files.write.option("maxRecordsPerFile", self.job.batch_cap).parquet(work_dir)
+                folder, reader = HadoopPath(self.spark, work_dir), self.spark.read
+                for part in folder.children():
+                    step = reader.schema(files.schema).parquet((folder / part).pattern)
+                    yield from self._within_cap(step)
+        elif number:
+            yield files, tasks_for(self.spark, number, total_bytes)
+
+    def _commit(
+        self, files: DataFrame, tasks: int, commit: str, gate: Callable[[Tally], None] | None
+    ) -> Tally:
+        records, seen = self._records_of(in_tasks(files, tasks)), Observation()
+        measured = (gathered(records) if tasks > 1 else records).observe(seen, *Tally.measures())
+        self.table.append(measured, commit, (lambda: gate(Tally(**seen.get))) if gate else None)
+        return Tally(**seen.get)
 
     def _records_of(self, files: DataFrame) -> DataFrame:
         records = process(
@@ -212,9 +194,9 @@ class Ingest:
         )
         return records.withColumnRenamed("modification_time", "modificationTime")
 
-    def _destination(self) -> Column | None:
+    def _destination(self) -> Column:
         if self._copies is None:
-            return None
+            return F.lit(None).cast("string")
         if self.job.layout == "flat":
             return flat_destination(F.lit(self._copies.uri), "path")
         root = self._source.uri if self.job.source_kind == "folder" else "/"

@@ -1,13 +1,16 @@
 """The settings of an ingest, checked before anything is written."""
 
+import posixpath
 import re
 from dataclasses import dataclass
 
 from foliocut.operators.process import require_mode, require_page_limit
 from foliocut.records import DEFAULT_MAX_PAGES, PROFILE, PROFILE_AND_TRIM
 
-SOURCE_KINDS = ("folder", "store")
+SOURCE_KINDS = ("folder", "inventory", "store")
 LAYOUTS = ("tree", "flat")
+# Without a cap a backlog is still committed in steps, so that a failure costs only one of them.
+_DEFAULT_FILES_PER_BATCH = 10_000_000
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
@@ -16,7 +19,7 @@ class IngestJob:
     """What to ingest, how, and where to. Invalid settings raise `ValueError`.
 
     Attributes:
-        source: The folder to watch, or the Parquet table if `source_kind` is "store".
+        source: The folder to watch, or the Parquet table for the other kinds of source.
         table: The catalog name of the metadata table.
         state_dir: The folder that holds the table's rows, its checkpoint and its run log.
         mode: "profile" records sizes and page counts; "profile_and_trim" also writes copies.
@@ -28,7 +31,9 @@ class IngestJob:
         version: Raise it to process everything again, into a new table with a new checkpoint.
         source_kind: "folder" for real files, or "store" for a table that holds their bytes. A
             store is followed by its Parquet parts, so it must only ever be appended to.
-        max_files_per_batch: Caps a batch by its files, which for a store are Parquet parts.
+            "inventory" is a table that lists real files (modification_time, path, length), for
+            storage that is too large or too flat to be listed.
+        max_files_per_batch: Caps the files of a commit. It may change from run to run.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
         repair: Accept PDFs whose object index is broken, as long as no page is lost.
         mount: A folder above `source` that records leave out of their paths, and so their ids.
@@ -63,15 +68,17 @@ class IngestJob:
         for name in ("version", "max_files_per_batch"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value!r}")
-        if ".." in self.subfolder.split("/"):
-            raise ValueError("subfolder must lie inside the output folder")
         if self.mount and self.source_kind != "folder":
-            raise ValueError("only a folder can have a mount; a store names its files itself")
+            raise ValueError("only a folder can have a mount; a table names its files itself")
 
     @property
     def trims(self) -> bool:
         return self.mode == PROFILE_AND_TRIM
 
+    @property
+    def batch_cap(self) -> int:
+        return self.max_files_per_batch or _DEFAULT_FILES_PER_BATCH
+
     @property
     def versioned_table(self) -> str:
         """The catalog name of this version's table."""
@@ -79,5 +86,8 @@ class IngestJob:
 
     @property
     def copies_dir(self) -> str | None:
-        """The folder that copies go to, or None if the job writes none."""
-        return f"{self.output_dir}/{self.subfolder.strip('/')}" if self.trims else None
+        """Where copies go. None if the job writes none, or its subfolder leads outside."""
+        subfolder = posixpath.normpath(self.subfolder.strip("/"))
+        if not self.trims or subfolder.partition("/")[0] == "..":
+            return None
+        return self.output_dir if subfolder == "." else f"{self.output_dir}/{subfolder}"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foliocut.functions.numbers import plus_hours
 from foliocut.functions.paths import plain_path
-from foliocut.operators.groups import look_up
-from foliocut.session import temporary_folder
+from foliocut.operators.groups import broadcast_if_small, look_up
+from foliocut.session import materialize, temporary_folder
 from foliocut.sources.tables import UpsertTable
 from foliocut.streaming.live_table import LiveTable
 
@@ -60,8 +60,7 @@ class OverdueFiles(LiveTable):
     def _apply(self, batch: DataFrame, token: str) -> None:
         with temporary_folder(self.spark, "batch") as work_dir:
             # Stored because it is read several times, and each read would run the aggregation.
-            batch.write.parquet(work_dir)
-            rows = self.spark.read.schema(batch.schema).parquet(work_dir)
+            rows = materialize(batch, work_dir)
             is_notice = F.col("notice_id").isNotNull()
             versions = rows.where(~is_notice).select(*_VERSION, "first_at")
             self._waiting.upsert(self._changes(rows.where(is_notice), versions), token)
@@ -70,9 +69,11 @@ class OverdueFiles(LiveTable):
 
     def _changes(self, notices: DataFrame, versions: DataFrame) -> DataFrame:
         """The new notices that have to wait, and the waiting ones that are now served."""
+        touched = broadcast_if_small(versions.select(*_VERSION))
+        concerned = self._waiting.read().join(touched, [*_VERSION], "left_semi")
         candidates = (
             notices.select(*_NOTICE, F.lit(False).alias("was_waiting"))
-            .union(self._waiting.read().select(*_NOTICE, F.lit(True)))
+            .union(concerned.select(*_NOTICE, F.lit(True)))
             .groupBy(*_NOTICE)
             .agg(F.bool_or("was_waiting").alias("was_waiting"))
         )

@@ -1,14 +1,25 @@
 """Live tables of profiles: one fed by file notices, one by the metadata history."""
 
+import json
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliocut.functions.paths import plain_path
+from foliocut.functions.paths import plain_path, tree_destination
 from foliocut.operators.groups import latest_rows
 from foliocut.operators.listed import locate
-from foliocut.operators.process import as_records, profile
-from foliocut.records import ATTEMPT_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
-from foliocut.session import ship_package
+from foliocut.operators.process import process, require_mode, require_page_limit
+from foliocut.records import (
+    ATTEMPT_ORDER,
+    DEFAULT_MAX_PAGES,
+    PROFILE,
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    TABLE_SCHEMA,
+)
+from foliocut.session import materialize, ship_package, temporary_folder
+from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable, UpsertTable
 from foliocut.sources.tasks import gathered
@@ -22,33 +33,75 @@ class NoticeIngest(LiveTable):
     No folder is listed and the known paths live in the state store, so a batch costs what its own
     notices cost, however large the corpus is. Files come from the file system, or from `store`,
     whose path column is then scanned to find them.
+
+    In trim `mode`, copies of `max_pages` pages go to `output_dir` and keep their folders. These
+    three settings are fixed by the first run in `location`. `table` gives the records a name in
+    the catalog.
     """
 
-    def __init__(self, spark: SparkSession, location: str, store: FileStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        store: FileStore | None = None,
+        *,
+        mode: str = PROFILE,
+        max_pages: int = DEFAULT_MAX_PAGES,
+        output_dir: str | None = None,
+        table: str | None = None,
+    ):
+        require_mode(mode)
+        require_page_limit(max_pages)
+        if mode != PROFILE and not output_dir:
+            raise ValueError(f"mode {mode} needs an output folder")
         super().__init__(spark, location)
-        self._store = store
-        self._table = AppendTable(spark, f"{self.folder.uri}/records", RECORD_SCHEMA)
+        self._store, self._name, self._mode, self._max_pages = store, table, mode, max_pages
+        self._copies = output_dir and HadoopPath(spark, output_dir).uri
+        self._table = AppendTable(spark, f"{self.folder.uri}/records", TABLE_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        records = self._table.read_as(self._name) if self._name else self._table.read()
+        return records.withColumnRenamed("modificationTime", "modification_time")
 
     def _prepare(self, notices: DataFrame) -> DataFrame:
+        self._pin_settings()
+        if self._name:
+            self._table.register(self._name)
         ship_package(self.spark)
         named = notices.where(F.col("path").isNotNull()).select(
-            plain_path("path").alias("file"), "path", F.col(
-                "modification_time"
-            ).alias("noticed_time")
+            plain_path("path").alias("file"),
+            "path",
+            F.col("modification_time").alias("noticed_time"),
         )
         return first_deliveries(named, ["file"]).drop("file")
 
     def _apply(self, batch: DataFrame, token: str) -> None:
         if self._table.has_commit(token):
             read_through(batch)
-            return
-        profiled = profile(locate(batch, self._store))
-        time = F.coalesce("stored_time", "noticed_time")
-        records = as_records(profiled.withColumn("modification_time", time))
-        self._table.append(gathered(records), token)
+        elif self._store:
+            # A new object measures the store anew, once for this batch.
+            self._append(locate(batch, replace(self._store)), token)
+        else:
+            with temporary_folder(self.spark, "batch") as work_dir:
+                # Stored because sizing the tasks reads it too, which would run the aggregation.
+                self._append(locate(materialize(batch, work_dir), None), token)
+
+    def _append(self, files: DataFrame, token: str) -> None:
+        timed = files.withColumn("modification_time", F.coalesce("stored_time", "noticed_time"))
+        destination = tree_destination(F.lit(self._copies), "path") if self._copies else None
+        records = process(timed, self._mode, destination, self._max_pages)
+        self._table.append(gathered(records.toDF(*self._table.schema.names)), token)
+        if self._name:
+            self.spark.catalog.refreshTable(self._name)
+
+    def _pin_settings(self) -> None:
+        """Known paths are never visited again, so a change would apply to new files only."""
+        pinned = self.folder / "settings.json"
+        settings = {"mode": self._mode, "max_pages": self._max_pages, "output_dir": self._copies}
+        if not pinned.exists():
+            pinned.write_bytes(json.dumps(settings).encode())
+        elif (first := json.loads(pinned.read_bytes())) != settings:
+            raise ValueError(f"{self.folder.uri} was begun with {first}; use a new location")
 
 
 class CurrentProfiles(LiveTable):

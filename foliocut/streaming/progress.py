@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foliocut.functions.outcomes import total
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import no_rows
-from foliocut.streaming.discovery import Poller
+from foliocut.streaming.discovery import ListingFeed
 
 _LOG_SCHEMA = (
     "commit string, run_no int, batch_no bigint, appended_at timestamp, "
@@ -67,20 +67,20 @@ class ProgressLog:
         self._folder = folder
         self.added: dict[int, tuple[int, Tally]] = defaultdict(lambda: (0, Tally()))
 
+    def has(self, commit: str) -> bool:
+        return (self._folder / f"{commit}.json").exists()
+
     def add(self, commit: str, run_no: int, tally: Tally) -> None:
-        """Log a commit, unless it was logged before."""
-        entry = self._folder / f"{commit}.json"
-        if entry.exists():
-            return
+        """Log a commit as the next batch of a run. Each run counts its batches from 0."""
+        batches, done = self.added[run_no]
         line = {
             "commit": commit,
             "run_no": run_no,
-            "batch_no": int(commit.rpartition("-")[2]),
+            "batch_no": batches,
             "appended_at": datetime.now(UTC).isoformat(),
             **asdict(tally),
         }
-        entry.write_bytes(json.dumps(line).encode())
-        batches, done = self.added[run_no]
+        (self._folder / f"{commit}.json").write_bytes(json.dumps(line).encode())
         self.added[run_no] = batches + 1, done + tally
 
     def read(self) -> DataFrame:
@@ -103,17 +103,15 @@ class IngestRun:
     def __init__(
         self,
         query: StreamingQuery,
-        poller: Poller | None,
+        polled: ListingFeed | None,
         committed: Callable[[], tuple[int, Tally]],
         on_stop: Callable[[], None],
     ):
         self.query = query
-        self._poller, self._committed, self._on_stop = poller, committed, on_stop
+        self._polled, self._committed, self._on_stop = polled, committed, on_stop
 
     def status(self) -> Status:
-        """How far the run has got. Raises if its polling has failed."""
-        if self._poller:
-            self._poller.raise_if_failed()
+        """How far the run has got."""
         return Status(self.query.isActive, self.query.status["message"], *self._committed())
 
     def wait(self) -> Tally:
@@ -125,20 +123,22 @@ class IngestRun:
     def catch_up(self, as_of: float | None = None) -> None:
         """Block until all files that were there at the Unix time `as_of`, or now, have records."""
         as_of = as_of or time.time()
-        self._wait_until(lambda: self._poller is None or self._poller.last_look >= as_of)
-        self.query.processAllAvailable()
+        if self._polled:
+            self._wait_until(lambda: self._polled.served_as_of >= as_of)
+        else:
+            self.query.processAllAvailable()
 
     def stop(self) -> None:
         """End the run. A batch in flight is abandoned, and the next run does it again."""
-        if self._poller:
-            self._poller.stop()
+        if self._polled:
+            self._polled.stop_polling()
         self.query.stop()
         self._on_stop()
 
     def _wait_until(self, done: Callable[[], bool]) -> None:
-        while not done() and not self.query.awaitTermination(0.1):
-            if self._poller:
-                self._poller.raise_if_failed()
+        while not done():
+            if self.query.awaitTermination(0.1):
+                return
 
     def __enter__(self) -> "IngestRun":
         return self

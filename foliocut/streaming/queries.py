@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliocut.functions.outcomes import outcome
-from foliocut.functions.paths import plain_path
+from foliocut.functions.paths import plain_path, relative_to
+from foliocut.operators.listed import copies_of
+from foliocut.operators.process import profile
 from foliocut.records import PROFILE_AND_TRIM
 from foliocut.session import output_folder, table_name_for
-from foliocut.sources.dataset import stream_table, table_location
+from foliocut.sources.dataset import read_table, stream_table, table_location
 from foliocut.sources.store import FileStore
 from foliocut.streaming.ingest import Ingest
 from foliocut.streaming.job import IngestJob
 from foliocut.streaming.monitors import ErrorRates, HourlyArrivals, UploadBursts
 from foliocut.streaming.overdue import OverdueFiles
 from foliocut.streaming.profiles import CurrentProfiles, NoticeIngest
+from foliocut.streaming.progress import overall
 
 
 def ingest_profile_then_trim(
@@ -44,6 +47,21 @@ def ingest_profile_then_trim(
     return both.select("version", "path", "total_pages", "trimmed", "pages_after_trim")
 
 
+def ingest_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile the stored files a third at a time, and total what the batches reported."""
+    folder = output_folder(spark, output_dir)
+    job = IngestJob(
+        source=table_location(data_dir, "source_files"),
+        source_kind="store",
+        table=table_name_for(f"{folder}/progress"),
+        state_dir=folder,
+        max_files_per_batch=read_table(spark, data_dir, "source_files").count() // 3 + 1,
+    )
+    ingest = Ingest(spark, job)
+    ingest.run()
+    return overall(ingest.progress()).drop("copies")
+
+
 def stream_notice_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +76,33 @@ def stream_notice_ingest(
     )
 
 
+def stream_notice_trim(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Trim each noticed file once into a named table, and measure the stored copies."""
+    folder = f"{output_folder(spark, output_dir)}/notice_trim"
+    ingest = NoticeIngest(
+        spark,
+        folder,
+        FileStore.sources(spark, data_dir),
+        mode=PROFILE_AND_TRIM,
+        output_dir=f"{folder}/copies",
+        table=table_name_for(folder),
+    )
+    records = ingest.refresh(stream_table(spark, data_dir, "file_notices")).withColumns(
+        {"outcome": outcome(), "source_bytes": F.col("size_bytes")}
+    )
+    return profile(copies_of(records, "outcome", "source_bytes", "trimmed")).select(
+        plain_path("source_path").alias("plain_path"),
+        "outcome",
+        F.col("source_bytes").alias("size_bytes"),
+        F.col("source_pages").alias("total_pages"),
+        "trimmed",
+        relative_to(f"{folder}/copies", "path").alias("trimmed_path"),
+        F.col("total_pages").alias("pages_after_trim"),
+    )
+
+
 def stream_current_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,19 +5,22 @@ import os
 import subprocess
 import sys
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from foliocut import Fleet, Ingest, IngestJob, list_folder, process, watch_folder
+from foliocut import FileStore, Fleet, Ingest, IngestJob, list_folder, process
 from foliocut.history.failures import outcomes_by_volume
+from foliocut.plans.queries import job_preflight
 from foliocut.session import unique_name
-from foliocut.sources import folders
+from foliocut.sources.hadoop import HadoopPath
+from foliocut.sources.tables import UpsertTable
 from foliocut.streaming.progress import ProgressLog, Tally
 from tests.support import expected, naive_pdf, pdfs
 from tests.support.expected import assert_rows, files_below, rows_of
-from tests.support.odd_dataset import START, odd_tables, write_dataset
+from tests.support.odd_dataset import START, odd_tables, stored, write_dataset, write_table
 
 DAY = 86_400
 
@@ -51,11 +54,19 @@ def job(tmp_path) -> IngestJob:
     )
 
 
-@pytest.fixture(params=["small folder", "large folder"])
-def any_size(request, monkeypatch) -> None:
-    """Run a test once with Spark's file stream and once with discovery on the executors."""
-    if request.param == "large folder":
-        monkeypatch.setattr(folders, "MAX_PATH_LOOKUPS", 0)
+def crash_after(ingest: Ingest, commits: int) -> None:
+    """Run until the table has that many commits, and fail the next batch just before its own."""
+
+    def crash(batch: Tally) -> None:
+        if len(ingest.table.commits()) >= commits:
+            raise RuntimeError("a made-up power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        ingest.run(before_commit=crash)
+
+
+def batch_sizes(ingest: Ingest) -> list[tuple[int, int]]:
+    return ingest.progress().orderBy("run_no", "batch_no").select("run_no", "files").collect()
 
 
 @pytest.fixture
@@ -103,7 +114,7 @@ def test_an_output_that_is_a_link_to_the_source_is_rejected(spark, trim_job):
         Ingest(spark, trim_job)
 
 
-def test_the_stream_gives_what_a_batch_gives(spark, job, any_size):
+def test_the_stream_gives_what_a_batch_gives(spark, job):
     files = {"a.pdf": 2, "x/y/p+l%20us [1]:.PDF": 12, "bad.pdf": None, "b.txt": 1}
     for name, pages in files.items():
         deliver(job, name, pages)
@@ -132,8 +143,8 @@ def test_a_small_folder_does_not_cost_a_task_per_file(spark, job):
 
 
 def test_the_operators_also_run_inside_a_plain_streaming_query(spark, job):
-    deliver(job, "a.pdf", 2)
-    writer = process(watch_folder(spark, job.source)).writeStream.trigger(availableNow=True)
+    write_table(Path(job.source, "part.parquet"), "source_files", [stored("a.pdf", pdfs.plain(2))])
+    writer = process(FileStore(spark, job.source).stream()).writeStream.trigger(availableNow=True)
     writer.option("checkpointLocation", job.state_dir).toTable(job.table).awaitTermination()
     assert [row.total_pages for row in spark.read.table(job.table).collect()] == [2]
 
@@ -147,6 +158,22 @@ def test_links_are_followed_and_circular_ones_become_records(spark, job, tmp_pat
     assert pages_by_name(ingest) == [("again", None), ("linked/a.pdf", 2), ("self", None)]
 
 
+def test_a_folder_whose_name_is_not_utf8_gets_a_record(spark, job):
+    for name in (b"a.pdf", b"caf\xe9/b.pdf", b"caf\xe8/c.pdf"):
+        deliver(job, os.fsdecode(name), 1)
+    ingest = Ingest(spark, job)
+    assert ingest.run().errors == 2
+    assert pages_by_name(ingest) == [("a.pdf", 1), ("caf\\xe8", None), ("caf\\xe9", None)]
+
+
+def test_an_inventory_table_stands_in_for_the_listing(spark, job, tmp_path):
+    ingest = Ingest(spark, replace(job, source=f"{tmp_path}/inventory", source_kind="inventory"))
+    for pages in (1, 2):
+        deliver(job, f"{pages}.pdf", pages)
+        list_folder(spark, job.source).write.mode("append").parquet(ingest.job.source)
+        assert ingest.run().pages == pages
+
+
 def test_an_empty_source_gives_an_empty_table(spark, job):
     ingest = Ingest(spark, job)
     assert ingest.run() == Tally()
@@ -165,7 +192,7 @@ def test_layouts(spark, trim_job, layout, copies):
     assert files_below(trim_job.source) == originals
 
 
-def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job, any_size):
+def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job):
     deliver(job, "first.pdf", 1)
     deliver(job, "failed.pdf", None)
     Ingest(spark, job).run()
@@ -179,7 +206,7 @@ def test_a_resumed_run_takes_new_files_however_old_and_no_others(spark, job, any
     assert [row.run_no for row in ingest.history().orderBy("path").collect()] == [2, 1, 1]
 
 
-def test_a_file_that_is_first_seen_empty_is_ingested_once_it_is_filled(spark, job, any_size):
+def test_a_file_that_is_first_seen_empty_is_ingested_once_it_is_filled(spark, job):
     deliver(job, "whole.pdf", 1)
     Path(job.source, "uploading.pdf").touch()
     ingest = Ingest(spark, job)
@@ -189,26 +216,27 @@ def test_a_file_that_is_first_seen_empty_is_ingested_once_it_is_filled(spark, jo
     assert pages_by_name(ingest) == [("uploading.pdf", 2), ("whole.pdf", 1)]
 
 
-@pytest.mark.parametrize("mounted", [False, True])
-def test_a_folder_that_outgrows_the_file_stream_repeats_and_loses_nothing(
-    spark, job, tmp_path, monkeypatch, mounted
-):
-    def crash(batch: Tally) -> None:
-        raise RuntimeError("a made-up power cut")
+def test_a_lowered_cap_holds_for_the_backlog_and_for_the_batch_that_failed(spark, job, tmp_path):
+    def capped(files: int) -> Ingest:
+        return Ingest(spark, replace(job, mount=str(tmp_path), max_files_per_batch=files))
 
-    ingest = Ingest(spark, replace(job, mount=str(tmp_path) if mounted else None))
-    deliver(job, "committed.pdf", 1)
+    for number in range(10):
+        deliver(job, f"{number}.pdf", number)
+    crash_after(capped(4), commits=1)
+    crash_after(capped(2), commits=2)
+    capped(1).run()
+    assert batch_sizes(capped(1)) == [(1, 4), (2, 2), *[(3, 1)] * 4]
+    assert sorted(row.total_pages for row in capped(1).records().collect()) == list(range(10))
+
+
+def test_the_cap_counts_the_files_of_a_store_and_not_its_parts(spark, job):
+    files = [stored(f"{number}.pdf", pdfs.plain(number % 7)) for number in range(600)]
+    write_table(Path(job.source, "only part.parquet"), "source_files", files)
+    ingest = Ingest(spark, replace(job, source_kind="store", max_files_per_batch=100))
     ingest.run()
-    deliver(job, "in flight.pdf", 2)
-    with pytest.raises(StreamingQueryException):
-        ingest.run(before_commit=crash)
-    deliver(job, "one too many.pdf", 3)
-    with monkeypatch.context() as grown:
-        grown.setattr(folders, "MAX_PATH_LOOKUPS", 0)
-        assert ingest.run().files == 2
-    deliver(job, "small again.pdf", 4)
-    assert ingest.run().files == 1
-    assert sorted(row.total_pages for row in ingest.records().collect()) == [1, 2, 3, 4]
+    assert batch_sizes(ingest) == [(1, 100)] * 6
+    pages = dict(ingest.records().select("path", "total_pages").collect())
+    assert pages == {file["path"]: number % 7 for number, file in enumerate(files)}
 
 
 def test_the_command_line_resumes_in_a_new_process(spark, job, tmp_path):
@@ -231,7 +259,7 @@ def test_the_command_line_resumes_in_a_new_process(spark, job, tmp_path):
     assert pages_by_name(Ingest(spark, job)) == [("first.pdf", 1), ("second.pdf", 2)]
 
 
-def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job, any_size):
+def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job):
     for number in range(5):
         deliver(job, f"{number}.pdf", 1)
     ingest = Ingest(spark, replace(job, max_files_per_batch=2))
@@ -242,17 +270,11 @@ def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job, any
     assert sorted(row.batch_no for row in ingest.history().collect()) == [0, 0, 1, 1, 2]
 
 
-def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim_job, any_size):
+def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim_job):
     for number in range(3):
         deliver(trim_job, f"{number}.pdf", 5, age=-number)
     ingest = Ingest(spark, replace(trim_job, max_files_per_batch=1))
-
-    def crash_in_second_batch(batch: Tally) -> None:
-        if ingest.table.commits():
-            raise RuntimeError("a made-up power cut")
-
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        ingest.run(before_commit=crash_in_second_batch)
+    crash_after(ingest, commits=1)
     assert (ingest.records().count(), len(copy_pages(trim_job.output_dir))) == (1, 2)
     committed_copy = ingest.records().first().trimmed_path
     written_at = os.stat(committed_copy).st_mtime_ns
@@ -274,7 +296,7 @@ def test_a_crash_between_commit_and_checkpoint_repeats_nothing(spark, job, monke
     assert [row.pages for row in ingest.progress().collect()] == [4]
 
 
-def test_a_file_that_vanishes_after_the_listing_does_not_stop_the_run(spark, job, any_size):
+def test_a_file_that_vanishes_after_the_listing_does_not_stop_the_run(spark, job):
     for number in range(3):
         deliver(job, f"{number}.pdf", 1, age=-number)
     ingest = Ingest(spark, replace(job, max_files_per_batch=1))
@@ -284,8 +306,11 @@ def test_a_file_that_vanishes_after_the_listing_does_not_stop_the_run(spark, job
             file.unlink()
 
     assert ingest.run(before_commit=remove_all).pages == 1
-    errors = [row.error for row in ingest.records().collect() if row.error]
-    assert all(error.startswith("PDF not found: ") for error in errors)
+    first, *vanished = ingest.history().orderBy("batch_no").collect()
+    others = {f"{job.source}/{number}.pdf" for number in range(3)} - {expected.plain(first.path)}
+    assert sorted((row.path, row.error) for row in vanished) == [
+        (f"file:{path}", f"PDF not found: {path}") for path in sorted(others)
+    ]
 
 
 def test_a_file_that_vanishes_as_its_batch_starts_does_not_stop_the_run(spark, job, monkeypatch):
@@ -300,11 +325,11 @@ def test_a_file_that_vanishes_as_its_batch_starts_does_not_stop_the_run(spark, j
 
     monkeypatch.setattr(ingest.table, "has_commit", remove_first)
     ingest.run()
-    assert pages_by_name(ingest) == [("stays.pdf", 1)]
+    assert pages_by_name(ingest) == [("goes.pdf", None), ("stays.pdf", 1)]
 
 
 @pytest.mark.parametrize("by_hand", [False, True])
-def test_a_reset_appends_everything_again(spark, job, any_size, tmp_path, by_hand):
+def test_a_reset_appends_everything_again(spark, job, tmp_path, by_hand):
     deliver(job, "a.pdf", 1)
     ingest = Ingest(spark, job)
     ingest.run()
@@ -348,6 +373,44 @@ def test_a_polling_run_serves_each_delivery_as_it_comes(spark, trim_job):
     assert not run.status().active and run.query.exception() is None
 
 
+def test_polling_lists_no_more_state_as_deliveries_go_on(spark, job, monkeypatch):
+    listed, children = [], HadoopPath.children
+
+    def counted(folder: HadoopPath) -> list[str]:
+        listed.append(len(names := children(folder)))
+        return names
+
+    monkeypatch.setattr(HadoopPath, "children", counted)
+    folding_early = partial(UpsertTable, fold_after=2)
+    monkeypatch.setattr("foliocut.streaming.discovery.UpsertTable", folding_early)
+    ingest = Ingest(spark, job)
+    with ingest.start(poll_seconds=0.1) as run:
+        for delivery in range(6):
+            deliver(job, f"{delivery}.pdf", delivery)
+            run.catch_up()
+    assert pages_by_name(ingest) == [(f"{number}.pdf", number) for number in range(6)]
+    assert max(listed) == 2 and not list(Path(job.state_dir).glob("_checkpoints/*/*/listing/*"))
+
+
+def test_polling_and_draining_runs_finish_each_others_work(spark, job):
+    def crash(batch: Tally) -> None:
+        raise RuntimeError("a made-up power cut")
+
+    for number in range(3):
+        deliver(job, f"{number}.pdf", number)
+    ingest = Ingest(spark, replace(job, max_files_per_batch=1))
+    crash_after(ingest, commits=1)
+    with ingest.start(poll_seconds=0.1) as run:
+        run.catch_up()
+        assert run.status().done.files == 2
+    deliver(job, "3.pdf", 3)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        ingest.run(poll_seconds=0.1, before_commit=crash)
+    deliver(job, "4.pdf", 4)
+    ingest.run()
+    assert pages_by_name(ingest) == [(f"{number}.pdf", number) for number in range(5)]
+
+
 def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
     tables, root = odd_tables(), tmp_path / "Volumes"
     files = [file for file in tables["source_files"] if expected.is_listed(file)]
@@ -371,15 +434,26 @@ def test_a_fleet_runs_real_folders_and_feeds_the_reports(spark, tmp_path):
     assert dict(attempts) == {"c.s.inbox": 2 * per_volume, "c.s.locked": per_volume}
 
 
-def test_a_fleet_rejects_settings_that_lead_out_of_its_root(spark, tmp_path):
-    tables = odd_tables()
-    changes = [{"dest_subfolder": "../inbox"}, {"dest_schema": "../.."}, {"dest_volume": "inbox/a"}]
+def test_odd_destinations_are_accepted_as_foreseen_and_never_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foliocut.streaming.fleet._JOBS_PER_PLAN", 3)
+    tables, root = odd_tables(), tmp_path / "estate/Volumes"
+    changes = [{"dest_subfolder": "a/../b"}, {"dest_subfolder": "../inbox"}]
+    changes += [{"dest_schema": "../.."}, {"dest_volume": "inbox/a"}]
     jobs = [tables["job_settings"][0] | change | {"job_id": n} for n, change in enumerate(changes)]
     data_dir = write_dataset(tmp_path, job_settings=jobs, storage_volumes=tables["storage_volumes"])
-    fleet = Fleet.of_dataset(spark, data_dir, f"{tmp_path}/Volumes")
+    (root / "c/s/inbox").mkdir(parents=True)
+    (root / "c/s/inbox/x.pdf").write_bytes(pdfs.plain(12))
+    fleet = Fleet.of_dataset(spark, data_dir, str(root), prefix=unique_name("test"))
     fleet.run()
-    assert [row.accepted for row in fleet.summary().collect()] == [False] * 3
-    assert not (tmp_path / "Volumes").exists()
+    summary = fleet.summary().orderBy("job_id").select("rejection", "failed_copies", "pages_kept")
+    assert summary.collect() == [(None, 0, 10), (None, 1, 10), (None, 0, 10), (None, 0, 10)]
+    foreseen = job_preflight(spark, data_dir).orderBy("job_id")
+    assert foreseen.select("rejection", "leaves_volume", "shares_table").collect() == [
+        (None, job_id == 1, job_id != 2) for job_id in range(4)
+    ]
+    found = {str(path.relative_to(root)): path.read_bytes() for path in tmp_path.rglob("*.pdf")}
+    assert found.pop("c/s/inbox/x.pdf") == pdfs.plain(12)
+    assert found.keys() == {"c/s/out/b/x.pdf", "c/%2E.%2F../out/x.pdf", "c/s/inbox%2Fa/x.pdf"}
 
 
 def test_a_job_keeps_its_table_when_a_job_with_the_same_table_name_goes(spark, tmp_path):

@@ -47,14 +47,6 @@ def test_a_walk_that_runs_out_of_time_is_finished_by_later_passes(spark, tmp_pat
     assert len(os.listdir(tmp_path / "work")) > 1
 
 
-def test_names_with_glob_characters_make_a_folder_large_sooner(spark, tmp_path):
-    for n in range(200):
-        blobs.write_file(f"{tmp_path}/plain/{n}.pdf", [b"abc"])
-        blobs.write_file(f"{tmp_path}/bracketed/{n} [final].pdf", [b"abc"])
-    assert len(folders.small_listing(spark, f"{tmp_path}/plain")) == 200
-    assert folders.small_listing(spark, f"{tmp_path}/bracketed") is None
-
-
 def test_a_listing_leads_to_the_bytes_of_its_rows_in_any_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "_DECODED_ROWS", 5)
     chance, folder = random.Random(0), tmp_path / "st%20re [a]"
