@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=dataset_jobs(), metavar="JOB", help="see the jobs command")
     run.add_argument("--data-dir", required=True, help="the folder of the dataset's tables")
-    run.add_argument("--output-dir", help="keeps the copies, tables and state that the job writes")
+    run.add_argument("--output-dir", help="required by jobs that write copies, tables or state")
     run.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
 
     commands.add_parser("jobs", help="list the dataset jobs").set_defaults(command=_list_jobs)
@@ -104,8 +104,11 @@ def _fleet(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = dataset_jobs()[options.job]
     chosen = {"output_dir": options.output_dir} if options.output_dir else {}
-    if chosen and "output_dir" not in inspect.signature(job).parameters:
+    writes = "output_dir" in inspect.signature(job).parameters
+    if chosen and not writes:
         raise ValueError(f"{options.job} has only a result; keep that with --save")
+    if writes and not chosen:
+        raise ValueError(f"{options.job} writes copies, tables or state, so it needs --output-dir")
     result = job(_session(), options.data_dir, **chosen)
     if options.save:
         result.write.parquet(options.save)

@@ -1,26 +1,62 @@
 """Jobs that read, rewrite and refresh a dataset's metadata history.
 
-The dataset itself is never changed. Jobs that write make a new table in `output_dir`, or in a
+The dataset itself is never changed. Jobs that write make a new version in `output_dir`, or in a
 scratch folder without one. The jobs that merge, retry and upsert copy the history there once;
 a later run with the same `output_dir` continues that table and does not read the history again.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliocut.functions.outcomes import failed, outcome
-from foliocut.history import failures, maintenance, refresh, results, timelines
+from foliocut.functions.outcomes import failed, outcome, total
+from foliocut.history import failures, maintenance, publishing, refresh, results, timelines
 from foliocut.records import HISTORY_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
-from foliocut.session import materialize, output_folder, scratch_folder, unique_name
-from foliocut.sources.dataset import read_history
+from foliocut.session import output_folder, table_name_for, write_version
+from foliocut.sources.dataset import read_history, read_table
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
 
+ARCHIVE_END = datetime(2025, 1, 1, tzinfo=UTC)
+
 
-def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the records as a catalog table and read them back by its name."""
-    history = read_history(spark, data_dir)
-    return results.publish(history, unique_name("records"), scratch_folder(spark, "records"))
+def read_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Publish the records as the catalog table `table` and read them back by that name."""
+    location = f"{output_folder(spark, output_dir)}/records"
+    name = table or table_name_for(location)
+    return publishing.publish(read_history(spark, data_dir), name, location)
+
+
+def publish_job_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    archive_end: datetime = ARCHIVE_END,
+) -> DataFrame:
+    """Publish each job's records under its table's name, the archive first, and total each table.
+
+    The archive is what was appended before `archive_end`. The second publication is given all
+    records and adds the rest. The totals come from a reader that knows only the folder.
+    """
+    location = f"{output_folder(spark, output_dir)}/job_tables"
+    settings = read_table(spark, data_dir, "job_settings")
+    records = publishing.with_table_names(read_history(spark, data_dir), settings)
+    for given in (records.where(F.col("appended_at") < F.lit(archive_end)), records):
+        publishing.PublishedTables(spark, location).publish(given)
+    reader = publishing.PublishedTables(spark, location)
+    tables = reader.read(*reader.names()).groupBy("table_name")
+    return tables.agg(
+        F.count("*").alias("table_rows"),
+        F.count("error").alias("errors"),
+        F.count_if("trimmed").alias("trimmed_files"),
+        F.count_distinct("id").alias("versions"),
+        total("size_bytes").alias("total_bytes"),
+        total("total_pages").alias("pages"),
+    )
 
 
 def failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +77,7 @@ def preview_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the history with one row per job and file version."""
     compacted = maintenance.compact(read_history(spark, data_dir))
-    return materialize(compacted, f"{output_folder(spark, output_dir)}/compacted_history")
+    return write_version(compacted, f"{output_folder(spark, output_dir)}/compacted_history")
 
 
 def migrate_trim_counts(
@@ -49,7 +85,7 @@ def migrate_trim_counts(
 ) -> DataFrame:
     """Write a new version of the history with true page counts for copies, and show the changes."""
     corrected = maintenance.correct_trim_counts(read_history(spark, data_dir))
-    return materialize(corrected, f"{output_folder(spark, output_dir)}/profile_history_v2").select(
+    return write_version(corrected, f"{output_folder(spark, output_dir)}/migrated_history").select(
         "id",
         "job_id",
         "appended_at",

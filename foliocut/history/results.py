@@ -4,17 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliocut.functions.outcomes import failed
-from foliocut.records import RECORD_SCHEMA
-from foliocut.sources.tables import AppendTable
-
-
-def publish(records: DataFrame, name: str, location: str) -> DataFrame:
-    """Append the nine record columns to the table `name` at `location`, and read it by name."""
-    table = AppendTable(records.sparkSession, location, RECORD_SCHEMA)
-    table.register(name)
-    table.append(records)
-    records.sparkSession.catalog.refreshTable(name)
-    return records.sparkSession.read.table(name)
 
 
 def failures(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliocut.functions.outcomes import pages_kept
+from foliocut.functions.outcomes import failed, pages_kept
 from foliocut.functions.paths import file_id, plain_path, unmounted
 from foliocut.operators.documents import map_documents
 from foliocut.pdf.document import Document
@@ -35,7 +35,7 @@ def profile(files: DataFrame, *, repair: bool = False) -> DataFrame:
 def trim(
     files: DataFrame,
     destination: Column,
-    max_pages: int = DEFAULT_MAX_PAGES,
+    max_pages: int | Column = DEFAULT_MAX_PAGES,
     *,
     only_longer: bool = False,
     report_limit: bool = False,
@@ -45,17 +45,18 @@ def trim(
 
     Adds `trimmed`, `trimmed_path` and `pages_after_trim` to what `profile` adds. Files within the
     limit are copied too, unless `only_longer`. With `report_limit`, `pages_after_trim` is the
-    limit even for shorter files, as in metadata tables that have not been migrated.
+    limit even for shorter files, as in metadata tables that have not been migrated. A column
+    as `max_pages` gives each file a limit of its own.
 
     Every action on the result writes the copies again, so store it before querying it.
     """
-    require_page_limit(max_pages)
-    copy = partial(write_excerpt, max_pages=max_pages, only_longer=only_longer)
+    if not isinstance(max_pages, Column):
+        require_page_limit(max_pages)
     visited = map_documents(
         files,
-        copy,
+        partial(write_excerpt, only_longer=only_longer),
         ["trimmed_path string"],
-        [plain_path(destination)],
+        [plain_path(destination), F.lit(max_pages)],
         reader=open_or_repair if repair else Document,
     )
     trimmed = F.col("trimmed_path").isNotNull()
@@ -99,6 +100,14 @@ def as_records(results: DataFrame, *extra: Column | str) -> DataFrame:
     return identified.select(*RECORD_COLUMNS, *extra)
 
 
+def require_copies(records: DataFrame) -> None:
+    """Raise `OSError` if stored trim results show a readable file whose copy has failed."""
+    unwritten = records.where(F.col("total_pages").isNotNull() & failed())
+    files, example = unwritten.agg(F.count("*"), F.min("error")).first()
+    if files:
+        raise OSError(f"{files} copies could not be written, for example: {example}")
+
+
 def require_mode(mode: str) -> None:
     """Raise `ValueError` for an unknown mode."""
     if mode not in MODES:

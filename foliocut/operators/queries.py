@@ -10,7 +10,7 @@ from foliocut.functions.outcomes import failed, outcome
 from foliocut.functions.paths import relative_to, tree_destination
 from foliocut.operators.inspection import content_digests, losses, page_contents
 from foliocut.operators.listed import copies_of, once_per_file
-from foliocut.operators.process import as_records, process, profile, trim
+from foliocut.operators.process import as_records, process, profile, require_copies, trim
 from foliocut.operators.triage import quarantine, salvage
 from foliocut.session import materialize, output_folder, unique_name
 from foliocut.sources.dataset import read_table
@@ -45,11 +45,16 @@ def trim_stored_files(
 def trim_long_files_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Copy only the PDFs over ten pages, and tell readers which file to open for each PDF."""
+    """Copy only the PDFs over ten pages, and tell readers which file to open for each PDF.
+
+    If a copy cannot be written, the profile table is stored with the reason and the job fails,
+    so that no reader is sent to a file that is over the limit.
+    """
     folder = output_folder(spark, output_dir)
     destination = tree_destination(F.lit(f"{folder}/trimmed"), "path")
     results = trim(FileStore.sources(spark, data_dir).files(), destination, only_longer=True)
     records = materialize(gathered(as_records(results)), f"{folder}/{unique_name('profiles')}")
+    require_copies(records)
     return records.where(F.col("total_pages").isNotNull()).select(
         "path",
         "total_pages",

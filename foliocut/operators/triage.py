@@ -13,7 +13,7 @@ from foliocut.operators.process import require_page_limit, write_excerpt
 from foliocut.pdf.document import ENCRYPTED, HEADER
 from foliocut.pdf.recovery import RecoveredDocument
 from foliocut.records import DEFAULT_MAX_PAGES, UNREADABLE, UNSUPPORTED
-from foliocut.sources.hadoop import HadoopPath
+from foliocut.session import write_version
 
 
 def bad_files(files: DataFrame) -> DataFrame:
@@ -39,11 +39,8 @@ def bad_files(files: DataFrame) -> DataFrame:
 
 
 def quarantine(files: DataFrame, location: str) -> DataFrame:
-    """Copy the bad files to a new table with a folder per reason, and return that table."""
-    spark, bad = files.sparkSession, bad_files(files)
-    table = HadoopPath(spark, location)
-    bad.write.partitionBy("reason").parquet(table.uri)
-    return spark.read.schema(bad.schema).parquet(table.pattern)
+    """Copy the bad files to a new version of a table, with a folder per reason, and return it."""
+    return write_version(bad_files(files), location, "reason")
 
 
 def salvage(files: DataFrame, destination: Column, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:

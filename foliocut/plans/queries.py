@@ -10,7 +10,7 @@ from foliocut.history.attempts import current_profiles, distinct_attempts
 from foliocut.operators.process import profile
 from foliocut.plans import destinations, handoff, page_limits, sampling
 from foliocut.plans.forecasts import PageModel, RiskModel
-from foliocut.session import materialize, output_folder
+from foliocut.session import output_folder, write_version
 from foliocut.sources.dataset import read_history, read_table
 from foliocut.sources.store import FileStore
 
@@ -41,6 +41,17 @@ def job_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def planned_job_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preflight of all jobs as they will be once the planned settings take effect."""
+    planned = read_table(spark, data_dir, "planned_jobs")
+    unchanged = read_table(spark, data_dir, "job_settings").join(planned, "job_id", "left_anti")
+    return destinations.preflight(
+        unchanged.unionByName(planned),
+        read_table(spark, data_dir, "storage_volumes"),
+        read_table(spark, data_dir, "source_files"),
+    )
+
+
 def flat_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which copies would overwrite each other in a flat output folder."""
     return destinations.name_collisions(read_table(spark, data_dir, "source_files"))
@@ -63,7 +74,7 @@ def downstream_manifest(
     """Write the table of copies that are current, intact and really their source's."""
     copies = FileStore.copies(spark, data_dir).files()
     entries = handoff.manifest(read_history(spark, data_dir), copies)
-    return materialize(entries, f"{output_folder(spark, output_dir)}/manifest")
+    return write_version(entries, f"{output_folder(spark, output_dir)}/manifest")
 
 
 def downstream_page_batches(spark: SparkSession, data_dir: str) -> DataFrame:

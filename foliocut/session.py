@@ -1,6 +1,7 @@
 """What jobs need from a Spark session: shared scratch space, this package, a few settings."""
 
 import io
+import re
 import tempfile
 import threading
 import uuid
@@ -57,6 +58,20 @@ def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target.pattern)
 
 
+def write_version(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Write `rows` as the next version of the table at `location`, and return that version.
+
+    Versions are subfolders v000001, v000002 and so on. Each appears whole, and none is changed.
+    """
+    table = HadoopPath(rows.sparkSession, location)
+    with table.temporary_child(".draft") as draft:
+        rows.write.parquet(draft.uri, partitionBy=[*partition_by] or None)
+        numbers = (int(name[1:]) for name in table.children() if re.fullmatch("v[0-9]+", name))
+        version = table / f"v{max(numbers, default=0) + 1:06d}"
+        draft.rename(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version.pattern)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of the block, the settings that the session's owner left unset."""

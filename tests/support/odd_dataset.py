@@ -53,6 +53,7 @@ TYPES = {
         "read_only": pa.bool_(),
     },
 }
+TYPES["planned_jobs"] = TYPES["job_settings"]
 # Clocks in New York go back on the next day.
 START = datetime(2024, 11, 2, 12, tzinfo=UTC)
 VOLUMES = ("c.s.inbox", "c.s.locked", "c.t.unlisted")

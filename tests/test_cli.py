@@ -48,6 +48,12 @@ def test_run_saves_a_result(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").select("outcome").distinct().count() == 5
 
 
+def test_a_job_that_writes_needs_a_folder_to_keep_its_output(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(f"run trim_stored_files --data-dir {odd_dir}".split())
+    assert "needs --output-dir" in capsys.readouterr().err
+
+
 def test_jobs_lists_every_job(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*dataset_jobs()]

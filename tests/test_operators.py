@@ -161,6 +161,15 @@ def test_trim_long_files_only(spark, data_dir, tmp_path):
     assert_rows(profiles, expected.profiled(data_dir))
 
 
+def test_readers_are_never_sent_to_a_long_original_when_its_copy_failed(spark, odd_dir, tmp_path):
+    (tmp_path / "trimmed").write_text("a file where the folder should be")
+    long = sum(file["total_pages"] > 10 for file in expected.readable(odd_dir))
+    with pytest.raises(OSError, match=f"^{long} copies could not be written"):
+        queries.trim_long_files_only(spark, odd_dir, str(tmp_path))
+    profiles = spark.read.parquet(f"{tmp_path}/profiles_*")
+    assert profiles.where("error LIKE 'Write failed: %'").count() == long
+
+
 def test_retrim_copies(spark, data_dir):
     files = expected.profiled(data_dir, "trimmed_copies")
     for file in files:
@@ -185,6 +194,7 @@ def test_a_page_that_cannot_be_decoded_is_still_described(spark, coding):
     exotic = pdfs.assemble(pdfs.objects(2) | {103: pdfs.stream(b"{junk}", b"/Filter" + coding)})
     pages = page_contents(spark.createDataFrame([("a.pdf", exotic)], ["path", "content"])).collect()
     assert [(page.width, bool(page.content_md5)) for page in pages] == [(600, False), (600, True)]
+    assert pages[0].error.startswith("Unreadable PDF: ") and pages[0].error.endswith("page 1")
 
 
 def test_trim_losses(spark, data_dir):
@@ -245,7 +255,7 @@ def set_aside(data_dir: str) -> list[dict]:
 def test_quarantine_bad_files(spark, data_dir, tmp_path):
     assert_rows(queries.quarantine_bad_files(spark, data_dir, str(tmp_path)), set_aside(data_dir))
     kept = spark.read.schema("path string, content binary, reason string")
-    assert_rows(kept.parquet(f"{tmp_path}/quarantine"), set_aside(data_dir))
+    assert_rows(kept.parquet(f"{tmp_path}/quarantine/v000001"), set_aside(data_dir))
 
 
 def test_salvage_reports_every_damaged_file_and_writes_sound_copies(spark, data_dir, tmp_path):
