@@ -7,6 +7,7 @@ from foliocut.functions.numbers import seconds_between, whole_quotient
 from foliocut.functions.outcomes import total
 from foliocut.functions.paths import plain_path
 from foliocut.operators.groups import scan_in_order
+from foliocut.session import materialize
 
 _VERSION = ["path", "modification_time"]
 _LAG_BLOCK_SECONDS = 8192
@@ -56,7 +57,7 @@ def lag_by_volume(notices: DataFrame, history: DataFrame) -> DataFrame:
         _by_plain_path(history).groupBy(*_VERSION).agg(F.min("appended_at").alias("appended_at"))
     )
     wait = seconds_between("noticed_at", "appended_at")
-    histogram = (
+    histogram = materialize(
         noticed.join(recorded, _VERSION, "left")
         .groupBy("volume", F.when(wait < 0, 0).otherwise(wait).alias("lag"))
         .agg(F.count("*").alias("versions"))

@@ -9,6 +9,7 @@ from foliocut.history.attempts import claims, current_claims
 from foliocut.operators.documents import map_documents
 from foliocut.operators.groups import attach_per_key, broadcast_if_small, latest_rows, look_up
 from foliocut.records import ATTEMPT_ORDER, PROFILE_AND_TRIM
+from foliocut.session import materialize
 
 
 def measure_copies(copies: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def outdated(history: DataFrame, listing: DataFrame, copy_listing: DataFrame) ->
     stored = copy_listing.select(
         plain_path("path").alias("copy_path"), F.col("length").alias("copy_bytes")
     )
-    owned = (
+    owned = materialize(
         current_claims(history, "path", "modification_time")
         .join(stored, "copy_path")
         .withColumn("source_path", plain_path("path"))

@@ -1,8 +1,9 @@
 """Trace copies back to their originals through jobs that read each other's output."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foliocut.functions.paths import plain_path
@@ -12,55 +13,59 @@ from foliocut.session import materialize
 
 
 def trace_copies(history: DataFrame) -> DataFrame:
-    """Each copy's original and its distance from it, or that its ancestry is a circle.
-
-    Every copy walks up its ancestry by pointer jumping: it takes over the walk of the ancestor
-    that it has reached, which doubles its reach. A chain of n copies needs about log2(n) passes,
-    each over the walks that are still open. Depths have no gaps, so once a pass brings no walk
-    to an origin, no later pass could, and the open walks are the circular ones.
-    """
+    """Each copy's original and its distance from it, or that its ancestry is a circle."""
     from_elsewhere = history.where(plain_path("path") != plain_path("trimmed_path"))
     parents = current_claims(from_elsewhere, "path", "total_pages").select(
         "copy_path",
         plain_path("path").alias("ancestor"),
-        F.lit(1).cast("bigint").alias("depth"),
-        F.col("total_pages").alias("pages"),
+        F.expr("struct(1L AS depth, total_pages AS pages) AS trail"),
     )
+    walks = walk_up(parents, lambda near, far: far.withField("depth", near.depth + far.depth))
+    at_origin = F.col("at_origin")
+    return walks.select(
+        "copy_path",
+        F.when(at_origin, F.col("ancestor")).alias("origin_path"),
+        F.when(at_origin, F.col("trail.depth")).cast("int").alias("depth"),
+        F.when(at_origin, F.col("trail.pages")).alias("origin_pages"),
+        (~at_origin).alias("cyclic"),
+    )
+
+
+def walk_up(parents: DataFrame, extend: Callable[[Column, Column], Column]) -> DataFrame:
+    """Follow each `copy_path` from `ancestor` to ancestor, up to a path that has no row.
+
+    `trail` sums up a step, and `extend(near, far)` sums up two stretches in a row. The result has
+    the last ancestor, the trail of the whole walk, and `at_origin`, which is false for a circle.
+
+    Every copy walks up by pointer jumping: it takes over the walk of the ancestor that it has
+    reached, which doubles its reach. A chain of n copies needs about log2(n) passes, each over
+    the walks that are still open. Depths have no gaps, so once a pass brings no walk to an
+    origin, no later pass could, and the open walks are the circular ones.
+    """
     every_walk = still_open = materialize(parents.withColumn("at_origin", F.lit(False)))
     arrived = []
     while True:
         seen = Observation()
         counts = F.count("*").alias("walks"), F.count_if("at_origin").alias("arrivals")
-        walks = materialize(_jump(still_open, every_walk).observe(seen, *counts))
+        walks = materialize(_jump(still_open, every_walk, extend).observe(seen, *counts))
         arrived.append(walks.where("at_origin"))
         still_open = walks.where(~F.col("at_origin"))
         every_walk = reduce(DataFrame.unionByName, arrived, still_open)
         if seen.get["arrivals"] in (0, seen.get["walks"]):
-            break
-    at_origin = F.col("at_origin")
-    return every_walk.select(
-        "copy_path",
-        F.when(at_origin, F.col("ancestor")).alias("origin_path"),
-        F.when(at_origin, F.col("depth")).cast("int").alias("depth"),
-        F.when(at_origin, F.col("pages")).alias("origin_pages"),
-        (~at_origin).alias("cyclic"),
-    )
+            return every_walk
 
 
-def _jump(walks: DataFrame, every_walk: DataFrame) -> DataFrame:
+def _jump(
+    walks: DataFrame, every_walk: DataFrame, extend: Callable[[Column, Column], Column]
+) -> DataFrame:
     """Extend each walk by that of its ancestor. An ancestor without a walk is an origin."""
     onward = every_walk.select(
-        F.struct("ancestor", "depth", "pages", "at_origin").alias("onward"), "copy_path"
+        F.struct("ancestor", "trail", "at_origin").alias("onward"), "copy_path"
     ).withColumnRenamed("copy_path", "ancestor")
-    stay = F.expr("struct(ancestor, 0L AS depth, pages, true AS at_origin)")
+    longer = F.col("onward").withField("trail", extend(F.col("trail"), F.col("onward.trail")))
+    stay = F.expr("struct(ancestor, trail, true AS at_origin)")
     return (
         look_up(walks, onward, ["ancestor"], ["copy_path"])
-        .withColumn("onward", F.coalesce("onward", stay))
-        .select(
-            "copy_path",
-            "onward.ancestor",
-            (F.col("depth") + F.col("onward.depth")).alias("depth"),
-            "onward.pages",
-            "onward.at_origin",
-        )
+        .select("copy_path", F.coalesce(longer, stay).alias("walk"))
+        .select("copy_path", "walk.*")
     )
