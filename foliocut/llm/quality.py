@@ -45,7 +45,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Lines are compared in lower case, with runs of digits and of white space made alike. Copies of
     a text, repeated rows included, count as one document, so they don't make their own lines
-    boilerplate. Null hosts are one host. Null and empty texts have no words and fail.
+    boilerplate. They also lose the same lines, those of any host that has them, and so remain
+    copies for a later dedup. Null hosts are one host. Null and empty texts have no words and fail.
     """
     return _judged(docs, rules).select(
         "key.doc_id",
@@ -153,16 +154,19 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .where(F.col("documents") > F.least("limit", F.lit(most)))
         .select("host", "line")
     )
-    return (
+    by_document = (
         lines.join(broadcast_if_small(over_limit), ["host", "line"], "left_semi")
-        .select("key", "number", "chars")
-        .distinct()
-        .groupBy("key")
+        .groupBy("document", "number")
+        .agg(F.max("chars").alias("chars"))
+        .groupBy("document")
         .agg(
             F.sort_array(F.collect_list("number")).alias("line_numbers"),
             F.sum("chars").alias("boilerplate_chars"),
         )
     )
+    copies = lines.where("number = 0").select("key", "document").distinct()
+    found = look_up(copies, by_document, ["document"], spread_by=["key"])
+    return found.where("line_numbers IS NOT NULL").drop("document")
 
 
 def _hashed_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -171,7 +175,7 @@ def _hashed_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
     identified = docs.select(
         row_key(rules.host).alias("key"),
         F.xxhash64(rules.host).alias("host"),
-        F.xxhash64(F.lower(text)).alias("document"),
+        F.unhex(F.md5(F.lower(text))).alias("document"),
         F.split(text, "\n").alias("lines"),
     )
     spaced = F.regexp_replace(F.lower("line"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")

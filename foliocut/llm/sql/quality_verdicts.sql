@@ -18,13 +18,16 @@ WITH texts AS (
     SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'),
                                   '[0-9]+', '0', 'g'), ' ') AS normal
     FROM (SELECT doc_id, source, md5(lower(body)) AS document,
-                 unnest(string_split(body, chr(10))) AS line FROM texts)
+                 unnest(string_split(body, chr(10))) AS line,
+                 generate_subscripts(string_split(body, chr(10)), 1) AS number FROM texts)
+), over_limit AS (
+    SELECT document, number FROM lines
+    QUALIFY length(normal) >= 10
+        AND count(DISTINCT document) OVER (PARTITION BY source, normal)
+            > least(greatest(0.02 * count(DISTINCT document) OVER (PARTITION BY source), 5), 10000)
 ), boilerplate AS (
     SELECT doc_id, count(*) AS lines, sum(length(line))::BIGINT AS chars
-    FROM (SELECT * FROM lines
-          QUALIFY length(normal) >= 10
-              AND count(DISTINCT document) OVER (PARTITION BY source, normal)
-                  > least(greatest(0.02 * count(DISTINCT document) OVER (PARTITION BY source), 5), 10000))
+    FROM lines SEMI JOIN over_limit USING (document, number)
     GROUP BY doc_id
 ), measured AS (
     SELECT doc_id,
