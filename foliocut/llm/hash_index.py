@@ -57,6 +57,9 @@ class HashIndex:
         For a slice of `texts`, `hasher` gives equally long arrays: the `row` in the slice, the
         `position` in its text, the `hash`, and whether it is `indexed` or only a probe. `entries`
         is an upper bound on the indexed hashes, and sets the number of buckets.
+
+        `texts` must come straight from a scan or be sorted within partitions. A task that runs
+        again then cuts the same slices, and sends each bucket what its first attempt sent.
         """
         buckets = max(shuffle_partitions(texts), math.ceil(entries / BUCKET_ENTRIES))
 

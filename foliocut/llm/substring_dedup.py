@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     extensions = F.least(F.size("positions").cast("long") * reach, stretch)
     anchored, _ = split_by_keys(texts, F.col("document"), anchors.selectExpr("document AS key"))
     repeats = _WINDOWS.find_hits(
-        anchored.join(anchors, "document"),
+        anchored.join(anchors, "document").sortWithinPartitions(*_WINDOWS.owner),
         partial(_extensions, **sizes),
         anchors.agg(F.sum(extensions)).first()[0] or 0,
     )
