@@ -13,7 +13,7 @@ from foliocut.operators.listed import copies_of, once_per_file
 from foliocut.operators.process import as_records, process, profile, require_copies, trim
 from foliocut.operators.triage import quarantine, salvage
 from foliocut.session import materialize, output_folder, unique_name
-from foliocut.sources.dataset import read_table
+from foliocut.sources.dataset import read_table, table_location
 from foliocut.sources.store import FileStore
 from foliocut.sources.tasks import gathered
 
@@ -26,6 +26,14 @@ def profile_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile a landing area, accepting PDFs whose index broke in transfer if no page is lost."""
+    files = FileStore(spark, table_location(data_dir, "delivered_files")).files()
+    return profile(files, repair=True).select(
+        "path", outcome().alias("outcome"), "size_bytes", "total_pages", "error"
+    )
+
+
 def trim_stored_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -54,6 +54,7 @@ TYPES = {
     },
 }
 TYPES["planned_jobs"] = TYPES["job_settings"]
+TYPES["delivered_files"] = {name: kind for name, kind in _FILE.items() if name != "volume"}
 # Clocks in New York go back on the next day.
 START = datetime(2024, 11, 2, 12, tzinfo=UTC)
 VOLUMES = ("c.s.inbox", "c.s.locked", "c.t.unlisted")

@@ -170,6 +170,23 @@ def test_readers_are_never_sent_to_a_long_original_when_its_copy_failed(spark, o
     assert profiles.where("error LIKE 'Write failed: %'").count() == long
 
 
+def test_delivered_files_are_accepted_unless_pages_are_lost(spark, tmp_path):
+    whole = pdfs.plain(6)
+    # Each file but the first is damaged on purpose, as a transfer might do it.
+    cases = {
+        "whole.pdf": (whole, 6),
+        "mail header.pdf": (b"Content-Type: application/pdf\n\n" + whole, 6),
+        "shifted.pdf": (whole.replace(b"\n1 0 obj", b"\n% padding\n1 0 obj"), 6),
+        "cut in the index.pdf": (pdfs.cut_off(6), 6),
+        "cut among the pages.pdf": (whole.partition(b"page 4.")[0], None),
+    }
+    files = [stored(name, content) for name, (content, _) in cases.items()]
+    result = queries.profile_delivered_files(spark, write_dataset(tmp_path, delivered_files=files))
+    assert {row.path.rpartition("/")[2]: (row[1], row[3]) for row in result.collect()} == {
+        name: ("ok" if pages else "unreadable", pages) for name, (_, pages) in cases.items()
+    }
+
+
 def test_retrim_copies(spark, data_dir):
     files = expected.profiled(data_dir, "trimmed_copies")
     for file in files:
