@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from foliocut.llm.exact_dedup import drop_exact_duplicates
 from foliocut.llm.mixing import mix_sources, tempered_weights
-from foliocut.llm.packing import pack_pieces
 from foliocut.llm.quality import keep_quality_documents
-from foliocut.llm.queries import SEQUENCE_LENGTH, checked_pieces, read_corpus
+from foliocut.llm.queries import pack_documents, read_corpus
 from foliocut.llm.simhash import drop_near_duplicates
 from foliocut.session import materialize
 
@@ -48,7 +47,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     `foliocut.llm.packing.assemble_sequences` turns that into one padded row per sequence.
     """
-    return pack_pieces(checked_pieces(docs), SEQUENCE_LENGTH)
+    return pack_documents(docs)
 
 
 STAGES = [

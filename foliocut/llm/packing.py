@@ -5,8 +5,10 @@ without Cross-contamination", 2021). Its size depends on the sequence length, no
 """
 
 import heapq
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliocut.llm.columns import restored, set_aside
+from foliocut.llm.columns import free_name, restored, set_aside
 from foliocut.llm.tokens import ID_TYPE
 from foliocut.session import materialize
 
@@ -55,41 +57,56 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of equal length are dealt to their slots by a hash of id, start and content, so the
     result does not depend on partitioning. Repeated rows and null ids each get a slot of their
     own. A length that is null or not from 1 to `capacity` is an error. If most pieces are just
-    over half a sequence long, no packing is tight; cut them shorter then.
+    over half a sequence long, no packing of them is tight; `pack_tightly` cuts them shorter.
     """
-    spark = pieces.sparkSession
-    draw = F.xxhash64(*(name for name in _IDENTITY if name in pieces.columns))
-    stored = set_aside(materialize(pieces), length=F.col("length"), draw=draw)
-    histogram = dict(stored.groupBy("length").count().take(capacity + 1))
-    if any(length is None or not 1 <= length <= capacity for length in histogram):
-        raise ValueError(f"every piece must have 1 to {capacity} ids")
+    stored = materialize(pieces)
+    return _placed(stored, _histogram(stored, capacity), capacity)
 
-    # Ranks are cut into strides, so that a piece meets about two rows of slots in the join.
-    slots = list(_slots(shortest_pack_first(histogram, capacity)))
-    rows_per_length = Counter(row.length for row in slots)
-    strides = {length: -(-histogram[length] // rows) for length, rows in rows_per_length.items()}
-    by_stride = (
-        (*row, stride)
-        for row in slots
-        for stride in range(
-            row.first_rank // strides[row.length], (row.end_rank - 1) // strides[row.length] + 1
-        )
-    )
-    placed = (
-        _ranked(stored, histogram)
-        .join(_broadcast(spark, strides.items(), ["length", "stride_size"]), "length")
-        .withColumn("stride", F.expr("rank DIV stride_size"))
-        .join(_broadcast(spark, by_stride, [*_Slots._fields, "stride"]), ["length", "stride"])
-        .where("first_rank <= rank AND rank < end_rank")
-    )
-    return placed.select(
-        restored(
-            pieces,
-            sequence_id=F.expr("first_sequence + (rank - first_rank) DIV repeats"),
-            offset=F.expr("first_offset + (rank - first_rank) % repeats * length"),
-            sequence_tokens=F.col("filled"),
-        )
-    )
+
+def pack_tightly(
+    pieces: DataFrame,
+    capacity: int,
+    max_excess: float = 0.02,
+    finish: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """`pack_pieces` for pieces with `ids`, which are cut further if they would pack badly.
+
+    Pieces stay whole unless they would need over `max_excess` more sequences than their ids fill.
+    If they would, they are computed a second time and cut as `plan_cuts` says. `finish` derives
+    the columns to pass through from the final pieces, such as a checksum in place of the ids.
+    """
+    stored = materialize(finish(pieces))
+    histogram = _histogram(stored, capacity)
+    cuts = plan_cuts(histogram, capacity, max_excess)
+    if any(len(parts) > 1 for parts in cuts.values()):
+        return pack_pieces(finish(_cut(pieces, cuts)), capacity)
+    return _placed(stored, histogram, capacity)
+
+
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int, max_excess: float
+) -> dict[int, list[int]]:
+    """The parts into which each length is cut, so that the pieces pack within `max_excess`.
+
+    First half a sequence is cut from the pieces that are longer than that, then a quarter from
+    what is left, and so on for as long as needed. Such parts fill packs among themselves, and the
+    shrinking rests leave ever smaller gaps. At worst single ids remain, so any bound is met.
+    Pieces that fill a sequence are never cut.
+    """
+    if not max_excess >= 0:
+        raise ValueError("the excess must not be negative")
+    least = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    allowed = least + math.ceil(least * max_excess)
+    cuts, lengths, size = {length: [length] for length in histogram}, Counter(histogram), capacity
+    while size > 1 and sum(row.packs for row in shortest_pack_first(+lengths, capacity)) > allowed:
+        size //= 2
+        for length, parts in cuts.items():
+            while size < parts[-1] < capacity:
+                lengths[parts[-1]] -= histogram[length]
+                parts[-1:] = size, parts[-1] - size
+                for part in parts[-2:]:
+                    lengths[part] += histogram[length]
+    return cuts
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
@@ -138,6 +155,64 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
+def _cut(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    rows = (
+        (length, skip, size)
+        for length, parts in cuts.items()
+        for skip, size in zip(accumulate(parts, initial=0), parts)
+    )
+    name, width = free_name(pieces, "part"), ID_TYPE.itemsize
+    table = _broadcast(pieces.sparkSession, rows, ["length", "skip", "size"])
+    whole, skip, size = (F.col(name)[field] for field in table.columns)
+    ids = F.substring("ids", (skip * width + 1).cast("int"), (size * width).cast("int"))
+    return (
+        pieces.join(table.select(F.struct("*").alias(name)), F.col("length") == whole)
+        .withColumns({"start": F.col("start") + skip, "length": size, "ids": ids})
+        .drop(name)
+    )
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
+    if any(length is None or not 1 <= length <= capacity for length in histogram):
+        raise ValueError(f"every piece must have 1 to {capacity} ids")
+    return histogram
+
+
+def _placed(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    """Join stored pieces, by their rank within their length, to the slots of the plan."""
+    spark = pieces.sparkSession
+    draw = F.xxhash64(*(name for name in _IDENTITY if name in pieces.columns))
+    stored = set_aside(pieces, length=F.col("length"), draw=draw)
+
+    # Ranks are cut into strides, so that a piece meets about two rows of slots in the join.
+    slots = list(_slots(shortest_pack_first(histogram, capacity)))
+    rows_per_length = Counter(row.length for row in slots)
+    strides = {length: -(-histogram[length] // rows) for length, rows in rows_per_length.items()}
+    by_stride = (
+        (*row, stride)
+        for row in slots
+        for stride in range(
+            row.first_rank // strides[row.length], (row.end_rank - 1) // strides[row.length] + 1
+        )
+    )
+    placed = (
+        _ranked(stored, histogram)
+        .join(_broadcast(spark, strides.items(), ["length", "stride_size"]), "length")
+        .withColumn("stride", F.expr("rank DIV stride_size"))
+        .join(_broadcast(spark, by_stride, [*_Slots._fields, "stride"]), ["length", "stride"])
+        .where("first_rank <= rank AND rank < end_rank")
+    )
+    return placed.select(
+        restored(
+            pieces,
+            sequence_id=F.expr("first_sequence + (rank - first_rank) DIV repeats"),
+            offset=F.expr("first_offset + (rank - first_rank) % repeats * length"),
+            sequence_tokens=F.col("filled"),
+        )
+    )
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[_Slots]:
     ranks, sequence = Counter(), 0
     for filled, contents, packs in patterns:

@@ -14,7 +14,7 @@ from foliocut.llm.columns import words
 from foliocut.llm.exact_dedup import find_exact_duplicates
 from foliocut.llm.language_id import UNDETERMINED, identify_languages, learn_dictionaries
 from foliocut.llm.mixing import mix_sources, tempered_weights
-from foliocut.llm.packing import pack_pieces
+from foliocut.llm.packing import pack_tightly
 from foliocut.llm.quality import judge_quality
 from foliocut.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from foliocut.llm.simhash import find_near_duplicates
@@ -140,16 +140,22 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    pieces = checked_pieces(read_corpus(spark, data_dir), tokenizer_dir)
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
+    return pack_documents(read_corpus(spark, data_dir), tokenizer_dir, with_ids=False)
 
 
-def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`token_pieces` by the production tokenizer, each with `ids_crc32`, the checksum of its ids.
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True
+) -> DataFrame:
+    """Tokenize and pack with the production settings. `ids_crc32` is a checksum of a piece's ids.
 
     `tokenizer_dir` holds `TOKENIZER_FILE`. It defaults to the environment's TOKENIZER_DIR.
     """
+
+    def checked(pieces: DataFrame) -> DataFrame:
+        checksum = F.crc32("ids").alias("ids_crc32")
+        rows = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+        return rows if with_ids else rows.drop("ids")
+
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return pack_tightly(pieces, SEQUENCE_LENGTH, finish=checked)

@@ -1,5 +1,6 @@
 """Tokenizing, cutting and packing."""
 
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -13,9 +14,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foliocut.llm import queries
-from foliocut.llm.packing import assemble_sequences, pack_pieces, shortest_pack_first
+from foliocut.llm.packing import (
+    assemble_sequences,
+    pack_pieces,
+    pack_tightly,
+    plan_cuts,
+    shortest_pack_first,
+)
 from foliocut.llm.tokens import token_pieces
-from tests.llm.support import documents, odd_documents, with_clashes
+from tests.llm.support import documents, odd_documents, prose, with_clashes
 
 AWKWARD = [
     (1, "It's  O'Neil's\t'LL <|endoftext|>x <|ENDOFTEXT|> 3.14"),
@@ -101,6 +108,44 @@ def test_the_plan_needs_as_many_packs_as_placing_pieces_one_by_one(histogram):
     assert slots == histogram and fills == Counter(packs)
 
 
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**6)),
+    st.sampled_from([60, 61, 64, 100]),
+    st.sampled_from([0, 0.02, 0.3]),
+)
+def test_cuts_bring_any_histogram_within_the_excess(histogram, capacity, excess):
+    lengths = Counter()
+    for length, parts in plan_cuts(histogram, capacity, excess).items():
+        assert sum(parts) == length and min(parts) > 0
+        for part in parts:
+            lengths[part] += histogram[length]
+    least = math.ceil(sum(length * count for length, count in histogram.items()) / capacity)
+    packs = sum(pattern.packs for pattern in shortest_pack_first(lengths, capacity))
+    assert least <= packs <= least + math.ceil(least * excess)
+
+
+def test_pieces_are_cut_only_as_far_as_needed():
+    assert plan_cuts({40: 500, 24: 500}, 64, 0) == {40: [40], 24: [24]}
+    assert plan_cuts({64: 9, 40: 800}, 64, 0) == {64: [64], 40: [32, 8]}
+
+
+def test_documents_just_over_half_a_sequence_are_cut_and_keep_their_ids(spark):
+    rows = [(n, prose(n, 20)) for n in range(120)] + [(200, None), (None, prose("long", 99))]
+    tokenizer, docs = Tokenizer.from_file(tokenizer_file()), documents(spark, rows)
+    ids = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for n, text in rows}
+    capacity = 2 * min(len(ids[n]) for n in range(120)) - 1
+    pieces = token_pieces(docs, tokenizer_file(), 2, capacity).withColumn("part", F.lit("own"))
+    placed = pack_tightly(pieces, capacity).collect()
+
+    rejoined = defaultdict(list)
+    for piece in sorted(placed, key=lambda piece: piece.start):
+        assert (piece.start, piece.length) == (len(rejoined[piece.doc_id]), len(piece.ids) // 4)
+        rejoined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert rejoined == ids and {piece.part for piece in placed} == {"own"}
+    least = math.ceil(sum(map(len, ids.values())) / capacity)
+    assert assert_gapless(placed, capacity) <= math.ceil(1.02 * least) < 120
+
+
 def test_the_plan_stays_small_for_trillions_of_pieces():
     histogram = {length: 10**12 // (length + 50) for length in range(1, 4097)}
     assert len(shortest_pack_first(histogram, 4096)) <= 3 * 4096
@@ -119,6 +164,7 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
-    assert pack_pieces(queries.checked_pieces(documents(spark, [])), 4096).collect() == []
+    assert queries.pack_documents(documents(spark, [])).collect() == []
+    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(), 2, 9), 9).isEmpty()
     with pytest.raises(ValueError):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS start, 11 AS length"), 10)
