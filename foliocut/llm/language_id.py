@@ -20,7 +20,6 @@ UNDETERMINED = "und"
 _BLOCK_BYTES = 4096
 _LEVEL = 5
 _MIN_MATCH = 4
-_EXCERPT_CHARS = 2048
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -30,16 +29,17 @@ def learn_dictionaries(
     samples_per_language: int = 256,
     dictionary_bytes: int = 2**16,
     max_languages: int = 256,
+    excerpt_chars: int = 2048,
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each `lang` of the labelled `text`s, commonest language first.
 
-    A dictionary is made of excerpts from at most `samples_per_language` documents, chosen from
-    all rows by a hash of their text. Partitioning and copies don't affect that choice. Rows with a
-    null label or without a letter are ignored. The model is at most `max_languages` times
-    `dictionary_bytes` large; more languages are an error.
+    A dictionary is made of the first `excerpt_chars` of at most `samples_per_language` documents,
+    chosen from all rows by a hash of their text. Partitioning and copies don't affect that choice.
+    Rows with a null label or without a letter are ignored. The model is at most `max_languages`
+    times `dictionary_bytes` large; more languages are an error.
     """
     draw = F.xxhash64("text")
-    excerpt = F.min_by(F.substring("text", 1, _EXCERPT_CHARS), draw)
+    excerpt = F.min_by(F.substring("text", 1, excerpt_chars), draw)
     samples = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .groupBy("lang", F.pmod(draw, F.lit(samples_per_language)))
