@@ -97,7 +97,7 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sort the three-word windows, so that equal ones meet, and count the words that they cover."""
+    """Sort the suspect windows, so that equal ones meet, and count the words that they cover."""
 
     def window(start: Column) -> Column:
         content = F.concat_ws(" ", *(F.get(found, start + step) for step in range(3)))
@@ -110,12 +110,32 @@ def _repeated_words(found: Column) -> Column:
             | (one.content == F.get(ranked, rank + 1).content),
         )
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(found) - 3), window)
-    repeated = let(F.sort_array(windows), doubles)
-    covered = F.transform(repeated, lambda one: F.sequence(one.start, one.start + 2))
+    repeated = let(F.sort_array(F.transform(_suspect_starts(found), window)), doubles)
+    covered = F.transform(repeated, lambda one: F.array(one.start, one.start + 1, one.start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _suspect_starts(found: Column) -> Column:
+    """Where the three-word windows start that share a 32-bit hash with another one.
+
+    Hash and start fit in one long, and longs sort far faster than the words themselves.
+    """
+
+    def tag(start: Column) -> Column:
+        hashed = F.xxhash64(F.get(found, start), F.get(found, start + 1), F.get(found, start + 2))
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
+
+    def doubles(ranked: Column) -> Column:
+        def alike(one: Column, rank: Column) -> Column:
+            return F.shiftright(one.bitwiseXOR(F.get(ranked, rank)), 32) == 0
+
+        return F.filter(ranked, lambda one, rank: alike(one, rank - 1) | alike(one, rank + 1))
+
+    tags = F.transform(F.sequence(F.lit(0), F.size(found) - 3), tag)
+    suspects = let(F.sort_array(tags), doubles)
+    return F.transform(suspects, lambda one: one.bitwiseAND(2**31 - 1).cast("int"))
+
+
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = docs.select(
         row_key(rules.host).alias("key"),
