@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foliocut.llm.exact_dedup import drop_exact_duplicates
 from foliocut.llm.mixing import mix_sources, tempered_weights
 from foliocut.llm.quality import keep_quality_documents
-from foliocut.llm.queries import pack_documents, read_corpus
+from foliocut.llm.queries import pack_documents, spread_documents
 from foliocut.llm.simhash import drop_near_duplicates
 from foliocut.session import materialize
 
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the dataset's documents. Each result is written as Parquet and reread."""
-    docs = read_corpus(spark, sf_dir)
+    docs = spread_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

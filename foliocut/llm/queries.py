@@ -21,6 +21,7 @@ from foliocut.llm.simhash import find_near_duplicates
 from foliocut.llm.substring_dedup import remove_repeated_passages
 from foliocut.llm.tokens import token_pieces
 from foliocut.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from foliocut.session import materialize
 from foliocut.sources.dataset import table_location
 from foliocut.sources.hadoop import HadoopPath
 
@@ -34,12 +35,28 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
 
+# Parquet's usual size of a row group, the least that a task can read of a file.
+_ROW_GROUP_BYTES = 2**27
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the dataset's text tables, with all the columns that it has."""
     return spark.read.parquet(HadoopPath(spark, table_location(data_dir, table)).pattern)
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's documents, for jobs that work on each text far longer than it takes to read.
+
+    A lone file within the size of one row group would occupy a single core, so it is first stored
+    again as a part per core. Any other table is read where it lies. The rows are the same.
+    """
+    docs = read_corpus(spark, data_dir)
+    location = HadoopPath(spark, table_location(data_dir, "documents"))
+    if location.is_folder() or location.size() > _ROW_GROUP_BYTES:
+        return docs
+    return materialize(docs.repartition(spark.sparkContext.defaultParallelism))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets in each document, without showing any.
 
@@ -54,7 +71,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read_corpus(spark, data_dir)).select(
+    return find_secrets(spread_documents(spark, data_dir)).select(
         "doc_id",
         *map(counted, PATTERNS),
         F.sha2(listed(F.filter("spans", lambda s: s.kind != RANDOM)), 256).alias("base_sha256"),
@@ -90,7 +107,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     A document with a null id is not held out.
     """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = read_corpus(spark, data_dir)
+    docs = spread_documents(spark, data_dir)
     return identify_languages(docs, learn_dictionaries(docs.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -102,7 +119,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash over four-word shingles differs in at most four bits."""
-    return find_near_duplicates(read_corpus(spark, data_dir))
+    return find_near_duplicates(spread_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +129,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeats of 35 words or more, and digest the words that each document keeps."""
-    return remove_repeated_passages(read_corpus(spark, data_dir)).select(
+    return remove_repeated_passages(spread_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "n_removed",
@@ -123,7 +140,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and reject the short, the repetitive and the mostly boilerplate."""
-    return judge_quality(read_corpus(spark, data_dir))
+    return judge_quality(spread_documents(spark, data_dir))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +157,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    return pack_documents(read_corpus(spark, data_dir), tokenizer_dir, with_ids=False)
+    return pack_documents(spread_documents(spark, data_dir), tokenizer_dir, with_ids=False)
 
 
 def pack_documents(
