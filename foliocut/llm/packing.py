@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliocut.llm.columns import free_name, restored, set_aside
+from foliocut.llm.tasks import store_mapped
 from foliocut.llm.tokens import ID_TYPE
-from foliocut.session import materialize
 
 # Pieces of one length are ranked in shards: at most this many in all, plus one per length.
 _MAX_SHARDS = 50_000
@@ -59,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     own. A length that is null or not from 1 to `capacity` is an error. If most pieces are just
     over half a sequence long, no packing of them is tight; `pack_tightly` cuts them shorter.
     """
-    stored = materialize(pieces)
+    stored = store_mapped(pieces)
     return _placed(stored, _histogram(stored, capacity), capacity)
 
 
@@ -75,7 +75,7 @@ def pack_tightly(
     If they would, they are computed a second time and cut as `plan_cuts` says. `finish` derives
     the columns to pass through from the final pieces, such as a checksum in place of the ids.
     """
-    stored = materialize(finish(pieces))
+    stored = store_mapped(finish(pieces))
     histogram = _histogram(stored, capacity)
     cuts = plan_cuts(histogram, capacity, max_excess)
     if any(len(parts) > 1 for parts in cuts.values()):

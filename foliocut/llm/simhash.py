@@ -13,9 +13,8 @@ from foliocut.llm.bloom import without_copies
 from foliocut.llm.columns import or_empty, row_key
 from foliocut.llm.components import connected_components
 from foliocut.llm.grid_join import link_fingerprints
-from foliocut.llm.tasks import map_texts
+from foliocut.llm.tasks import map_texts, store_mapped
 from foliocut.operators.groups import attach_per_key, look_up
-from foliocut.session import materialize
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -67,7 +66,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
         raise ValueError("a shingle needs at least one word")
     texts = docs.select(row_key().alias("key"), or_empty("text").cast("binary").alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, fingerprint long"
-    prints = materialize(map_texts(texts, partial(_fingerprints, words=shingle_words), schema))
+    prints = store_mapped(map_texts(texts, partial(_fingerprints, words=shingle_words), schema))
     roots = connected_components(link_fingerprints(prints, max_bits)).toDF("fingerprint", "root")
     rooted = look_up(prints, roots, ["fingerprint"], spread_by=["key"]).withColumn(
         "root", F.coalesce("root", "fingerprint")

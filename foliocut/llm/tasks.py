@@ -1,17 +1,19 @@
 """Run Python on the executors over slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from foliocut.session import ship_package
+from foliocut.session import default_settings, materialize, ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,7 +24,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_then_release, function), schema)
 
 
 def map_texts(
@@ -32,6 +34,16 @@ def map_texts(
     return map_batches(rows, lambda batches: map(function, text_slices(batches)), schema)
 
 
+def store_mapped(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows from `map_texts`, with texts sent to Python a slice at a time.
+
+    Spark's usual batches are 32 times as large, and each is held several times outside the heap,
+    where nothing can spill. A batch size that the session's owner has set is respected.
+    """
+    with default_settings(rows.sparkSession, {BATCH_BYTES_SETTING: str(SLICE_BYTES)}):
+        return materialize(rows)
+
+
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice has at most one `text` and `SLICE_BYTES` of other texts."""
     for batch in filter(len, batches):
@@ -59,3 +71,9 @@ def unpacked(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     """The values in all rows of a `packed` column, as one array."""
     whole = pa.ListArray.from_arrays([0, len(column)], column)
     return np.frombuffer(pc.binary_join(whole, pa.scalar(b"", column.type))[0].as_buffer(), dtype)
+
+
+def _then_release(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """A worker outlives its task, and would keep Arrow's pool while later stages need the room."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()

@@ -19,9 +19,10 @@ from foliocut.llm.tasks import map_texts, packed, unpacked
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
-# What a Python worker remembers of words, about 80 MB.
+# What a Python worker remembers of words: about 15 MB in Arrow, a fifth of what a dict would take.
 _CACHED_WORDS = 500_000
 _CACHED_WORD_CHARS = 40
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _LATIN_WORD = f"^[{_LETTERS}]+[.,]?$"
 _PROBE = " It's TWO  Words,\tthree\n\nunwordlike lines and 42 Öre. Café, "
@@ -59,7 +60,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._as_the_model_sees = {ord(letter): self._prepared(letter) for letter in _LETTERS}
-        self._known: dict[str, bytes] = {}
+        self._known = _WORD_IDS.empty_table()
 
     def works_by_word(self) -> bool:
         probe = pa.array([_PROBE])
@@ -80,24 +81,25 @@ class _Encoder:
         return _by_distinct_word(simpler, self._remembered)
 
     def _remembered(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = [self._known.get(word) or self._learn(word) for word in words]
-        # Frequent words tend to be met early, so the latest ones make room.
-        if len(self._known) > _CACHED_WORDS:
-            while len(self._known) > _CACHED_WORDS * 3 // 4:
-                self._known.popitem()
-        return pa.array(ids, pa.binary())
-
-    def _learn(self, word: str) -> bytes:
+        met = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        ids = [self._word_ids(word) for word in new.to_numpy(zero_copy_only=False)]
+        learnt = pa.table({"word": new, "ids": ids}, _WORD_IDS)
+        self._remember(learnt.filter(pc.less_equal(pc.utf8_length(new), _CACHED_WORD_CHARS)))
+        both = pa.concat_tables([met, learnt])
+        return both["ids"].take(pc.index_in(distinct, both["word"])).combine_chunks()
+
+    def _remember(self, learnt: pa.Table) -> None:
+        """Frequent words tend to be met early, so the latest ones make room."""
+        known = pa.concat_tables([self._known, learnt]).combine_chunks()
+        self._known = known[: _CACHED_WORDS * 3 // 4] if len(known) > _CACHED_WORDS else known
+
+    def _word_ids(self, word: str) -> bytes:
         """Normalising and splitting cost the most, so a word of letters goes round them."""
         if word.strip(_LETTERS):
-            (ids,) = self._encode([word])
-        else:
-            tokens = self._model.tokenize(word.translate(self._as_the_model_sees))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        if len(word) <= _CACHED_WORD_CHARS:
-            self._known[word] = ids
-        return ids
+            return self._encode([word])[0]
+        tokens = self._model.tokenize(word.translate(self._as_the_model_sees))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def _prepared(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

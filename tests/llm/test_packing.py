@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foliocut.llm import queries
+from foliocut.llm import queries, tokens
 from foliocut.llm.packing import (
     assemble_sequences,
     pack_pieces,
@@ -69,6 +70,16 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert_gapless(placed, 100)
 
 
+def test_a_full_word_cache_stays_bounded_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 200)
+    encoder = tokens._Encoder(Tokenizer.from_file(tokenizer_file()).to_str())
+    for text in [*(prose(seed % 5, 90) for seed in range(12)), "", "long" * 300, prose("big", 900)]:
+        texts = pa.array([text])
+        assert encoder.word_by_word(texts) == encoder.whole_texts(texts)
+        remembered = encoder._known["word"].to_pylist()
+        assert len(set(remembered)) == len(remembered) <= 200 and max(map(len, remembered)) <= 40
+
+
 def test_a_tokenizer_that_encodes_spaces_cannot_work_by_word(spark):
     with pytest.raises(ValueError):
         token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 2, 10, by_word=True)
