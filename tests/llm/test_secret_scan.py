@@ -36,7 +36,7 @@ STRUCTURED = [
 
 def plain_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,10 +49,18 @@ def test_patterns_give_the_spans_of_plain_matching(spark):
     found = find_secrets(documents(spark, rows)).collect()
     expected = Counter((doc_id, *plain_spans(text)) for doc_id, text in rows[1:])
     # Thirty-one digits are one too few for the pattern, so it takes the battery to find them.
-    expected[0, ("assign", 13, 45), ("hex", 13, 45), ("random", 51, 82), ("hex", 89, 122)] = 1
+    expected[0, ("assign", 4, 45), ("hex", 13, 45), ("random", 51, 82), ("hex", 89, 122)] = 1
     assert Counter((row.doc_id, *map(tuple, row.spans)) for row in found) == expected
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    text = "é Token = 'AKIAMADEUP0123456' password=1234567"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    listed = "assign:2:28,access:11:28"
+    assert row[:6] == (1, 1, 1, 0, sha256(listed), listed)
+
+
 def test_random_tokens_are_added_and_structured_ones_are_not(spark):
     draw = random.Random(3)
     keys = [
