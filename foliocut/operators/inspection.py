@@ -69,18 +69,22 @@ def _describe_pages(document: Document) -> dict:
 
 def _describe_page(document: Document, page: Page) -> dict:
     box = [float(document.get(edge)) for edge in document.get_list(page.entries, b"/MediaBox")]
-    named_objects = document.get(page.entries, b"/Resources", b"/XObject") or {}
-    drawn = map(document.get, named_objects.values())
-    images = [item for item in drawn if document.get(item, b"/Subtype") == b"/Image"]
+    named_objects = document.get(page.entries, b"/Resources", b"/XObject")
     rotation = int(float(document.get(page.entries, b"/Rotate") or 0))
     return {
         "width": abs(box[2] - box[0]) if len(box) == 4 else None,
         "height": abs(box[3] - box[1]) if len(box) == 4 else None,
         "rotation": rotation if abs(rotation) < 2**31 else rotation % 360,
-        "image_bytes": sum(document.stream_end(image) - image.start for image in images),
+        "image_bytes": _image_bytes(document, named_objects) if named_objects else 0,
     }
 
 
+def _image_bytes(document: Document, named_objects: dict) -> int:
+    drawn = map(document.get, named_objects.values())
+    images = [item for item in drawn if document.get(item, b"/Subtype") == b"/Image"]
+    return sum(document.stream_end(image) - image.start for image in images)
+
+
 def _digest_pages(document: Document, max_pages: int | None) -> dict:
     return {"content_md5": _content_md5(document, document.pages(max_pages))}
 

@@ -1,5 +1,6 @@
 """Profile files and write copies of their first pages. Works on batches and streams alike."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -73,11 +74,13 @@ def process(
     report_limit: bool = False,
     repair: bool = False,
     mount: str | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Profile or trim files, as `mode` says, and return one metadata record for each.
 
     With `mount`, records name files as if that folder were the root of the file system, so that
-    paths and ids do not depend on where the storage happens to be mounted.
+    paths and ids do not depend on where the storage happens to be mounted. The columns of
+    `files` that `carried` names follow those of the record.
     """
     require_mode(mode)
     if mode == PROFILE:
@@ -86,7 +89,8 @@ def process(
         raise ValueError(f"mode {mode} needs a destination")
     else:
         results = trim(files, destination, max_pages, report_limit=report_limit, repair=repair)
-    return as_records(results.withColumn("path", unmounted(mount, "path")) if mount else results)
+    named = results.withColumn("path", unmounted(mount, "path")) if mount else results
+    return as_records(named, *carried)
 
 
 def as_records(results: DataFrame, *extra: Column | str) -> DataFrame:

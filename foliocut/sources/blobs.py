@@ -5,12 +5,11 @@ import os
 import re
 import stat
 import time
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from functools import lru_cache
 from pathlib import Path
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +18,7 @@ BLOCK_BYTES = 2**18
 _CACHED_BLOCKS = 256
 # Below this size one request for the whole file is cheaper than several for its parts.
 _WHOLE_FILE_BYTES = 2**21
+_WRITE_BUFFER_BYTES = 2**16
 
 _HIDDEN = (".", "_")
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
@@ -95,11 +95,9 @@ def write_file(location: str, pieces: Iterable[bytes]) -> None:
         with system.open_output_stream(path, compression=None) as upload:
             upload.write(whole)
         return
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    system.create_dir(folder, recursive=True)
+    draft = f"{path.rpartition('/')[0]}/.{os.urandom(16).hex()}.tmp"
     try:
-        with system.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
+        with _create(system, draft) as file:
             file.writelines(pieces)
         system.move(draft, path)
     except BaseException:
@@ -153,6 +151,15 @@ class BlockReader:
         return -1
 
 
+def _create(system: fs.FileSystem, path: str) -> BinaryIO | pa.NativeFile:
+    """Most files go to a folder that exists, so on a mount it is made only if that fails."""
+    if system.type_name == "local":
+        with suppress(OSError, ValueError):
+            return open(path.encode(), "wb", _WRITE_BUFFER_BYTES)
+    system.create_dir(path.rpartition("/")[0], recursive=True)
+    return system.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+
+
 def _remote_entries(system: fs.FileSystem, path: str, location: str) -> Iterator[Entry]:
     own = system.get_file_info(path)
     selector = fs.FileSelector(path, allow_not_found=True)

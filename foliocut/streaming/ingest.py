@@ -6,13 +6,16 @@ exactly once. A path is ingested once only, even if it failed or is overwritten
 
 Every source, of any size, takes the same way: a stream brings rows that say where files are, and
 each of its batches is sized, processed and committed. No commit has more files than the job's cap.
+
+A trigger of the stream may bring the files of several batches. Spark's checkpoint then says which
+trigger a run resumes in, and that trigger's numbered commits say after which of its batches.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import partial
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from foliocut.sources.folders import walk
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
-from foliocut.sources.tasks import gathered, in_tasks, tasks_for, workload
+from foliocut.sources.tasks import gathered, in_batches, in_tasks, tasks_for, workload
 from foliocut.streaming.batches import start_batches
 from foliocut.streaming.discovery import ListingFeed, read_inventory
 from foliocut.streaming.job import IngestJob
@@ -84,13 +87,13 @@ class Ingest:
         if self.job.source_kind == "store":
             stream = FileStore(self.spark, self._source.uri).stream()
         else:
-            feed = ListingFeed(self._list_files, state, self.job.batch_cap, polls)
+            feed = ListingFeed(self._list_files, state, self.job.files_per_trigger, polls)
             stream, handle = feed.open(), partial(feed.serve, handle)
         return IngestRun(
             start_batches(stream, handle, state / "stream", poll_seconds),
             feed if polls else None,
             lambda: self._progress.added[run_no],
-            partial(self.spark.catalog.refreshTable, self.job.versioned_table),
+            partial(self.table.refresh, self.job.versioned_table),
         )
 
     def reset_checkpoint(self) -> None:
@@ -140,39 +143,48 @@ class Ingest:
     def _ingest(
         self, files: DataFrame, token: str, run_no: int, gate: Callable[[Tally], None] | None
     ) -> None:
-        """Commit those files of a batch that no earlier attempt at it has committed."""
-        names = (f"{token}-{step:07d}" for step in count())
-        commit = first = next(names)
-        while self.table.has_commit(commit):
+        """Commit those files of a trigger that no earlier attempt at it has committed."""
+        name, step = f"{token}-%07d", 0
+        while self.table.has_commit(commit := name % step):
             if not self._progress.has(commit):
                 totals = self.table.read_commit(commit).agg(*Tally.measures()).first()
                 self._progress.add(commit, run_no, Tally(*totals))
-            commit = next(names)
-        if commit != first:
+            step += 1
+        if step:
             path = unmounted(self._mount.uri, "path") if self._mount else "path"
             done = self.table.read_commits(token).select("id")
             files = files.join(done, file_id("modification_time", path) == F.col("id"), "anti")
-        with closing(self._within_cap(files)) as steps:
-            for step, tasks in steps:
-                self._progress.add(commit, run_no, self._commit(step, tasks, commit, gate))
-                commit = next(names)
-
-    def _within_cap(self, files: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-        """The files in steps of at most the cap, each with the number of tasks that suits it.
-
-        A stream cuts batches by whole Parquet parts, and replays a failed batch as it was. So a
-        batch is over the cap if the cap has been lowered, or its parts were not written for it.
+        with closing(self._portions(files)) as portions:
+            for portion, number, total_bytes in portions:
+                if number > self.job.batch_cap:
+                    batches = in_batches(portion, self.job.batch_cap, number, total_bytes)
+                    commits = F.format_string(name, F.col("batch") + step)
+                    self._commit_each(batches.withColumn("commit", commits), run_no, gate)
+                else:
+                    tasks, commit = tasks_for(self.spark, number, total_bytes), name % step
+                    self._progress.add(commit, run_no, self._commit(portion, tasks, commit, gate))
+                step += math.ceil(number / self.job.batch_cap)
+
+    def _portions(self, files: DataFrame) -> Iterator[tuple[DataFrame, int, int]]:
+        """The files in portions that are worked on at once, each with its files and bytes.
+
+        A stream cuts triggers by whole Parquet parts, and replays a failed one as it was. So one
+        brings too much if a limit has been lowered, or its parts were not written for it.
+        A portion of several batches is always one Parquet part.
         """
         number, total_bytes = workload(files)
         if number > self.job.batch_cap:
             with temporary_folder(self.spark, "steps") as work_dir:
-                files.write.option("maxRecordsPerFile", self.job.batch_cap).parquet(work_dir)
+                writer = files.write.option("maxRecordsPerFile", self.job.files_per_trigger)
+                writer.parquet(work_dir)
                 folder, reader = HadoopPath(self.spark, work_dir), self.spark.read
                 for part in folder.children():
-                    step = reader.schema(files.schema).parquet((folder / part).pattern)
-                    yield from self._within_cap(step)
+                    portion = reader.schema(files.schema).parquet((folder / part).pattern)
+                    number, total_bytes = workload(portion)
+                    if number:
+                        yield portion, number, total_bytes
         elif number:
-            yield files, tasks_for(self.spark, number, total_bytes)
+            yield files, number, total_bytes
 
     def _commit(
         self, files: DataFrame, tasks: int, commit: str, gate: Callable[[Tally], None] | None
@@ -182,7 +194,22 @@ class Ingest:
         self.table.append(measured, commit, (lambda: gate(Tally(**seen.get))) if gate else None)
         return Tally(**seen.get)
 
-    def _records_of(self, files: DataFrame) -> DataFrame:
+    def _commit_each(
+        self, batches: DataFrame, run_no: int, gate: Callable[[Tally], None] | None
+    ) -> None:
+        """Process batches side by side, then check, commit and log each by itself, in order."""
+        cores = self.spark.sparkContext.defaultParallelism
+        records = self._records_of(batches, "commit").repartition(cores, "commit")
+        with self.table.drafted(records) as drafts:
+            # One row for each of the parallel batches.
+            tallies = drafts.read_with_commits().groupBy("commit").agg(*Tally.measures()).collect()
+            for commit, *totals in sorted(tallies):
+                if gate:
+                    gate(Tally(*totals))
+                self.table.publish(drafts, commit)
+                self._progress.add(commit, run_no, Tally(*totals))
+
+    def _records_of(self, files: DataFrame, *carried: str) -> DataFrame:
         records = process(
             files,
             self.job.mode,
@@ -191,6 +218,7 @@ class Ingest:
             report_limit=self.job.report_limit,
             repair=self.job.repair,
             mount=self._mount and self._mount.uri,
+            carried=carried,
         )
         return records.withColumnRenamed("modification_time", "modificationTime")
 

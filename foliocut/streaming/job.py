@@ -34,6 +34,9 @@ class IngestJob:
             "inventory" is a table that lists real files (modification_time, path, length), for
             storage that is too large or too flat to be listed.
         max_files_per_batch: Caps the files of a commit. It may change from run to run.
+        parallel_batches: How many batches may be worked on side by side, each in tasks of its
+            own. They are still committed one by one. Raise it if a batch is too small to occupy
+            the cluster. It may change from run to run.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
         repair: Accept PDFs whose object index is broken, as long as no page is lost.
         mount: A folder above `source` that records leave out of their paths, and so their ids.
@@ -50,6 +53,7 @@ class IngestJob:
     version: int = 1
     source_kind: str = "folder"
     max_files_per_batch: int | None = None
+    parallel_batches: int = 1
     report_limit: bool = False
     repair: bool = False
     mount: str | None = None
@@ -65,7 +69,7 @@ class IngestJob:
         for name, choices in (("layout", LAYOUTS), ("source_kind", SOURCE_KINDS)):
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
-        for name in ("version", "max_files_per_batch"):
+        for name in ("version", "max_files_per_batch", "parallel_batches"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value!r}")
         if self.mount and self.source_kind != "folder":
@@ -79,6 +83,11 @@ class IngestJob:
     def batch_cap(self) -> int:
         return self.max_files_per_batch or _DEFAULT_FILES_PER_BATCH
 
+    @property
+    def files_per_trigger(self) -> int:
+        """The files that it takes to fill all parallel batches."""
+        return self.batch_cap * self.parallel_batches
+
     @property
     def versioned_table(self) -> str:
         """The catalog name of this version's table."""

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from foliocut import FileStore, Fleet, Ingest, IngestJob, list_folder, process
 from foliocut.history.failures import outcomes_by_volume
@@ -88,6 +89,7 @@ def trim_job(job, tmp_path) -> IngestJob:
         {"layout": "deep"},
         {"version": 0},
         {"max_files_per_batch": 0},
+        {"parallel_batches": 0},
         {"source": "{source}/absent"},
         {"output_dir": "{source}"},
         {"output_dir": "{source}/../out/../in [a]/copies"},
@@ -270,6 +272,38 @@ def test_capped_batches_each_have_a_commit_and_a_progress_record(spark, job):
     assert sorted(row.batch_no for row in ingest.history().collect()) == [0, 0, 1, 1, 2]
 
 
+def test_parallel_batches_share_triggers_but_neither_tasks_nor_commits(spark, job, monkeypatch):
+    tasks = []
+
+    def watched(files, *arguments, **options):
+        tasks.extend(files.groupBy(F.spark_partition_id()).count().collect())
+        return process(files, *arguments, **options)
+
+    monkeypatch.setattr("foliocut.streaming.ingest.process", watched)
+    for number in range(13):
+        deliver(job, f"{number:02d}.pdf", number)
+    ingest = Ingest(spark, replace(job, max_files_per_batch=2, parallel_batches=4))
+    committed = []
+    run = ingest.start(before_commit=lambda batch: committed.append(len(ingest.table.commits())))
+    run.wait()
+    assert run.query.lastProgress.batchId == 1 and committed == list(range(7))
+    assert sorted(files for _, files in tasks) == [1, *[2] * 6]
+    assert batch_sizes(ingest) == [*[(1, 2)] * 6, (1, 1)]
+    pages = ingest.history().groupBy("batch_no").sum("total_pages").collect()
+    assert dict(pages) == dict(ingest.progress().select("batch_no", "pages").collect())
+    assert pages_by_name(ingest) == [(f"{number:02d}.pdf", number) for number in range(13)]
+
+
+def test_parallel_batches_trim_a_store(spark, trim_job):
+    files = [stored(f"{number}.pdf", pdfs.plain(number)) for number in range(1, 8)]
+    write_table(Path(trim_job.source, "part.parquet"), "source_files", files)
+    limits = {"max_files_per_batch": 2, "parallel_batches": 3}
+    ingest = Ingest(spark, replace(trim_job, source_kind="store", **limits))
+    ingest.run()
+    assert batch_sizes(ingest) == [*[(1, 2)] * 3, (1, 1)]
+    assert copy_pages(trim_job.output_dir) == {f"/{n}.pdf": min(n, 3) for n in range(1, 8)}
+
+
 def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim_job):
     for number in range(3):
         deliver(trim_job, f"{number}.pdf", 5, age=-number)
