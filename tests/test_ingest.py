@@ -294,6 +294,26 @@ def test_parallel_batches_share_triggers_but_neither_tasks_nor_commits(spark, jo
     assert pages_by_name(ingest) == [(f"{number:02d}.pdf", number) for number in range(13)]
 
 
+def test_parallel_batches_resume_after_their_last_commit_under_a_lower_cap(spark, job, monkeypatch):
+    opened = []
+
+    def watched(files, *arguments, **options):
+        opened.extend(row.path for row in files.collect())
+        return process(files, *arguments, **options)
+
+    for number in range(11):
+        deliver(job, f"{number:02d}.pdf", number)
+    hasty = Ingest(spark, replace(job, max_files_per_batch=4, parallel_batches=2))
+    crash_after(hasty, commits=1)
+    committed = {row.path for row in hasty.records().collect()}
+    monkeypatch.setattr("foliocut.streaming.ingest.process", watched)
+    careful = Ingest(spark, replace(hasty.job, max_files_per_batch=2))
+    careful.run()
+    assert batch_sizes(careful) == [(1, 4), *[(2, 2)] * 3, (2, 1)]
+    assert len(opened) == 7 and committed.isdisjoint(opened)
+    assert pages_by_name(careful) == [(f"{number:02d}.pdf", number) for number in range(11)]
+
+
 def test_parallel_batches_trim_a_store(spark, trim_job):
     files = [stored(f"{number}.pdf", pdfs.plain(number)) for number in range(1, 8)]
     write_table(Path(trim_job.source, "part.parquet"), "source_files", files)
