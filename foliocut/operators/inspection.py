@@ -18,6 +18,7 @@ from foliocut.records import DEFAULT_MAX_PAGES
 _PAGE_FIELDS = (
     "page_no int, content_md5 string, width double, height double, rotation int, image_bytes bigint"
 )
+_DESCRIBED_ENTRIES = (b"/MediaBox", b"/Resources", b"/Rotate")
 _LOSS_FIELDS = (
     "links_cut int",
     "loses_info boolean",
@@ -57,9 +58,13 @@ def losses(files: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
 
 
 def _describe_pages(document: Document) -> dict:
-    pages, first_error = [], None
+    pages, first_error, described = [], None, {}
     for number, page in enumerate(document.pages(), 1):
-        pages.append({"page_no": number, **_describe_page(document, page)})
+        # The document holds its values, so pages that share them have the same ids.
+        shared = tuple([id(document.get(page.entries.get(key))) for key in _DESCRIBED_ENTRIES])
+        if shared not in described:
+            described[shared] = _describe_page(document, page)
+        pages.append({"page_no": number, **described[shared]})
         try:
             pages[-1]["content_md5"] = _content_md5(document, [page])
         except PdfError as error:
@@ -92,9 +97,8 @@ def _digest_pages(document: Document, max_pages: int | None) -> dict:
 def _content_md5(document: Document, pages: Iterable[Page]) -> str:
     digest = hashlib.md5(usedforsecurity=False)
     for page in pages:
-        for content in document.contents(page.entries):
-            for chunk in document.chunks(content):
-                digest.update(chunk)
+        for chunk in document.content_chunks(page.entries):
+            digest.update(chunk)
     return digest.hexdigest()
 
 

@@ -15,7 +15,7 @@ from foliocut.operators.triage import quarantine, salvage
 from foliocut.session import materialize, output_folder, unique_name
 from foliocut.sources.dataset import read_table, table_location
 from foliocut.sources.store import FileStore
-from foliocut.sources.tasks import gathered
+from foliocut.sources.tasks import gathered, short_scan_tasks
 
 
 def profile_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,4 +185,5 @@ def salvage_damaged_files(
 def _trim_into(store: FileStore, folder: str, **options) -> DataFrame:
     results = trim(store.files(), tree_destination(F.lit(folder), "path"), **options)
     kept = results.select("path", "total_pages", "trimmed", "trimmed_path", "pages_after_trim")
-    return materialize(gathered(kept))
+    with short_scan_tasks(store.spark):
+        return materialize(gathered(kept))

@@ -80,6 +80,9 @@ def modification_time(location: str | None) -> int | None:
 def open_bytes(location: str) -> Iterator["bytes | BlockReader"]:
     """A file's bytes. Of a large file, only the parts that are looked at are fetched."""
     system, path = resolve(location)
+    if system.type_name == "local" and (whole := _read_small(path)) is not None:
+        yield whole
+        return
     with system.open_input_file(path) as file:
         yield file.read() if file.size() <= _WHOLE_FILE_BYTES else BlockReader(file)
 
@@ -151,6 +154,20 @@ class BlockReader:
         return -1
 
 
+def _read_small(path: str) -> bytes | None:
+    """A small file on a mount, by the fewest calls. None leaves it, and any error, to Arrow."""
+    try:
+        handle = os.open(path.encode(), os.O_RDONLY)
+        try:
+            size = os.lseek(handle, 0, os.SEEK_END)
+            whole = os.pread(handle, size, 0) if size <= _WHOLE_FILE_BYTES else b""
+        finally:
+            os.close(handle)
+    except (OSError, ValueError):
+        return None
+    return whole if len(whole) == size else None
+
+
 def _create(system: fs.FileSystem, path: str) -> BinaryIO | pa.NativeFile:
     """Most files go to a folder that exists, so on a mount it is made only if that fails."""
     if system.type_name == "local":

@@ -1,13 +1,16 @@
 """The per-file helper. All damaged input here is corrupted on purpose."""
 
 import base64
+import re
 import zlib
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foliocut.functions.files import examine_file
+from foliocut.operators import inspection
 from foliocut.pdf import syntax
 from foliocut.pdf.document import Document
 from foliocut.pdf.excerpt import excerpt
@@ -64,6 +67,65 @@ def test_parses_all_kinds_of_values():
     assert syntax.parse(syntax.serialize(value, int))[0] == value
 
 
+PLAIN_VALUES = [b"/N", b"7", b"7 0 R", b"-1.5", b"null", b"[0 0 5.5 8.]", b"[7 0 R]", b"<</A 1>>"]
+STRAY_WORDS = [b"/K", b"R", b"[", b"]", b"[1.2.3]", b"[[1]]", b"1x", b"\0", b""]
+
+
+def test_plain_dictionaries_are_parsed_like_any_other():
+    known, gaps = {}, [b"", b" ", b"/B "]
+    for first, gap, second in product(PLAIN_VALUES, gaps, PLAIN_VALUES + STRAY_WORDS):
+        text = b"<< /A %b%b%b >>" % (first, gap, second)
+        assert re.fullmatch(syntax.PLAIN, text)
+        try:
+            entries = syntax.parse_plain(text, known)
+        except syntax.PdfError:
+            assert gap != b"/B " or second in STRAY_WORDS
+        else:
+            assert syntax.serialize(entries, int) == syntax.serialize(syntax.parse(text)[0], int)
+
+
+def test_what_pages_have_in_common_is_worked_out_once(monkeypatch):
+    built, described, describe = pdfs.objects(6), [], inspection._describe_page
+    for number, rotation in enumerate([0, 0, 90, 0, 90, 0], 1):
+        at = pdfs.page_object(number)
+        built[at] = pdfs.with_entries(built[at], b"/MediaBox [0 0 5.5 8] /Rotate %d" % rotation)
+
+    def watched(document, page):
+        described.append(page)
+        return describe(document, page)
+
+    monkeypatch.setattr(inspection, "_describe_page", watched)
+    pages = inspection._describe_pages(Document(cut(pdfs.assemble(built), 5)))["pages"]
+    assert [(page["width"], page["rotation"]) for page in pages] == [
+        (5.5, rotation) for rotation in (0, 0, 90, 0, 90)
+    ]
+    assert len({page["content_md5"] for page in pages}) == 5 and len(described) == 2
+
+
+@pytest.mark.parametrize(
+    "entries, is_bare",
+    [
+        (b"/Length %d", True),
+        (b"/Filter/FlateDecode/Length %d", True),
+        (b"/Length %d /Filter /FlateDecode", True),
+        (b"/Length 9 %d R /Filter /FlateDecode", True),
+        (b"/Length 1%d /Filter /FlateDecode", False),
+        (b"/Length %d /Filter [/FlateDecode]", False),
+        (b"/Length %d /Note 3 0 R", False),
+    ],
+)
+def test_bare_streams_are_copied_and_decoded_like_any_other(monkeypatch, entries, is_bare):
+    stored = zlib.compress(b"drawn")
+    content = b"<<%b>>\nstream\n%b\nendstream" % (entries % len(stored), stored)
+    data = pdfs.assemble(pdfs.objects(1) | {103: content, 9: b"%d" % len(stored)})
+    document, copy = Document(data), cut(data, 1)
+    assert bool(document.bare_stream(syntax.Ref(103))) == is_bare
+    drawn = b"".join(document.content_chunks(document.pages()[0].entries))
+    assert drawn == (b"drawn" if b"/Filter" in entries else stored)
+    monkeypatch.setattr(Document, "bare_stream", lambda document, number: None)
+    assert copy == cut(data, 1)
+
+
 def test_an_object_is_read_wherever_the_first_window_cuts_it():
     values = b"/A [1 0 R 2 0 R] /B false /C <4f4f4f4f> /D (a(b)c) /E -1.5 /F << /G 3 0 R >> %note\n"
     for padding in range(1900, 2060):
