@@ -321,7 +321,8 @@ def test_parallel_batches_trim_a_store(spark, trim_job):
     ingest = Ingest(spark, replace(trim_job, source_kind="store", **limits))
     ingest.run()
     assert batch_sizes(ingest) == [*[(1, 2)] * 3, (1, 1)]
-    assert copy_pages(trim_job.output_dir) == {f"/{n}.pdf": min(n, 3) for n in range(1, 8)}
+    copies = {f"/Volumes/c/s/inbox/{n}.pdf": min(n, 3) for n in range(1, 8)}
+    assert copy_pages(trim_job.output_dir) == copies
 
 
 def test_a_crash_between_copies_and_commit_loses_and_repeats_nothing(spark, trim_job):
