@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--source-kind", choices=SOURCE_KINDS, help="folder by default")
     ingest.add_argument("--max-files-per-batch", type=int, help="commit a backlog in small steps")
     ingest.add_argument("--parallel-batches", type=int, help="batches side by side; 1 by default")
+    ingest.add_argument("--batches-per-task", type=int, help="batches in turn; 1 by default")
     ingest.add_argument("--mount", help="a folder above the source to leave out of paths")
     ingest.add_argument("--report-limit", action="store_true", help="record the limit, not pages")
     ingest.add_argument("--repair", action="store_true", help="accept PDFs with a broken index")

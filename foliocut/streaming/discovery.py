@@ -14,9 +14,7 @@ from foliocut.sources.dataset import file_stream
 from foliocut.sources.folders import LISTING_SCHEMA
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import AppendTable, UpsertTable
-from foliocut.sources.tasks import gathered
-
-_MAX_ROWS_PER_PART = 100_000
+from foliocut.sources.tasks import PATHS_PER_PART, gathered, in_full_parts
 
 
 def read_inventory(spark: SparkSession, location: str) -> DataFrame:
@@ -45,7 +43,7 @@ class ListingFeed:
         """`list_files` is given a folder to work in. `max_files` caps the backlog's batches."""
         self.spark, self._list_files = state.spark, list_files
         self._max_files, self._polls = max_files, polls
-        self._part_rows = min(max_files, _MAX_ROWS_PER_PART)
+        self._part_rows = min(max_files, PATHS_PER_PART)
         backlog, arrivals = (state / "listing").uri, (state / "arrivals").uri
         self._backlog = AppendTable(self.spark, backlog, LISTING_SCHEMA, self._part_rows)
         self._arrivals = UpsertTable(
@@ -60,8 +58,11 @@ class ListingFeed:
         """The stream, whose batches go to `serve`."""
         self._backlog.folder.make_folder()
         if not self._polls:
-            with self._new_files() as (new, _):
-                self._backlog.append(new, unless_empty=True)
+            with self._new_files() as (new, work_dir):
+                found = materialize(new, f"{work_dir}/new")
+                # A trigger takes a fixed number of parts, however few paths they hold.
+                if number := found.count():
+                    self._backlog.append(in_full_parts(found, number))
         backlog = (
             file_stream(self.spark, None if self._polls else self._max_files // self._part_rows)
             .schema(LISTING_SCHEMA)

@@ -29,7 +29,15 @@ from foliocut.sources.folders import walk
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.store import FileStore
 from foliocut.sources.tables import AppendTable
-from foliocut.sources.tasks import gathered, in_batches, in_tasks, tasks_for, workload
+from foliocut.sources.tasks import (
+    gathered,
+    in_batches,
+    in_full_parts,
+    in_tasks,
+    limit_files_at_once,
+    tasks_for,
+    workload,
+)
 from foliocut.streaming.batches import start_batches
 from foliocut.streaming.discovery import ListingFeed, read_inventory
 from foliocut.streaming.job import IngestJob
@@ -144,7 +152,7 @@ class Ingest:
         self, files: DataFrame, token: str, run_no: int, gate: Callable[[Tally], None] | None
     ) -> None:
         """Commit those files of a trigger that no earlier attempt at it has committed."""
-        name, step = f"{token}-%07d", 0
+        name, step, cap = f"{token}-%07d", 0, self.job.batch_cap
         while self.table.has_commit(commit := name % step):
             if not self._progress.has(commit):
                 totals = self.table.read_commit(commit).agg(*Tally.measures()).first()
@@ -154,16 +162,31 @@ class Ingest:
             path = unmounted(self._mount.uri, "path") if self._mount else "path"
             done = self.table.read_commits(token).select("id")
             files = files.join(done, file_id("modification_time", path) == F.col("id"), "anti")
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        limit_files_at_once(files.sparkSession, cap)
         with closing(self._portions(files)) as portions:
             for portion, number, total_bytes in portions:
-                if number > self.job.batch_cap:
-                    batches = in_batches(portion, self.job.batch_cap, number, total_bytes)
+                if number > cap:
                     commits = F.format_string(name, F.col("batch") + step)
-                    self._commit_each(batches.withColumn("commit", commits), run_no, gate)
+                    for wave, lanes in self._waves(math.ceil(number / cap), run_no):
+                        batches = in_batches(portion, cap, total_bytes * cap // number, wave, lanes)
+                        self._commit_each(batches.withColumn("commit", commits), run_no, gate)
                 else:
                     tasks, commit = tasks_for(self.spark, number, total_bytes), name % step
                     self._progress.add(commit, run_no, self._commit(portion, tasks, commit, gate))
-                step += math.ceil(number / self.job.batch_cap)
+                step += math.ceil(number / cap)
+
+    def _waves(self, batches: int, run_no: int) -> Iterator[tuple[range, int]]:
+        """The numbers of the batches that are drafted together, and how many run side by side.
+
+        A run begins with one batch per core, so that little work is lost if it fails at once.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        committed, _ = self._progress.added[run_no]
+        opening = 0 if committed else min(batches, cores)
+        for wave in filter(None, (range(opening), range(opening, batches))):
+            lanes = cores * math.ceil(len(wave) / (cores * self.job.batches_per_task))
+            yield wave, min(lanes, len(wave), self.job.parallel_batches)
 
     def _portions(self, files: DataFrame) -> Iterator[tuple[DataFrame, int, int]]:
         """The files in portions that are worked on at once, each with its files and bytes.
@@ -175,9 +198,9 @@ class Ingest:
         number, total_bytes = workload(files)
         if number > self.job.batch_cap:
             with temporary_folder(self.spark, "steps") as work_dir:
-                writer = files.write.option("maxRecordsPerFile", self.job.files_per_trigger)
-                writer.parquet(work_dir)
-                folder, reader = HadoopPath(self.spark, work_dir), self.spark.read
+                writer = in_full_parts(files, number).write
+                writer.option("maxRecordsPerFile", self.job.files_per_trigger).parquet(work_dir)
+                folder, reader = HadoopPath(self.spark, work_dir), files.sparkSession.read
                 for part in folder.children():
                     portion = reader.schema(files.schema).parquet((folder / part).pattern)
                     number, total_bytes = workload(portion)
@@ -201,7 +224,7 @@ class Ingest:
         cores = self.spark.sparkContext.defaultParallelism
         records = self._records_of(batches, "commit").repartition(cores, "commit")
         with self.table.drafted(records) as drafts:
-            # One row for each of the parallel batches.
+            # One row for each batch of the wave.
             tallies = drafts.read_with_commits().groupBy("commit").agg(*Tally.measures()).collect()
             for commit, *totals in sorted(tallies):
                 if gate:

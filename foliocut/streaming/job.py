@@ -37,6 +37,9 @@ class IngestJob:
         parallel_batches: How many batches may be worked on side by side, each in tasks of its
             own. They are still committed one by one. Raise it if a batch is too small to occupy
             the cluster. It may change from run to run.
+        batches_per_task: How many batches a task may work off one after another, never taking
+            on more files at a time than the cap. Each keeps its own commit. Raise it if a batch
+            takes no longer than the start of a task. It may change from run to run.
         report_limit: Record `max_pages` as `pages_after_trim` even for shorter files.
         repair: Accept PDFs whose object index is broken, as long as no page is lost.
         mount: A folder above `source` that records leave out of their paths, and so their ids.
@@ -54,6 +57,7 @@ class IngestJob:
     source_kind: str = "folder"
     max_files_per_batch: int | None = None
     parallel_batches: int = 1
+    batches_per_task: int = 1
     report_limit: bool = False
     repair: bool = False
     mount: str | None = None
@@ -69,7 +73,7 @@ class IngestJob:
         for name, choices in (("layout", LAYOUTS), ("source_kind", SOURCE_KINDS)):
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
-        for name in ("version", "max_files_per_batch", "parallel_batches"):
+        for name in ("version", "max_files_per_batch", "parallel_batches", "batches_per_task"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value!r}")
         if self.mount and self.source_kind != "folder":
@@ -85,8 +89,8 @@ class IngestJob:
 
     @property
     def files_per_trigger(self) -> int:
-        """The files that it takes to fill all parallel batches."""
-        return self.batch_cap * self.parallel_batches
+        """The files that it takes to fill the tasks of all parallel batches."""
+        return self.batch_cap * self.parallel_batches * self.batches_per_task
 
     @property
     def versioned_table(self) -> str:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from foliocut import FileStore, Fleet, Ingest, IngestJob, list_folder, process
 from foliocut.history.failures import outcomes_by_volume
 from foliocut.plans.queries import job_preflight
-from foliocut.session import unique_name
+from foliocut.session import default_settings, unique_name
 from foliocut.sources.hadoop import HadoopPath
 from foliocut.sources.tables import UpsertTable
 from foliocut.streaming.progress import ProgressLog, Tally
@@ -90,6 +91,7 @@ def trim_job(job, tmp_path) -> IngestJob:
         {"version": 0},
         {"max_files_per_batch": 0},
         {"parallel_batches": 0},
+        {"batches_per_task": 0},
         {"source": "{source}/absent"},
         {"output_dir": "{source}"},
         {"output_dir": "{source}/../out/../in [a]/copies"},
@@ -314,6 +316,72 @@ def test_parallel_batches_resume_after_their_last_commit_under_a_lower_cap(spark
     assert pages_by_name(careful) == [(f"{number:02d}.pdf", number) for number in range(11)]
 
 
+def test_batches_that_share_a_task_keep_their_cap_and_their_commits(spark, job, monkeypatch):
+    cores, handed = spark.sparkContext.defaultParallelism, []
+
+    def sizes(batches):
+        yield pa.record_batch({"sizes": [[batch.num_rows for batch in batches]]})
+
+    def watched(files, *arguments, **options):
+        handed.extend(row.sizes for row in files.mapInArrow(sizes, "sizes array<long>").collect())
+        return process(files, *arguments, **options)
+
+    monkeypatch.setattr("foliocut.streaming.ingest.process", watched)
+    files = [(f"{number:04d}.pdf", number % 7) for number in range(8 * cores)]
+    for name, pages in files:
+        deliver(job, name, pages)
+    limits = {"max_files_per_batch": 2, "parallel_batches": 2 * cores, "batches_per_task": 3}
+    settings, ingest = spark.conf.getAll, Ingest(spark, replace(job, **limits))
+    crash_after(ingest, commits=cores + 1)
+    assert handed == [[2]] * cores + [[2, 2, 2]] * cores
+    handed.clear()
+    ingest.run()
+    assert [size for task in handed for size in task] == [2] * (3 * cores - 1)
+    assert batch_sizes(ingest) == [(1, 2)] * (cores + 1) + [(2, 2)] * (3 * cores - 1)
+    assert pages_by_name(ingest) == files and spark.conf.getAll == settings
+
+
+def test_batches_of_large_stored_files_are_spread_over_shared_tasks(spark, job, monkeypatch):
+    monkeypatch.setattr("foliocut.sources.tasks._MIN_TASK_WORK", 1)
+    files = [stored(f"{number}.pdf", pdfs.plain(number)) for number in range(17)]
+    write_table(Path(job.source, "part.parquet"), "source_files", files)
+    limits = {"max_files_per_batch": 3, "parallel_batches": 2, "batches_per_task": 3}
+    ingest = Ingest(spark, replace(job, source_kind="store", **limits))
+    ingest.run()
+    assert batch_sizes(ingest) == [*[(1, 3)] * 5, (1, 2)]
+    pages = sorted(ingest.records().select("total_pages", "path").collect())
+    assert pages == [(number, file["path"]) for number, file in enumerate(files)]
+
+
+def test_a_run_that_fails_at_once_has_opened_one_batch_per_core(spark, trim_job):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(6 * cores):
+        deliver(trim_job, f"{number}.pdf", 1)
+    limits = {"max_files_per_batch": 2, "parallel_batches": 3 * cores}
+    crash_after(Ingest(spark, replace(trim_job, **limits)), commits=0)
+    assert len(copy_pages(trim_job.output_dir)) == 2 * cores
+
+
+def test_a_finely_split_listing_still_fills_its_triggers_and_batches(spark, job):
+    for number in range(40):
+        deliver(job, f"{number}.pdf", 1)
+    ingest = Ingest(spark, replace(job, max_files_per_batch=10, parallel_batches=4))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run = ingest.start()
+        run.wait()
+    assert run.query.lastProgress.batchId == 0 and batch_sizes(ingest) == [(1, 10)] * 4
+
+
+def test_a_store_of_small_parts_still_fills_its_batches(spark, job, tmp_path):
+    job = replace(job, source=f"{tmp_path}/store")
+    for number in range(12):
+        file = stored(f"{number}.pdf", pdfs.plain(1))
+        write_table(Path(job.source, f"{number}.parquet"), "source_files", [file])
+    ingest = Ingest(spark, replace(job, source_kind="store", max_files_per_batch=6))
+    ingest.run()
+    assert batch_sizes(ingest) == [(1, 6)] * 2
+
+
 def test_parallel_batches_trim_a_store(spark, trim_job):
     files = [stored(f"{number}.pdf", pdfs.plain(number)) for number in range(1, 8)]
     write_table(Path(trim_job.source, "part.parquet"), "source_files", files)
